@@ -68,3 +68,8 @@ def on_schedule(time: Column | str) -> Column:
 def each_between(first: Column, last: Column) -> Column:
     """One row per whole number from ``first`` to ``last``, and none if they are reversed."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def within(time: str, first: int, last: int) -> Column:
+    """Whether an instant lies between two times in microseconds, in a form that scans can use."""
+    return F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))

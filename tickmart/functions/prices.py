@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickmart.schemas import PRICE, PRICE_SUM
 
-# The smallest step of a stored price, and the first number that is too large to store.
-TICK = 1e-8
+# The smallest steps in a dollar, and the first price that is too large to store.
+TICKS_PER_DOLLAR = 10**8
 PRICE_LIMIT = 1e12
 
 
@@ -42,12 +42,17 @@ def price_summary(price: str) -> list[Column]:
     ]
 
 
+def ticks(price: Column) -> Column:
+    """A price as a double that counts its smallest steps. It is exact up to 22 million dollars."""
+    return F.rint(price.cast("double") * TICKS_PER_DOLLAR)
+
+
 def relative_change(current: Column, earlier: Column) -> Column:
     """``current / earlier - 1``, or null unless the earlier price is positive.
 
-    Dividing as decimals makes equal ratios give equal doubles, so that ties stay ties.
+    Dividing whole ticks rounds only once, so equal ratios give equal doubles and ties stay ties.
     """
-    return F.when(earlier > 0, F.try_divide(current - earlier, earlier).cast("double"))
+    return F.when(earlier > 0, F.try_divide(ticks(current - earlier), ticks(earlier)))
 
 
 def percent_change(current: Column, earlier: Column) -> Column:

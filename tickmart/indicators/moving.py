@@ -16,7 +16,8 @@ from tickmart.functions.clock import DAY
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW, WINDOWS
 from tickmart.layers.silver import price_series
 from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
-from tickmart.operators.series import OWN
+from tickmart.operators.cuts import OWN
+from tickmart.operators.series import running_last
 from tickmart.operators.smoothing import with_exponential_averages
 from tickmart.operators.trailing import with_trailing_statistics
 from tickmart.schemas import REAL
@@ -48,8 +49,8 @@ def time_windows(prices: DataFrame) -> DataFrame:
 
 def exponential_averages(prices: DataFrame) -> DataFrame:
     """Exponentially weighted counterparts of the 7- and 30-row moving averages."""
-    spans = {f"ema_{length}": length for length in WINDOWS}
-    return with_exponential_averages(price_series(prices), "price_usd", **spans)
+    decays = {f"ema_{length}": 1 - 2 / (length + 1) for length in WINDOWS}
+    return with_exponential_averages(price_series(prices), "price_usd", decays)
 
 
 def crossovers(prices: DataFrame) -> DataFrame:
@@ -57,19 +58,14 @@ def crossovers(prices: DataFrame) -> DataFrame:
 
     The sides come from exact sums, so rounding never makes a flat price cross itself.
     """
-    short, long = SHORT_WINDOW, LONG_WINDOW
-    lead = f"sum_{short} * rows_{long} - sum_{long} * rows_{short}"
-    side = F.expr(f"CASE sign({lead}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' END")
     means = [f"double(sum_{n}) / double(rows_{n}) AS ma_{n}" for n in WINDOWS]
     return (
         price_series(prices)
-        .with_neighbours(_add_window_sums, before=long - 1)
-        .with_columns(direction=side)
-        .where("direction IS NOT NULL")
-        .with_shifted(earlier_direction=("direction", -1))
+        .with_neighbours(_add_sides, before=LONG_WINDOW)
+        .with_running(earlier_side=running_last(F.nullifzero("previous_side")))
         .to_frame()
-        .where("direction != earlier_direction")
-        .selectExpr(*_OBSERVATION, *means, "direction")
+        .where("side = -earlier_side")
+        .selectExpr(*_OBSERVATION, *means, "if(side > 0, 'up', 'down') AS direction")
     )
 
 
@@ -79,8 +75,8 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
     Cheap coins move in whole ticks and do land exactly on the band. Squared prices are too long
     for Spark's decimals, so the few close calls are settled in fractions within the task.
     """
-    series = price_series(prices)
-    rows = series.padded(before=length).withColumn("real", F.col("price_usd").cast("double"))
+    series = price_series(prices).padded(before=length)
+    rows = series.rows.withColumn("real", F.col("price_usd").cast("double"))
 
     def compute(groups: Groups) -> Iterator[Columns]:
         found, mean, volatility, z_score = _find_breaks(groups, length, width)
@@ -91,14 +87,20 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
     return map_groups(rows, series.slice_keys, [series.order], compute, schema)
 
 
-def _add_window_sums(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the exact sum and row count of both windows, as differences of one running sum."""
+def _add_sides(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the sign of the short mean less the long one, for each row and the row before it.
+
+    The exact sums of both windows are differences of one running sum.
+    """
+    short, long = SHORT_WINDOW, LONG_WINDOW
     running = {"total": F.sum("price_usd").over(window), "place": F.row_number().over(window)}
     sums = {}
     for length in WINDOWS:
         sums[f"sum_{length}"] = F.col("total") - F.lag("total", length, 0).over(window)
         sums[f"rows_{length}"] = F.expr(f"CAST(least(place, {length}) AS DECIMAL(4, 0))")
-    return rows.withColumns(running).withColumns(sums).drop(*running)
+    side = F.expr(f"int(sign(sum_{short} * rows_{long} - sum_{long} * rows_{short}))")
+    sided = rows.withColumns(running).withColumns(sums).withColumn("side", side)
+    return sided.withColumn("previous_side", F.lag("side").over(window)).drop(*running)
 
 
 def _find_breaks(groups: Groups, length: int, width: int) -> tuple[np.ndarray, ...]:

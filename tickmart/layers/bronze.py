@@ -45,3 +45,14 @@ def stored_rows(bronze: Table, snapshots: DataFrame) -> DataFrame:
     )
     in_range = F.col("snapshot_id").between(ids.measured["first"], ids.measured["last"])
     return ids.matches_in(bronze.read().where(in_range))
+
+
+def arrivals(rows: DataFrame) -> DataFrame:
+    """What bronze received on each date: responses, null payloads, bytes and the span of time."""
+    return rows.groupBy(F.to_date("loaded_at").alias("landing_date")).agg(
+        F.count("*").alias("snapshots"),
+        F.count_if(F.isnull("raw_json")).alias("null_payloads"),
+        F.zeroifnull(F.sum(F.octet_length("raw_json"))).alias("payload_bytes"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )

@@ -89,18 +89,3 @@ def judge_staged(staged: DataFrame) -> DataFrame:
     )
     typed = {"price_time": F.coalesce("extracted_at", "received_at"), "price_usd": to_price(price)}
     return staged.withColumns(typed).withColumn("reason", reason)
-
-
-def refused_staged(staged: DataFrame) -> DataFrame:
-    """The refused rows, whole and with their reason. Copies of a row count once."""
-    return judge_staged(staged).where("reason IS NOT NULL").drop("price_usd").distinct()
-
-
-def refused_members(bronze: DataFrame) -> DataFrame:
-    """Unreadable payloads and refused entries, with their reason and ``raw_value``."""
-    raw_value = F.when(F.col("readable"), F.to_json("member")).otherwise(F.col("raw_json"))
-    return (
-        judge_members(bronze)
-        .where("reason IS NOT NULL")
-        .select("snapshot_id", "coin", "snapshot_ts", "reason", raw_value.alias("raw_value"))
-    )

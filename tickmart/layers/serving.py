@@ -13,7 +13,7 @@ def ranked_prices(latest: DataFrame) -> DataFrame:
     """Number all coins by price, dearest first and equal prices by name."""
     rank_key = F.struct(F.expr("-1 * price_usd AS cheapness"), "coin")
     rows = materialize(latest).withColumn("rank_key", rank_key)
-    ranked = Series.of(rows, [], "rank_key").numbered("position").to_frame()
+    ranked = Series(rows, [], "rank_key").numbered("position").to_frame()
     return ranked.select("coin", "position", "price_usd", "extracted_at")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import utc_date
+from tickmart.functions.clock import utc_date, within
 from tickmart.layers.entries import PRICE_FIELD, judge_entries, judge_staged
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series
@@ -36,7 +36,7 @@ class LoadReport:
 def price_series(prices: DataFrame, *extra: str) -> Series:
     """Each coin's prices in time order, with any ``extra`` columns."""
     rows = prices.select("coin", "extracted_at", "price_usd", *extra)
-    return Series.of(rows, ["coin"], "extracted_at")
+    return Series(rows, ["coin"], "extracted_at")
 
 
 def load_staged(silver: Table, staged: DataFrame) -> LoadReport:
@@ -101,7 +101,7 @@ def date_totals(prices: DataFrame) -> DataFrame:
 def to_documents(prices: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
     """Pack each time's prices, in coin order, into service-format documents of ``size`` coins."""
     rows = prices.select("extracted_at", "coin", "price_usd")
-    numbered = Series.of(rows, ["extracted_at"], "coin").numbered("place").to_frame()
+    numbered = Series(rows, ["extracted_at"], "coin").numbered("place").to_frame()
     member = F.struct("coin", F.struct(F.col("price_usd").alias(PRICE_FIELD)))
     return numbered.groupBy(
         "extracted_at", F.expr(f"(place - 1) DIV {size} + 1").alias("document_no")
@@ -140,9 +140,8 @@ def _first_offers(judged: DataFrame, serial: str) -> Lookup:
 
 def _stored_rows(silver: Table, offers: Lookup) -> DataFrame:
     """The silver rows with an offered key. Only the offered dates and times are read."""
-    first, last = (F.timestamp_micros(F.lit(offers.measured[end])) for end in ("first", "last"))
-    nearby = silver.read(offers.measured["dates"]).where(F.col("extracted_at").between(first, last))
-    return offers.matches_in(nearby)
+    offered_times = within("extracted_at", offers.measured["first"], offers.measured["last"])
+    return offers.matches_in(silver.read(offers.measured["dates"]).where(offered_times))
 
 
 def _as_silver(offers: DataFrame) -> DataFrame:

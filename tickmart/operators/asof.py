@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import micros_between
-from tickmart.operators.cuts import IS_CUT, REACH, SLICE, Cuts
+from tickmart.operators.cuts import IS_CUT, OWN, REACH, SLICE, Cuts, copies_in_reach
 from tickmart.operators.lookup import Lookup
-from tickmart.operators.series import OWN, Series, running_last
+from tickmart.operators.series import Series, running_last
 from tickmart.sources.workspace import materialize
 
 MICROS = "_micros"
@@ -26,6 +26,15 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], time: str, *values: str)
     return rows.groupBy(*keys).agg(*newest, F.max(time).alias(time))
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str], count: int, *newest_first: Column) -> DataFrame:
+    """Each key's first ``count`` rows in an order.
+
+    Spark applies the limit in every task before the shuffle, so a hot key sends few rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
 def latest_with_lookbacks(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, horizons: Mapping[str, int]
 ) -> DataFrame:
@@ -79,17 +88,11 @@ def join_as_of(rows: DataFrame, quotes: DataFrame, time: str) -> DataFrame:
             quotes.select(time, F.struct(*values).alias("_quote")), allowMissingColumns=True
         )
     )
-    standing = Series.of(timeline, [], time).with_running(_standing=running_last(F.col("_quote")))
+    standing = Series(timeline, [], time).with_running(_standing=running_last(F.col("_quote")))
     by_time = standing.to_frame().where("_quote IS NULL").select(time, "_standing.*")
     return Lookup(by_time, [time]).attach(rows)
 
 
-def copies_in_reach(reaching: DataFrame) -> DataFrame:
-    """Each row in its own slice, marked ``OWN``, and once in every other slice that it reaches."""
-    copies = reaching.withColumn(SLICE, F.explode(F.array_distinct(REACH)))
-    return copies.withColumn(OWN, F.expr(f"{SLICE} = {REACH}[0]")).drop(REACH, IS_CUT)
-
-
 def _standing_rows(reaching: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The rows that are still the match when a slice begins.
 

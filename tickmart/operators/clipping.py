@@ -35,7 +35,7 @@ def clipped_statistics(series: Series, value: str, sigmas: float) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError("With less than one standard deviation, every value could be dropped.")
-    keys = series.keys
+    keys, series = series.keys, series.sliced()
     rows = series.rows.select(*keys, F.col(value).alias("_value"), series.is_cut.alias("_hot"))
     singles = rows.where("NOT _hot").selectExpr(
         *keys, "1L AS count", "_value AS mean", "0D AS squares", "_value AS low", "_value AS high"

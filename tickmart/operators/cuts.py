@@ -1,67 +1,76 @@
-"""Cutting long ordered series into consecutive slices of about equal size."""
+"""Cutting long ordered series into consecutive slices of about equal size.
+
+The cut points are drawn from the rows, as for a range repartition, so a burst is cut as finely as
+a long history. The draw only decides where the work is divided. Every row is processed.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.operators.hot_keys import MAX_PIECES, find_hot_keys
-from tickmart.session import SLICE_ROWS
+from tickmart.operators.hot_keys import DRAWS_PER_PIECE
+from tickmart.session import MAX_PIECES, PIECE_ROWS
 
 POINTS = "_points"
 IS_CUT = "_is_cut"
 SLICE = "_slice"
 REACH = "_reach"
+# False on a row that was copied into a slice only to be looked at.
+OWN = "_own"
 
-# Candidates drawn per cut point. Keeping every 16th makes slices far more even than chance.
-_CANDIDATES_PER_CUT = 16
+_STEP = "_step"
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The values at which each hot series starts a new slice.
+    """The values at which each hot series starts a new step. A slice is a number of steps.
 
     Attributes:
-        table: one row per cut series, with its keys and sorted ``POINTS``. It holds about
-            ``MAX_PIECES`` points at most, whatever the size of the data.
+        table: one row per cut series, with its keys and sorted ``POINTS``. It describes about
+            ``MAX_PIECES`` slices at most, whatever the size of the data.
         most: the greatest number of points of one series.
+        steps: steps per slice. More than one lets slices overlap by a small part.
     """
 
     keys: list[str]
     table: DataFrame
     most: int
+    steps: int = 1
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, margin: int = 0) -> Cuts | None:
         """Choose cut points for the series that are too long for one task, if there are any.
 
-        The points follow the rows and not the calendar, so a burst is cut as finely as a long
-        history. A table without keys is one series, and is always shared among the cores.
+        With a ``margin``, a step spans that many drawn rows, so it is certain to hold at least
+        as many. A table without keys is one series, and is always shared among the cores.
         """
-        spark = rows.sparkSession
-        limit = SLICE_ROWS.of(spark)
-        if keys:
-            hot = find_hot_keys(rows, keys, limit)
-            if hot is None:
-                return None
-            rows = rows.join(F.broadcast(hot.counts), list(keys), "semi")
-            slice_rows = hot.piece_rows
-        else:
-            count = rows.count()
-            per_core = count / spark.sparkContext.defaultParallelism
-            slice_rows = math.ceil(max(min(limit, per_core), count / MAX_PIECES, 1))
-
-        stride = min(_CANDIDATES_PER_CUT, slice_rows)
-        draw = F.xxhash64(*keys, order) / 2.0**64 + 0.5
-        candidates = F.sort_array(F.collect_set(order))
-        points = F.filter(candidates, lambda _, index: index % stride == stride - 1)
-        drawn = rows.where(draw <= stride / slice_rows)
-        return cls.at(drawn.groupBy(*keys).agg(points.alias(POINTS)), keys)
+        spark, total = rows.sparkSession, rows.count()
+        slice_rows = PIECE_ROWS.of(spark)
+        if not keys:
+            slice_rows = min(slice_rows, total // spark.sparkContext.defaultParallelism)
+        slice_rows = max(slice_rows, math.ceil(total / MAX_PIECES.of(spark)), margin, 1)
+        if total < 2 * slice_rows:
+            return None
+
+        step_draws = margin or min(DRAWS_PER_PIECE, slice_rows)
+        steps = min(DRAWS_PER_PIECE, slice_rows // margin) if margin else 1
+        points = (
+            rows.select(*keys, order)
+            .sample(steps * step_draws / slice_rows, seed=0)
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+            .where(F.col("_place") % step_draws == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(order)).alias(POINTS))
+            .where(F.size(POINTS) >= 2 * steps)
+        )
+        cuts = cls.at(points, keys)
+        return replace(cuts, steps=steps) if cuts.most else None
 
     @classmethod
     def at(cls, points: DataFrame, keys: Sequence[str]) -> Cuts:
@@ -71,8 +80,20 @@ class Cuts:
         return cls(list(keys), points.sparkSession.createDataFrame(fixed, points.schema), most)
 
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
-        """Add ``IS_CUT`` and ``SLICE``, the number of cut points at or before the row."""
-        return self._search(rows, {SLICE: f"`{order}`"})
+        """Add ``IS_CUT`` and the ``SLICE`` of each row, which is 0 if its series is not cut."""
+        stepped = self._search(rows, {_STEP: f"`{order}`"})
+        return stepped.withColumn(SLICE, F.expr(self._slice_of(_STEP))).drop(_STEP)
+
+    def overlap(self, rows: DataFrame, order: str, before: bool, after: bool) -> DataFrame:
+        """Like :meth:`assign`, but a slice also gets copies of the step before or after it."""
+        first = self._slice_of(f"{_STEP} - int({IS_CUT} AND {after})")
+        last = self._slice_of(f"{_STEP} + int({IS_CUT} AND {before})")
+        return (
+            self._search(rows, {_STEP: f"`{order}`"})
+            .withColumn(SLICE, F.expr(f"explode(sequence({first}, {last}))"))
+            .withColumn(OWN, F.expr(f"{SLICE} = {self._slice_of(_STEP)}"))
+            .drop(_STEP)
+        )
 
     def reach(self, rows: DataFrame, order: str, offsets: Sequence[int]) -> DataFrame:
         """Add ``IS_CUT`` and ``REACH``: the slice of the row, then that of ``order + offset``.
@@ -87,10 +108,13 @@ class Cuts:
         found = Cuts(self.keys, table, self.most * len(shifts))._search(rows, targets)
         return found.withColumn(REACH, F.array(*targets)).drop(*targets)
 
-    def _search(self, rows: DataFrame, targets: dict[str, str]) -> DataFrame:
+    def _slice_of(self, step: str) -> str:
+        return f"int(({step}) DIV {self.steps})"
+
+    def _search(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
         """Count the points at or before each target, by binary search.
 
-        The search is unrolled into one projection per step, which keeps it in generated code.
+        The search is unrolled into one projection per halving, which keeps it in generated code.
         """
         if self.keys:
             rows = rows.join(F.broadcast(self.table), self.keys, "left")
@@ -99,13 +123,19 @@ class Cuts:
         start = dict.fromkeys(targets, F.lit(0))
         rows = rows.withColumns({IS_CUT: F.isnotnull(POINTS), **start})
         for power in reversed(range(self.most.bit_length())):
-            step = 1 << power
+            jump = 1 << power
             rows = rows.withColumns(
                 {
                     name: F.expr(
-                        f"{name} + if(get({POINTS}, {name} + {step - 1}) <= {value}, {step}, 0)"
+                        f"{name} + if(get({POINTS}, {name} + {jump - 1}) <= {value}, {jump}, 0)"
                     )
                     for name, value in targets.items()
                 }
             )
         return rows.drop(POINTS)
+
+
+def copies_in_reach(reaching: DataFrame) -> DataFrame:
+    """Each row in its own slice, marked ``OWN``, and once in every other slice that it reaches."""
+    copies = reaching.withColumn(SLICE, F.explode(F.array_distinct(REACH)))
+    return copies.withColumn(OWN, F.expr(f"{SLICE} = {REACH}[0]")).drop(REACH, IS_CUT)

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and salting them."""
 
 from __future__ import annotations
 
@@ -9,47 +9,43 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are split into about this many pieces at most, which bounds every table that
-# describes the split. With more data the pieces grow instead.
-MAX_PIECES = 16_384
+from tickmart.session import MAX_PIECES
 
 PIECES = "_pieces"
 
+# Sizes are estimated from a draw of this many rows per piece. The draw only shapes the plan:
+# every row is processed, whichever keys it finds.
+DRAWS_PER_PIECE = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_PIECES`` keys with their row counts, and the size of piece to aim for."""
+    """The hot keys with their number of ``PIECES``. These add up to ``MAX_PIECES`` or so at most."""
 
     keys: list[str]
-    counts: DataFrame
-    piece_rows: int
+    table: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys | None:
+        """The keys with rows enough for two pieces, or ``None`` if there are none."""
+        spark, total = rows.sparkSession, rows.count()
+        piece_rows = max(piece_rows, math.ceil(total / MAX_PIECES.of(spark)))
+        if total < 2 * piece_rows:
+            return None
+        draws = min(DRAWS_PER_PIECE, piece_rows)
+        hot = (
+            rows.sample(draws / piece_rows, seed=0)
+            .groupBy(*keys)
+            .agg(F.expr(f"int(count(*) DIV {draws})").alias(PIECES))
+            .where(F.col(PIECES) >= 2)
+        )
+        # Both sides of a join must see the same answer, also after a task is retried.
+        fixed = hot.toArrow()
+        return cls(list(keys), spark.createDataFrame(fixed, hot.schema)) if len(fixed) else None
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECES``: the number of pieces of each row's key, 1 unless it is hot."""
-        pieces = self.counts.select(
-            *self.keys, F.ceil(F.col("count") / self.piece_rows).cast("int").alias(PIECES)
-        )
-        return rows.join(F.broadcast(pieces), self.keys, "left").fillna(1, PIECES)
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys | None:
-    """The keys with more than ``limit`` rows, or ``None`` if there are none.
-
-    Only the ``MAX_PIECES`` largest are listed. Any other key is no larger than their mean,
-    so it fits in one piece as it is.
-    """
-    largest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {limit}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_PIECES)
-    )
-    found = largest.toArrow()
-    if found.num_rows == 0:
-        return None
-    piece_rows = max(limit, math.ceil(sum(found["count"].to_pylist()) / MAX_PIECES))
-    return HotKeys(list(keys), rows.sparkSession.createDataFrame(found, largest.schema), piece_rows)
+        return rows.join(F.broadcast(self.table), self.keys, "left").fillna(1, PIECES)
 
 
 def own_piece(pieces: str, *identity: str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickmart.operators.hot_keys import PIECES, every_piece, find_hot_keys, own_piece
-from tickmart.session import BROADCAST_BYTES, SLICE_ROWS
+from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
+from tickmart.session import BROADCAST_BYTES, PIECE_ROWS
 from tickmart.sources.workspace import materialize_measured
 
 _FIELD_BYTES = 24
@@ -37,7 +37,7 @@ class Lookup:
         """
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows, self.keys, SLICE_ROWS.of(rows.sparkSession))
+        hot = HotKeys.find(rows, self.keys, PIECE_ROWS.of(rows.sparkSession))
         if hot is None:
             return rows.join(self.table.hint("merge"), self.keys, how)
         spread = hot.attach(rows).withColumn(PIECES, own_piece(PIECES, *rows.columns))

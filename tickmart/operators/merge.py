@@ -1,21 +1,31 @@
-"""Combining stored rows with new ones by key."""
+"""Combining stored rows with new ones by key, as SQL's ``MERGE`` does."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    when_matched: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """All updates, and the stored rows whose key has none. Each side holds a key at most once.
 
-    An update replaces the whole row, nulls included. A single outer join computes the updates
-    once, where an anti join and a union would compute them twice.
+    An update replaces the whole row, nulls included, except for the columns in ``when_matched``.
+    Those get an expression over both rows, such as ``old.count + new.count``.
+
+    A single outer join computes the updates once; an anti join and a union would do so twice.
     """
     values = [name for name in stored.columns if name not in keys]
-    old = stored.select(*keys, F.struct(*values).alias("_old"))
-    new = updates.select(*keys, F.struct(*values).alias("_new"))
-    winners = old.join(new, list(keys), "full").withColumn("_row", F.coalesce("_new", "_old"))
-    return winners.select(*keys, "_row.*").select(*stored.columns)
+    old = stored.select(*keys, F.struct(*values).alias("old"))
+    new = updates.select(*keys, F.struct(*values).alias("new"))
+    merged = {name: F.expr(f"if(new IS NULL, old.`{name}`, new.`{name}`)") for name in values}
+    matched = F.expr("old IS NOT NULL AND new IS NOT NULL")
+    for name, value in (when_matched or {}).items():
+        merged[name] = F.when(matched, value).otherwise(merged[name])
+    return old.join(new, list(keys), "full").withColumns(merged).select(*stored.columns)

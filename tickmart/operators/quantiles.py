@@ -79,7 +79,7 @@ def decimal_quantiles(
 
     redo = sketched.attach(rows.select(*keys, value)).where("_too_long")
     tallies = materialize(redo.groupBy(*keys, "records_count", value).count())
-    ranked = Series.of(tallies, keys, value).with_running(_rank=running_sum(F.col("count")))
+    ranked = Series(tallies, list(keys), value).with_running(_rank=running_sum(F.col("count")))
     exact = [
         F.min(F.when(F.col("_rank") >= F.col("records_count") * level, column)).alias(name)
         for name, level in levels.items()

@@ -8,16 +8,13 @@ long, the plan *is* the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmart.operators.cuts import IS_CUT, SLICE, Cuts
-
-# False on a row that was copied into a slice only to be looked at.
-OWN = "_own"
+from tickmart.operators.cuts import IS_CUT, OWN, SLICE, Cuts
 
 
 @dataclass(frozen=True)
@@ -60,18 +57,17 @@ def running_last(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys`` and ordered by the column ``order``. Steps can be chained."""
+    """Rows grouped by ``keys`` and ordered by the column ``order``. Steps can be chained.
+
+    The first step that needs slices runs two small jobs to find the ``cuts``. Later running
+    aggregates stay on those slices, so they add no shuffle of the rows.
+    """
 
     rows: DataFrame
     keys: list[str]
     order: str
-    cuts: Cuts | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Series:
-        """Count the rows per key, and cut the series that are too long for one task."""
-        cuts = Cuts.plan(rows, keys, order)
-        return cls(cuts.assign(rows, order) if cuts else rows, list(keys), order, cuts)
+    cuts: Cuts | None = None
+    planned: bool = False
 
     @property
     def slice_keys(self) -> list[str]:
@@ -108,61 +104,52 @@ class Series:
         self, derive: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
     ) -> Series:
         """Apply ``derive(rows, window)``, which looks at most so many rows back and ahead."""
-        derived = derive(self.padded(before, after), self._window())
-        return replace(self, rows=derived.where(OWN).drop(OWN))
+        padded = self.padded(before, after)
+        return replace(padded, rows=derive(padded.rows, padded._window()).where(OWN).drop(OWN))
 
     def with_running(self, **aggregates: Running) -> Series:
         """Add running aggregates. Rows that tie in the order get the same value."""
-        window = self._window()
-        rows = self.rows.withColumns(
+        series = self.sliced()
+        window = series._window()
+        rows = series.rows.withColumns(
             {name: each.fold(each.value).over(window) for name, each in aggregates.items()}
         )
-        if self.cuts:
-            earlier = F.broadcast(self._earlier_totals(aggregates))
+        if series.cuts:
+            earlier = F.broadcast(series._earlier_totals(aggregates))
             combined = {
                 name: each.combine(F.col(f"_earlier.{name}"), F.col(name))
                 for name, each in aggregates.items()
             }
             rows = rows.join(earlier, [*self.keys, SLICE], "left").withColumns(combined)
-        return replace(self, rows=rows.drop("_earlier"))
+        return replace(series, rows=rows.drop("_earlier"))
 
     def numbered(self, name: str) -> Series:
         """Number the rows of each series from 1."""
         return self.with_running(**{name: running_sum(F.lit(1))})
 
-    def padded(self, before: int = 0, after: int = 0) -> DataFrame:
-        """The rows, marked ``OWN``, and for each slice copies of the rows just outside it."""
-        rows = self.rows.withColumn(OWN, F.lit(True))
-        if self.cuts:
-            for count, step in ((before, 1), (after, -1)):
-                if count:
-                    rows = rows.unionByName(self._lent(count, step).withColumn(OWN, F.lit(False)))
-        return rows
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.slice_keys).orderBy(self.order)
+    def sliced(self) -> Series:
+        """The series with every row in one slice of bounded size."""
+        if self.planned:
+            return self
+        cuts = Cuts.plan(self.rows, self.keys, self.order)
+        rows = cuts.assign(self.rows, self.order) if cuts else self.rows
+        return replace(self, rows=rows, cuts=cuts, planned=True)
 
-    def _lent(self, count: int, step: int) -> DataFrame:
-        """The ``count`` rows before (``step`` 1) or after (-1) each slice, labelled with it.
+    def padded(self, before: int = 0, after: int = 0) -> Series:
+        """Slices with their ``OWN`` rows and copies of at least so many rows on either side.
 
-        Only rows at the edge of a slice can be among them. Such a row is needed by every slice
-        up to that of the row ``count`` places on, so short and empty slices are bridged.
+        The order must have no ties within a series.
         """
-        onward, backward = F.asc(self.order), F.desc(self.order)
-        if step < 0:
-            onward, backward = backward, onward
-        from_edge = F.row_number().over(Window.partitionBy(*self.keys, SLICE).orderBy(backward))
-        edges = self.rows.where(IS_CUT).withColumn("_place", from_edge).where(f"_place <= {count}")
-
-        along = Window.partitionBy(*self.keys, IS_CUT).orderBy(onward)
-        whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        farthest = F.coalesce(F.lead(SLICE, count).over(along), F.last(SLICE).over(whole))
-        return (
-            edges.withColumn("_farthest", farthest)
-            .where(f"_farthest != {SLICE}")
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + step, "_farthest")))
-            .drop("_place", "_farthest")
-        )
+        rows = self.to_frame()
+        cuts = Cuts.plan(rows, self.keys, self.order, margin=max(before, after))
+        if cuts:
+            rows = cuts.overlap(rows, self.order, before > 0, after > 0)
+        else:
+            rows = rows.withColumn(OWN, F.lit(True))
+        return replace(self, rows=rows, cuts=cuts, planned=True)
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.slice_keys).orderBy(self.order)
 
     def _earlier_totals(self, aggregates: dict[str, Running]) -> DataFrame:
         """One row per slice of the cut series, with the aggregates of all slices before it."""

@@ -31,7 +31,7 @@ from tickmart.operators.batches import (
     result_schema,
 )
 from tickmart.operators.components import join_labels
-from tickmart.operators.hot_keys import PIECES, every_piece, find_hot_keys, own_piece
+from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
 from tickmart.operators.vectors import Vectors, to_matrix
 from tickmart.schemas import COUNT, REAL, columns
 from tickmart.session import TILE_VECTORS
@@ -128,7 +128,7 @@ def _tiled(vectors: Vectors, threshold: float, banding: Banding | None) -> DataF
     tile_size = TILE_VECTORS.of(vectors.rows.sparkSession)
     if banding.bits:
         rows = _bucketed(vectors, banding)
-        crowded = find_hot_keys(rows, ["band", "bucket"], tile_size)
+        crowded = HotKeys.find(rows, ["band", "bucket"], tile_size)
         rows = crowded.attach(rows) if crowded else rows.withColumn(PIECES, F.lit(1))
     else:
         tiles = max(_MIN_TILES, math.ceil(vectors.count / tile_size))

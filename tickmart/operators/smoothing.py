@@ -6,7 +6,7 @@ series take one more pass to learn the average with which each slice begins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,59 +18,61 @@ from tickmart.operators.series import Series
 from tickmart.schemas import COUNT, REAL
 
 
-def linear_scan(factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
-    """Solve ``y[i] = factors[i] * y[i - 1] + addends[i]`` in log2(rows) vector steps.
+def with_exponential_averages(
+    series: Series, value: str, decays: Mapping[str, float], start: float = np.nan
+) -> DataFrame:
+    """Add one average per decay: that share of the previous average, and the rest of the value.
 
-    A factor of 0 starts a new series.
+    A series begins with the average ``start``, or by default with its own first value.
     """
-    factors, sums, shift = factors.copy(), addends.copy(), 1
-    while factors[shift:].any():
-        sums[shift:] += factors[shift:] * sums[:-shift]
-        factors[shift:] = factors[shift:] * factors[:-shift]
-        shift *= 2
-    return sums
-
-
-def with_exponential_averages(series: Series, value: str, **spans: int) -> DataFrame:
-    """Add averages that start at the first value and give a new one ``2 / (span + 1)`` weight."""
-    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-    kept = series.to_frame().columns
+    kept, series = series.to_frame().columns, series.sliced()
     rows = series.rows.withColumn("_real", F.col(value).cast("double"))
     if series.cuts:
-        openings = F.broadcast(_opening_averages(series, rows, decays))
+        openings = F.broadcast(_opening_averages(series, rows, decays, start))
         rows = rows.join(openings, [*series.keys, SLICE], "left")
 
     def compute(groups: Groups) -> Iterator[Columns]:
-        values, result = groups["_real"], {name: groups.batch[name] for name in kept}
+        result = {name: groups.batch[name] for name in kept}
         for name, decay in decays.items():
-            opening = groups[name][groups.starts] if name in groups.batch.column_names else np.nan
-            result[name] = _smooth(values, values, np.full(len(values), decay), groups, opening)
+            handed = groups[name][groups.starts] if name in groups.batch.column_names else np.nan
+            result[name] = _smooth_rows(groups, decay, np.where(np.isnan(handed), start, handed))
         yield result
 
-    schema = result_schema(rows, kept, **dict.fromkeys(spans, REAL))
+    schema = result_schema(rows, kept, **dict.fromkeys(decays, REAL))
     return map_groups(rows, series.slice_keys, [series.order], compute, schema)
 
 
-def _opening_averages(series: Series, rows: DataFrame, decays: dict[str, float]) -> DataFrame:
-    """One row per slice of the cut series: the averages just before it, NaN for a first slice."""
+def linear_scan(factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
+    """Solve ``y[i] = factors[i] * y[i - 1] + addends[i]`` in log2(rows) vector steps.
+
+    A factor of 0 starts a new series.
+    """
+    factors, sums, shift = factors.copy(), addends.copy(), 1
+    while factors[shift:].any():
+        sums[shift:] += factors[shift:] * sums[:-shift]
+        factors[shift:] = factors[shift:] * factors[:-shift]
+        shift *= 2
+    return sums
+
+
+def _opening_averages(
+    series: Series, rows: DataFrame, decays: Mapping[str, float], start: float
+) -> DataFrame:
+    """One row per slice of the cut series, with the averages just before it."""
     labels = [*series.keys, SLICE]
     averages = dict.fromkeys(decays, REAL)
 
     def smooth_alone(groups: Groups) -> Iterator[Columns]:
-        values = groups["_real"]
-        ends = {
-            name: _smooth(values, values, np.full(len(values), decay), groups)[groups.lasts]
-            for name, decay in decays.items()
-        }
-        shape = {"_rows": groups.sizes, "_first": values[groups.starts]}
+        ends = {name: _smooth_rows(groups, decay)[groups.lasts] for name, decay in decays.items()}
+        shape = {"_rows": groups.sizes, "_first": groups["_real"][groups.starts]}
         yield groups.take(labels, groups.starts) | shape | ends
 
     def chain(slices: Groups) -> Iterator[Columns]:
         result = {name: slices.batch[name] for name in labels}
         for name, decay in decays.items():
-            ends = _smooth(slices["_first"], slices[name], decay ** slices["_rows"], slices)
+            ends = _smooth(slices["_first"], slices[name], decay ** slices["_rows"], slices, start)
             result[name] = np.roll(ends, 1)
-            result[name][slices.starts] = np.nan
+            result[name][slices.starts] = start
         yield result
 
     alone = map_groups(
@@ -83,12 +85,17 @@ def _opening_averages(series: Series, rows: DataFrame, decays: dict[str, float])
     return map_groups(alone, series.keys, [SLICE], chain, result_schema(rows, labels, **averages))
 
 
+def _smooth_rows(groups: Groups, decay: float, opening: np.ndarray | float = np.nan) -> np.ndarray:
+    values = groups["_real"]
+    return _smooth(values, values, np.full(len(values), decay), groups, opening)
+
+
 def _smooth(
     firsts: np.ndarray,
     ends: np.ndarray,
     decays: np.ndarray,
     groups: Groups,
-    opening: np.ndarray | float = np.nan,
+    opening: np.ndarray | float,
 ) -> np.ndarray:
     """The true average after each step, where a step is one row or a whole slice.
 

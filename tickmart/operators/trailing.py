@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.asof import MICROS, copies_in_reach
+from tickmart.operators.asof import MICROS
 from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
-from tickmart.operators.cuts import IS_CUT, REACH, SLICE, Cuts
-from tickmart.operators.series import OWN
+from tickmart.operators.cuts import IS_CUT, OWN, REACH, SLICE, Cuts, copies_in_reach
 from tickmart.schemas import COUNT, REAL
 
 Statistic = Literal["count", "mean", "stddev", "min", "max"]

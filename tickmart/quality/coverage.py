@@ -50,7 +50,7 @@ def watchlist_coverage(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     timeline = steps.unionByName(
         prices.selectExpr("coin", "unix_micros(extracted_at) AS micros"), allowMissingColumns=True
     )
-    swept = Series.of(timeline, ["coin"], "micros").with_running(
+    swept = Series(timeline, ["coin"], "micros").with_running(
         open=running_sum(F.zeroifnull("step"))
     )
     # A listed stretch adds the run number at its end and takes off the one at its start.

@@ -126,7 +126,7 @@ def rounding_loss(staged: DataFrame) -> DataFrame:
 def delay_profile(prices: DataFrame) -> DataFrame:
     """Per load date: how late and how far out of order the rows reached silver."""
     rows = prices.selectExpr(*KEY, "loaded_at", "-unix_micros(extracted_at) AS newest_first")
-    series = Series.of(rows, ["coin"], "newest_first")
+    series = Series(rows, ["coin"], "newest_first")
     delay = micros_between("extracted_at", "loaded_at")
     return (
         series.with_running(first_load_since=running_min(F.col("loaded_at")))

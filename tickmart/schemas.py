@@ -175,9 +175,17 @@ COIN_WATCHLIST = TableSpec(
     "coin_watchlist", columns(coin=TEXT, added_at=INSTANT, removed_at=INSTANT)
 )
 
-# Refused input, kept whole so that it can be repaired and loaded again.
+# Flat entries before validation, and the input that validation refused.
 
-STAGED_QUARANTINE = STAGED_PRICES.extended("staged_quarantine", price_time=INSTANT, reason=TEXT)
+ENTRIES = TableSpec(
+    "entries",
+    columns(snapshot_id=COUNT, coin=TEXT, price=REAL, snapshot_ts=INSTANT),
+    key=("snapshot_id", "coin"),
+)
+STAGED_QUARANTINE = replace(
+    STAGED_PRICES.extended("staged_quarantine", price_time=INSTANT, reason=TEXT, deliveries=COUNT),
+    key=("row_id",),
+)
 SNAPSHOT_QUARANTINE = TableSpec(
     "snapshot_quarantine",
     columns(snapshot_id=COUNT, coin=TEXT, snapshot_ts=INSTANT, reason=TEXT, raw_value=TEXT),

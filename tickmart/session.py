@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,10 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is spread over several tasks.
-SLICE_ROWS = Setting("spark.tickmart.sliceRows", 100_000)
+# A key with twice this many rows is hot, and is split into pieces of about this size.
+PIECE_ROWS = Setting("spark.tickmart.pieceRows", 50_000)
+# Bounds every table that describes such a split. With more data the pieces grow instead.
+MAX_PIECES = Setting("spark.tickmart.maxPieces", 65_536)
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.tickmart.broadcastBytes", 32 * 1024 * 1024)
 # A similarity search compares tiles of about this many vectors in one task.
@@ -45,3 +48,19 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings within a block, and hand the session back as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

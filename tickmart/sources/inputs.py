@@ -4,13 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart import schemas
 from tickmart.schemas import PRICE_SNAPSHOTS, SILVER_PRICES, TableSpec
 
+# The input table that each table of a lake can start as a copy of.
+_SEEDS = {
+    "silver": SILVER_PRICES,
+    "latest": schemas.STORED_LATEST,
+    "daily": schemas.STORED_DAILY,
+    "changes": schemas.STORED_CHANGES,
+}
+
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
+def seed_paths(data_dir: str, *tables: str) -> dict[str, str]:
+    """Where a data folder keeps the earlier contents of these tables of a lake."""
+    return {name: input_path(data_dir, _SEEDS[name]) for name in tables}
+
+
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
 

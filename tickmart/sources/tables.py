@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import utc_date
 from tickmart.operators.merge import upsert
 from tickmart.schemas import DATE, TableSpec
+from tickmart.session import configured
 from tickmart.sources.files import Folder
 from tickmart.sources.workspace import materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
 
+# Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _DATE_FOLDER = "date"
 _SEED = "seed"
 
@@ -70,9 +74,11 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, spec: TableSpec, seed: str | None = None) -> Table:
-        """A new table in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, spec.name), spec).create(seed)
+    def open(
+        cls, spark: SparkSession, spec: TableSpec, root: str | None = None, seed: str | None = None
+    ) -> Table:
+        """The table under ``root``, created if absent. By default, a new one in the shared folder."""
+        return cls(spark, root or new_folder(spark, spec.name), spec).create(seed)
 
     def beside(self, spec: TableSpec) -> Table:
         """Another table under the same root."""
@@ -101,6 +107,14 @@ class Table:
         version = self.version()
         return self._scan(version, self._folders_for(version, dates))
 
+    def read_added(self) -> DataFrame:
+        """The current rows that were written to this table, without those read from its seed."""
+        version = self.version()
+        return self._scan(version, [name for name in version.folders if name != _SEED])
+
+    def has_files(self) -> bool:
+        return bool(self.version().folders)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without rewriting any."""
         version = self.version()
@@ -115,17 +129,13 @@ class Table:
         version = self.version()
         return self._exchange(version, version.folders, rows, None, skip_empty, expected_rows)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Insert rows, each in place of the stored row with its key. Nothing else is lost."""
-        return self.merge(rows, lambda stored, new: upsert(stored, new, self.spec.key), batch)
-
-    def merge(
+    def upsert(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        when_matched: Mapping[str, Column] | None = None,
     ) -> int:
-        """Store ``combine(stored, rows)``. Of date folders, only those of ``rows`` are rewritten."""
+        """Merge rows in by key. Of date folders, only those that get a row are rewritten."""
         version = self.version()
         if version.has_taken(batch):
             return 0
@@ -133,7 +143,8 @@ class Table:
         if self.spec.dated_by and folders and all(map(_date_of, folders)):
             rows, found = materialize_measured(rows, dates=F.collect_set(self._folder_date()))
             folders = self._folders_for(version, found["dates"])
-        return self._exchange(version, folders, combine(self._scan(version, folders), rows), batch)
+        merged = upsert(self._scan(version, folders), rows, self.spec.key, when_matched)
+        return self._exchange(version, folders, merged, batch)
 
     def correct(self, rows: DataFrame) -> int:
         """Upsert a few rows, rewriting only the folders in which their keys are found."""
@@ -192,8 +203,6 @@ class Table:
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write rows to a new folder and check them. Returns the filled folders and row count."""
         spec, folder = self.spec, f"data/{uuid.uuid4().hex}"
-        # Spark's default encoding has no statistics, so time filters could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         rows = rows.select(*spec.schema.names).to(spec.schema)
         order = [F.desc(name[1:]) if name.startswith("-") else name for name in spec.order]
         measures = ["count(*) AS count", f"count_if(({spec.rule}) IS NOT TRUE) AS broken"]
@@ -210,7 +219,8 @@ class Table:
         rows = rows.observe(observation, *map(F.expr, measures))
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partitions or None)
+        with configured(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partitions or None)
 
         written = observation.get
         if written["broken"]:
