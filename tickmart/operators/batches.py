@@ -91,7 +91,7 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
-def result_schema(rows: DataFrame, kept: Iterable[str], **added: T.DataType) -> T.StructType:
+def result_schema(rows: DataFrame, kept: Iterable[str], /, **added: T.DataType) -> T.StructType:
     """Some columns of ``rows``, followed by new ones."""
     types = {name: rows.schema[name].dataType for name in kept} | added
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])

@@ -37,7 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take aggregates of them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
