@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_data_folder
+from tests.support import AT_SCALE, write_data_folder
 from tickmart import session
 
 
@@ -15,6 +15,7 @@ from tickmart import session
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "4g",
         # Tests run many short plans, which never repay the slower, optimising compiler.
         "spark.driver.extraJavaOptions": (
@@ -31,18 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small data take the plans of large data, in a session that is not on UTC.
-
-    Series are cut into tiny slices, hot keys are salted, tiles are small and no lookup table
-    is broadcast.
-    """
-    settings = {
-        session.PIECE_ROWS.key: 60,
-        session.BROADCAST_BYTES.key: 0,
-        session.TILE_VECTORS.key: 8,
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with session.configured(spark, settings):
+    with session.configured(spark, AT_SCALE):
         yield
 
 

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickmart import schemas
+from tickmart import schemas, session
 from tickmart.schemas import TableSpec
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -23,6 +23,15 @@ MICRO, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days
 RUN = 12 * HOUR
 TICK = Decimal("0.00000001")
 
+# Makes small data take the plans of large data, in a session that is not on UTC. Series are cut
+# into tiny slices, hot keys are salted, tiles are small and no lookup table is broadcast.
+AT_SCALE = {
+    session.PIECE_ROWS.key: 60,
+    session.BROADCAST_BYTES.key: 0,
+    session.TILE_VECTORS.key: 8,
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
 INPUTS = (
     schemas.PRICE_SNAPSHOTS,
     schemas.STAGED_PRICES,

@@ -17,6 +17,11 @@ def to_price(number: Column) -> Column:
     return number.try_cast(PRICE)
 
 
+def to_real(price: str) -> Column:
+    """A stored price as a double. Spark's sliding aggregates run faster if it cannot be null."""
+    return F.coalesce(F.col(price).cast("double"), F.lit(float("nan")))
+
+
 def not_finite(number: Column) -> Column:
     return F.isnan(number) | (F.abs(number) == float("inf"))
 
@@ -52,7 +57,8 @@ def relative_change(current: Column, earlier: Column) -> Column:
 
     Dividing whole ticks rounds only once, so equal ratios give equal doubles and ties stay ties.
     """
-    return F.when(earlier > 0, F.try_divide(ticks(current - earlier), ticks(earlier)))
+    new, old = ticks(current), ticks(earlier)
+    return F.when(old > 0, (new - old) / old)
 
 
 def percent_change(current: Column, earlier: Column) -> Column:

@@ -22,7 +22,7 @@ from tickmart.functions.clock import (
     utc_date,
     utc_day,
 )
-from tickmart.functions.prices import price_summary, relative_change
+from tickmart.functions.prices import exact_mean, relative_change, to_real
 from tickmart.layers.analytics import WINDOWS
 from tickmart.layers.silver import price_series
 from tickmart.operators.asof import latest_by_key
@@ -44,34 +44,63 @@ def candles(prices: DataFrame) -> DataFrame:
 def period_summaries(
     prices: DataFrame, periods: Sequence[str] = ("week", "month", "quarter")
 ) -> DataFrame:
-    """The figures of the daily summary for longer periods, all from one scan and one shuffle."""
-    starts = [
-        F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
-        for period in periods
-    ]
+    """The figures of the daily summary for longer periods.
+
+    The prices are summarised once, in the parts that no period divides. Parts are then pooled.
+    """
+    starts = [F.trunc(utc_date("extracted_at"), period).alias(period) for period in periods]
+    parts = prices.groupBy("coin", *starts).agg(
+        F.min("price_usd").alias("low"),
+        F.max("price_usd").alias("high"),
+        F.sum("price_usd").alias("total"),
+        F.count("*").alias("count"),
+        F.avg(to_real("price_usd")).alias("mean"),
+        F.var_pop(to_real("price_usd")).alias("variance"),
+    )
+    keys = ["coin", "period", "period_start"]
+    whole = Window.partitionBy(*keys)
+    centre = F.sum(F.col("mean") * F.col("count")).over(whole) / F.sum("count").over(whole)
+    squares = "sum(count * (variance + pow(mean - centre, 2)))"
     return (
-        prices.withColumn("date", utc_date("extracted_at"))
-        .select(F.inline(F.array(*starts)), "coin", "price_usd")
+        parts.unpivot(parts.drop(*periods).columns, list(periods), "period", "period_start")
+        .withColumn("centre", centre)
         .groupBy("period", "period_start", "coin")
-        .agg(*price_summary("price_usd"))
+        .agg(
+            F.min("low").alias("min_price"),
+            F.max("high").alias("max_price"),
+            exact_mean(F.sum("total"), F.sum("count")).alias("avg_price"),
+            F.expr(f"if(min(low) < max(high), sqrt({squares} / (sum(count) - 1)), 0) AS volatility"),
+            F.sum("count").alias("records_count"),
+        )
     )
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:
     """Each coin's last price of each UTC date, with the close of the date before and the return.
 
-    ``day`` is ``summary_date`` as a number. The last two are null if that earlier date has none.
+    ``day`` is ``summary_date`` as a number, and ``close`` is ``close_price`` as a double, so that
+    jobs which need no exact price never shuffle one. ``previous_close`` and ``daily_return`` are
+    null if the date before has no price.
     """
     days = Window.partitionBy("coin").orderBy("day")
     follows = F.lag("day").over(days) == F.col("day") - 1
     return (
-        prices.groupBy("coin", utc_day("extracted_at").cast("int").alias("day"))
-        .agg(F.max_by("price_usd", "extracted_at").alias("close_price"))
-        .withColumn("previous_close", F.when(follows, F.lag("close_price").over(days)))
+        prices.withColumn("close", to_real("price_usd"))
+        .groupBy("coin", utc_day("extracted_at").cast("int").alias("day"))
+        .agg(
+            F.max_by("price_usd", "extracted_at").alias("close_price"),
+            F.max_by("close", "extracted_at").alias("close"),
+        )
+        .withColumns(
+            {
+                "previous_close": F.when(follows, F.lag("close_price").over(days)),
+                "previous": F.when(follows, F.lag("close").over(days)),
+            }
+        )
         .withColumns(
             {
                 "summary_date": F.date_from_unix_date("day"),
-                "daily_return": relative_change(F.col("close_price"), F.col("previous_close")),
+                "daily_return": relative_change(F.col("close"), F.col("previous")),
             }
         )
     )
@@ -79,7 +108,7 @@ def daily_closes(prices: DataFrame) -> DataFrame:
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """The rows of :func:`daily_closes` that have a return."""
-    return daily_closes(prices).where("previous_close > 0")
+    return daily_closes(prices).where("previous > 0")
 
 
 def day_analytics(prices: DataFrame) -> DataFrame:
@@ -91,7 +120,7 @@ def day_analytics(prices: DataFrame) -> DataFrame:
         F.zeroifnull(F.stddev_samp("close").over(frame)).alias(f"volatility_{n}d")
         for n, frame in frames.items()
     ]
-    closes = daily_closes(prices).withColumn("close", F.col("close_price").cast("double"))
+    closes = daily_closes(prices).withColumn("close", to_real("close"))
     return closes.select("coin", "summary_date", "close_price", "daily_return", *means, *spreads)
 
 

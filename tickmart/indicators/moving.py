@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import DAY
+from tickmart.functions.prices import TICKS_PER_DOLLAR
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW, WINDOWS
 from tickmart.layers.silver import price_series
 from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
@@ -58,14 +59,14 @@ def crossovers(prices: DataFrame) -> DataFrame:
 
     The sides come from exact sums, so rounding never makes a flat price cross itself.
     """
-    means = [f"double(sum_{n}) / double(rows_{n}) AS ma_{n}" for n in WINDOWS]
     return (
         price_series(prices)
-        .with_neighbours(_add_sides, before=LONG_WINDOW)
-        .with_running(earlier_side=running_last(F.nullifzero("previous_side")))
+        .with_neighbours(_add_means_and_side, before=LONG_WINDOW - 1)
+        .with_running(earlier_side=running_last(F.nullifzero("side"), exclusive=True))
         .to_frame()
         .where("side = -earlier_side")
-        .selectExpr(*_OBSERVATION, *means, "if(side > 0, 'up', 'down') AS direction")
+        .withColumn("direction", F.expr("if(side > 0, 'up', 'down')"))
+        .select(*_OBSERVATION, *(f"ma_{length}" for length in WINDOWS), "direction")
     )
 
 
@@ -76,7 +77,7 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
     for Spark's decimals, so the few close calls are settled in fractions within the task.
     """
     series = price_series(prices).padded(before=length)
-    rows = series.rows.withColumn("real", F.col("price_usd").cast("double"))
+    rows = series.rows
 
     def compute(groups: Groups) -> Iterator[Columns]:
         found, mean, volatility, z_score = _find_breaks(groups, length, width)
@@ -87,25 +88,33 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
     return map_groups(rows, series.slice_keys, [series.order], compute, schema)
 
 
-def _add_sides(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the sign of the short mean less the long one, for each row and the row before it.
+def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add both moving averages and ``side``, the sign of the short one less the long one.
 
-    The exact sums of both windows are differences of one running sum.
+    Dollars and the ticks beyond them are added up apart, since whole numbers are exact too and
+    far cheaper than wide decimals.
     """
-    short, long = SHORT_WINDOW, LONG_WINDOW
-    running = {"total": F.sum("price_usd").over(window), "place": F.row_number().over(window)}
-    sums = {}
+    parts = {
+        "dollars": F.expr("zeroifnull(bigint(price_usd))"),
+        "ticks": F.expr(f"zeroifnull(bigint((price_usd - bigint(price_usd)) * {TICKS_PER_DOLLAR}))"),
+    }
+    sums, results = {}, {}
     for length in WINDOWS:
-        sums[f"sum_{length}"] = F.col("total") - F.lag("total", length, 0).over(window)
-        sums[f"rows_{length}"] = F.expr(f"CAST(least(place, {length}) AS DECIMAL(4, 0))")
-    side = F.expr(f"int(sign(sum_{short} * rows_{long} - sum_{long} * rows_{short}))")
-    sided = rows.withColumns(running).withColumns(sums).withColumn("side", side)
-    return sided.withColumn("previous_side", F.lag("side").over(window)).drop(*running)
+        frame = window.rowsBetween(1 - length, 0)
+        sums |= {f"{name}_{length}": F.sum(name).over(frame) for name in parts}
+        sums[f"rows_{length}"] = F.count("*").over(frame)
+        results[f"ma_{length}"] = F.expr(
+            f"(dollars_{length} + ticks_{length} / {TICKS_PER_DOLLAR}) / rows_{length}"
+        )
+    short, long = SHORT_WINDOW, LONG_WINDOW
+    dollars, ticks = (f"({name}_{short} * rows_{long} - {name}_{long} * rows_{short})" for name in parts)
+    results["side"] = F.expr(f"int(sign(double({dollars}) * {TICKS_PER_DOLLAR} + {ticks}))")
+    return rows.withColumns(parts).withColumns(sums).withColumns(results).drop(*parts, *sums)
 
 
 def _find_breaks(groups: Groups, length: int, width: int) -> tuple[np.ndarray, ...]:
     """The rows that break their band, with its mean and volatility and their z-score."""
-    exact, real = groups.batch["price_usd"], groups["real"]
+    exact, real = groups.batch["price_usd"], groups["price_usd"]
     moves = np.cumsum(np.append(False, pc.not_equal(exact[1:], exact[:-1])))
     place = np.arange(len(real)) - groups.per_row(groups.starts)
     rows = np.flatnonzero(groups[OWN] & (place >= length))

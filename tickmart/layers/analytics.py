@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmart.functions.prices import price_summary, relative_change
+from tickmart.functions.prices import price_summary, relative_change, to_real
 from tickmart.layers.silver import price_series
 from tickmart.schemas import ANALYTICS, METRICS
 from tickmart.sources.tables import Table
@@ -24,16 +24,15 @@ def coin_metrics(prices: DataFrame) -> DataFrame:
 
 def add_rolling_statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the return since the previous row, and the moving averages and volatilities."""
-    price = F.col("price_usd")
-    statistics = {"_previous": F.lag(price).over(window)}
+    statistics = {"_previous": F.lag("_real").over(window)}
     for length in WINDOWS:
         frame = window.rowsBetween(1 - length, 0)
         statistics[f"ma_{length}"] = F.avg("_real").over(frame)
         statistics[f"volatility_{length}"] = F.zeroifnull(F.stddev_samp("_real").over(frame))
     return (
-        rows.withColumn("_real", price.cast("double"))
+        rows.withColumn("_real", to_real("price_usd"))
         .withColumns(statistics)
-        .withColumn("daily_return", relative_change(price, F.col("_previous")))
+        .withColumn("daily_return", relative_change(F.col("_real"), F.col("_previous")))
         .drop("_real", "_previous")
     )
 

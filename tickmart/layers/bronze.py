@@ -28,23 +28,25 @@ def stamp(snapshots: DataFrame, wall_clock: bool = False) -> DataFrame:
     )
 
 
-def append(bronze: Table, rows: DataFrame, batch: Batch | None = None) -> int:
-    """Append the bronze rows whose ``snapshot_id`` is new, and return their number."""
-    if bronze.version().folders:
-        rows = rows.join(stored_rows(bronze, rows), "snapshot_id", "anti")
-    return bronze.append(rows, batch)
-
-
-def stored_rows(bronze: Table, snapshots: DataFrame) -> DataFrame:
-    """The rows that bronze holds for these snapshots. Files outside their id range are skipped."""
-    ids = Lookup(
-        snapshots.select("snapshot_id"),
-        ["snapshot_id"],
-        first=F.min("snapshot_id"),
-        last=F.max("snapshot_id"),
-    )
-    in_range = F.col("snapshot_id").between(ids.measured["first"], ids.measured["last"])
-    return ids.matches_in(bronze.read().where(in_range))
+def append(bronze: Table, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Append the rows whose ``snapshot_id`` is new, and return bronze's rows for all of the ids.
+
+    A snapshot that is offered again thus keeps the time with which it was first stored.
+    """
+    if not bronze.has_files():
+        bronze.append(rows, batch)
+        return bronze.read()
+
+    key = "snapshot_id"
+    ids = Lookup(rows.select(key), [key], first=F.min(key), last=F.max(key))
+    # Ids are serial numbers, so their range lets the scan skip most earlier files.
+    in_range = F.col(key).between(ids.measured["first"], ids.measured["last"])
+
+    def stored() -> DataFrame:
+        return ids.matches_in(bronze.read().where(in_range))
+
+    bronze.append(rows.join(stored(), key, "anti"), batch)
+    return stored()
 
 
 def arrivals(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ therefore never fails a load or costs its neighbours their place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions import payloads
@@ -44,11 +44,11 @@ def judge_members(bronze: DataFrame) -> DataFrame:
         .withColumn("_type", payloads.json_type("_quote"))
     )
     is_number = F.col("_type") == "number"
-    priced = quoted.withColumns(
-        {
-            "price": F.when(is_number, F.try_variant_get("_quote", "$", "double")),
-            "price_usd": F.when(is_number, F.try_variant_get("_quote", "$", PRICE.simpleString())),
-        }
+    typed = _with_computed(
+        quoted,
+        _quote_type=F.col("_type"),
+        price=F.when(is_number, F.try_variant_get("_quote", "$", "double")),
+        price_usd=F.when(is_number, F.try_variant_get("_quote", "$", PRICE.simpleString())),
     )
     number_fault = F.expr(
         """CASE WHEN price <= 0 OR price_usd = 0 THEN 'non_positive'
@@ -57,12 +57,12 @@ def judge_members(bronze: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("coin"), F.when(~F.col("readable"), "bad_payload"))
         .when(F.col("coin") == "", "empty_coin")
-        .when(is_number, number_fault)
+        .when(F.col("_quote_type") == "number", number_fault)
         .when(payloads.json_type("member") != "object", "not_an_object")
-        .when(F.expr("_type IS NULL OR _type = 'null'"), "null_price")
+        .when(F.expr("_quote_type IS NULL OR _quote_type = 'null'"), "null_price")
         .otherwise("not_a_number")
     )
-    return priced.withColumn("reason", reason).drop("_quote", "_type")
+    return typed.withColumn("reason", reason).drop("_quote", "_type", "_quote_type")
 
 
 def judge_entries(bronze: DataFrame) -> DataFrame:
@@ -87,5 +87,14 @@ def judge_staged(staged: DataFrame) -> DataFrame:
         .when(rounded == 0, "rounds_to_zero")
         .when(F.isnull(rounded), "out_of_range")
     )
-    typed = {"price_time": F.coalesce("extracted_at", "received_at"), "price_usd": to_price(price)}
-    return staged.withColumns(typed).withColumn("reason", reason)
+    timed = staged.withColumn("price_time", F.coalesce("extracted_at", "received_at"))
+    return _with_computed(timed, price_usd=to_price(price)).withColumn("reason", reason)
+
+
+def _with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator, so that each is computed once.
+
+    Behind a plain projection, Spark would copy their expressions into every later filter.
+    """
+    fields = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import DAY, local_date
 from tickmart.functions.prices import percent_change, price_summary
-from tickmart.operators.asof import latest_by_key, latest_with_lookbacks, with_lookbacks
+from tickmart.operators.asof import (
+    NEWEST,
+    latest_by_key,
+    latest_with_lookbacks,
+    lookbacks_from,
+    with_lookbacks,
+)
+from tickmart.operators.lookup import Lookup
 from tickmart.sources.tables import Table
 
 # How far the change mart looks back, in microseconds.
@@ -31,9 +38,9 @@ def daily_summary(prices: DataFrame, zone: str = "UTC") -> DataFrame:
     return prices.groupBy(day, "coin").agg(*price_summary("price_usd"))
 
 
-def lookbacks(prices: DataFrame, keys: Sequence[str] = ("coin",)) -> DataFrame:
+def lookbacks(prices: DataFrame) -> DataFrame:
     """Each coin's newest price, and the price and time that each horizon reaches back to."""
-    return latest_with_lookbacks(prices, keys, "extracted_at", "price_usd", HORIZONS)
+    return latest_with_lookbacks(prices, ["coin"], "extracted_at", "price_usd", HORIZONS)
 
 
 def change_columns() -> list[Column]:
@@ -48,10 +55,39 @@ def price_changes(prices: DataFrame) -> DataFrame:
 
 
 def price_changes_as_known(prices: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """What the change mart showed at each moment, from the rows that were loaded by then."""
-    known = prices.withColumn("known_at", F.explode(F.lit(sorted(set(moments)))))
+    """What the change mart showed at each moment, from the rows that were loaded by then.
+
+    A coin's look-back times cut its history into a few stretches. Of the rows in one stretch that
+    became known at the same moment, only the last can be a match. Those few rows are repeated for
+    every moment, and not the whole history.
+    """
+    newest_at = {f"newest_{index}": moment for index, moment in enumerate(sorted(set(moments)))}
+    is_known = {name: F.col("loaded_at") <= moment for name, moment in newest_at.items()}
+    newest_times = prices.groupBy("coin").agg(
+        *(F.max(F.when(known, F.col("extracted_at"))).alias(n) for n, known in is_known.items())
+    )
+    stretch = " + ".join(
+        f"if(unix_micros({name}) - unix_micros(extracted_at) >= {span}, 1, 0)"
+        for name in newest_at
+        for span in HORIZONS.values()
+    )
+    known_since = F.coalesce(*(F.when(known, newest_at[name]) for name, known in is_known.items()))
+    candidates = latest_by_key(
+        Lookup(newest_times, ["coin"])
+        .attach(prices.select("coin", "extracted_at", "price_usd", known_since.alias("since")))
+        .withColumn("stretch", F.expr(stretch)),
+        ["coin", "since", "stretch", *newest_at],
+        "extracted_at",
+        "price_usd",
+    )
+    views = [
+        F.struct(F.lit(moment).alias("known_at"), F.col(name).alias(NEWEST))
+        for name, moment in newest_at.items()
+    ]
+    known = candidates.select("*", F.inline(F.array(*views))).where("since <= known_at")
     keys = ["known_at", "coin"]
-    return lookbacks(known.where("loaded_at <= known_at"), keys).select(*keys, *change_columns())
+    matches = lookbacks_from(known, keys, "extracted_at", "price_usd", HORIZONS)
+    return matches.select(*keys, *change_columns())
 
 
 def price_changes_history(prices: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def load_staged(silver: Table, staged: DataFrame) -> LoadReport:
     offers = _first_offers(judge_staged(staged), "row_id")
     if not offers.measured["valid"]:
         return _report(offers, 0)
-    fresh = offers.table.join(_stored_rows(silver, offers), KEY, "anti")
+    fresh = offers.join(_nearby_rows(silver, offers), "anti")
     untraced = fresh.withColumn("snapshot_id", F.lit(None).cast(COUNT))
     return _report(offers, silver.append(_as_silver(untraced)))
 
@@ -58,8 +58,8 @@ def load_snapshots(silver: Table, bronze: DataFrame, any_order: bool = False) ->
     offers = _first_offers(judge_entries(bronze), "snapshot_id")
     if not offers.measured["valid"]:
         return _report(offers, 0)
-    holders = _stored_rows(silver, offers).selectExpr(*KEY, "true AS held", "snapshot_id AS holder")
-    contested = offers.table.join(holders, KEY, "left")
+    holders = _nearby_rows(silver, offers).selectExpr(*KEY, "true AS held", "snapshot_id AS holder")
+    contested = offers.join(holders, "left")
     if any_order:
         contested, found = materialize_measured(
             contested.where("held IS NULL OR snapshot_id < holder"), overtaken=F.count("held")
@@ -138,10 +138,10 @@ def _first_offers(judged: DataFrame, serial: str) -> Lookup:
     )
 
 
-def _stored_rows(silver: Table, offers: Lookup) -> DataFrame:
-    """The silver rows with an offered key. Only the offered dates and times are read."""
+def _nearby_rows(silver: Table, offers: Lookup) -> DataFrame:
+    """The part of silver that can hold an offered key, judging by dates and times."""
     offered_times = within("extracted_at", offers.measured["first"], offers.measured["last"])
-    return offers.matches_in(silver.read(offers.measured["dates"]).where(offered_times))
+    return silver.read(offers.measured["dates"]).where(offered_times)
 
 
 def _as_silver(offers: DataFrame) -> DataFrame:

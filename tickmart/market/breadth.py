@@ -18,8 +18,14 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def daily_top_movers(prices: DataFrame, count: int = 10) -> DataFrame:
-    """The biggest gainers and losers of every date. Each task passes on only its own best."""
-    moves = (
+    """The biggest gainers and losers of every date. Each task passes on only its own best.
+
+    A rounded quotient picks the contenders, ties included. Only they are then compared exactly.
+    """
+    sides = Window.partitionBy("summary_date", "side")
+    rounded = F.rank().over(sides.orderBy(F.try_divide("move", "previous_close").desc()))
+    exact = F.row_number().over(sides.orderBy(ratio_order("move", "previous_close").desc(), "coin"))
+    return (
         daily_returns(prices)
         .where("close_price != previous_close")
         .withColumns(
@@ -28,11 +34,9 @@ def daily_top_movers(prices: DataFrame, count: int = 10) -> DataFrame:
                 "move": F.expr("abs(close_price - previous_close)"),
             }
         )
-    )
-    largest_first = ratio_order("move", "previous_close").desc()
-    ranking = Window.partitionBy("summary_date", "side").orderBy(largest_first, "coin")
-    return (
-        moves.withColumn("position", F.row_number().over(ranking))
+        .withColumn("contender", rounded)
+        .where(F.col("contender") <= count)
+        .withColumn("position", exact)
         .where(F.col("position") <= count)
         .select("summary_date", "side", "position", "coin", "close_price", "daily_return")
     )

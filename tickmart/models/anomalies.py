@@ -163,6 +163,7 @@ def _coin_profiles(rows: DataFrame) -> Lookup:
     profiles = learnt.table.selectExpr(
         "coin",
         "trust * zeroifnull(try_divide(shared, market_squares)) + (1 - trust) AS beta",
+        "sqrt(1 - trust) / 2 AS beta_error",
         f"{decile} / {_NINTH_DECILE} * sqrt(1 - trust * {explained}) AS scale",
         "repeat_chance",
     )
@@ -175,8 +176,12 @@ def _unexplained(witness: str) -> Column:
 
 
 def _deviation(witness: str) -> Column:
-    """That distance in standard deviations, allowing for the time between and for rounding."""
+    """That distance in standard deviations of all that could honestly lie between the two rows."""
     lower_price = f"double(price_usd) * least(exp(-{witness}.move), 1)"
-    tick = f"ln(1 + 1 / ({lower_price} * {TICKS_PER_DOLLAR}))"
-    variance = f"scale * scale * {witness}.runs + pow({tick} / 2, 2) + pow({_QUOTE_NOISE}, 2)"
-    return _unexplained(witness) / F.sqrt(F.expr(variance))
+    errors = [
+        f"scale * sqrt({witness}.runs)",
+        f"beta_error * {witness}.market_move",
+        f"ln(1 + 1 / ({lower_price} * {TICKS_PER_DOLLAR})) / 2",
+        f"{_QUOTE_NOISE}D",
+    ]
+    return _unexplained(witness) / F.sqrt(F.expr(" + ".join(f"pow({e}, 2)" for e in errors)))

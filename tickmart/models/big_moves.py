@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import RUN_INTERVAL, micros_between
+from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW
 from tickmart.layers.silver import price_series
+from tickmart.models.holdout import split_and_pool
 from tickmart.models.scoring import ScoreQuality, score_quality
-from tickmart.sources.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +58,15 @@ def forecast_big_moves(
     series = price_series(prices.where("price_usd > 0")).with_neighbours(
         lambda rows, window: _add_features(rows, window, share), before=LONG_WINDOW, after=1
     )
-    rows, seen = materialize_measured(
-        _pool_training_rows(series.to_frame(), held_out_from),
-        rows=F.expr("coalesce(sum(if(coin IS NULL, count, 0)), 0)"),
-        big=F.expr("coalesce(sum(if(coin IS NULL AND big_move, count, 0)), 0)"),
+    split = split_and_pool(
+        series.to_frame(), held_out_from, [*FEATURES, "big_move"], _cell, F.count("*").alias("count")
     )
-    rate = F.lit(seen["big"] / seen["rows"] if seen["rows"] else 0.5)
-    has_both_labels = 0 < seen["big"] < seen["rows"]
-    probability = _fit(rows.where("coin IS NULL")) if has_both_labels else rate
+    seen = split.training.selectExpr("sum(if(big_move, count, 0)) / sum(count)").first()[0]
+    rate = F.lit(0.5 if seen is None else seen)
+    has_both_labels = seen not in (None, 0, 1)
+    probability = _fit(split.training) if has_both_labels else rate
 
-    scored = rows.where("coin IS NOT NULL").withColumn("probability", probability)
+    scored = split.held_out.withColumn("probability", probability)
     quality = score_quality(
         scored,
         "big_move",
@@ -80,44 +80,41 @@ def forecast_big_moves(
 
 def _add_features(rows: DataFrame, window: WindowSpec, share: Decimal) -> DataFrame:
     price, real = F.col("price_usd"), F.col("real")
-    short, long = (window.rowsBetween(1 - length, 0) for length in (SHORT_WINDOW, LONG_WINDOW))
+    # A coin's first row is taken to follow a middling move and an ordinary pause.
+    move = F.coalesce(F.abs(F.log(real / F.lag(real).over(window))), F.lit(float(share) / 2))
+    waited = micros_between(F.lag("extracted_at").over(window), "extracted_at") / RUN_INTERVAL
     steps = {
-        "move": F.abs(F.log(real / F.lag(real).over(window))),
-        "waited": micros_between(F.lag("extracted_at").over(window), "extracted_at"),
+        "place": F.row_number().over(window),
+        "move": move,
+        "pause": F.log(F.least(waited, F.lit(1.0)) + 1e-2),
         "next_time": F.lead("extracted_at").over(window),
         "big_move": F.abs(F.lead(price).over(window) - price) > price * share,
     }
-    # A coin's first row has no move yet, and is taken to follow a middling one.
-    move = F.coalesce("move", F.lit(float(share) / 2))
-    sizes = {"size": F.least(move, F.lit(_MOVE_CEILING)), "big": (move > float(share)).cast("int")}
+    averaged = {
+        "size": F.least("move", F.lit(_MOVE_CEILING)),
+        "big": (F.col("move") > float(share)).cast("double"),
+        "square": real * real,
+    }
+
+    def mean(name: str, length: int = LONG_WINDOW) -> Column:
+        frame = window.rowsBetween(1 - length, 0)
+        return F.sum(name).over(frame) / F.least("place", F.lit(length))
+
+    variation = F.sqrt(F.greatest(mean("square") / mean("real") ** 2 - 1, F.lit(0.0)))
     features = {
-        "spread": F.log(F.zeroifnull(F.stddev(real).over(long)) / F.avg(real).over(long) + 1e-3),
-        "long_move": F.log(F.avg("size").over(long) + 1e-3),
-        "short_move": F.log(F.avg("size").over(short) + 1e-3),
+        "spread": F.log(variation + 1e-3),
+        "long_move": F.log(mean("size") + 1e-3),
+        "short_move": F.log(mean("size", SHORT_WINDOW) + 1e-3),
         "last_move": F.log(F.col("size") + 2e-2),
-        "big_share": F.log(F.avg("big").over(long) + 1 / LONG_WINDOW),
-        "jumped": (move > _JUMP).cast("double"),
-        "pause": F.log(F.least(F.col("waited") / RUN_INTERVAL, F.lit(1.0)) + 1e-2),
+        "big_share": F.log(mean("big") + 1 / LONG_WINDOW),
+        "jumped": (F.col("move") > _JUMP).cast("double"),
     }
-    rows = rows.withColumn("real", price.cast("double"))
-    return rows.withColumns(steps).withColumns(sizes).withColumns(features)
+    stepped = rows.withColumn("real", to_real("price_usd")).withColumns(steps)
+    return stepped.withColumns(averaged).withColumns(features)
 
 
-def _pool_training_rows(rows: DataFrame, held_out_from: datetime) -> DataFrame:
-    """The held-out rows as they are, and the training rows as cells with a ``count`` and no coin.
-
-    One aggregation yields both, so the windows are computed once.
-    """
-    held_out = F.col("extracted_at") >= held_out_from
-    identity = [F.when(held_out, F.col(name)).alias(name) for name in ("coin", "extracted_at")]
-    features = [
-        F.when(held_out, F.col(name))
-        .otherwise(F.rint(F.col(name) / _CELL_WIDTH) * _CELL_WIDTH)
-        .alias(name)
-        for name in FEATURES
-    ]
-    usable = rows.where(held_out | (F.col("next_time") < held_out_from))
-    return usable.groupBy(*identity, *features, "big_move").count()
+def _cell(name: str) -> Column:
+    return F.rint(F.col(name) / _CELL_WIDTH) * _CELL_WIDTH if name in FEATURES else F.col(name)
 
 
 def _fit(cells: DataFrame) -> Column:

@@ -8,12 +8,13 @@ from datetime import datetime
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, WINDOWS
 from tickmart.layers.silver import price_series
-from tickmart.sources.workspace import materialize
+from tickmart.models.holdout import split_and_pool
 
 log = logging.getLogger(__name__)
 
@@ -42,38 +43,34 @@ class ReturnForecast:
 def forecast_returns(prices: DataFrame, held_out_from: datetime) -> ReturnForecast:
     """Fit least squares to the steps that end before ``held_out_from``, and score all later rows.
 
-    One pass over the features keeps the held-out rows and adds up the sums of products of both
-    periods. The fit and both errors follow from those two small matrices.
+    The cluster adds up the products of the features, and the fit follows from that small matrix.
     """
     series = price_series(prices.where("price_usd > 0"))
     featured = series.with_neighbours(_add_features, before=LONG_WINDOW - 1, after=1).to_frame()
-    is_held_out = F.col("extracted_at") >= held_out_from
-    sums = Observation()
-    held_out = materialize(
-        featured.where("last_return IS NOT NULL")
-        .select("coin", "extracted_at", "next_time", *FEATURES, "actual")
-        .observe(
-            sums,
-            _product_sums(F.col("next_time") < held_out_from).alias("training"),
-            _product_sums(is_held_out & F.isnotnull("actual")).alias("held_out"),
-        )
-        .where(is_held_out)
+    pairs = combinations_with_replacement(_TERMS, 2)
+    products = F.array(*(F.expr(f"sum({left} * {right})") for left, right in pairs))
+    split = split_and_pool(
+        featured.where("last_return IS NOT NULL"),
+        held_out_from,
+        [*FEATURES, "actual"],
+        lambda _: F.lit(None),
+        products.alias("products"),
     )
-    training, testing = (_as_matrix(sums.get[period]) for period in ("training", "held_out"))
 
-    weights, error, predicted = None, None, F.lit(None).cast("double")
-    if training[0, 0]:
-        weights = np.linalg.lstsq(training[:-1, :-1], training[:-1, -1])[0].tolist()
-        error = _root_mean_squared_error(testing, weights)
+    weights, predicted = None, F.lit(None).cast("double")
+    if training := split.training.collect():
+        weights = _solve(training[0].products)
         predicted = sum(F.expr(term) * weight for term, weight in zip(_TERMS, weights))
-    no_change_error = _root_mean_squared_error(testing, [0.0] * (len(_TERMS) - 1))
+    rows = split.held_out.select("coin", "extracted_at", predicted.alias("predicted"), "actual")
+    error, no_change_error = rows.selectExpr(
+        "sqrt(avg(pow(actual - predicted, 2)))", "sqrt(avg(pow(actual, 2)))"
+    ).first()
     log.info("next return: held-out error %s, against %s for no change", error, no_change_error)
-    rows = held_out.select("coin", "extracted_at", predicted.alias("predicted"), "actual")
     return ReturnForecast(rows, weights, error, no_change_error)
 
 
 def _add_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    price = F.col("price_usd")
+    price = F.col("real")
     features = {
         "last_return": F.log(price / F.lag(price).over(window)),
         "actual": F.log(F.lead(price).over(window) / price),
@@ -82,22 +79,12 @@ def _add_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
     for length in WINDOWS:
         mean = F.avg(price).over(window.rowsBetween(1 - length, 0))
         features[f"above_ma_{length}"] = F.log(price / mean)
-    return rows.withColumn("price_usd", price.cast("double")).withColumns(features)
-
-
-def _product_sums(included: Column) -> Column:
-    """The upper triangle of the sums of products of ``_TERMS``, row by row."""
-    pairs = combinations_with_replacement(_TERMS, 2)
-    sums = [F.sum(F.when(included, F.expr(f"{left} * {right}"))) for left, right in pairs]
-    return F.array(*map(F.zeroifnull, sums))
-
-
-def _as_matrix(upper_triangle: list[float]) -> np.ndarray:
-    matrix = np.zeros((len(_TERMS), len(_TERMS)))
-    matrix[np.triu_indices_from(matrix)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
+    return rows.withColumn("real", to_real("price_usd")).withColumns(features)
 
 
-def _root_mean_squared_error(products: np.ndarray, weights: list[float]) -> float | None:
-    count, residual = products[0, 0], np.append(weights, -1)
-    return float(np.sqrt(max(residual @ products @ residual, 0) / count)) if count else None
+def _solve(upper_triangle: list[float]) -> list[float]:
+    """Solve the normal equations, given the sums of products of ``_TERMS`` row by row."""
+    products = np.zeros((len(_TERMS), len(_TERMS)))
+    products[np.triu_indices_from(products)] = upper_triangle
+    products += np.triu(products, 1).T
+    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1])[0].tolist()

@@ -39,10 +39,10 @@ def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
     'constant' model. ``likelihood_gain`` is the log-likelihood above that model's.
     """
     series = price_series(prices.where("price_usd > 0"))
-    steps = series.with_neighbours(_add_squared_return, before=2, after=1).to_frame()
-    squares = materialize(steps.select("coin", "extracted_at", "square").dropna())
+    steps = series.with_neighbours(_add_squared_return, before=2, after=1)
+    squares = steps.where("square IS NOT NULL").transform(materialize)
     coins = Lookup(
-        squares.groupBy("coin").agg(
+        squares.rows.groupBy("coin").agg(
             F.count("*").alias("returns"),
             F.max("extracted_at").alias("fitted_until"),
             F.avg("square").alias("variance"),
@@ -50,9 +50,10 @@ def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
         ["coin"],
     )
     shocks = (
-        coins.attach(squares)
+        squares.transform(coins.attach)
         .where(f"returns >= {min_returns} AND variance > 0")
-        .selectExpr("coin", "extracted_at", "square / variance AS shock")
+        .with_columns(shock=F.expr("square / variance"))
+        .transform(lambda rows: rows.drop("square", *coins.table.columns[1:]))
     )
     better = _best_models(shocks).where(F.col("likelihood_gain") > _MIN_GAIN)
     constant = {"likelihood_gain": 0.0, "alpha": 0.0, "beta": 0.0, "next_level": 1.0}
@@ -82,13 +83,13 @@ def _add_squared_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
     taken_back = F.greatest(*(-F.signum(step) * other for other in adjacent))
     is_spike = (F.abs(step) >= _SPIKE) & (taken_back >= _SPIKE)
     square = F.when(is_spike, None).otherwise(step * step)
-    return rows.withColumn("level", F.log("price_usd")).withColumn("square", square)
+    squared = rows.withColumn("level", F.log("price_usd")).withColumn("square", square)
+    return squared.drop("price_usd", "level")
 
 
-def _best_models(shocks: DataFrame) -> DataFrame:
+def _best_models(shocks: Series) -> DataFrame:
     """The likeliest model of the grid per coin. Variances are in units of the long-run one."""
     decays = {f"average_{index}": decay for index, decay in enumerate(DECAYS)}
-    series = Series(shocks, ["coin"], "extracted_at")
     models = []
     for average, decay in decays.items():
         # The average as it stood before the row's own shock.
@@ -102,7 +103,7 @@ def _best_models(shocks: DataFrame) -> DataFrame:
                            {1 - blend}D + {blend}D * max_by({average}, extracted_at) AS next_level)"""
             )
     return (
-        with_exponential_averages(series, "shock", decays, start=1.0)
+        with_exponential_averages(shocks, "shock", decays, start=1.0)
         .groupBy("coin")
         .agg(F.expr(f"array_max(array({', '.join(models)})) AS best"))
         .select("coin", "best.*")

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import micros_between
-from tickmart.operators.cuts import IS_CUT, OWN, REACH, SLICE, Cuts, copies_in_reach
+from tickmart.functions.clock import each_between, micros_between
+from tickmart.operators.cuts import OWN, SLICE
+from tickmart.operators.day_slices import DAY_NUMBER, MICROS, SLICES, DaySlices
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series, running_last
 from tickmart.sources.workspace import materialize
 
-MICROS = "_micros"
+NEWEST = "_newest"
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], time: str, *values: str) -> DataFrame:
@@ -43,29 +44,33 @@ def latest_with_lookbacks(
     Horizons are in microseconds. Each adds ``value_<name>`` and ``time_<name>``, which are null
     if the history is too short. One aggregation serves all of them.
     """
-    newest = Lookup(rows.groupBy(*keys).agg(F.max(time).alias("_newest")), keys)
-    age = micros_between(time, "_newest")
+    newest = Lookup(rows.groupBy(*keys).agg(F.max(time).alias(NEWEST)), keys)
+    return lookbacks_from(newest.attach(rows.select(*keys, time, value)), keys, time, value, horizons)
+
+
+def lookbacks_from(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, horizons: Mapping[str, int]
+) -> DataFrame:
+    """:func:`latest_with_lookbacks` for rows that already carry their key's ``NEWEST`` time."""
+    age = micros_between(time, NEWEST)
     matches = [F.max_by(value, time).alias(value), F.max(time).alias(time)]
     for name, horizon in horizons.items():
         old_enough = F.when(age >= horizon, F.col(time))
         matches.append(F.max_by(value, old_enough).alias(f"value_{name}"))
         matches.append(F.max(old_enough).alias(f"time_{name}"))
-    return newest.attach(rows.select(*keys, time, value)).groupBy(*keys).agg(*matches)
+    return rows.groupBy(*keys).agg(*matches)
 
 
 def with_lookbacks(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, horizons: Mapping[str, int]
 ) -> DataFrame:
-    """Give every row ``value_<name>``, from its key's last row at least that horizon older."""
-    rows = rows.select(*keys, value, F.unix_micros(time).alias(MICROS))
-    cuts = Cuts.plan(rows, keys, MICROS)
-    if cuts:
-        reaching = cuts.reach(rows, MICROS, list(horizons.values()))
-        rows = copies_in_reach(reaching).unionByName(_standing_rows(reaching, keys, value))
-        window = Window.partitionBy(*keys, SLICE).orderBy(MICROS)
-    else:
-        rows = rows.withColumn(OWN, F.lit(True))
-        window = Window.partitionBy(*keys).orderBy(MICROS)
+    """Give every row ``value_<name>``, from its key's last row at least that horizon older.
+
+    Horizons are whole days, in microseconds.
+    """
+    slices = DaySlices.of(rows.select(*keys, time, value), keys, time, horizons.values())
+    rows = slices.with_context(_standing_rows(slices, value) if slices.cuts else None)
+    window = Window.partitionBy(*slices.slice_keys).orderBy(MICROS)
     matches = {
         f"value_{name}": F.last(value).over(window.rangeBetween(Window.unboundedPreceding, -span))
         for name, span in horizons.items()
@@ -93,18 +98,17 @@ def join_as_of(rows: DataFrame, quotes: DataFrame, time: str) -> DataFrame:
     return Lookup(by_time, [time]).attach(rows)
 
 
-def _standing_rows(reaching: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The rows that are still the match when a slice begins.
+def _standing_rows(slices: DaySlices, value: str) -> DataFrame:
+    """The rows that are still the match when, on some day, the hours of another slice begin.
 
-    Rows with equal reach form a stretch of time. The last row of a stretch stays the match
-    until the next stretch takes over, so it goes to all slices between their reaches.
+    The last row of a cell stands until the next cell with rows, so it is copied to all slices up
+    to that one, round the clock if need be.
     """
-    following = F.lead(REACH).over(Window.partitionBy(*keys).orderBy(MICROS))
-    between = F.array_distinct(F.flatten(F.zip_with(REACH, "_next", lambda a, b: F.sequence(a, b))))
+    cell = F.col(DAY_NUMBER) * F.col(SLICES) + F.col(SLICE)
+    cells_to_next = F.lead(cell).over(Window.partitionBy(*slices.keys).orderBy(MICROS)) - cell
     return (
-        reaching.where(IS_CUT)
-        .groupBy(*keys, REACH)
-        .agg(F.max_by(value, MICROS).alias(value), F.max(MICROS).alias(MICROS))
-        .withColumn("_next", following)
-        .select(*keys, value, MICROS, F.explode(between).alias(SLICE), F.lit(False).alias(OWN))
+        slices.cells(F.max_by(value, MICROS).alias(value))
+        .withColumn("_copies", F.least(cells_to_next, F.col(SLICES) - 1))
+        .withColumn("_ahead", each_between(F.lit(1), F.col("_copies").cast("int")))
+        .selectExpr(*slices.keys, value, MICROS, f"({SLICE} + _ahead) % {SLICES} AS {SLICE}")
     )

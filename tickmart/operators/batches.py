@@ -34,8 +34,7 @@ class Groups:
     starts: np.ndarray
 
     def __getitem__(self, name: str) -> np.ndarray:
-        """A column as an array. Null numbers become NaN."""
-        return self.batch[name].to_numpy(zero_copy_only=False)
+        return to_numpy(self.batch[name])
 
     @property
     def sizes(self) -> np.ndarray:
@@ -97,6 +96,15 @@ def result_schema(rows: DataFrame, kept: Iterable[str], /, **added: T.DataType)
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """A column as an array, in which decimals become floats and null floats NaN."""
+    if not pa.types.is_decimal(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    # Arrow's own cast multiplies by a rounded power of ten. Dividing gives the double Spark gives.
+    unscaled = column.view(pa.decimal128(column.type.precision, 0)).cast(pa.float64())
+    return to_numpy(unscaled) / 10**column.type.scale
+
+
 def list_column(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -107,7 +115,7 @@ def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     opens = np.zeros(batch.num_rows, bool)
     opens[0] = True
     for name in keys:
-        opens[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
+        opens[1:] |= to_numpy(pc.not_equal(batch[name][1:], batch[name][:-1]))
     return np.flatnonzero(opens)
 
 

@@ -7,7 +7,7 @@ a long history. The draw only decides where the work is divided. Every row is pr
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
@@ -20,7 +20,6 @@ from tickmart.session import MAX_PIECES, PIECE_ROWS
 POINTS = "_points"
 IS_CUT = "_is_cut"
 SLICE = "_slice"
-REACH = "_reach"
 # False on a row that was copied into a slice only to be looked at.
 OWN = "_own"
 
@@ -81,7 +80,7 @@ class Cuts:
 
     def assign(self, rows: DataFrame, order: str) -> DataFrame:
         """Add ``IS_CUT`` and the ``SLICE`` of each row, which is 0 if its series is not cut."""
-        stepped = self._search(rows, {_STEP: f"`{order}`"})
+        stepped = self._with_step(rows, order)
         return stepped.withColumn(SLICE, F.expr(self._slice_of(_STEP))).drop(_STEP)
 
     def overlap(self, rows: DataFrame, order: str, before: bool, after: bool) -> DataFrame:
@@ -89,30 +88,17 @@ class Cuts:
         first = self._slice_of(f"{_STEP} - int({IS_CUT} AND {after})")
         last = self._slice_of(f"{_STEP} + int({IS_CUT} AND {before})")
         return (
-            self._search(rows, {_STEP: f"`{order}`"})
+            self._with_step(rows, order)
             .withColumn(SLICE, F.expr(f"explode(sequence({first}, {last}))"))
             .withColumn(OWN, F.expr(f"{SLICE} = {self._slice_of(_STEP)}"))
             .drop(_STEP)
         )
 
-    def reach(self, rows: DataFrame, order: str, offsets: Sequence[int]) -> DataFrame:
-        """Add ``IS_CUT`` and ``REACH``: the slice of the row, then that of ``order + offset``.
-
-        The series is also cut one offset after every point. That way the rows which reach into
-        a slice come from one planned slice per offset, and are as few as its own.
-        """
-        shifts = [0, *offsets]
-        moved = ", ".join(f"transform({POINTS}, point -> point + {shift})" for shift in shifts)
-        table = self.table.withColumn(POINTS, F.expr(f"sort_array(concat({moved}))"))
-        targets = {f"{SLICE}_{index}": f"`{order}` + {shift}" for index, shift in enumerate(shifts)}
-        found = Cuts(self.keys, table, self.most * len(shifts))._search(rows, targets)
-        return found.withColumn(REACH, F.array(*targets)).drop(*targets)
-
     def _slice_of(self, step: str) -> str:
         return f"int(({step}) DIV {self.steps})"
 
-    def _search(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-        """Count the points at or before each target, by binary search.
+    def _with_step(self, rows: DataFrame, order: str) -> DataFrame:
+        """Count the points at or before each row, by binary search.
 
         The search is unrolled into one projection per halving, which keeps it in generated code.
         """
@@ -120,22 +106,9 @@ class Cuts:
             rows = rows.join(F.broadcast(self.table), self.keys, "left")
         else:
             rows = rows.withColumn(POINTS, self.table.scalar())
-        start = dict.fromkeys(targets, F.lit(0))
-        rows = rows.withColumns({IS_CUT: F.isnotnull(POINTS), **start})
+        rows = rows.withColumns({IS_CUT: F.isnotnull(POINTS), _STEP: F.lit(0)})
         for power in reversed(range(self.most.bit_length())):
             jump = 1 << power
-            rows = rows.withColumns(
-                {
-                    name: F.expr(
-                        f"{name} + if(get({POINTS}, {name} + {jump - 1}) <= {value}, {jump}, 0)"
-                    )
-                    for name, value in targets.items()
-                }
-            )
+            passed = f"get({POINTS}, {_STEP} + {jump - 1}) <= `{order}`"
+            rows = rows.withColumn(_STEP, F.expr(f"{_STEP} + if({passed}, {jump}, 0)"))
         return rows.drop(POINTS)
-
-
-def copies_in_reach(reaching: DataFrame) -> DataFrame:
-    """Each row in its own slice, marked ``OWN``, and once in every other slice that it reaches."""
-    copies = reaching.withColumn(SLICE, F.explode(F.array_distinct(REACH)))
-    return copies.withColumn(OWN, F.expr(f"{SLICE} = {REACH}[0]")).drop(REACH, IS_CUT)

@@ -45,13 +45,17 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self.keys, PIECES], how).drop(PIECES)
 
     def matches_in(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, unique by key, whose key is in the table.
+        """Those of ``rows`` whose key is in the table. No key of theirs may be hot.
 
         A small table filters them during their scan, so they are never shuffled.
         """
         wanted = self.table.select(*self.keys).hint("broadcast" if self.small else "merge")
         return rows.join(wanted, self.keys, "semi")
 
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the table with ``rows`` that are unique by key: 'inner', 'left' or 'anti'."""
+        return self.table.join(self.matches_in(rows) if self.small else rows, self.keys, how)
+
 
 def _row_bytes(schema: T.StructType) -> Column:
     """An upper bound on the size of a row."""

@@ -21,11 +21,14 @@ def upsert(
 
     A single outer join computes the updates once; an anti join and a union would do so twice.
     """
-    values = [name for name in stored.columns if name not in keys]
-    old = stored.select(*keys, F.struct(*values).alias("old"))
-    new = updates.select(*keys, F.struct(*values).alias("new"))
-    merged = {name: F.expr(f"if(new IS NULL, old.`{name}`, new.`{name}`)") for name in values}
-    matched = F.expr("old IS NOT NULL AND new IS NOT NULL")
-    for name, value in (when_matched or {}).items():
-        merged[name] = F.when(matched, value).otherwise(merged[name])
-    return old.join(new, list(keys), "full").withColumns(merged).select(*stored.columns)
+    old = stored.withColumn("_stored", F.lit(True)).alias("old")
+    new = updates.select(*stored.columns, F.lit(True).alias("_updated")).alias("new")
+
+    def merged(name: str) -> Column:
+        value = F.expr(f"if(_updated, new.`{name}`, old.`{name}`)")
+        if when_matched and name in when_matched:
+            value = F.when(F.expr("_stored AND _updated"), when_matched[name]).otherwise(value)
+        return value.alias(name)
+
+    same_key = F.expr(" AND ".join(f"old.`{key}` = new.`{key}`" for key in keys))
+    return old.join(new, same_key, "full").select(*map(merged, stored.columns))

@@ -25,12 +25,18 @@ class Running:
         fold: aggregates values in order.
         combine: joins the result of earlier slices with the result within a slice.
         total: aggregates values in any order, given the order column, where ``fold`` cannot.
+        exclusive: leave the current row out. The order must then have no ties.
     """
 
     value: Column
     fold: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     total: Callable[[Column, Column], Column] | None = None
+    exclusive: bool = False
+
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, -1) if self.exclusive else window
+        return self.fold(self.value).over(frame)
 
 
 def running_sum(value: Column) -> Running:
@@ -45,13 +51,14 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def running_last(value: Column) -> Running:
+def running_last(value: Column, exclusive: bool = False) -> Running:
     """The latest value that is not null."""
     return Running(
         value,
         lambda values: F.last(values, ignorenulls=True),
         lambda earlier, own: F.coalesce(own, earlier),
         lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
+        exclusive,
     )
 
 
@@ -89,6 +96,10 @@ class Series:
         """Add columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
+        """Apply a step that keeps the keys, order and slice of every row that it passes on."""
+        return replace(self, rows=step(self.rows))
+
     def with_shifted(self, **shifts: tuple[str, int]) -> Series:
         """Add columns from other rows: ``previous=("price", -1)``, ``following=("price", 1)``."""
         offsets = [0, *(offset for _, offset in shifts.values())]
@@ -111,9 +122,7 @@ class Series:
         """Add running aggregates. Rows that tie in the order get the same value."""
         series = self.sliced()
         window = series._window()
-        rows = series.rows.withColumns(
-            {name: each.fold(each.value).over(window) for name, each in aggregates.items()}
-        )
+        rows = series.rows.withColumns({name: each.over(window) for name, each in aggregates.items()})
         if series.cuts:
             earlier = F.broadcast(series._earlier_totals(aggregates))
             combined = {

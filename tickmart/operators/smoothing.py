@@ -26,16 +26,17 @@ def with_exponential_averages(
     A series begins with the average ``start``, or by default with its own first value.
     """
     kept, series = series.to_frame().columns, series.sliced()
-    rows = series.rows.withColumn("_real", F.col(value).cast("double"))
+    rows = series.rows
     if series.cuts:
-        openings = F.broadcast(_opening_averages(series, rows, decays, start))
+        openings = F.broadcast(_opening_averages(series, value, decays, start))
         rows = rows.join(openings, [*series.keys, SLICE], "left")
 
     def compute(groups: Groups) -> Iterator[Columns]:
-        result = {name: groups.batch[name] for name in kept}
+        values, result = groups[value], {name: groups.batch[name] for name in kept}
         for name, decay in decays.items():
             handed = groups[name][groups.starts] if name in groups.batch.column_names else np.nan
-            result[name] = _smooth_rows(groups, decay, np.where(np.isnan(handed), start, handed))
+            opening = np.where(np.isnan(handed), start, handed)
+            result[name] = _smooth_rows(values, decay, groups, opening)
         yield result
 
     schema = result_schema(rows, kept, **dict.fromkeys(decays, REAL))
@@ -56,15 +57,16 @@ def linear_scan(factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
 
 
 def _opening_averages(
-    series: Series, rows: DataFrame, decays: Mapping[str, float], start: float
+    series: Series, value: str, decays: Mapping[str, float], start: float
 ) -> DataFrame:
     """One row per slice of the cut series, with the averages just before it."""
-    labels = [*series.keys, SLICE]
+    rows, labels = series.rows, [*series.keys, SLICE]
     averages = dict.fromkeys(decays, REAL)
 
     def smooth_alone(groups: Groups) -> Iterator[Columns]:
-        ends = {name: _smooth_rows(groups, decay)[groups.lasts] for name, decay in decays.items()}
-        shape = {"_rows": groups.sizes, "_first": groups["_real"][groups.starts]}
+        values, lasts = groups[value], groups.lasts
+        ends = {name: _smooth_rows(values, decay, groups)[lasts] for name, decay in decays.items()}
+        shape = {"_rows": groups.sizes, "_first": values[groups.starts]}
         yield groups.take(labels, groups.starts) | shape | ends
 
     def chain(slices: Groups) -> Iterator[Columns]:
@@ -76,7 +78,7 @@ def _opening_averages(
         yield result
 
     alone = map_groups(
-        rows.where(IS_CUT).select(*labels, series.order, "_real"),
+        rows.where(IS_CUT).select(*labels, series.order, value),
         labels,
         [series.order],
         smooth_alone,
@@ -85,8 +87,9 @@ def _opening_averages(
     return map_groups(alone, series.keys, [SLICE], chain, result_schema(rows, labels, **averages))
 
 
-def _smooth_rows(groups: Groups, decay: float, opening: np.ndarray | float = np.nan) -> np.ndarray:
-    values = groups["_real"]
+def _smooth_rows(
+    values: np.ndarray, decay: float, groups: Groups, opening: np.ndarray | float = np.nan
+) -> np.ndarray:
     return _smooth(values, values, np.full(len(values), decay), groups, opening)
 
 

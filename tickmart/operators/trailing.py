@@ -1,8 +1,8 @@
-"""Statistics over a trailing span of time, for every row of a series.
+"""Statistics over a trailing span of days, for every row of a series.
 
 Spark recomputes a sliding range frame for each row, which is quadratic for a densely polled
 series. Here a window is assembled from at most log2(rows) ready-made blocks. A slice of a hot
-series gets single rows only where its windows begin; what lies between comes as summaries.
+series holds single rows for its own hours of each day, and the rest of that day as two summaries.
 """
 
 from __future__ import annotations
@@ -14,36 +14,33 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.operators.asof import MICROS
-from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
-from tickmart.operators.cuts import IS_CUT, OWN, REACH, SLICE, Cuts, copies_in_reach
+from tickmart.operators.batches import Columns, Groups, map_groups, result_schema, to_numpy
+from tickmart.operators.cuts import OWN, SLICE
+from tickmart.operators.day_slices import DAY_NUMBER, MICROS, SLICES, DaySlices
 from tickmart.schemas import COUNT, REAL
 
 Statistic = Literal["count", "mean", "stddev", "min", "max"]
 
+# On a summary: the count, mean, squared deviations and highest value. The value is the lowest.
+_SUMMARY = "_summary"
+
 
 def with_trailing_statistics(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, **wanted: tuple[Statistic, int]
 ) -> DataFrame:
-    """Add statistics of ``value`` over trailing spans in microseconds: ``low=("min", DAY)``.
+    """Add statistics of ``value`` over whole days, given in microseconds: ``low=("min", DAY)``.
 
     A window holds the key's rows that are less than the span older than the row, up to the row
     itself. The standard deviation is the sample form, and 0 for a single row.
     """
     value_type = rows.schema[value].dataType
     types = {"count": COUNT, "mean": REAL, "stddev": REAL, "min": value_type, "max": value_type}
-    rows = rows.select(*keys, value, F.unix_micros(time).alias(MICROS))
-    cuts = Cuts.plan(rows, keys, MICROS)
-    if cuts:
-        reaching = cuts.reach(rows, MICROS, sorted({span for _, span in wanted.values()}))
-        parts = _as_parts(copies_in_reach(reaching), value)
-        parts = parts.unionByName(_summaries_between(reaching, keys, value))
-    else:
-        parts = _as_parts(rows.withColumn(OWN, F.lit(True)), value)
-
+    spans = [span for _, span in wanted.values()]
+    slices = DaySlices.of(rows.select(*keys, time, value), keys, time, spans)
+    parts = slices.with_context(_other_hours(slices, value) if slices.cuts else None)
     kept = [*keys, MICROS, value]
 
     def compute(groups: Groups) -> Iterator[Columns]:
@@ -51,56 +48,71 @@ def with_trailing_statistics(
         statistic = _window_statistics(groups, own, value)
         yield groups.take(kept, own) | {name: statistic(*each) for name, each in wanted.items()}
 
-    schema = result_schema(rows, kept, **{name: types[kind] for name, (kind, _) in wanted.items()})
-    result = map_groups(parts, [*keys, SLICE] if cuts else keys, [MICROS], compute, schema)
+    schema = result_schema(parts, kept, **{name: types[kind] for name, (kind, _) in wanted.items()})
+    result = map_groups(parts, slices.slice_keys, [MICROS], compute, schema)
     return result.select(*keys, F.timestamp_micros(MICROS).alias(time), value, *wanted)
 
 
-def _as_parts(rows: DataFrame, value: str) -> DataFrame:
-    """Describe single rows as summaries are: ``value`` is the lowest, ``_high`` null if equal."""
-    return rows.withColumns(
-        {
-            "_high": F.lit(None).cast(rows.schema[value].dataType),
-            "_count": F.lit(1.0),
-            "_mean": F.col(value).cast("double"),
-            "_squares": F.lit(0.0),
-        }
+def _other_hours(slices: DaySlices, value: str) -> DataFrame:
+    """For each day and slice, a summary of the day's earlier rows and one of its later rows."""
+    cells = slices.cells(
+        F.count("*").cast("double").alias("count"),
+        F.avg(F.col(value).cast("double")).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
+    earlier = _running_summaries(cells, slices.keys, value, step=1, end=F.col(SLICES) - 1)
+    later = _running_summaries(cells, slices.keys, value, step=-1, end=F.lit(0))
+    return earlier.unionByName(later)
 
 
-def _summaries_between(reaching: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Summarise rows of equal reach for the slices that their reach passes over.
-
-    In such a slice, every window of one span holds either all of those rows or none.
-    """
-    passed = F.expr(f"array_except(sequence({REACH}[0], element_at({REACH}, -1)), {REACH})")
+def _running_summaries(
+    cells: DataFrame, keys: Sequence[str], value: str, step: int, end: Column
+) -> DataFrame:
+    """Pool a day's cells in one direction, and hand each total to the slices up to the next cell."""
+    onward = Window.partitionBy(*keys, DAY_NUMBER).orderBy(F.col(SLICE) * step)
+    count, offset = F.col("count"), F.col("mean") - F.col("anchor")
+    total, drift = F.sum(count).over(onward), F.sum(count * offset).over(onward)
+    squares = F.sum(count * (F.col("variance") + offset * offset)).over(onward)
+    summary = F.struct(
+        total.alias("count"),
+        (F.col("anchor") + drift / total).alias("mean"),
+        F.greatest(squares - drift * drift / total, F.lit(0.0)).alias("squares"),
+        F.max("high").over(onward).alias("high"),
+    )
     return (
-        reaching.where(IS_CUT)
-        .groupBy(*keys, REACH)
-        .agg(
-            F.max(MICROS).alias(MICROS),
-            F.min(value).alias(value),
-            F.max(value).alias("_high"),
-            F.count("*").cast("double").alias("_count"),
-            F.avg(F.col(value).cast("double")).alias("_mean"),
-            (F.var_pop(value) * F.count("*")).alias("_squares"),
-        )
+        cells.withColumn("anchor", F.first("mean").over(onward))
         .withColumns(
             {
-                "_mean": F.expr(f"if({value} = _high, double(_high), _mean)"),
-                "_squares": F.expr(f"if({value} = _high, 0, _squares)"),
+                value: F.min("low").over(onward),
+                _SUMMARY: summary,
+                "_until": F.coalesce(F.lead(SLICE).over(onward), end),
             }
         )
-        .repartition(reaching.sparkSession.sparkContext.defaultParallelism, MICROS)
-        .withColumns({SLICE: F.explode(passed), OWN: F.lit(False)})
-        .drop(REACH)
+        .where(f"_until != {SLICE}")
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + step, "_until")))
+        .select(*keys, SLICE, MICROS, value, _SUMMARY)
     )
 
 
+def _describe_parts(groups: Groups, value: str) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The lowest and highest value and the moments of each part, be it a row or a summary."""
+    lows, real = groups.batch[value], groups[value]
+    single = np.stack([np.ones(len(real)), real, np.zeros(len(real))])
+    if _SUMMARY not in groups.batch.column_names:
+        return lows, lows, single
+    *figures, highs = groups.batch[_SUMMARY].flatten()
+    highs, moments = pc.coalesce(highs, lows), np.stack([*map(to_numpy, figures)])
+    # Equal values must have exactly that mean and no spread, whatever the sums have rounded to.
+    moments[1:, to_numpy(pc.equal(lows, highs))] = np.nan
+    return lows, highs, np.where(np.isnan(moments), single, moments)
+
+
 def _window_statistics(groups: Groups, own: np.ndarray, value: str) -> Callable:
     """A function of statistic and span that gives one result per ``own`` row."""
     micros = groups[MICROS]
-    lows = groups.batch[value]
+    lows, highs, parts = _describe_parts(groups, value)
 
     @cache
     def firsts(span: int) -> np.ndarray:
@@ -112,7 +124,6 @@ def _window_statistics(groups: Groups, own: np.ndarray, value: str) -> Callable:
 
     @cache
     def moments(span: int) -> np.ndarray:
-        parts = np.stack([groups["_count"], groups["_mean"], groups["_squares"]])
         return _fold_ranges(parts, firsts(span), own, _pool_moments)
 
     def extreme(values: pa.Array, direction: str, span: int) -> pa.Array:
@@ -125,7 +136,7 @@ def _window_statistics(groups: Groups, own: np.ndarray, value: str) -> Callable:
         if kind == "min":
             return extreme(lows, "ascending", span)
         if kind == "max":
-            return extreme(pc.coalesce(groups.batch["_high"], lows), "descending", span)
+            return extreme(highs, "descending", span)
         count, mean, squares = moments(span)
         if kind == "stddev":
             return np.sqrt(squares / np.maximum(count - 1, 1))

@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from tickmart.session import configured
+
+
+def shared_listing(spark: SparkSession) -> AbstractContextManager:
+    """List many folders with one task per core. By default Spark starts one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -20,6 +29,11 @@ class Folder:
         found = self._system.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        found = self._system.globStatus(self._child(pattern))
+        return [status.getPath().getName() for status in found or []]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

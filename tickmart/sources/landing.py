@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tickmart.functions.clock import utc_date
 from tickmart.schemas import COUNT, INSTANT, PRICE_SNAPSHOTS, TEXT, columns
+from tickmart.sources.files import shared_listing
 
 EXPORT_SCHEMA = columns(
     extracted_at=INSTANT,
@@ -38,7 +39,7 @@ def land_snapshots(snapshots: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """All snapshots in a landing area."""
-    return spark.read.schema(PRICE_SNAPSHOTS.schema).options(**_READ_OPTIONS).json(folder)
+    return _read_dated(spark, folder, PRICE_SNAPSHOTS.schema)
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -79,7 +80,12 @@ def write_export(documents: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(EXPORT_SCHEMA).options(**_READ_OPTIONS).json(folder)
+    return _read_dated(spark, folder, EXPORT_SCHEMA)
+
+
+def _read_dated(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    with shared_listing(spark):
+        return spark.read.schema(schema).options(**_READ_OPTIONS).json(folder)
 
 
 def _write_dated(records: DataFrame, name: str, day: Column, folder: str, mode: str) -> None:

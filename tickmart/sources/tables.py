@@ -27,7 +27,7 @@ from tickmart.functions.clock import utc_date
 from tickmart.operators.merge import upsert
 from tickmart.schemas import DATE, TableSpec
 from tickmart.session import configured
-from tickmart.sources.files import Folder
+from tickmart.sources.files import Folder, shared_listing
 from tickmart.sources.workspace import materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ _SEED = "seed"
 
 
 class RefusedWrite(ValueError):
-    """The rows failed a check, and the table was left as it was."""
+    """Not as many rows were written as expected, and the table was left as it was."""
 
 
 class Batch(NamedTuple):
@@ -54,9 +54,9 @@ class Batch(NamedTuple):
 class Version:
     """One state of a table. The folder called ``seed`` stands for the path in ``seed``."""
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    seed: str | None = None
+    number: int
+    folders: list[str]
+    seed: str | None
     batches: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
@@ -89,14 +89,14 @@ class Table:
 
         The copy is shallow. It reads the seed's files where they are and never changes them.
         """
-        if self.version().number == 0:
+        if self._versions.last_name("*.json") is None:
             self._record(Version(1, [_SEED] if seed else [], seed))
         return self
 
     def version(self) -> Version:
         name = self._versions.last_name("*.json")
         if name is None:
-            return Version()
+            raise FileNotFoundError(f"No table has been created at {self.path}.")
         stored = json.loads(self._versions.read_text(name))
         if stored.pop("schema") != self.spec.schema.simpleString():
             raise ValueError(f"{self.path} was created with other columns than those declared.")
@@ -163,7 +163,8 @@ class Table:
         if not folders:
             return self.spark.range(0).limit(0).to(self.spec.schema)
         paths = [version.seed if name == _SEED else f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        with shared_listing(self.spark):
+            return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _folders_for(self, version: Version, dates: Collection[date] | None) -> list[str]:
         if dates is None:
@@ -201,33 +202,37 @@ class Table:
         return count
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder and check them. Returns the filled folders and row count."""
+        """Write rows to a new folder. Returns the folders that hold rows, and the row count."""
         spec, folder = self.spec, f"data/{uuid.uuid4().hex}"
-        rows = rows.select(*spec.schema.names).to(spec.schema)
+        rows, path = self._checked(rows), f"{self.path}/{folder}"
         order = [F.desc(name[1:]) if name.startswith("-") else name for name in spec.order]
-        measures = ["count(*) AS count", f"count_if(({spec.rule}) IS NOT TRUE) AS broken"]
         partitions = [_DATE_FOLDER] if spec.dated_by else []
         if partitions:
             rows = rows.withColumn(_DATE_FOLDER, self._folder_date())
-            measures.append(f"collect_set(string({_DATE_FOLDER})) AS dates")
             # Either way a large date is split over tasks and a small one gets a single file.
             if order:
                 rows = rows.repartitionByRange(_DATE_FOLDER, *order)
             else:
                 rows = rows.hint("rebalance", _DATE_FOLDER)
-        observation = Observation()
-        rows = rows.observe(observation, *map(F.expr, measures))
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
+        written = Observation()
         with configured(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partitions or None)
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(path, partitionBy=partitions or None)
 
-        written = observation.get
-        if written["broken"]:
-            raise RefusedWrite(f"{spec.name}: {written['broken']} rows break the rule {spec.rule}")
+        count = written.get["rows"]
         if partitions:
-            return [f"{folder}/{_DATE_FOLDER}={day}" for day in written["dates"]], written["count"]
-        return [folder] if written["count"] else [], written["count"]
+            dates = Folder(self.spark, path).names(f"{_DATE_FOLDER}=*")
+            return [f"{folder}/{name}" for name in dates], count
+        return [folder] if count else [], count
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """The declared columns. A row that breaks the table's rule fails the job that reads it."""
+        spec, first = self.spec, self.spec.schema.names[0]
+        breach = F.raise_error(f"{spec.name}: a row breaks the rule {spec.rule}")
+        guarded = F.when(F.expr(spec.rule), F.col(first)).otherwise(breach)
+        return rows.select(*spec.schema.names).to(spec.schema).withColumn(first, guarded)
 
     def _record(self, version: Version) -> None:
         content = asdict(version) | {"schema": self.spec.schema.simpleString()}

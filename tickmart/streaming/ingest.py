@@ -29,8 +29,7 @@ def keep_silver(
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        stamped = bronze.stamp(rows)
-        bronze.append(bronze_table, stamped, batch)
-        silver.load_snapshots(silver_table, spread_snapshots(stamped), any_order=True)
+        stored = bronze.append(bronze_table, bronze.stamp(spread_snapshots(rows)), batch)
+        silver.load_snapshots(silver_table, stored, any_order=True)
 
     return start(snapshots, silver_table, apply, every)
