@@ -41,7 +41,7 @@ MEMBERS = {
     "": '{"usd": 1}',
     " ": '{"usd": 1}',
 }
-UNREADABLE = [None, "", " ", "[]", "null", "7", "<html>", '{"cut": {"usd": 1', '{"a": {"usd": 1}} x']
+UNREADABLE = [None, "", " ", "[]", "null", "7", "<html>", '{"a": {"usd": 1', '{"a": {"usd": 1}} x']
 
 
 def payload(members: dict[str, str]) -> str:
@@ -69,8 +69,10 @@ def _quotes() -> list[tuple]:
     quotes = on_runs(LEADING_COIN, leader)
     # The leading coin holds a third of all rows: polls at any time, and one dense burst.
     polls = {chance.randrange(1, (RUNS - 1) * 720) * 60_000_000 + 7 for _ in range(900)}
-    for offset in [*(micros * MICRO for micros in polls), *(DAY + n * MICRO for n in range(8, 308))]:
-        quotes.append((LEADING_COIN, START + offset, leader[offset // RUN] * chance.uniform(1, 1.01)))
+    burst = [DAY + micros * MICRO for micros in range(8, 308)]
+    for offset in [*(micros * MICRO for micros in polls), *burst]:
+        value = leader[offset // RUN] * chance.uniform(1, 1.01)
+        quotes.append((LEADING_COIN, START + offset, value))
 
     shared = walk(1, 0.5, 0.05)
     for number, name in enumerate(LOOKALIKES):
@@ -160,7 +162,9 @@ def _stored_marts() -> dict[str, list[tuple]]:
     first_day, next_day = START.date(), (START + DAY).date()
     return {
         "stored_latest": [(coin, one, future, START) for coin in coins],
-        "stored_changes": [(coin, one, future, one, one, None, 0.0, 0.0, None, START) for coin in coins],
+        "stored_changes": [
+            (coin, one, future, one, one, None, 0.0, 0.0, None, START) for coin in coins
+        ],
         "stored_daily": [
             *((first_day, coin, one, one, one, 0.0, 1) for coin in coins),
             (first_day, "pegged", tenth, tenth, tenth, 9.0, 2),

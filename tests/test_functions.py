@@ -53,7 +53,7 @@ def test_the_mean_is_rounded_once(spark):
 
 
 def test_equal_ratios_give_equal_changes(spark):
-    pairs = [(price(base) * Decimal("1.1"), price(base)) for base in ("0.0000001", 0.3, 7, 12345.67)]
+    pairs = [(price(base) * Decimal("1.1"), price(base)) for base in (1e-7, 0.3, 7, 12345.67)]
     rows = spark.createDataFrame([*pairs, (TICK, price(0))], "a decimal(20, 8), b decimal(20, 8)")
     changes = rows.select(prices.relative_change(F.col("a"), F.col("b")).alias("change"))
     assert set(rows_of(changes)) == {(0.1,), (None,)}

@@ -67,7 +67,10 @@ def test_price_quantiles_are_own_prices_near_their_rank(spark, sample_dir):
 def test_quantiles_of_prices_that_are_too_long_for_doubles(spark):
     values = [HIGHEST - step * TICK for step in reversed(range(100))]
     found = risk.price_ranges(prices_frame(spark, on_runs("long", values) + on_runs("short", [2])))
-    assert rows_of(found) == [("long", 100, values[4], values[49], values[94]), ("short", 1, 2, 2, 2)]
+    assert rows_of(found) == [
+        ("long", 100, values[4], values[49], values[94]),
+        ("short", 1, 2, 2, 2),
+    ]
 
 
 @pytest.mark.parametrize("centre", [10 * TICK, price("0.3"), HIGHEST - 10 * TICK])

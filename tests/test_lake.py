@@ -1,6 +1,7 @@
 """Loads and whole runs: what they write, and what they do when repeated or interrupted."""
 
 import json
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -76,6 +77,17 @@ def test_a_retry_keeps_the_first_times_and_builds_the_marts(spark, lake, snapsho
     assert report.marts == {"latest": 3, "daily": 4, "changes": 3, "metrics": 3, "analytics": 4}
 
 
+def test_incremental_runs_give_the_marts_of_a_full_one_and_rewrite_less(spark, lake, snapshots):
+    lake.run(snapshots)
+    for number, time in [(5, START - RUN), (6, START + 30 * DAY)]:
+        more = frame(spark, schemas.PRICE_SNAPSHOTS, [snapshot(number, '{"a": {"usd": 7}}', time)])
+        written = lake.run(more, since=datetime.now(UTC)).marts
+    assert (written["daily"], written["analytics"]) == (1, 1)
+    restated = contents(lake)
+    lake.refresh_marts()
+    assert contents(lake) == restated
+
+
 def test_a_run_stops_if_bronze_fails(spark, lake):
     nameless = frame(spark, schemas.PRICE_SNAPSHOTS, [*SNAPSHOTS, snapshot(None, "{}")])
     with pytest.raises(PySparkException, match="bronze"):
@@ -114,7 +126,7 @@ def test_a_replay_of_bronze_gives_the_same_silver(spark, lake, snapshots):
     assert_same_rows(again.read().drop("loaded_at"), lake["silver"].read().drop("loaded_at"))
 
 
-def test_compaction_sorts_each_date_and_later_loads_still_find_their_keys(spark, snapshots, tmp_path):
+def test_compaction_sorts_each_date_and_later_loads_find_their_keys(spark, snapshots, tmp_path):
     quotes = [quote for coin in "bac" for quote in on_runs(coin, [1, 2, 3, 4, 5], START + RUN)]
     data_dir = write_data_folder(tmp_path / "data", silver_prices=history(quotes))
     loads.silver_compaction(spark, data_dir, str(tmp_path))

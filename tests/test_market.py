@@ -1,5 +1,7 @@
 """Estimates and searches over all coins, against brute force."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -74,15 +76,17 @@ def test_bands_are_used_once_comparing_all_tiles_would_cost_more():
     assert 0 < Banding.cheapest(10**7, 0.95).bits < Banding.cheapest(10**10, 0.95).bits
 
 
-def test_a_crowd_of_copies_yields_links_and_not_pairs(spark):
-    links = similarity_links(as_vectors(spark, np.tile([1.0, 2.0, 4.0], (600, 1))), 0.95)
-    assert links.count() < 5 * 600
+@pytest.mark.parametrize("noise, most_links", [(0, 599), (0.01, 5 * 600)])
+def test_a_crowd_of_copies_yields_links_and_not_pairs(spark, noise, most_links):
+    crowd = np.random.default_rng(12).normal([1.0, 2.0, 4.0], noise, (600, 3))
+    links = similarity_links(as_vectors(spark, crowd), 0.95)
+    assert links.count() <= most_links
     assert rows_of(component_roots(links)) == [(node, 0) for node in range(1, 600)]
 
 
 def test_components_follow_long_chains(spark):
     chains = np.split(np.random.default_rng(8).permutation(120), [100, 118])
-    edges = [(max(pair), min(pair)) for c in map(np.ndarray.tolist, chains) for pair in zip(c, c[1:])]
+    edges = [(max(pair), min(pair)) for chain in chains for pair in pairwise(chain.tolist())]
     roots = component_roots(spark.createDataFrame(edges, "node int, parent int"))
     expected = {node: min(chain) for chain in chains for node in chain if node != min(chain)}
     assert rows_of(roots) == sorted(expected.items())
@@ -113,7 +117,8 @@ def test_return_tails_are_returns_near_their_rank(spark, sample_dir, returns):
 
 def test_top_movers_are_ranked_by_exact_returns_and_then_by_name(spark):
     dear = price(400_000_000_000)
-    moves = {"d": (0.1, 0.2), "c": (3, 6), "b": (dear, 2 * dear - TICK), "e": (dear, 2 * dear + TICK)}
+    nearly_doubled = {"b": (dear, 2 * dear - TICK), "e": (dear, 2 * dear + TICK)}
+    moves = {"d": (0.1, 0.2), "c": (3, 6), **nearly_doubled}
     quotes = [quote for coin, pair in moves.items() for quote in on_runs(coin, pair, step=DAY)]
     found = breadth.daily_top_movers(prices_frame(spark, quotes), count=3)
     assert rows_of(found, "position", "coin") == [(1, "e"), (2, "c"), (3, "d")]

@@ -5,7 +5,17 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import DAY, MICRO, RUN, START, assert_same_rows, frame, price, prices_frame, rows_of
+from tests.support import (
+    DAY,
+    MICRO,
+    RUN,
+    START,
+    assert_same_rows,
+    frame,
+    price,
+    prices_frame,
+    rows_of,
+)
 from tickmart import schemas
 from tickmart.layers import analytics, gold, incremental, serving
 from tickmart.plans import marts
@@ -89,7 +99,7 @@ def test_an_empty_silver_empties_the_metrics_and_spares_the_rolling_table(spark,
 def test_a_late_row_rewrites_only_its_date(spark):
     since = NOW + DAY
     prices = prices_frame(spark, [*QUOTES, ("c", NOW - MICRO, 6, since)])
-    mart = Table.open(spark, incremental.DATED_DAILY)
+    mart = Table.open(spark, incremental.TRACKED_DAILY)
     mart.replace(incremental.tracked_daily_summary(prices_frame(spark, QUOTES)))
     before = set(mart.version().folders)
     for _ in range(2):

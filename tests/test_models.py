@@ -128,7 +128,7 @@ def test_an_empty_cluster_is_started_again(spark):
 
 @pytest.fixture(scope="module")
 def garch_series():
-    """Log prices drawn from a GARCH model with alpha 0.11 and beta 0.87, and its next volatility."""
+    """Prices drawn from a GARCH model with alpha 0.11 and beta 0.87, and its next volatility."""
     variance, steps = 4e-4, []
     for shock in np.random.default_rng(9).standard_normal(3000):
         steps.append(shock * variance**0.5)

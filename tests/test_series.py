@@ -128,7 +128,8 @@ def test_trailing_statistics_across_slices_and_holes(rows, table):
     for name, (kind, span) in wanted.items():
         for _, series in table.groupby("key"):
             times, values = series.micros.to_numpy(), series.value.to_numpy()
-            expected = [plain[kind](values[(time - span < times) & (times <= time)]) for time in times]
+            windows = [values[(time - span < times) & (times <= time)] for time in times]
+            expected = [plain[kind](window) for window in windows]
             np.testing.assert_allclose(found.loc[series.index, name], expected, rtol=1e-10)
 
 
@@ -136,7 +137,8 @@ def test_trailing_statistics_across_slices_and_holes(rows, table):
 def test_exponential_averages_across_slices_and_arrow_batches(spark, rows, table, start):
     with session.configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
         series = Series(rows, ["key"], "micros")
-        found = in_table_order(with_exponential_averages(series, "value", {"e": 0.99}, start), table)
+        smoothed = with_exponential_averages(series, "value", {"e": 0.99}, start)
+        found = in_table_order(smoothed, table)
     for _, series in table.groupby("key"):
         expected = pd.Series([start, *series.value]).ewm(alpha=0.01, adjust=False).mean()[1:]
         np.testing.assert_allclose(found.e[series.index], expected, rtol=1e-12)

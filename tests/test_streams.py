@@ -1,5 +1,6 @@
 """Streams must reach the batch results through late rows, many batches, stops and crashes."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -61,6 +62,8 @@ def test_deliveries_stops_and_a_crash_leave_the_batch_result(
 
     for number, rows in enumerate(deliveries(spec)):
         pq.write_table(to_arrow(spec, rows), arrivals / f"{number}.parquet")
+        # A file that was moved in keeps its old modification time, and must still be taken.
+        os.utime(arrivals / f"{number}.parquet", (0, 1e9 - number * 1e7))
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 crash_after_the_next_write(patch)

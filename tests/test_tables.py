@@ -36,7 +36,7 @@ def table(spark, tmp_path):
 
 
 def test_an_upsert_replaces_inserts_and_keeps(table, rows):
-    seed = Path(table.version().seed)
+    seed = Path(table.root, "seed.parquet")
     content, earlier_reader = seed.read_bytes(), table.read()
     table.upsert(rows((TUESDAY, "a", None), (TUESDAY, "c", 4)))
     assert rows_of(table.read()) == [FIRST[0], (TUESDAY, "a", None), FIRST[2], (TUESDAY, "c", 4)]
@@ -86,6 +86,15 @@ def test_a_correction_rewrites_only_the_folder_of_its_key(table, rows):
     assert rows_of(table.read_added()) == [(MONDAY, "x", 5), (MONDAY, "y", 1)]
 
 
+def test_superseded_folders_are_listed_and_left_in_place(table, rows):
+    table.replace(rows(FIRST[0]))
+    [first] = table.version().folders
+    assert table.unused_folders() == []
+    table.replace(rows(FIRST[1]))
+    assert table.unused_folders() == [f"{table.path}/{first}"]
+    assert Path(table.path, first).exists()
+
+
 def test_an_absent_or_different_table_is_an_error(table):
     with pytest.raises(FileNotFoundError):
         table.beside(replace(SPEC, name="absent")).read()

@@ -15,12 +15,14 @@ def stamped(spark, *bodies):
     return bronze.stamp(frame(spark, schemas.PRICE_SNAPSHOTS, snapshots))
 
 
+def verdicts(spark, body):
+    """Each entry's reason for refusal, or else its rounded price."""
+    judged = rows_of(entries.judge_entries(stamped(spark, body)), "coin", "price_usd", "reason")
+    return {coin: reason or value for coin, value, reason in judged}
+
+
 def test_every_member_is_judged_on_its_own(spark):
-    judged = entries.judge_entries(stamped(spark, payload(MEMBERS)))
-    verdicts = {
-        coin: reason or value for coin, value, reason in rows_of(judged, "coin", "price_usd", "reason")
-    }
-    assert verdicts == {
+    assert verdicts(spark, payload(MEMBERS)) == {
         "long": price("64000.12345679"),
         "exponent": price("0.000012"),
         "whole": 1,
@@ -48,17 +50,17 @@ def test_numbers_are_rounded_from_all_their_digits(spark):
         "15E-9": 2 * TICK,
     }
     body = payload({number: f'{{"usd": {number}}}' for number in expected})
-    judged = rows_of(entries.judge_entries(stamped(spark, body)), "coin", "price_usd", "reason")
-    assert {coin: reason or value for coin, value, reason in judged} == expected
+    assert verdicts(spark, body) == expected
 
 
 def test_the_last_of_a_repeated_name_counts(spark):
     body = '{"a": {"usd": 1}, "\\u0061": {"usd": 2, "usd": 3}, "b": {"usd": 1}, "b": 0}'
-    assert rows_of(entries.flatten(stamped(spark, body)), "coin", "price") == [("a", 3), ("b", None)]
+    flat = entries.flatten(stamped(spark, body))
+    assert rows_of(flat, "coin", "price") == [("a", 3), ("b", None)]
 
 
 def test_unreadable_payloads_are_quarantined_whole(spark):
-    lenient = ["{'a': {'usd': 1}}", '{"a": {"usd": NaN}}', '{"a": {"usd": 1},}', '{"a": {"usd": 01}}']
+    lenient = ["{'a': {}}", '{"a": {"usd": NaN}}', '{"a": {"usd": 1},}', '{"a": {"usd": 01}}']
     bodies = [*UNREADABLE, *lenient, "{} {}", "{}, 1", "{}]"]
     table = Table.open(spark, schemas.SNAPSHOT_QUARANTINE)
     quarantine.set_aside_snapshots(table, stamped(spark, *bodies, " {}\n", '{"a": {"usd": "1"}}'))
@@ -82,8 +84,8 @@ def test_staged_rows_get_the_first_reason_that_applies(spark):
     ]
     rows = [(row_id, coin, value, None, START) for row_id, (coin, value, _) in enumerate(cases)]
     table = Table.open(spark, schemas.STAGED_QUARANTINE)
-    verdicts = quarantine.set_aside_staged(table, frame(spark, schemas.STAGED_PRICES, rows * 2))
-    assert verdicts == quarantine.Verdicts(valid=2, rejected=16, quarantined=8)
+    counts = quarantine.set_aside_staged(table, frame(spark, schemas.STAGED_PRICES, rows * 2))
+    assert counts == quarantine.Verdicts(valid=2, rejected=16, quarantined=8)
     assert rows_of(table.read(), "row_id", "reason") == [
         (row_id, reason) for row_id, (_, _, reason) in enumerate(cases) if reason
     ]

@@ -41,7 +41,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
     else:
         snapshots = landing.read_responses(spark, options.responses, options.logical_date)
     lake = Lake(spark, options.lake).create()
-    lake.run(snapshots, options.wall_clock)
+    lake.run(snapshots, options.wall_clock, options.since)
     lake.table_totals().show(truncate=False)
 
 
@@ -54,7 +54,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Refresh marts from silver as it is."""
-    Lake(spark, options.lake).refresh_marts(options.mart or MARTS)
+    Lake(spark, options.lake).refresh_marts(options.mart or MARTS, options.since)
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
@@ -68,6 +68,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     silver.compact(Lake(spark, options.lake)["silver"])
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table of a lake needs any more. Nothing is deleted."""
+    for table in Lake(spark, options.lake).tables.values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def prices(spark: SparkSession, options: Namespace) -> None:
     """List every coin's newest price, dearest first."""
     ranked = serving.ranked_prices(Lake(spark, options.lake)["latest"].read())
@@ -82,7 +89,8 @@ def history(spark: SparkSession, options: Namespace) -> None:
 
 def movers(spark: SparkSession, options: Namespace) -> None:
     """Show the coins with the highest 24-hour change."""
-    _deliver(serving.top_movers(Lake(spark, options.lake)["changes"].read(), options.count), options)
+    changes = Lake(spark, options.lake)["changes"].read()
+    _deliver(serving.top_movers(changes, options.count), options)
 
 
 def job(spark: SparkSession, options: Namespace) -> None:
@@ -109,13 +117,15 @@ def _parser() -> ArgumentParser:
 
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder that holds the seven tables")
+    since = ArgumentParser(add_help=False)
+    since.add_argument("--since", type=_instant, help="restate only what was loaded from then on")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write all rows to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="otherwise, print this many")
 
     def add(command: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        about = command.__doc__
-        added = commands.add_parser(command.__name__, parents=parents, help=about, description=about)
+        name, about = command.__name__, command.__doc__
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
         added.set_defaults(command=command)
         return added
 
@@ -123,7 +133,7 @@ def _parser() -> ArgumentParser:
         "--seed", nargs=2, action="append", default=[], metavar=("TABLE", "PARQUET")
     )
 
-    running = add(run, lake)
+    running = add(run, lake, since)
     source = running.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder that holds price_snapshots.parquet")
     source.add_argument("--landing", help="folder of landed JSON records")
@@ -135,9 +145,11 @@ def _parser() -> ArgumentParser:
     ingesting.add_argument("--landing", required=True, help="folder of landed JSON records")
     ingesting.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
 
-    add(refresh, lake).add_argument("--mart", action="append", choices=MARTS, help="default: all")
+    refreshing = add(refresh, lake, since)
+    refreshing.add_argument("--mart", action="append", choices=MARTS, help="default: all")
     add(replay, lake).add_argument("--into", required=True, help="lake that gets the silver table")
     add(compact, lake)
+    add(unused, lake)
 
     add(prices, lake, result)
     one_coin = add(history, lake, result)

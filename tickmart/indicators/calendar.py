@@ -60,7 +60,7 @@ def period_summaries(
     keys = ["coin", "period", "period_start"]
     whole = Window.partitionBy(*keys)
     centre = F.sum(F.col("mean") * F.col("count")).over(whole) / F.sum("count").over(whole)
-    squares = "sum(count * (variance + pow(mean - centre, 2)))"
+    variance = "sum(count * (variance + pow(mean - centre, 2))) / (sum(count) - 1)"
     return (
         parts.unpivot(parts.drop(*periods).columns, list(periods), "period", "period_start")
         .withColumn("centre", centre)
@@ -69,7 +69,7 @@ def period_summaries(
             F.min("low").alias("min_price"),
             F.max("high").alias("max_price"),
             exact_mean(F.sum("total"), F.sum("count")).alias("avg_price"),
-            F.expr(f"if(min(low) < max(high), sqrt({squares} / (sum(count) - 1)), 0) AS volatility"),
+            F.expr(f"if(min(low) < max(high), sqrt({variance}), 0) AS volatility"),
             F.sum("count").alias("records_count"),
         )
     )

@@ -94,10 +94,9 @@ def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
     Dollars and the ticks beyond them are added up apart, since whole numbers are exact too and
     far cheaper than wide decimals.
     """
-    parts = {
-        "dollars": F.expr("zeroifnull(bigint(price_usd))"),
-        "ticks": F.expr(f"zeroifnull(bigint((price_usd - bigint(price_usd)) * {TICKS_PER_DOLLAR}))"),
-    }
+    dollars = F.col("price_usd").cast("bigint")
+    ticks = ((F.col("price_usd") - dollars) * TICKS_PER_DOLLAR).cast("bigint")
+    parts = {"dollars": F.zeroifnull(dollars), "ticks": F.zeroifnull(ticks)}
     sums, results = {}, {}
     for length in WINDOWS:
         frame = window.rowsBetween(1 - length, 0)
@@ -107,8 +106,9 @@ def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
             f"(dollars_{length} + ticks_{length} / {TICKS_PER_DOLLAR}) / rows_{length}"
         )
     short, long = SHORT_WINDOW, LONG_WINDOW
-    dollars, ticks = (f"({name}_{short} * rows_{long} - {name}_{long} * rows_{short})" for name in parts)
-    results["side"] = F.expr(f"int(sign(double({dollars}) * {TICKS_PER_DOLLAR} + {ticks}))")
+    lead = {name: f"{name}_{short} * rows_{long} - {name}_{long} * rows_{short}" for name in parts}
+    whole_lead = f"double({lead['dollars']}) * {TICKS_PER_DOLLAR} + ({lead['ticks']})"
+    results["side"] = F.expr(f"int(sign({whole_lead}))")
     return rows.withColumns(parts).withColumns(sums).withColumns(results).drop(*parts, *sums)
 
 

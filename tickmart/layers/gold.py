@@ -63,28 +63,23 @@ def price_changes_as_known(prices: DataFrame, moments: Sequence[datetime]) -> Da
     """
     newest_at = {f"newest_{index}": moment for index, moment in enumerate(sorted(set(moments)))}
     is_known = {name: F.col("loaded_at") <= moment for name, moment in newest_at.items()}
-    newest_times = prices.groupBy("coin").agg(
-        *(F.max(F.when(known, F.col("extracted_at"))).alias(n) for n, known in is_known.items())
-    )
+    times = [F.max(F.when(known, F.col("extracted_at"))).alias(n) for n, known in is_known.items()]
+    newest = Lookup(prices.groupBy("coin").agg(*times), ["coin"])
     stretch = " + ".join(
         f"if(unix_micros({name}) - unix_micros(extracted_at) >= {span}, 1, 0)"
         for name in newest_at
         for span in HORIZONS.values()
     )
     known_since = F.coalesce(*(F.when(known, newest_at[name]) for name, known in is_known.items()))
-    candidates = latest_by_key(
-        Lookup(newest_times, ["coin"])
-        .attach(prices.select("coin", "extracted_at", "price_usd", known_since.alias("since")))
-        .withColumn("stretch", F.expr(stretch)),
-        ["coin", "since", "stretch", *newest_at],
-        "extracted_at",
-        "price_usd",
-    )
+    rows = prices.select("coin", "extracted_at", "price_usd", known_since.alias("since"))
+    placed = newest.attach(rows).withColumn("stretch", F.expr(stretch))
+    candidates = latest_by_key(placed, ["coin", "since", "stretch"], "extracted_at", "price_usd")
     views = [
         F.struct(F.lit(moment).alias("known_at"), F.col(name).alias(NEWEST))
         for name, moment in newest_at.items()
     ]
-    known = candidates.select("*", F.inline(F.array(*views))).where("since <= known_at")
+    repeated = newest.attach(candidates).select("*", F.inline(F.array(*views)))
+    known = repeated.where("since <= known_at")
     keys = ["known_at", "coin"]
     matches = lookbacks_from(known, keys, "extracted_at", "price_usd", HORIZONS)
     return matches.select(*keys, *change_columns())

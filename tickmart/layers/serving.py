@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.operators.series import Series
+from tickmart.operators.top import leaderboard
 from tickmart.sources.workspace import materialize
 
 
@@ -19,20 +20,14 @@ def ranked_prices(latest: DataFrame) -> DataFrame:
 
 def coin_history(daily: DataFrame, coin: str, days: int = 30) -> DataFrame:
     """One coin's summaries for its most recent dates, newest first."""
-    recent = _first(daily.where(F.col("coin") == coin), days, F.desc("summary_date"))
+    recent = leaderboard(daily.where(F.col("coin") == coin), days, F.desc("summary_date"))
     statistics = ["min_price", "max_price", "avg_price", "volatility", "records_count"]
     return recent.select("summary_date", "coin", "position", *statistics)
 
 
 def top_movers(changes: DataFrame, count: int = 10) -> DataFrame:
     """The coins with the highest 24-hour change. Coins without one come last."""
-    best = _first(changes, count, F.desc_nulls_last("change_24h_pct"), F.asc("coin"))
+    best = leaderboard(changes, count, F.desc_nulls_last("change_24h_pct"), F.asc("coin"))
     return best.select(
         "position", "coin", "current_price", "change_24h_pct", "change_7d_pct", "change_30d_pct"
     )
-
-
-def _first(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    """The first rows with their ``position``. The window sees only ``count`` rows."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn("position", position)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import utc_date, within
 from tickmart.layers.entries import PRICE_FIELD, judge_entries, judge_staged
 from tickmart.operators.lookup import Lookup
-from tickmart.operators.series import Series
+from tickmart.operators.series import Series, in_chunks
 from tickmart.schemas import COUNT, PRICE_SUM, SILVER
 from tickmart.sources.tables import Table
 from tickmart.sources.workspace import materialize_measured
@@ -101,11 +101,8 @@ def date_totals(prices: DataFrame) -> DataFrame:
 def to_documents(prices: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
     """Pack each time's prices, in coin order, into service-format documents of ``size`` coins."""
     rows = prices.select("extracted_at", "coin", "price_usd")
-    numbered = Series(rows, ["extracted_at"], "coin").numbered("place").to_frame()
     member = F.struct("coin", F.struct(F.col("price_usd").alias(PRICE_FIELD)))
-    return numbered.groupBy(
-        "extracted_at", F.expr(f"(place - 1) DIV {size} + 1").alias("document_no")
-    ).agg(
+    return in_chunks(rows, ["extracted_at"], "coin", size, "document_no").agg(
         F.count("*").cast("int").alias("coins"),
         F.min("coin").alias("first_coin"),
         F.max("coin").alias("last_coin"),

@@ -64,7 +64,7 @@ def daily_index(prices: DataFrame, base: float = 100.0) -> DataFrame:
 
 
 def active_coins(prices: DataFrame) -> DataFrame:
-    """Estimated numbers of distinct coins priced on each date and in the 7 and 30 dates up to it."""
+    """Estimated distinct coins priced on each date and in the 7 and 30 dates up to it."""
     sketches = prices.groupBy(utc_day("extracted_at").alias("day")).agg(
         F.count("*").alias("records_count"),
         F.hll_sketch_agg(F.xxhash64("coin"), _SKETCH_BITS).alias("sketch"),

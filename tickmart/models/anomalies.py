@@ -112,14 +112,14 @@ def _add_witnesses(rows: DataFrame, window: WindowSpec) -> DataFrame:
     }
 
     def distance(offset: int, stand_in: int) -> Column:
-        apart = {
-            name: F.col(name) - F.coalesce(*(F.lead(name, n).over(window) for n in (offset, stand_in)))
-            for name in ("level", "market", "runs")
-        }
+        def apart(name: str) -> Column:
+            at_witness = F.coalesce(*(F.lead(name, n).over(window) for n in (offset, stand_in)))
+            return F.col(name) - at_witness
+
         return F.struct(
-            apart["level"].alias("move"),
-            apart["market"].alias("market_move"),
-            F.abs(apart["runs"]).alias("runs"),
+            apart("level").alias("move"),
+            apart("market").alias("market_move"),
+            F.abs(apart("runs")).alias("runs"),
         )
 
     neighbours = {

@@ -58,9 +58,8 @@ def forecast_big_moves(
     series = price_series(prices.where("price_usd > 0")).with_neighbours(
         lambda rows, window: _add_features(rows, window, share), before=LONG_WINDOW, after=1
     )
-    split = split_and_pool(
-        series.to_frame(), held_out_from, [*FEATURES, "big_move"], _cell, F.count("*").alias("count")
-    )
+    values, weight = [*FEATURES, "big_move"], F.count("*").alias("count")
+    split = split_and_pool(series.to_frame(), held_out_from, values, _cell, weight)
     seen = split.training.selectExpr("sum(if(big_move, count, 0)) / sum(count)").first()[0]
     rate = F.lit(0.5 if seen is None else seen)
     has_both_labels = seen not in (None, 0, 1)
@@ -75,7 +74,8 @@ def forecast_big_moves(
         recent_spread=F.exp("spread"),
     )
     log.info("big moves: held-out quality %s", quality)
-    return BigMoveForecast(scored.select("coin", "extracted_at", "probability", "big_move"), quality)
+    rows = scored.select("coin", "extracted_at", "probability", "big_move")
+    return BigMoveForecast(rows, quality)
 
 
 def _add_features(rows: DataFrame, window: WindowSpec, share: Decimal) -> DataFrame:

@@ -14,7 +14,7 @@ from tickmart.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Split:
-    """The training rows, pooled into what a fit needs of them, and the held-out rows as they are."""
+    """The training rows, pooled into what a fit needs, and the held-out rows as they are."""
 
     training: DataFrame
     held_out: DataFrame

@@ -94,13 +94,14 @@ def _best_models(shocks: Series) -> DataFrame:
     for average, decay in decays.items():
         # The average as it stood before the row's own shock.
         earlier = f"({average} - {1 - decay}D * shock) / {decay}D"
+        final = f"max_by({average}, extracted_at)"
         for blend in BLENDS:
             level = f"({1 - blend}D + {blend}D * {earlier})"
             models.append(
                 f"""struct(sum(shock - shock / {level} - ln({level})) / 2 AS likelihood_gain,
                            round({blend * (1 - decay)}D, 6) AS alpha,
                            {decay}D AS beta,
-                           {1 - blend}D + {blend}D * max_by({average}, extracted_at) AS next_level)"""
+                           {1 - blend}D + {blend}D * {final} AS next_level)"""
             )
     return (
         with_exponential_averages(shocks, "shock", decays, start=1.0)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import each_between, micros_between
@@ -27,15 +27,6 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], time: str, *values: str)
     return rows.groupBy(*keys).agg(*newest, F.max(time).alias(time))
 
 
-def newest_rows(rows: DataFrame, keys: Sequence[str], count: int, *newest_first: Column) -> DataFrame:
-    """Each key's first ``count`` rows in an order.
-
-    Spark applies the limit in every task before the shuffle, so a hot key sends few rows.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
 def latest_with_lookbacks(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, horizons: Mapping[str, int]
 ) -> DataFrame:
@@ -45,7 +36,8 @@ def latest_with_lookbacks(
     if the history is too short. One aggregation serves all of them.
     """
     newest = Lookup(rows.groupBy(*keys).agg(F.max(time).alias(NEWEST)), keys)
-    return lookbacks_from(newest.attach(rows.select(*keys, time, value)), keys, time, value, horizons)
+    rows = newest.attach(rows.select(*keys, time, value))
+    return lookbacks_from(rows, keys, time, value, horizons)
 
 
 def lookbacks_from(

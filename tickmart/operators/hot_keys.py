@@ -20,7 +20,7 @@ DRAWS_PER_PIECE = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys with their number of ``PIECES``. These add up to ``MAX_PIECES`` or so at most."""
+    """The hot keys with their ``PIECES``, of which there are about ``MAX_PIECES`` at most."""
 
     keys: list[str]
     table: DataFrame

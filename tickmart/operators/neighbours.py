@@ -26,13 +26,22 @@ from tickmart.operators.batches import (
 )
 from tickmart.operators.hot_keys import every_piece, own_piece
 from tickmart.operators.similarity import STRIP_ROWS
-from tickmart.operators.vectors import MATRIX_ROWS, Vectors, add_matrices, to_matrix
+from tickmart.operators.top import first_rows
+from tickmart.operators.vectors import (
+    FINGERPRINT,
+    MATRIX_ROWS,
+    Vectors,
+    add_matrices,
+    to_matrix,
+    with_fingerprint,
+)
 from tickmart.schemas import COUNT, REAL, columns
 from tickmart.session import TILE_VECTORS
 from tickmart.sources.workspace import materialize
 
 # Bounds the centres, which every executor holds, at 64 MB of doubles.
 _MAX_CENTRE_VALUES = 8_000_000
+_TASK_KEYS = ["cell", "resident_tile", "visitor_tile"]
 
 
 def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
@@ -48,8 +57,8 @@ def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
     if vectors.count:
         # No cell is empty, so this many cells always hold enough other vectors.
         visits = max(count + 1, math.ceil(math.log2(vectors.count)))
-        tiles = _tiled(_with_nearest_cells(vectors, _centres(vectors), visits))
-        found = map_groups(tiles, ["cell", "resident_tile", "visitor_tile"], ["id"], compute, schema)
+        tiles = _tiled(_with_nearest_cells(vectors, _centres(vectors), visits), count)
+        found = map_groups(tiles, _TASK_KEYS, ["id"], compute, schema)
     else:
         found = vectors.rows.select("id").to(schema)
     position = F.row_number().over(
@@ -62,7 +71,10 @@ def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
 def _centres(vectors: Vectors) -> np.ndarray:
     """Centres that all have residents: arbitrary vectors, moved once to the mean of their cell."""
     cells = min(math.ceil(4 * math.sqrt(vectors.count)), _MAX_CENTRE_VALUES // len(vectors.axes))
-    seeds = vectors.rows.orderBy(F.xxhash64("id"), "id").limit(cells).toArrow()
+    # The filter keeps each task from sending its own ``cells`` best rows to one place.
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    drawn = vectors.rows.where(draw <= (2 * cells + 50) / vectors.count)
+    seeds = drawn.orderBy(draw, "id").limit(cells).toArrow()
     centres = np.vstack([to_matrix(batch, vectors.axes) for batch in seeds.to_batches()])
     sums, sizes = _cell_totals(vectors, centres)
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -112,28 +124,35 @@ def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.nd
     return nearest
 
 
-def _tiled(located: DataFrame) -> DataFrame:
-    """Split each cell's residents and visitors into tiles, and let every two of them meet."""
+def _tiled(located: DataFrame, count: int) -> DataFrame:
+    """Split each cell's residents and visitors into tiles, and let every two of them meet.
+
+    Equal vectors are equally good answers, so ``count + 1`` of them serve every visitor as well
+    as a whole crowd would. There is one row of tile counts per centre, so they can be broadcast.
+    """
     tile_size = TILE_VECTORS.of(located.sparkSession)
-    vector = ["id", "axes", "weights"]
-    visits = located.select(*vector, F.posexplode("cells").alias("place", "cell"))
-    tiles_per_cell = visits.groupBy("cell").agg(
-        F.expr(f"int(ceil(greatest(count_if(place = 0), 1) / {tile_size})) AS resident_tiles"),
-        F.expr(f"int(ceil(count(*) / {tile_size})) AS visitor_tiles"),
+    answering = first_rows(with_fingerprint(located), FINGERPRINT, count + 1, F.asc("id"))
+    residents = answering.withColumns({"cell": F.col("cells")[0], "resident": F.lit(True)})
+    visitors = located.withColumns({"cell": F.explode("cells"), "resident": F.lit(False)})
+    everyone = residents.drop(*FINGERPRINT).unionByName(visitors).drop("cells")
+    tiles_per_cell = everyone.groupBy("cell").agg(
+        F.expr(f"int(ceil(greatest(count_if(resident), 1) / {tile_size})) AS resident_tiles"),
+        F.expr(f"int(ceil(count_if(NOT resident) / {tile_size})) AS visitor_tiles"),
     )
-    visits = visits.join(F.broadcast(tiles_per_cell), "cell")
-
-    def copies(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            *vector,
-            "cell",
-            F.lit(own == "resident").alias("resident"),
-            own_piece(f"{own}_tiles", "id").alias(f"{own}_tile"),
-            every_piece(f"{other}_tiles").alias(f"{other}_tile"),
+    sides = {
+        "own_tiles": F.expr("if(resident, resident_tiles, visitor_tiles)"),
+        "other_tiles": F.expr("if(resident, visitor_tiles, resident_tiles)"),
+    }
+    return (
+        everyone.join(F.broadcast(tiles_per_cell), "cell")
+        .withColumns(sides)
+        .withColumns({"own": own_piece("own_tiles", "id"), "other": every_piece("other_tiles")})
+        .selectExpr(
+            *everyone.columns,
+            "if(resident, own, other) AS resident_tile",
+            "if(resident, other, own) AS visitor_tile",
         )
-
-    residents = copies(visits.where("place = 0"), "resident", "visitor")
-    return residents.unionByName(copies(visits, "visitor", "resident"))
+    )
 
 
 def _best_in_tile(tile: pa.RecordBatch, axes: np.ndarray, count: int) -> Iterator[Columns]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.operators.cuts import IS_CUT, OWN, SLICE, Cuts
@@ -122,7 +122,8 @@ class Series:
         """Add running aggregates. Rows that tie in the order get the same value."""
         series = self.sliced()
         window = series._window()
-        rows = series.rows.withColumns({name: each.over(window) for name, each in aggregates.items()})
+        within_slice = {name: each.over(window) for name, each in aggregates.items()}
+        rows = series.rows.withColumns(within_slice)
         if series.cuts:
             earlier = F.broadcast(series._earlier_totals(aggregates))
             combined = {
@@ -178,3 +179,9 @@ class Series:
             .agg(*totals)
             .select(*self.keys, SLICE, F.struct(*earlier).alias("_earlier"))
         )
+
+
+def in_chunks(rows: DataFrame, keys: list[str], order: str, size: int, name: str) -> GroupedData:
+    """Group each key's rows into consecutive chunks of ``size``, numbered from 1 as ``name``."""
+    numbered = Series(rows, keys, order).numbered("_place").to_frame()
+    return numbered.groupBy(*keys, F.expr(f"(_place - 1) DIV {size} + 1").alias(name))

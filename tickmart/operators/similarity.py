@@ -105,8 +105,10 @@ def similarity_links(
 ) -> DataFrame:
     """Edges ``node > parent`` that connect the same vectors as all matching pairs do.
 
-    Each task emits at most one edge per vector, so a crowd of copies yields no crowd of pairs.
+    Equal vectors are linked without being compared. For the others, each task emits at most one
+    edge per vector, so a crowd of near copies yields no crowd of pairs.
     """
+    vectors, copies = vectors.without_copies()
     axes = vectors.axes
 
     def compute(groups: Groups) -> Iterator[Columns]:
@@ -119,7 +121,8 @@ def similarity_links(
 
     id_type = vectors.rows.schema["id"].dataType
     schema = columns(node=id_type, parent=id_type)
-    return map_groups(_tiled(vectors, threshold, banding), _TASK_KEYS, ["id"], compute, schema)
+    found = map_groups(_tiled(vectors, threshold, banding), _TASK_KEYS, ["id"], compute, schema)
+    return found.unionByName(copies)
 
 
 def _tiled(vectors: Vectors, threshold: float, banding: Banding | None) -> DataFrame:

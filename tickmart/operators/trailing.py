@@ -70,7 +70,7 @@ def _other_hours(slices: DaySlices, value: str) -> DataFrame:
 def _running_summaries(
     cells: DataFrame, keys: Sequence[str], value: str, step: int, end: Column
 ) -> DataFrame:
-    """Pool a day's cells in one direction, and hand each total to the slices up to the next cell."""
+    """Pool a day's cells in one direction. Each total goes to the slices up to the next cell."""
     onward = Window.partitionBy(*keys, DAY_NUMBER).orderBy(F.col(SLICE) * step)
     count, offset = F.col("count"), F.col("mean") - F.col("anchor")
     total, drift = F.sum(count).over(onward), F.sum(count * offset).over(onward)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmart.operators.batches import Columns, list_column, map_batches, result_schema
+from tickmart.operators.lookup import Lookup
 from tickmart.schemas import COUNT, REAL, columns
 from tickmart.sources.workspace import materialize
 
 MATRIX_ROWS = columns(row=COUNT, values=T.ArrayType(REAL))
+FINGERPRINT = ["_fingerprint_high", "_fingerprint_low"]
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,20 @@ class Vectors:
         )
         return cls(rows, count, np.sort(axes))
 
+    def without_copies(self) -> tuple[Vectors, DataFrame]:
+        """The first of each set of equal vectors, and each other ``node`` with that ``parent``."""
+        marked = with_fingerprint(self.rows)
+        crowds = marked.groupBy(*FINGERPRINT).agg(
+            F.min("id").alias("parent"), F.expr("count(*) - 1 AS copies")
+        )
+        firsts = Lookup(crowds.where("copies > 0"), FINGERPRINT, copies=F.sum("copies"))
+        if not firsts.measured["copies"]:
+            return self, self.rows.selectExpr("id AS node", "id AS parent").limit(0)
+        tagged = firsts.attach(marked, "left")
+        distinct = tagged.where("id = coalesce(parent, id)").select(*self.rows.columns)
+        copies = tagged.where("id != parent").selectExpr("id AS node", "parent")
+        return replace(self, rows=distinct, count=self.count - firsts.measured["copies"]), copies
+
     def project_on_main_direction(self) -> DataFrame:
         """Each vector's ``size`` (axes in use) and ``loading`` on the first principal direction.
 
@@ -88,6 +104,13 @@ class Vectors:
         return map_batches(self.rows, project, schema)
 
 
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add 128 bits of ``FINGERPRINT``, which vectors share if they agree to eight places."""
+    rounded = F.expr("transform(weights, weight -> bigint(weight * 1E8))")
+    halves = {name: F.xxhash64(F.lit(name), "axes", rounded) for name in FINGERPRINT}
+    return rows.withColumns(halves)
+
+
 def to_matrix(batch: pa.RecordBatch, axes: np.ndarray, absent: float = 0.0) -> np.ndarray:
     """The vectors of a batch as the rows of a dense matrix."""
     matrix = np.full((batch.num_rows, len(axes)), absent)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmart import schemas
 from tickmart.layers import bronze
@@ -27,6 +28,12 @@ def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.run_counts(snapshots, read_prices(spark, data_dir))
 
 
+def silver_validate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date of arrival: valid entries and staged rows, and the refused ones by reason."""
+    snapshots = bronze.stamp(read_snapshots(spark, data_dir))
+    return loads.verdict_counts(snapshots, read_input(spark, data_dir, schemas.STAGED_PRICES))
+
+
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: prices on which the snapshots and silver agree, differ, or that only one has."""
     snapshots = bronze.stamp(read_snapshots(spark, data_dir))
@@ -63,6 +70,23 @@ def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys themselves, to repair a table that fails the constraint audit."""
+    found = [
+        tables.repeated_keys(read_input(spark, data_dir, spec), spec.key).select(
+            F.lit(spec.name).alias("table_name"), "row_count", *spec.key
+        )
+        for spec, _ in AUDITED_PRICES
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), found)
+
+
+def latest_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next upsert would do to the stored newest prices, and what it would leave behind."""
+    stored = read_input(spark, data_dir, schemas.STORED_LATEST)
+    return tables.latest_mart_drift(stored, read_prices(spark, data_dir))
+
+
 def daily_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in which the stored daily mart has drifted from silver."""
     stored = read_input(spark, data_dir, schemas.STORED_DAILY)
@@ -80,6 +104,12 @@ def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missed_runs(read_prices(spark, data_dir))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service requests that would fill every scheduled price that a listed coin lacks."""
+    watchlist = read_input(spark, data_dir, schemas.COIN_WATCHLIST)
+    return coverage.backfill_requests(watchlist, read_prices(spark, data_dir))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each coin's history, which stretch its row-based returns and windows."""
     return coverage.series_gaps(read_prices(spark, data_dir))

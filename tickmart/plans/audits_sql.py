@@ -27,6 +27,18 @@ SELECT snapshot_ts AS run_ts, count(*) AS snapshots,
 FROM snapshots s GROUP BY snapshot_ts
 """
 
+VERDICT_COUNTS = f"""
+WITH {ENTRIES}, {STAGED},
+verdicts(input, arrival_date, verdict) AS (
+    SELECT 'snapshots', loaded_at::DATE, coalesce(reason, 'valid') FROM entries
+    UNION ALL SELECT 'snapshots', loaded_at::DATE, 'bad_payload' FROM snapshots WHERE NOT readable
+    UNION ALL SELECT 'staged', {utc_date("staged.received_at")}, coalesce(reason, 'valid')
+              FROM staged JOIN staged_prices USING (row_id))
+SELECT input, arrival_date, verdict, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY input, arrival_date) AS share
+FROM verdicts GROUP BY 1, 2, 3
+"""
+
 RECONCILED_KEYS = f"""
 WITH {ENTRIES}
 SELECT {utc_date("extracted_at")} AS price_date,
@@ -102,6 +114,26 @@ CONSTRAINT_BREACHES = f"""
 SELECT *, null_rows + bad_price_rows + repeated_keys = 0 AS passed FROM ({_BREACH_COUNTS})
 """
 
+REPEATED_KEYS = "UNION ALL BY NAME".join(
+    f"""
+SELECT '{spec.name}' AS table_name, count(*) AS row_count, {", ".join(spec.key)}
+FROM {spec.name} WHERE {" IS NOT NULL AND ".join(spec.key)} IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+    for spec, _ in AUDITED_PRICES
+)
+
+LATEST_MART_DRIFT = f"""
+WITH {PRICES}, {NEWEST}
+SELECT coin, m.extracted_at AS stored_time, m.price_usd AS stored_price,
+       n.extracted_at AS silver_time, n.price_usd AS silver_price,
+       CASE WHEN stored_time IS NULL THEN 'missing' WHEN silver_time IS NULL THEN 'orphan'
+            WHEN stored_time = silver_time THEN 'different'
+            ELSE if(stored_time < silver_time, 'behind', 'ahead') END AS status
+FROM stored_latest m FULL JOIN newest n USING (coin)
+WHERE (stored_time, stored_price) IS DISTINCT FROM (silver_time, silver_price)
+"""
+
 DAILY_MART_DRIFT = f"""
 WITH {PRICES}, {DAILY}
 SELECT summary_date, coin,
@@ -114,14 +146,26 @@ WHERE (m.min_price, m.max_price, m.avg_price, m.records_count)
       IS DISTINCT FROM (d.min_price, d.max_price, d.avg_price, d.records_count)
 """
 
-WATCHLIST_COVERAGE = f"""
-WITH {PRICES}, {SCHEDULE},
+_EXPECTED_PRICES = f"""{PRICES}, {SCHEDULE},
 periods AS (
     SELECT coin, coalesce(added_at, '-infinity') AS opens, coalesce(removed_at, 'infinity') AS shuts
     FROM coin_watchlist),
 expected AS (
     SELECT DISTINCT coin, run_ts AS extracted_at
-    FROM periods JOIN schedule ON opens <= run_ts AND run_ts < shuts),
+    FROM periods JOIN schedule ON opens <= run_ts AND run_ts < shuts)"""
+
+BACKFILL_REQUESTS = f"""
+WITH {_EXPECTED_PRICES},
+lacking AS (
+    SELECT *, (row_number() OVER (PARTITION BY extracted_at ORDER BY coin) + 14) // 15 AS request_no
+    FROM expected ANTI JOIN prices USING (coin, extracted_at))
+SELECT extracted_at AS run_ts, request_no, count(*)::INT AS coins,
+       to_json(list(coin ORDER BY coin))::VARCHAR AS ids
+FROM lacking GROUP BY ALL
+"""
+
+WATCHLIST_COVERAGE = f"""
+WITH {_EXPECTED_PRICES},
 uncovered AS (
     SELECT p.coin FROM prices p
     ANTI JOIN periods w ON w.coin = p.coin AND opens <= extracted_at AND extracted_at < shuts)

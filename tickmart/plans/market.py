@@ -34,7 +34,9 @@ def benchmark_beta(spark: SparkSession, data_dir: str, coin: str = LEADING_COIN)
     return benchmark.betas(read_prices(spark, data_dir), coin)
 
 
-def benchmark_cross_rates(spark: SparkSession, data_dir: str, coin: str = LEADING_COIN) -> DataFrame:
+def benchmark_cross_rates(
+    spark: SparkSession, data_dir: str, coin: str = LEADING_COIN
+) -> DataFrame:
     """Every other coin's prices in units of a benchmark coin."""
     return benchmark.cross_rates(read_prices(spark, data_dir), coin)
 

@@ -19,8 +19,8 @@ pairs AS (
 DAILY_TOP_MOVERS = f"""
 WITH {PRICES}, {CLOSES}
 SELECT summary_date, if(daily_return > 0, 'gainer', 'loser') AS side,
-       row_number() OVER (PARTITION BY summary_date, side ORDER BY abs(daily_return) DESC, coin)::INT
-           AS position,
+       row_number() OVER (PARTITION BY summary_date, side
+                          ORDER BY abs(daily_return) DESC, coin)::INT AS position,
        coin, close_price, daily_return
 FROM returns WHERE daily_return != 0 QUALIFY position <= 10
 """

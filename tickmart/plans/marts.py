@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tickmart import schemas
 from tickmart.layers import analytics, gold, incremental, serving
+from tickmart.quality import feed_errors
 from tickmart.sources.inputs import input_path, read_prices
 from tickmart.sources.tables import Table
+from tickmart.sources.workspace import materialize
 
 LEADING_COIN = "velquorin"
 REPORTING_ZONE = "America/New_York"
@@ -61,7 +63,7 @@ def daily_summary_incremental(
 ) -> DataFrame:
     """Build the daily mart as it stood at ``since``, then refresh only what later rows touch."""
     prices = read_prices(spark, data_dir)
-    mart = Table.open(spark, incremental.DATED_DAILY, root)
+    mart = Table.open(spark, incremental.TRACKED_DAILY, root)
     mart.replace(incremental.tracked_daily_summary(prices.where(F.col("loaded_at") < since)))
     incremental.refresh_daily(mart, prices, since)
     refreshed = F.col("last_loaded_at") >= since
@@ -75,7 +77,9 @@ def rolling_analytics_incremental(
     prices = read_prices(spark, data_dir)
     table = Table.open(spark, incremental.DATED_ANALYTICS, root)
     analytics.rebuild_rolling(table, prices.where(F.col("loaded_at") < since))
-    return incremental.refresh_rolling(table, prices, since)
+    restated = materialize(incremental.restated_rolling(prices, since))
+    table.upsert(restated)
+    return restated
 
 
 def latest_prices_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +97,18 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.top_movers(gold.price_changes(read_prices(spark, data_dir)))
 
 
-def daily_summary_zoned(spark: SparkSession, data_dir: str, zone: str = REPORTING_ZONE) -> DataFrame:
+def daily_summary_zoned(
+    spark: SparkSession, data_dir: str, zone: str = REPORTING_ZONE
+) -> DataFrame:
     """The daily summary by the calendar dates of a reporting time zone."""
     return gold.daily_summary(read_prices(spark, data_dir), zone)
 
 
+def despiked_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary without the lone bad prices that distort its extremes and its mean."""
+    return gold.daily_summary(feed_errors.without_spikes(read_prices(spark, data_dir)))
+
+
 def price_changes_as_known(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from tickmart.plans.shared_sql import (
     CHANGES,
     DAILY,
     HORIZON_COLUMNS,
+    NEIGHBOURS,
     NEWEST,
     PRICES,
     ROLLING,
@@ -84,6 +85,15 @@ SELECT (extracted_at AT TIME ZONE '{REPORTING_ZONE}')::DATE AS summary_date, coi
 FROM prices GROUP BY 1, 2
 """
 
+DESPIKED_DAILY = f"""
+WITH {PRICES}, {NEIGHBOURS}
+SELECT summary_date, coin, {SUMMARY}
+FROM neighbours
+WHERE (price_usd >= 2 * previous_price AND price_usd >= 2 * next_price
+       OR 2 * price_usd <= previous_price AND 2 * price_usd <= next_price) IS NOT TRUE
+GROUP BY summary_date, coin
+"""
+
 CHANGES_AS_KNOWN = f"""
 WITH {PRICES},
 known AS (

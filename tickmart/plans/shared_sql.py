@@ -17,7 +17,7 @@ prices AS (
 
 
 def lookbacks(rows: str, keys: str = "coin", history: str = "prices") -> str:
-    """The ``rows`` as ``r``, joined with their last rows 1, 7 and 30 days back as ``d1`` and so on."""
+    """The ``rows`` as ``r``, with their last rows 1, 7 and 30 days back as ``d1`` and so on."""
     same_key = " AND ".join(f"r.{key} = d{{days}}.{key}" for key in keys.split(", "))
     joins = [
         f"ASOF LEFT JOIN {history} d{days} ON {same_key.format(days=days)}"

@@ -19,8 +19,9 @@ from tickmart.functions.clock import (
     shifted,
 )
 from tickmart.layers.gold import HORIZONS, latest_prices, lookbacks
-from tickmart.layers.silver import price_series
-from tickmart.operators.series import Series, running_sum
+from tickmart.layers.silver import REQUEST_SIZE, price_series
+from tickmart.operators.series import Series, in_chunks, running_sum
+from tickmart.sources.workspace import materialize
 
 # Microseconds beyond any timestamp, for the open end of a period.
 _FOREVER = 2**62
@@ -32,10 +33,7 @@ def watchlist_coverage(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     The starts and ends of periods are merged with the prices into one timeline per coin. A
     running sum gives the number of open periods, however many overlap.
     """
-    first_run, end_run = prices.select(
-        F.zeroifnull(run_at_or_after(F.min("extracted_at"))),
-        F.zeroifnull(run_at_or_before(F.max("extracted_at")) + 1),
-    ).first()
+    first_run, end_run = _run_span(prices)
     steps = (
         watchlist.selectExpr(
             "coin",
@@ -71,6 +69,36 @@ def watchlist_coverage(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def backfill_requests(
+    watchlist: DataFrame, prices: DataFrame, size: int = REQUEST_SIZE
+) -> DataFrame:
+    """The requests that would fetch every scheduled price that a coin lacks while listed.
+
+    Each asks for up to ``size`` coins of one run, named in ``ids`` as a JSON array.
+    """
+    first_run, end_run = map(F.lit, _run_span(prices))
+    # A coin is left with one period per first run at most, so the calendar bounds this window.
+    earlier = Window.partitionBy("coin").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    expected = (
+        watchlist.groupBy("coin", F.greatest(run_at_or_after("added_at"), first_run).alias("first"))
+        .agg(F.max(F.least(run_at_or_after("removed_at"), end_run)).alias("end"))
+        .withColumn("first_new", F.greatest("first", F.max("end").over(earlier)))
+        .select("coin", each_between(F.col("first_new"), F.col("end") - 1).alias("run"))
+    )
+    priced = prices.where(on_schedule("extracted_at")).select(
+        "coin", run_at_or_before("extracted_at").alias("run")
+    )
+    lacking = materialize(expected.join(priced, ["coin", "run"], "anti"))
+    return (
+        in_chunks(lacking, ["run"], "coin", size, "request_no")
+        .agg(
+            F.count("*").cast("int").alias("coins"),
+            F.to_json(F.sort_array(F.collect_list("coin"))).alias("ids"),
+        )
+        .select(run_time(F.col("run")).alias("run_ts"), "request_no", "coins", "ids")
+    )
+
+
 def missed_runs(prices: DataFrame) -> DataFrame:
     """For every scheduled time: the coins that were live, and those that got a price."""
     lives = prices.groupBy("coin").agg(
@@ -150,3 +178,11 @@ def lookback_staleness(prices: DataFrame) -> DataFrame:
         .select("coin", F.inline(F.array(*horizons)))
         .withColumns({"slack_seconds": slack / SECOND, "stale": slack > RUN_INTERVAL})
     )
+
+
+def _run_span(prices: DataFrame) -> tuple[int, int]:
+    """The number of the first run within the history, and of the first one after it."""
+    return prices.select(
+        F.zeroifnull(run_at_or_after(F.min("extracted_at"))),
+        F.zeroifnull(run_at_or_before(F.max("extracted_at")) + 1),
+    ).first()

@@ -31,20 +31,23 @@ def frozen_runs(prices: DataFrame, min_rows: int = 3, min_span: int = DAY) -> Da
 
 def spikes(prices: DataFrame, factor: int = 2) -> DataFrame:
     """Lone prices that are at least ``factor`` times above or below both of their neighbours."""
-    direction = F.expr(
-        f"""CASE WHEN price_usd > higher AND price_usd >= {factor} * higher THEN 'up'
-                 WHEN price_usd < lower AND {factor} * price_usd <= lower THEN 'down' END"""
-    )
-    neighbours = ("previous_price", "next_price")
-    return (
-        _between_neighbours(prices)
-        .to_frame()
-        .dropna(subset=neighbours)
-        .withColumns({"higher": F.greatest(*neighbours), "lower": F.least(*neighbours)})
-        .withColumn("direction", direction)
-        .where("direction IS NOT NULL")
-        .drop("higher", "lower")
-    )
+    return _with_spike_direction(prices, factor).where("direction IS NOT NULL")
+
+
+def without_spikes(prices: DataFrame, factor: int = 2) -> DataFrame:
+    """The coin, time and price of every row that is not one of the :func:`spikes`."""
+    sound = _with_spike_direction(prices, factor).where("direction IS NULL")
+    return sound.select("coin", "extracted_at", "price_usd")
+
+
+def _with_spike_direction(prices: DataFrame, factor: int) -> DataFrame:
+    def dwarfs(high: str, low: str) -> str:
+        return f"{high} > {low} AND {high} >= {factor} * {low}"
+
+    above = f"{dwarfs('price_usd', 'previous_price')} AND {dwarfs('price_usd', 'next_price')}"
+    below = f"{dwarfs('previous_price', 'price_usd')} AND {dwarfs('next_price', 'price_usd')}"
+    direction = F.expr(f"CASE WHEN {above} THEN 'up' WHEN {below} THEN 'down' END")
+    return _between_neighbours(prices).to_frame().withColumn("direction", direction)
 
 
 def _between_neighbours(prices: DataFrame) -> Series:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions import payloads
@@ -44,6 +46,29 @@ def run_counts(bronze: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def verdict_counts(bronze: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per input and date of arrival: the rows with each verdict, and their share of that date's.
+
+    The verdict is 'valid' or a reason for refusal. An unreadable payload counts as one row.
+    """
+    members = judge_members(bronze).where("coin IS NOT NULL OR NOT readable")
+    inputs = {
+        "snapshots": members.withColumn("arrival_date", F.to_date("loaded_at")),
+        "staged": judge_staged(staged).withColumn("arrival_date", utc_date("received_at")),
+    }
+    verdicts = [
+        rows.selectExpr(f"'{name}' AS input", "arrival_date", "nvl(reason, 'valid') AS verdict")
+        for name, rows in inputs.items()
+    ]
+    of_date = F.sum("row_count").over(Window.partitionBy("input", "arrival_date"))
+    return (
+        reduce(DataFrame.unionByName, verdicts)
+        .groupBy("input", "arrival_date", "verdict")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / of_date)
+    )
+
+
 def reconcile(bronze: DataFrame, prices: DataFrame) -> DataFrame:
     """Per UTC date: keys on which bronze and silver agree, differ, or that only one has."""
     raw = (

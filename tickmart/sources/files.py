@@ -24,6 +24,10 @@ class Folder:
         self._root = self._new_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         found = self._system.globStatus(self._child(pattern))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickmart import schemas
 from tickmart.schemas import PRICE_SNAPSHOTS, SILVER_PRICES, TableSpec
@@ -54,5 +55,10 @@ def stream_input(
     """An input table as a stream of its files, oldest first."""
     # A file stream takes a folder or a pattern. The braces let it take a single file too.
     pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return file_stream(spark, spec, files_per_batch).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, spec: TableSpec, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file. By default Spark skips those a week behind the newest."""
+    reader = spark.readStream.schema(spec.schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tickmart.functions.clock import utc_date
 from tickmart.schemas import COUNT, INSTANT, PRICE_SNAPSHOTS, TEXT, columns
 from tickmart.sources.files import shared_listing
+from tickmart.sources.inputs import file_stream
 
 EXPORT_SCHEMA = columns(
     extracted_at=INSTANT,
@@ -44,8 +45,8 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The snapshots in a landing area, as a stream that takes each file once."""
-    reader = spark.readStream.schema(PRICE_SNAPSHOTS.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS).json(folder)
+    reader = file_stream(spark, PRICE_SNAPSHOTS, files_per_batch)
+    return reader.options(**_READ_OPTIONS).json(folder)
 
 
 def read_responses(
@@ -54,6 +55,7 @@ def read_responses(
     """Snapshots from bare response bodies, saved one per file as ``<serial number>.json``.
 
     The serial number becomes ``snapshot_id`` and the file's modification time ``loaded_at``.
+    Spark does not read files of zero bytes, so an empty body gives no snapshot.
     """
     bodies = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True

@@ -77,7 +77,7 @@ class Table:
     def open(
         cls, spark: SparkSession, spec: TableSpec, root: str | None = None, seed: str | None = None
     ) -> Table:
-        """The table under ``root``, created if absent. By default, a new one in the shared folder."""
+        """The table under ``root``, created if absent, or else a new one in the shared folder."""
         return cls(spark, root or new_folder(spark, spec.name), spec).create(seed)
 
     def beside(self, spec: TableSpec) -> Table:
@@ -90,6 +90,7 @@ class Table:
         The copy is shallow. It reads the seed's files where they are and never changes them.
         """
         if self._versions.last_name("*.json") is None:
+            seed = seed and Folder(self.spark, seed).full_path()
             self._record(Version(1, [_SEED] if seed else [], seed))
         return self
 
@@ -115,6 +116,12 @@ class Table:
     def has_files(self) -> bool:
         return bool(self.version().folders)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that no current row comes from: superseded, failed, or still going on."""
+        used = {name.partition(f"/{_DATE_FOLDER}=")[0] for name in self.version().folders}
+        written = [f"data/{name}" for name in Folder(self.spark, self.path).names("data/*")]
+        return [f"{self.path}/{name}" for name in written if name not in used]
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without rewriting any."""
         version = self.version()

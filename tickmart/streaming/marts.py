@@ -20,8 +20,8 @@ from tickmart.functions.prices import exact_mean, price_summary, relative_change
 from tickmart.layers.analytics import LONG_WINDOW, WINDOWS
 from tickmart.layers.entries import judge_staged
 from tickmart.layers.gold import HORIZONS, change_columns, lookbacks, stamped
-from tickmart.operators.asof import newest_rows
 from tickmart.operators.lookup import Lookup
+from tickmart.operators.top import first_rows
 from tickmart.schemas import COUNT, INSTANT, PRICE, TEXT, TableSpec, columns
 from tickmart.sources.tables import Batch, Table
 from tickmart.streaming.runner import start
@@ -58,7 +58,7 @@ def keep_latest(staged: DataFrame, mart: Table, every: str | None = None) -> Str
     winner = {name: F.expr(f"if({newer}, new.{name}, old.{name})") for name in values}
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        newest = newest_rows(rows, ["coin"], 1, F.desc("extracted_at"), F.asc("row_id"))
+        newest = first_rows(rows, ["coin"], 1, F.desc("extracted_at"), F.asc("row_id"))
         mart.upsert(stamped(newest), batch, winner)
 
     valid = judge_staged(staged).where("reason IS NULL")
@@ -106,7 +106,7 @@ def keep_rolling(prices: DataFrame, table: Table, every: str | None = None) -> S
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         arrived = (
-            newest_rows(rows, ["coin"], LONG_WINDOW, F.desc("extracted_at"))
+            first_rows(rows, ["coin"], LONG_WINDOW, F.desc("extracted_at"))
             .groupBy("coin")
             .agg(F.collect_list(F.struct(*_QUOTE.names)).alias("arrived"))
         )
