@@ -10,9 +10,10 @@ from tests.support import DAY, TICK, on_runs, price, prices_frame, read_history,
 from tickmart.market import breadth
 from tickmart.operators.components import component_roots
 from tickmart.operators.neighbours import nearest_neighbours
-from tickmart.operators.similarity import Banding, similar_pairs, similarity_links
+from tickmart.operators.similarity import similar_pairs, similarity_links
 from tickmart.operators.vectors import Vectors
 from tickmart.plans import market
+from tickmart.session import TILE_VECTORS, configured
 
 
 @pytest.fixture(scope="module")
@@ -61,19 +62,23 @@ def test_copies_and_tiny_markets_get_all_the_neighbours_there_are(spark, size):
     assert found.where("similarity > 0.999999").count() == size * min(5, size - 1)
 
 
-@pytest.mark.parametrize("bits", [0, 4])
-def test_no_similar_pair_is_missed_with_or_without_bands(spark, at_scale, bits):
+@pytest.mark.parametrize("tile_vectors", [15, 100], ids=["many cells", "one cell"])
+def test_no_similar_pair_is_missed(spark, tile_vectors):
+    # Relatives lie on both sides of the threshold, and one family crowds its cells.
     chance = np.random.default_rng(7)
-    families = chance.standard_normal((30, 40))[np.r_[[0] * 25, chance.integers(30, size=50)]]
+    families = chance.standard_normal((200, 60))[np.r_[[0] * 100, chance.integers(200, size=400)]]
     matrix = families + 0.22 * chance.standard_normal(families.shape)
     expected = np.argwhere(np.triu(np.corrcoef(matrix) >= 0.95, 1))
-    found = similar_pairs(as_vectors(spark, matrix), 0.95, Banding.safe(bits, 0.95))
+    with configured(spark, {TILE_VECTORS.key: tile_vectors}):
+        found = similar_pairs(as_vectors(spark, matrix), 0.95)
     assert rows_of(found, "id_a", "id_b") == [*map(tuple, expected)]
 
 
-def test_bands_are_used_once_comparing_all_tiles_would_cost_more():
-    assert Banding.cheapest(20_000, 0.95) == Banding(0, 1)
-    assert 0 < Banding.cheapest(10**7, 0.95).bits < Banding.cheapest(10**10, 0.95).bits
+def test_pairs_across_the_borders_of_cells_are_found_with_a_single_block(spark, at_scale):
+    matrix = np.random.default_rng(13).standard_normal((400, 6))
+    expected = np.argwhere(np.triu(np.corrcoef(matrix) >= 0.9, 1))
+    found = similar_pairs(as_vectors(spark, matrix), 0.9)
+    assert rows_of(found, "id_a", "id_b") == [*map(tuple, expected)]
 
 
 @pytest.mark.parametrize("noise, most_links", [(0, 599), (0.01, 5 * 600)])

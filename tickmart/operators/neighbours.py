@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +17,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickmart.operators.batches import (
-    Columns,
-    Groups,
-    list_column,
-    map_batches,
-    map_groups,
-    result_schema,
-)
-from tickmart.operators.hot_keys import every_piece, own_piece
-from tickmart.operators.similarity import STRIP_ROWS
+from tickmart.operators.batches import Columns, list_column, map_batches, result_schema
+from tickmart.operators.tiles import Meeting, map_meetings, strips
 from tickmart.operators.top import first_rows
 from tickmart.operators.vectors import (
     FINGERPRINT,
     MATRIX_ROWS,
     Vectors,
     add_matrices,
+    pack,
     to_matrix,
     with_fingerprint,
 )
 from tickmart.schemas import COUNT, REAL, columns
-from tickmart.session import TILE_VECTORS
 from tickmart.sources.workspace import materialize
 
 # Bounds the centres, which every executor holds, at 64 MB of doubles.
 _MAX_CENTRE_VALUES = 8_000_000
-_TASK_KEYS = ["cell", "resident_tile", "visitor_tile"]
 
 
 def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
     """``count`` other vectors per ``id``: ``position``, ``neighbour`` and ``similarity``."""
-    id_type = vectors.rows.schema["id"].dataType
-    schema = columns(id=id_type, neighbour=id_type, similarity=REAL)
-    axes = vectors.axes
-
-    def compute(groups: Groups) -> Iterator[Columns]:
-        for tile in groups.each():
-            yield from _best_in_tile(tile, axes, count)
-
+    schema = columns(id=vectors.id_type, neighbour=vectors.id_type, similarity=REAL)
     if vectors.count:
-        # No cell is empty, so this many cells always hold enough other vectors.
-        visits = max(count + 1, math.ceil(math.log2(vectors.count)))
-        tiles = _tiled(_with_nearest_cells(vectors, _centres(vectors), visits), count)
-        found = map_groups(tiles, _TASK_KEYS, ["id"], compute, schema)
+        compare = partial(_best_residents, count=count)
+        found = map_meetings(_in_cells(vectors, count), compare, schema)
     else:
         found = vectors.rows.select("id").to(schema)
     position = F.row_number().over(
@@ -68,6 +51,21 @@ def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
     return ranked.where(F.col("position") <= count)
 
 
+def _in_cells(vectors: Vectors, count: int) -> DataFrame:
+    """The residents and the visitors of every cell.
+
+    Equal vectors are equally good answers, so ``count + 1`` of them serve every visitor as well
+    as a whole crowd would.
+    """
+    # No cell is empty, so this many cells always hold enough other vectors.
+    visits = max(count + 1, math.ceil(math.log2(vectors.count)))
+    located = _with_nearest_cells(vectors, _centres(vectors), visits)
+    answering = first_rows(located, FINGERPRINT, count + 1, F.asc("id"))
+    residents = answering.withColumns({"cell": F.col("cells")[0], "resident": F.lit(True)})
+    visitors = located.withColumns({"cell": F.explode("cells"), "resident": F.lit(False)})
+    return residents.unionByName(visitors).drop("cells", *FINGERPRINT)
+
+
 def _centres(vectors: Vectors) -> np.ndarray:
     """Centres that all have residents: arbitrary vectors, moved once to the mean of their cell."""
     cells = min(math.ceil(4 * math.sqrt(vectors.count)), _MAX_CENTRE_VALUES // len(vectors.axes))
@@ -101,76 +99,47 @@ def _cell_totals(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _with_nearest_cells(vectors: Vectors, centres: np.ndarray, visits: int) -> DataFrame:
-    """Add ``cells``: each vector's own cell, then the others that it visits."""
+    """The packed vectors with their ``cells``: their own, then the others that they visit."""
     axes, shared = vectors.axes, vectors.rows.sparkSession.sparkContext.broadcast(centres)
+    rows, kept = with_fingerprint(vectors.rows), ["id", *FINGERPRINT]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             cells = _nearest_cells(to_matrix(batch, axes), shared.value, visits)
-            yield dict(zip(batch.column_names, batch.columns)) | {"cells": list_column(cells)}
+            located = {"packed": pack(batch, axes), "cells": list_column(cells)}
+            yield {name: batch[name] for name in kept} | located
 
-    schema = result_schema(vectors.rows, vectors.rows.columns, cells=T.ArrayType(COUNT))
-    return materialize(map_batches(vectors.rows, locate, schema))
+    schema = result_schema(rows, kept, packed=T.BinaryType(), cells=T.ArrayType(COUNT))
+    return materialize(map_batches(rows, locate, schema))
 
 
 def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """The nearest centres of each row, in order. Rounding settles ties alike in every pass."""
     nearest = np.empty((len(matrix), min(count, len(centres))), np.int64)
-    for start in range(0, len(matrix), STRIP_ROWS):
-        scores = (matrix[start : start + STRIP_ROWS] @ centres.T).round(9)
+    for strip in strips(np.arange(len(matrix))):
+        scores = (matrix[strip] @ centres.T).round(9)
         for place in range(nearest.shape[1]):
-            best = nearest[start : start + STRIP_ROWS, place] = scores.argmax(axis=1)
+            best = nearest[strip, place] = scores.argmax(axis=1)
             scores[np.arange(len(scores)), best] = -np.inf
     return nearest
 
 
-def _tiled(located: DataFrame, count: int) -> DataFrame:
-    """Split each cell's residents and visitors into tiles, and let every two of them meet.
-
-    Equal vectors are equally good answers, so ``count + 1`` of them serve every visitor as well
-    as a whole crowd would. There is one row of tile counts per centre, so they can be broadcast.
-    """
-    tile_size = TILE_VECTORS.of(located.sparkSession)
-    answering = first_rows(with_fingerprint(located), FINGERPRINT, count + 1, F.asc("id"))
-    residents = answering.withColumns({"cell": F.col("cells")[0], "resident": F.lit(True)})
-    visitors = located.withColumns({"cell": F.explode("cells"), "resident": F.lit(False)})
-    everyone = residents.drop(*FINGERPRINT).unionByName(visitors).drop("cells")
-    tiles_per_cell = everyone.groupBy("cell").agg(
-        F.expr(f"int(ceil(greatest(count_if(resident), 1) / {tile_size})) AS resident_tiles"),
-        F.expr(f"int(ceil(count_if(NOT resident) / {tile_size})) AS visitor_tiles"),
-    )
-    sides = {
-        "own_tiles": F.expr("if(resident, resident_tiles, visitor_tiles)"),
-        "other_tiles": F.expr("if(resident, visitor_tiles, resident_tiles)"),
-    }
-    return (
-        everyone.join(F.broadcast(tiles_per_cell), "cell")
-        .withColumns(sides)
-        .withColumns({"own": own_piece("own_tiles", "id"), "other": every_piece("other_tiles")})
-        .selectExpr(
-            *everyone.columns,
-            "if(resident, own, other) AS resident_tile",
-            "if(resident, other, own) AS visitor_tile",
-        )
-    )
-
-
-def _best_in_tile(tile: pa.RecordBatch, axes: np.ndarray, count: int) -> Iterator[Columns]:
-    """For each visitor, its most similar residents other than itself."""
-    matrix, is_resident = to_matrix(tile, axes), tile["resident"].to_numpy(zero_copy_only=False)
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
-    if not len(residents):
-        return
-    identity = tile["id"].dictionary_encode().indices.to_numpy()
-    kept, partners = min(count + 1, len(residents)), matrix[residents].T
-    for start in range(0, len(visitors), STRIP_ROWS):
-        strip = visitors[start : start + STRIP_ROWS]
-        cosines = matrix[strip] @ partners
-        best = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
-        asking, answering = np.repeat(strip, kept), residents[best].ravel()
-        others = identity[asking] != identity[answering]
-        yield {
-            "id": tile["id"].take(asking[others]),
-            "neighbour": tile["id"].take(answering[others]),
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel()[others].clip(-1, 1),
-        }
+def _best_residents(meeting: Meeting, count: int) -> Iterator[Columns]:
+    """For each visitor, the most similar residents of the other tile, apart from itself."""
+    matrix, ids = meeting.matrix, meeting.ids
+    identity = ids.dictionary_encode().indices.to_numpy()
+    for own_tile, other_tile in zip(meeting.tiles, reversed(meeting.tiles)):
+        residents = meeting.residents(other_tile)
+        if not len(residents):
+            continue
+        kept, partners = min(count + 1, len(residents)), matrix[residents].T
+        for strip in strips(meeting.visitors(own_tile)):
+            cosines = matrix[strip] @ partners
+            best = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
+            asking, answering = np.repeat(strip, kept), residents[best].ravel()
+            others = identity[asking] != identity[answering]
+            yield {
+                "id": ids.take(asking[others]),
+                "neighbour": ids.take(answering[others]),
+                "similarity": np.take_along_axis(cosines, best, axis=1).ravel()[others].clip(-1, 1),
+            }

@@ -1,20 +1,21 @@
-"""Finding the pairs of unit vectors whose cosine reaches a high threshold.
+"""Finding every pair of unit vectors whose cosine reaches a high threshold.
 
-Vectors are put in buckets by the sides of random hyperplanes on which they lie (Charikar, 2002),
-over several independent bands, and true cosines are taken within each bucket by matrix product.
-Only matches leave a task. The number of bands follows from the threshold, so that a pair right on
-it is missed with a chance of at most 10^-12; closer pairs are safer still.
+Vectors are compared only within cells, which are laid out so that no match can be missed:
 
-Banding copies every vector once per band, which pays off from some hundred thousand vectors.
-Below that a single bucket is cheaper, and nothing is left to chance. Either way, a large bucket is
-split into tiles, and each task compares two of them.
+1. The vectors are rotated and cut into short blocks. If two of them reach the threshold, so do
+   their parts in at least one block.
+2. In each block, a part lives in the cell of its nearest centre. Two matching parts in different
+   cells lie close to the border between them, and one is at most half their distance from it. So
+   a part also visits every cell whose border is that near.
+
+This copies a vector a few hundred times. Up to a checked number of vectors it is cheaper to keep
+them all in one cell. Either way, only matches leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,164 +23,157 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickmart.operators.batches import (
-    Columns,
-    Groups,
-    list_column,
-    map_batches,
-    map_groups,
-    result_schema,
-)
+from tickmart.operators.batches import Columns, list_column, map_batches
 from tickmart.operators.components import join_labels
-from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
-from tickmart.operators.vectors import Vectors, to_matrix
+from tickmart.operators.tiles import Meeting, map_meetings, strips
+from tickmart.operators.vectors import Vectors, pack, to_matrix
 from tickmart.schemas import COUNT, REAL, columns
 from tickmart.session import TILE_VECTORS
 from tickmart.sources.workspace import materialize
 
-MISS_CHANCE = 1e-12
-
-# Rows of a tile that are multiplied at a time, to bound a task's memory.
-STRIP_ROWS = 256
-
-# Shuffling a vector costs about as much as comparing it with this many others.
-_COPY_COST = 2_000
-# Chance that two unrelated vectors lie on the same side of a hyperplane.
-_UNRELATED_AGREEMENT = 0.55
-_MAX_BITS = 48
-_MIN_TILES = 4
-_TASK_KEYS = ["band", "bucket", "first_tile", "second_tile"]
-
-
-@dataclass(frozen=True)
-class Banding:
-    """``bands`` independent bucketings of ``bits`` hyperplanes each."""
-
-    bits: int
-    bands: int
-
-    @classmethod
-    def safe(cls, bits: int, threshold: float) -> Banding:
-        """The fewest bands of that many bits that keep within ``MISS_CHANCE``."""
-        together = (1 - math.acos(threshold) / math.pi) ** bits
-        if together == 1:
-            return cls(bits, 1)
-        return cls(bits, math.ceil(math.log(MISS_CHANCE) / math.log1p(-together)))
-
-    @classmethod
-    def cheapest(cls, vectors: int, threshold: float) -> Banding:
-        def cost(plan: Banding) -> float:
-            return plan.bands * (_COPY_COST + vectors * _UNRELATED_AGREEMENT**plan.bits / 2)
-
-        return min((cls.safe(bits, threshold) for bits in range(_MAX_BITS + 1)), key=cost)
-
-
-def similar_pairs(vectors: Vectors, threshold: float, banding: Banding | None = None) -> DataFrame:
-    """Each matching pair once: ``id_a < id_b``, ``similarity``, and the number of ``shared`` axes.
-
-    ``Banding(0, 1)`` rules out any miss at any size, for work that grows with its square.
-    """
-    axes = vectors.axes
+_BLOCK_AXES = 16
+_MAX_CELLS_PER_BLOCK = 32_768
+# A single cell is split into this many tiles at least, and is given up if it would need more.
+_FEWEST_TILES, _MOST_TILES = 4, 32
+# Within a task, the distance over this many rotated axes rules out nearly all pairs.
+_SCREENING_AXES = 40
+# Widens the bounds by more than their rounding errors.
+_SLACK = 1e-5
+
+
+def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
+    """Each matching pair once: ``id_a < id_b``, ``similarity``, and its ``shared`` axes."""
+    rotation = _rotation(len(vectors.axes))
+
+    def compare(meeting: Meeting) -> Iterator[Columns]:
+        used = np.packbits(meeting.present, axis=1)
+        for lower, upper, cosines in _matches(meeting, rotation, threshold):
+            yield {
+                "id_a": meeting.ids.take(lower),
+                "id_b": meeting.ids.take(upper),
+                "similarity": cosines.clip(max=1),
+                "shared": np.bitwise_count(used[lower] & used[upper]).sum(1, dtype=np.int64),
+            }
 
-    def compute(groups: Groups) -> Iterator[Columns]:
-        for tiles in groups.each():
-            used = np.packbits(~np.isnan(to_matrix(tiles, axes, absent=np.nan)), axis=1)
-            for lower, upper, cosines in _matches(tiles, axes, threshold):
-                yield {
-                    "id_a": tiles["id"].take(lower),
-                    "id_b": tiles["id"].take(upper),
-                    "similarity": cosines.clip(max=1),
-                    "shared": np.bitwise_count(used[lower] & used[upper]).sum(1, dtype=np.int64),
-                }
-
-    id_type = vectors.rows.schema["id"].dataType
-    schema = columns(id_a=id_type, id_b=id_type, similarity=REAL, shared=COUNT)
-    found = map_groups(_tiled(vectors, threshold, banding), _TASK_KEYS, ["id"], compute, schema)
-    return found.groupBy("id_a", "id_b").agg(
-        F.max("similarity").alias("similarity"), F.max("shared").alias("shared")
+    schema = columns(id_a=vectors.id_type, id_b=vectors.id_type, similarity=REAL, shared=COUNT)
+    return (
+        _search(vectors, threshold, compare, schema)
+        .groupBy("id_a", "id_b")
+        .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
     )
 
 
-def similarity_links(
-    vectors: Vectors, threshold: float, banding: Banding | None = None
-) -> DataFrame:
+def similarity_links(vectors: Vectors, threshold: float) -> DataFrame:
     """Edges ``node > parent`` that connect the same vectors as all matching pairs do.
 
     Equal vectors are linked without being compared. For the others, each task emits at most one
     edge per vector, so a crowd of near copies yields no crowd of pairs.
     """
     vectors, copies = vectors.without_copies()
-    axes = vectors.axes
+    rotation = _rotation(len(vectors.axes))
 
-    def compute(groups: Groups) -> Iterator[Columns]:
-        for tiles in groups.each():
-            labels = np.arange(tiles.num_rows)
-            for lower, upper, _ in _matches(tiles, axes, threshold):
-                labels = join_labels(labels, lower, upper)
-            linked = np.flatnonzero(labels != np.arange(tiles.num_rows))
-            yield {"node": tiles["id"].take(linked), "parent": tiles["id"].take(labels[linked])}
-
-    id_type = vectors.rows.schema["id"].dataType
-    schema = columns(node=id_type, parent=id_type)
-    found = map_groups(_tiled(vectors, threshold, banding), _TASK_KEYS, ["id"], compute, schema)
-    return found.unionByName(copies)
-
-
-def _tiled(vectors: Vectors, threshold: float, banding: Banding | None) -> DataFrame:
-    """Copy each vector to the tasks in which its tile meets a tile of the same bucket."""
-    banding = banding or Banding.cheapest(vectors.count, threshold)
-    tile_size = TILE_VECTORS.of(vectors.rows.sparkSession)
-    if banding.bits:
-        rows = _bucketed(vectors, banding)
-        crowded = HotKeys.find(rows, ["band", "bucket"], tile_size)
-        rows = crowded.attach(rows) if crowded else rows.withColumn(PIECES, F.lit(1))
-    else:
-        tiles = max(_MIN_TILES, math.ceil(vectors.count / tile_size))
-        rows = vectors.rows.selectExpr("*", "0 AS band", "0 AS bucket", f"{tiles} AS {PIECES}")
-    return (
-        rows.withColumns({"own": own_piece(PIECES, "id"), "other": every_piece(PIECES)})
-        .withColumns(
-            {
-                "first_tile": F.least("own", "other"),
-                "second_tile": F.greatest("own", "other"),
-                "in_first": F.expr("own <= other"),
-                "in_second": F.expr("own >= other"),
-            }
-        )
-        .drop("own", "other", PIECES)
-    )
+    def compare(meeting: Meeting) -> Iterator[Columns]:
+        ids, labels = meeting.ids, np.arange(len(meeting.ids))
+        for lower, upper, _ in _matches(meeting, rotation, threshold):
+            labels = join_labels(labels, lower, upper)
+        linked = np.flatnonzero(labels != np.arange(len(labels)))
+        if len(linked):
+            yield {"node": ids.take(linked), "parent": ids.take(labels[linked])}
+
+    schema = columns(node=vectors.id_type, parent=vectors.id_type)
+    return _search(vectors, threshold, compare, schema).unionByName(copies)
 
 
-def _bucketed(vectors: Vectors, banding: Banding) -> DataFrame:
-    """One copy of each vector per ``band``, with its ``bucket`` there."""
+def _search(
+    vectors: Vectors, threshold: float, compare: Callable, schema: T.StructType
+) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    tiles = math.ceil(vectors.count / TILE_VECTORS.of(vectors.rows.sparkSession))
+    if tiles > _MOST_TILES:
+        return map_meetings(_in_cells(vectors, threshold), compare, schema)
+    return map_meetings(_in_one_cell(vectors), compare, schema, max(tiles, _FEWEST_TILES))
+
+
+def _in_one_cell(vectors: Vectors) -> DataFrame:
     axes = vectors.axes
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        planes = np.random.default_rng(0).standard_normal((banding.bands, len(axes), banding.bits))
-        place_values = 1 << np.arange(banding.bits)
-        for batch in batches:
-            matrix = to_matrix(batch, axes)
-            buckets = np.column_stack([(matrix @ band > 0) @ place_values for band in planes])
-            yield dict(zip(batch.column_names, batch.columns)) | {"buckets": list_column(buckets)}
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"id": batch["id"], "packed": pack(batch, axes)} for batch in batches)
+
+    packed = map_batches(vectors.rows, pack_all, columns(id=vectors.id_type, packed=T.BinaryType()))
+    return packed.selectExpr("*", "0 AS cell", "true AS resident")
+
+
+def _in_cells(vectors: Vectors, threshold: float) -> DataFrame:
+    """One copy of each vector for every ``cell`` that it lives in or visits."""
+    axes, rotation = vectors.axes, _rotation(len(vectors.axes))
+    per_block = min(math.ceil(2 * math.sqrt(vectors.count)), _MAX_CELLS_PER_BLOCK)
+    reach = math.sqrt(2 - 2 * threshold) / 2 + _SLACK
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        centres = _to_unit(np.random.default_rng(0).standard_normal((per_block, _BLOCK_AXES)))
+        for rows in (strip for batch in batches for strip in strips(batch)):
+            rotated = to_matrix(rows, axes) @ rotation
+            homes, nearby = [], []
+            for block, parts in enumerate(np.hsplit(rotated, rotated.shape[1] // _BLOCK_AXES)):
+                scores = _to_unit(parts) @ centres.T
+                home = scores.argmax(axis=1)
+                apart = np.sqrt((2 - 2 * centres[home] @ centres.T).clip(min=0))
+                homes.append(block * per_block + home)
+                nearby.append(scores.max(axis=1, keepdims=True) - scores <= reach * apart)
+            owners, cells = np.nonzero(np.hstack(nearby))
+            offsets = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
+            yield {
+                "id": rows["id"],
+                "packed": pack(rows, axes),
+                "homes": list_column(np.column_stack(homes)),
+                "cells": pa.ListArray.from_arrays(offsets, cells),
+            }
 
-    names = vectors.rows.columns
-    schema = result_schema(vectors.rows, names, buckets=T.ArrayType(COUNT))
-    signed = materialize(map_batches(vectors.rows, sign, schema))
-    return signed.select(*names, F.posexplode("buckets").alias("band", "bucket"))
+    numbers = T.ArrayType(COUNT)
+    schema = columns(id=vectors.id_type, packed=T.BinaryType(), homes=numbers, cells=numbers)
+    located = materialize(map_batches(vectors.rows, locate, schema))
+    members = located.withColumn("cell", F.explode("cells"))
+    return members.selectExpr("id", "packed", "cell", "array_contains(homes, cell) AS resident")
 
 
 def _matches(
-    tiles: pa.RecordBatch, axes: np.ndarray, threshold: float
+    meeting: Meeting, rotation: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lower row, upper row and cosine of the matches between two tiles, or within one."""
-    matrix = to_matrix(tiles, axes)
-    first, second = (np.flatnonzero(tiles[side]) for side in ("in_first", "in_second"))
-    same_tile, partners = np.array_equal(first, second), matrix[second]
-    for start in range(0, len(first), STRIP_ROWS):
-        strip, skipped = first[start : start + STRIP_ROWS], start if same_tile else 0
-        cosines = matrix[strip] @ partners[skipped:].T
-        close = cosines >= threshold
-        rows, places = np.nonzero(np.triu(close, 1) if same_tile else close)
-        if len(rows):
-            one, other = strip[rows], second[skipped + places]
-            yield np.minimum(one, other), np.maximum(one, other), cosines[rows, places]
+    """Lower row, upper row and cosine of a meeting's matches in which one side is a resident."""
+    matrix = meeting.matrix
+    left, right = _screens(matrix @ rotation[:, :_SCREENING_AXES])
+    first, second = meeting.tiles[0], meeting.tiles[-1]
+    sides = [(meeting.residents(first), second)]
+    if first is not second:
+        sides.append((meeting.residents(second), meeting.visitors(first)))
+    for residents, partners in sides:
+        screen = right[partners].T
+        for strip in strips(residents):
+            likely = partners[(left[strip] @ screen).max(axis=0) >= threshold - _SLACK]
+            cosines = matrix[strip] @ matrix[likely].T
+            rows, places = np.nonzero((cosines >= threshold) & (strip[:, None] != likely))
+            if len(rows):
+                one, other = strip[rows], likely[places]
+                yield np.minimum(one, other), np.maximum(one, other), cosines[rows, places]
+
+
+def _screens(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two forms of each part, whose products are upper bounds on the cosines of whole vectors.
+
+    A cosine is 1 less half the squared distance, and the parts are no farther apart than that.
+    """
+    ones, rest = np.ones(len(parts)), (1 - (parts**2).sum(axis=1)) / 2
+    left, right = np.column_stack([parts, rest, ones]), np.column_stack([parts, ones, rest])
+    return left.astype(np.float32), right.astype(np.float32)
+
+
+def _rotation(axes: int) -> np.ndarray:
+    """A map onto whole blocks that keeps all cosines, and spreads every vector over all blocks."""
+    width = math.ceil(axes / _BLOCK_AXES) * _BLOCK_AXES
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((width, axes))).Q.T
+
+
+def _to_unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)

@@ -55,6 +55,10 @@ class Vectors:
         )
         return cls(rows, count, np.sort(axes))
 
+    @property
+    def id_type(self) -> T.DataType:
+        return self.rows.schema["id"].dataType
+
     def without_copies(self) -> tuple[Vectors, DataFrame]:
         """The first of each set of equal vectors, and each other ``node`` with that ``parent``."""
         marked = with_fingerprint(self.rows)
@@ -120,6 +124,19 @@ def to_matrix(batch: pa.RecordBatch, axes: np.ndarray, absent: float = 0.0) -> n
     return matrix
 
 
+def pack(batch: pa.RecordBatch, axes: np.ndarray) -> pa.Array:
+    """Each vector as the bytes of its dense form, with NaN on absent axes.
+
+    Spark moves bytes several times faster than arrays, which counts once vectors are copied.
+    """
+    matrix = to_matrix(batch, axes, absent=np.nan)
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def unpack(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist())).reshape(len(packed), -1)
+
+
 def add_matrices(partial: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """Add up the ``MATRIX_ROWS`` of all tasks on the cluster, and fetch the one bounded sum."""
     cells = (
