@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, START, frame, rows_of, snapshot
+from tests.support import DAY, HOUR, START, frame, rows_of, snapshot, write_data_folder
 from tickmart import schemas
 from tickmart.cli import main
 from tickmart.layers.lake import Lake
@@ -35,6 +35,16 @@ def test_from_responses_and_landed_files_to_reports(spark, tmp_path, capsys):
     tickmart("prices", "--lake", root, "--output", tmp_path / "prices")
     assert pq.read_table(tmp_path / "prices")["price_usd"].to_pylist() == [500, 100]
 
+    query = "SELECT max(change_24h_pct), count(*) FROM moves JOIN silver USING (coin)"
+    tickmart("sql", "--lake", root, "--view", "changes", "moves", query)
+    assert "|25.0               |3 " in capsys.readouterr().out
+
+    tickmart("job", "coin_daily_history", "--data", root, "--coin", "beta")
+    assert "|2024-03-01  |beta|1 " in capsys.readouterr().out
+
+    tickmart("export", "--lake", root, "--into", tmp_path / "export")
+    assert landing.read_export(spark, str(tmp_path / "export")).count() == 2
+
     tickmart("replay", "--lake", root, "--into", tmp_path / "replayed")
     assert Lake(spark, str(tmp_path / "replayed"))["silver"].read().count() == 3
 
@@ -52,6 +62,16 @@ def test_any_job_runs_by_name(spark, awkward_dir, tmp_path):
     assert pq.read_table(tmp_path / "out").num_rows == 10
     with pytest.raises(SystemExit):
         tickmart("job", "no_such_job", "--data", awkward_dir)
+    with pytest.raises(SystemExit, match="does not take --held-out-from"):
+        tickmart("job", "top_movers", "--data", awkward_dir, "--held-out-from", "2024-06-01")
+
+
+def test_staged_rows_are_loaded_once(spark, tmp_path, capsys):
+    staged = [(1, "alpha", 2.0, START, START), (2, "beta", None, START, START)]
+    data_dir = write_data_folder(tmp_path / "data", staged_prices=staged)
+    for inserted in (1, 0):
+        tickmart("load", "--lake", tmp_path / "lake", "--data", data_dir)
+        assert f"valid=1, rejected=1, inserted={inserted}" in capsys.readouterr().out
 
 
 def test_a_bare_response_lands_when_its_file_was_saved(spark, at_scale, tmp_path):

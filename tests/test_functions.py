@@ -3,9 +3,10 @@ from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MICRO, START, TICK, price, rows_of
+from tests.support import DAY, MICRO, START, TICK, price, rows_of
 from tickmart.functions import clock, prices
 
 
@@ -34,6 +35,24 @@ def test_local_dates_follow_daylight_saving_time(spark, at_scale):
     assert [lengths[date(2024, *day)] for day in [(3, 9), (3, 10), (11, 3)]] == [24, 23, 25]
 
 
+@pytest.mark.parametrize(
+    "wanted, most_gaps, passed",
+    [
+        ([], 2, []),
+        ([9, 1, 2, 4, 20], 3, [1, 2, 4, 9, 20]),
+        ([9, 1, 2, 4, 20], 2, [1, 2, 3, 4, 9, 20]),
+    ],
+)
+def test_a_date_filter_passes_whole_dates_and_closes_only_the_narrowest_gaps(
+    spark, at_scale, wanted, most_gaps, passed
+):
+    ends = [(day, START + day * DAY + end) for day in range(22) for end in (0 * DAY, DAY - MICRO)]
+    rows = spark.createDataFrame(ends, "day int, t timestamp")
+    dates = [(START + day * DAY).date() for day in wanted]
+    found = rows.where(clock.around_dates("t", dates, most_gaps))
+    assert rows_of(found, "day") == [(day,) for day in sorted(passed * 2)]
+
+
 def test_doubles_are_rounded_half_up_from_their_shortest_form(spark):
     chance = random.Random(3)
     halves = [float(f"{chance.randrange(10 ** chance.randint(1, 14))}5e-9") for _ in range(3000)]

@@ -28,6 +28,7 @@ from tickmart.layers import bronze, silver
 from tickmart.layers.lake import MARTS, Lake
 from tickmart.layers.silver import LoadReport
 from tickmart.plans import loads
+from tickmart.sources.inputs import read_prices, read_snapshots
 from tickmart.sources.tables import Table
 
 SNAPSHOTS = [
@@ -142,6 +143,38 @@ def test_compaction_sorts_each_date_and_later_loads_find_their_keys(spark, snaps
     assert silver.load_snapshots(table, bronze.stamp(snapshots)).inserted == 3
 
 
+def test_a_second_compaction_rewrites_only_the_dates_that_gained_rows(spark, lake, snapshots):
+    lake.load(snapshots)
+    table = lake["silver"]
+    assert [silver.compact(table), silver.compact(table)] == [4, 0]
+    before = set(table.version().folders)
+
+    late = snapshot(5, '{"b": {"usd": 7}}', START + DAY)
+    lake.load(frame(spark, schemas.PRICE_SNAPSHOTS, [late]))
+    rows = rows_of(table.read())
+    assert silver.compact(table) == 2
+    assert [name[-10:] for name in before & set(table.version().folders)] == [str(START.date())]
+    assert rows_of(table.read()) == rows
+
+
+def test_bronze_takes_a_snapshot_once_and_hands_back_all_that_were_offered(spark, lake):
+    def append(*places):
+        offered = frame(spark, schemas.PRICE_SNAPSHOTS, [SNAPSHOTS[place] for place in places])
+        return rows_of(bronze.append(lake["bronze"], bronze.stamp(offered)), "snapshot_id")
+
+    assert append(0, 0, 3) == [(1,), (4,)]
+    assert append(1) == [(2,)]
+    assert append(0, 2, 2) == [(1,), (3,)]
+    assert append() == []
+    assert rows_of(lake["bronze"].read(), "snapshot_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_lake_stands_in_for_a_data_folder(spark, awkward_dir, lake):
+    lake.load(read_snapshots(spark, awkward_dir))
+    assert_same_rows(bronze.stamp(read_snapshots(spark, lake.root)), lake["bronze"].read())
+    assert_same_rows(read_prices(spark, lake.root), lake["silver"].read().drop("snapshot_id"))
+
+
 def test_exported_documents_give_back_every_price(spark, awkward_dir):
     documents = rows_of(loads.snapshot_export(spark, awkward_dir), "extracted_at", "raw_json")
     parsed = [

@@ -127,3 +127,14 @@ def test_top_movers_are_ranked_by_exact_returns_and_then_by_name(spark):
     quotes = [quote for coin, pair in moves.items() for quote in on_runs(coin, pair, step=DAY)]
     found = breadth.daily_top_movers(prices_frame(spark, quotes), count=3)
     assert rows_of(found, "position", "coin") == [(1, "e"), (2, "c"), (3, "d")]
+
+
+def test_of_a_crowd_of_equal_movers_the_first_names_are_listed(spark):
+    coins = [f"copy {number:03}" for number in range(300)]
+    quotes = [
+        quote
+        for level, coin in enumerate(reversed(coins), 1)
+        for quote in on_runs(coin, [3 * level, level], step=DAY)
+    ]
+    found = breadth.daily_top_movers(prices_frame(spark, quotes))
+    assert rows_of(found, "position", "coin") == list(enumerate(coins[:10], 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from tickmart import session
 from tickmart.functions.clock import DAY, HOUR
-from tickmart.operators.asof import with_lookbacks
+from tickmart.operators.asof import join_as_of, with_lookbacks
 from tickmart.operators.cuts import OWN, POINTS, Cuts
 from tickmart.operators.hot_keys import HotKeys
 from tickmart.operators.lookup import Lookup
@@ -156,3 +156,22 @@ def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
     lookup = Lookup(labels, ["key"])
     assert not lookup.small
     assert_same_rows(lookup.attach(rows, how), rows.join(labels, "key", how))
+
+
+@pytest.mark.parametrize("limit", [0, 100, 10_000], ids=["nothing", "hashes", "keys"])
+def test_matches_are_exact_whatever_can_be_broadcast(spark, rows, table, limit):
+    spark.conf.set(session.BROADCAST_BYTES.key, limit)
+    near_epoch = table[(table.key == "hot") & table.micros.between(0, 300)].micros.tolist()
+    # The times are narrower here than in the rows, which must not change their hashes.
+    keys = [("hot", near_epoch[0]), ("hot", near_epoch[1]), ("absent", 0)]
+    lookup = Lookup(spark.createDataFrame(keys, "key string, micros int"), ["key", "micros"])
+    assert rows_of(lookup.matches_in(rows), "key", "micros") == keys[:2]
+    assert rows_of(lookup.join(rows, "anti")) == keys[2:]
+
+
+def test_an_as_of_join_finds_the_last_quote_of_each_key(rows, table):
+    asked = table[["key", "micros"]].assign(micros=table.micros // HOUR * HOUR)
+    found = join_as_of(rows.sparkSession.createDataFrame(asked), rows, ["key"], "micros")
+    by_time = (each.sort_values("micros") for each in (asked, table))
+    expected = pd.merge_asof(*by_time, on="micros", by="key")
+    assert_same_rows(found, rows.sparkSession.createDataFrame(expected))

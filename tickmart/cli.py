@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.layers import serving, silver
 from tickmart.layers.lake import MARTS, Lake
 from tickmart.plans.catalog import all_jobs
-from tickmart.schemas import SILVER
+from tickmart.schemas import SILVER, STAGED_PRICES
 from tickmart.session import build_session
 from tickmart.sources import landing
-from tickmart.sources.inputs import read_snapshots
+from tickmart.sources.inputs import read_input, read_snapshots
 from tickmart.sources.tables import Table
 from tickmart.streaming.ingest import keep_silver
 
@@ -33,7 +34,7 @@ def create(spark: SparkSession, options: Namespace) -> None:
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
-    """Load snapshots into bronze and silver, refresh all marts, and show each table's totals."""
+    """Load snapshots into bronze and silver, refresh all marts, and report what was written."""
     if options.data:
         snapshots = read_snapshots(spark, options.data)
     elif options.landing:
@@ -41,8 +42,16 @@ def run(spark: SparkSession, options: Namespace) -> None:
     else:
         snapshots = landing.read_responses(spark, options.responses, options.logical_date)
     lake = Lake(spark, options.lake).create()
-    lake.run(snapshots, options.wall_clock, options.since)
-    lake.table_totals().show(truncate=False)
+    print(lake.run(snapshots, options.wall_clock, options.since))
+    # The totals read every table in full, which an incremental run is there to avoid.
+    if options.since is None:
+        lake.table_totals().show(truncate=False)
+
+
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Validate flat staged rows and insert those with new keys into silver."""
+    staged = read_input(spark, options.data, STAGED_PRICES)
+    print(silver.load_staged(Lake(spark, options.lake).create()["silver"], staged))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -60,11 +69,17 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a silver table from a lake's bronze alone."""
     raw = Lake(spark, options.lake)["bronze"].read()
-    silver.replay(Table.open(spark, SILVER, options.into), raw)
+    print(silver.replay(Table.open(spark, SILVER, options.into), raw))
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write silver out as JSON snapshots in the price service's format."""
+    documents = silver.to_documents(Lake(spark, options.lake)["silver"].read())
+    landing.write_export(documents, options.into)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite silver into sorted date folders."""
+    """Move what was loaded into silver since the last compaction into sorted date folders."""
     silver.compact(Lake(spark, options.lake)["silver"])
 
 
@@ -93,9 +108,19 @@ def movers(spark: SparkSession, options: Namespace) -> None:
     _deliver(serving.top_movers(changes, options.count), options)
 
 
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over the seven tables."""
+    Lake(spark, options.lake).create_views(dict(options.view))
+    _deliver(spark.sql(options.query), options)
+
+
 def job(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the ready-made jobs on a data folder."""
-    _deliver(all_jobs()[options.name](spark, options.data), options)
+    """Run one of the ready-made jobs on a data folder or a lake."""
+    chosen = all_jobs()[options.name]
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if surplus := sorted(given.keys() - inspect.signature(chosen).parameters.keys()):
+        raise SystemExit(f"{options.name} does not take {', '.join(map(_flag, surplus))}.")
+    _deliver(chosen(spark, options.data, **given), options)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -110,6 +135,20 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+# The parameters that some of the jobs have, each with its type and meaning.
+_JOB_OPTIONS = {
+    "root": (str, "folder for the tables that the job writes, and from which a stream resumes"),
+    "coin": (str, "the coin to show, or to measure the others against"),
+    "zone": (str, "time zone of the reported dates"),
+    "since": (_instant, "time from which loaded rows count as new"),
+    "held_out_from": (_instant, "time at which a model's training period ends"),
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickmart")
     parser.add_argument("--master", help="Spark master, such as local[8]")
@@ -129,9 +168,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(create, lake).add_argument(
-        "--seed", nargs=2, action="append", default=[], metavar=("TABLE", "PARQUET")
-    )
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    creating = add(create, lake)
+    creating.add_argument("--seed", **pairs, metavar=("TABLE", "PARQUET"), help="rows to start from")
 
     running = add(run, lake, since)
     source = running.add_mutually_exclusive_group(required=True)
@@ -141,6 +180,9 @@ def _parser() -> ArgumentParser:
     running.add_argument("--logical-date", type=_instant, help="time that bare responses stand for")
     running.add_argument("--wall-clock", action="store_true", help="date prices by their landing")
 
+    loading = add(load, lake)
+    loading.add_argument("--data", required=True, help="folder that holds staged_prices.parquet")
+
     ingesting = add(ingest, lake)
     ingesting.add_argument("--landing", required=True, help="folder of landed JSON records")
     ingesting.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
@@ -148,6 +190,7 @@ def _parser() -> ArgumentParser:
     refreshing = add(refresh, lake, since)
     refreshing.add_argument("--mart", action="append", choices=MARTS, help="default: all")
     add(replay, lake).add_argument("--into", required=True, help="lake that gets the silver table")
+    add(export, lake).add_argument("--into", required=True, help="new folder for the JSON files")
     add(compact, lake)
     add(unused, lake)
 
@@ -157,7 +200,13 @@ def _parser() -> ArgumentParser:
     one_coin.add_argument("--days", type=int, default=30)
     add(movers, lake, result).add_argument("--count", type=int, default=10)
 
+    querying = add(sql, lake, result)
+    querying.add_argument("query")
+    querying.add_argument("--view", **pairs, metavar=("TABLE", "NAME"), help="rename for the query")
+
     any_job = add(job, result)
     any_job.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
-    any_job.add_argument("--data", required=True, help="folder that holds the input tables")
+    any_job.add_argument("--data", required=True, help="folder of input tables, or a lake")
+    for name, (kind, meaning) in _JOB_OPTIONS.items():
+        any_job.add_argument(_flag(name), type=kind, help=meaning)
     return parser

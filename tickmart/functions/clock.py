@@ -7,6 +7,11 @@ numbered from the epoch.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Collection
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 RUN_INTERVAL = 12 * HOUR
 
+_EPOCH = date(1970, 1, 1)
+
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Whole-number division that rounds down, also below zero."""
@@ -73,3 +80,19 @@ def each_between(first: Column, last: Column) -> Column:
 def within(time: str, first: int, last: int) -> Column:
     """Whether an instant lies between two times in microseconds, in a form that scans can use."""
     return F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
+def around_dates(time: str, dates: Collection[date], most_gaps: int = 16) -> Column:
+    """A filter by which a scan can skip files. It passes at least the instants on these UTC dates.
+
+    To keep it short, it leaves out only the widest gaps between the dates.
+    """
+    days = sorted((day - _EPOCH).days for day in dates)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(heapq.nlargest(most_gaps, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = days[:1] + [after for _, after in widest]
+    lasts = [before for before, _ in widest] + days[-1:]
+    wanted = F.lit(False)
+    for first, last in zip(firsts, lasts):
+        wanted |= within(time, first * DAY, (last + 1) * DAY - 1)
+    return wanted

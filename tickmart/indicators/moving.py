@@ -61,8 +61,10 @@ def crossovers(prices: DataFrame) -> DataFrame:
     """
     return (
         price_series(prices)
-        .with_neighbours(_add_means_and_side, before=LONG_WINDOW - 1)
-        .with_running(earlier_side=running_last(F.nullifzero("side"), exclusive=True))
+        .with_neighbours(_add_means_and_side, before=LONG_WINDOW)
+        .where("side NOT IN (0, previous_side)")
+        .settled()
+        .with_running(earlier_side=running_last(F.col("side"), exclusive=True))
         .to_frame()
         .where("side = -earlier_side")
         .withColumn("direction", F.expr("if(side > 0, 'up', 'down')"))
@@ -89,7 +91,7 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
 
 
 def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add both moving averages and ``side``, the sign of the short one less the long one.
+    """Add both moving averages, the sign of their difference as ``side``, and ``previous_side``.
 
     Dollars and the ticks beyond them are added up apart, since whole numbers are exact too and
     far cheaper than wide decimals.
@@ -109,7 +111,8 @@ def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
     lead = {name: f"{name}_{short} * rows_{long} - {name}_{long} * rows_{short}" for name in parts}
     whole_lead = f"double({lead['dollars']}) * {TICKS_PER_DOLLAR} + ({lead['ticks']})"
     results["side"] = F.expr(f"int(sign({whole_lead}))")
-    return rows.withColumns(parts).withColumns(sums).withColumns(results).drop(*parts, *sums)
+    sided = rows.withColumns(parts).withColumns(sums).withColumns(results).drop(*parts, *sums)
+    return sided.withColumn("previous_side", F.lag("side", default=0).over(window))
 
 
 def _find_breaks(groups: Groups, length: int, width: int) -> tuple[np.ndarray, ...]:

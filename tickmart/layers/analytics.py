@@ -17,9 +17,19 @@ from tickmart.sources.tables import Table
 SHORT_WINDOW, LONG_WINDOW = WINDOWS = (7, 30)
 
 
+def coin_totals(prices: DataFrame) -> DataFrame:
+    """Each coin's metrics together with its newest price and time, from one pass."""
+    totals = prices.groupBy("coin").agg(
+        *price_summary("price_usd"),
+        F.max_by("price_usd", "extracted_at").alias("price_usd"),
+        F.max("extracted_at").alias("extracted_at"),
+    )
+    return totals.drop("volatility")
+
+
 def coin_metrics(prices: DataFrame) -> DataFrame:
     """All-time mean, lowest and highest price and row count per coin."""
-    return prices.groupBy("coin").agg(*price_summary("price_usd")).select(*METRICS.schema.names)
+    return coin_totals(prices).select(*METRICS.schema.names)
 
 
 def add_rolling_statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:

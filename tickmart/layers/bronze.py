@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import read_as_utc
 from tickmart.operators.lookup import Lookup
+from tickmart.schemas import RUN_TIMES
 from tickmart.sources.tables import Batch, Table
 
+_ID = "snapshot_id"
+
 
 def stamp(snapshots: DataFrame, wall_clock: bool = False) -> DataFrame:
     """Turn snapshots into bronze rows.
@@ -17,7 +20,7 @@ def stamp(snapshots: DataFrame, wall_clock: bool = False) -> DataFrame:
     time. A retry keeps its logical date, so it offers silver the same keys again. With
     ``wall_clock``, as in a run without a scheduler, the landing time is always used.
     """
-    scheduled = () if wall_clock else ("logical_date", "interval_start")
+    scheduled = () if wall_clock else RUN_TIMES
     sources = [F.when(F.isnotnull(name), name) for name in scheduled]
     return snapshots.select(
         "snapshot_id",
@@ -31,22 +34,30 @@ def stamp(snapshots: DataFrame, wall_clock: bool = False) -> DataFrame:
 def append(bronze: Table, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Append the rows whose ``snapshot_id`` is new, and return bronze's rows for all of the ids.
 
-    A snapshot that is offered again thus keeps the time with which it was first stored.
+    A snapshot that is offered again thus keeps the time with which it was first stored. Repeats
+    are found from the ids alone, so payloads are shuffled only if there are any.
     """
-    if not bronze.has_files():
-        bronze.append(rows, batch)
-        return bronze.read()
-
-    key = "snapshot_id"
-    ids = Lookup(rows.select(key), [key], first=F.min(key), last=F.max(key))
-    # Ids are serial numbers, so their range lets the scan skip most earlier files.
-    in_range = F.col(key).between(ids.measured["first"], ids.measured["last"])
-
-    def stored() -> DataFrame:
-        return ids.matches_in(bronze.read().where(in_range))
+    ids = Lookup(
+        rows.groupBy(_ID).count(),
+        [_ID],
+        first=F.min(_ID),
+        last=F.max(_ID),
+        repeated=F.count_if(F.col("count") > 1),
+    )
+    if ids.measured["repeated"]:
+        rows = rows.dropDuplicates([_ID])
 
-    bronze.append(rows.join(stored(), key, "anti"), batch)
-    return stored()
+    before = bronze.version()
+    if before.folders:
+        # Ids are serial numbers, so their range lets the scan skip most earlier files.
+        in_range = F.col(_ID).between(ids.measured["first"], ids.measured["last"])
+        nearby = bronze.read().where(in_range)
+        known = Lookup(ids.matches_in(nearby.select(_ID)), [_ID])
+        if known.count:
+            bronze.append(known.attach(rows, "anti"), batch)
+            return bronze.read_added(before).unionByName(known.matches_in(nearby))
+    bronze.append(rows, batch)
+    return bronze.read_added(before)
 
 
 def arrivals(rows: DataFrame) -> DataFrame:

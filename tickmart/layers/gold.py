@@ -5,7 +5,7 @@ The marts are refreshed by upsert, so a key that silver no longer has keeps its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +38,12 @@ def daily_summary(prices: DataFrame, zone: str = "UTC") -> DataFrame:
     return prices.groupBy(day, "coin").agg(*price_summary("price_usd"))
 
 
-def lookbacks(prices: DataFrame) -> DataFrame:
-    """Each coin's newest price, and the price and time that each horizon reaches back to."""
-    return latest_with_lookbacks(prices, ["coin"], "extracted_at", "price_usd", HORIZONS)
+def lookbacks(prices: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Each coin's newest price, and the price and time that each horizon reaches back to.
+
+    A caller that already has the :func:`latest_prices` saves a pass by handing them over.
+    """
+    return latest_with_lookbacks(prices, ["coin"], "extracted_at", "price_usd", HORIZONS, latest)
 
 
 def change_columns() -> list[Column]:
@@ -49,38 +52,32 @@ def change_columns() -> list[Column]:
     return [current, F.col("extracted_at").alias("snapshot_time"), *_horizon_columns()]
 
 
-def price_changes(prices: DataFrame) -> DataFrame:
+def price_changes(prices: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Each coin's newest price against its last prices 24 hours, 7 and 30 days before that."""
-    return lookbacks(prices).select("coin", *change_columns())
+    return lookbacks(prices, latest).select("coin", *change_columns())
 
 
 def price_changes_as_known(prices: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """What the change mart showed at each moment, from the rows that were loaded by then.
 
-    A coin's look-back times cut its history into a few stretches. Of the rows in one stretch that
-    became known at the same moment, only the last can be a match. Those few rows are repeated for
-    every moment, and not the whole history.
+    The history is first reduced to the few rows per coin that can be a match at any moment. Only
+    those are repeated for every moment.
     """
     newest_at = {f"newest_{index}": moment for index, moment in enumerate(sorted(set(moments)))}
-    is_known = {name: F.col("loaded_at") <= moment for name, moment in newest_at.items()}
-    times = [F.max(F.when(known, F.col("extracted_at"))).alias(n) for n, known in is_known.items()]
-    newest = Lookup(prices.groupBy("coin").agg(*times), ["coin"])
-    stretch = " + ".join(
-        f"if(unix_micros({name}) - unix_micros(extracted_at) >= {span}, 1, 0)"
-        for name in newest_at
-        for span in HORIZONS.values()
-    )
-    known_since = F.coalesce(*(F.when(known, newest_at[name]) for name, known in is_known.items()))
-    rows = prices.select("coin", "extracted_at", "price_usd", known_since.alias("since"))
-    placed = newest.attach(rows).withColumn("stretch", F.expr(stretch))
-    candidates = latest_by_key(placed, ["coin", "since", "stretch"], "extracted_at", "price_usd")
+    newest_times = [
+        F.max(F.when(F.col("loaded_at") <= moment, F.col("extracted_at"))).alias(name)
+        for name, moment in newest_at.items()
+    ]
+    newest = Lookup(prices.groupBy("coin").agg(*newest_times), ["coin"])
+    rows = prices.select("coin", "extracted_at", "price_usd", "loaded_at")
+    candidates = _possible_matches(newest.attach(rows), newest_at)
+
     views = [
         F.struct(F.lit(moment).alias("known_at"), F.col(name).alias(NEWEST))
         for name, moment in newest_at.items()
     ]
     repeated = newest.attach(candidates).select("*", F.inline(F.array(*views)))
-    known = repeated.where("since <= known_at")
-    keys = ["known_at", "coin"]
+    known, keys = repeated.where("known_since <= known_at"), ["known_at", "coin"]
     matches = lookbacks_from(known, keys, "extracted_at", "price_usd", HORIZONS)
     return matches.select(*keys, *change_columns())
 
@@ -104,8 +101,25 @@ def refresh_daily(mart: Table, prices: DataFrame) -> int:
     return mart.upsert(daily_summary(prices))
 
 
-def refresh_changes(mart: Table, prices: DataFrame) -> int:
-    return mart.upsert(stamped(price_changes(prices)))
+def refresh_changes(mart: Table, prices: DataFrame, latest: DataFrame | None = None) -> int:
+    return mart.upsert(stamped(price_changes(prices, latest)))
+
+
+def _possible_matches(rows: DataFrame, newest_at: Mapping[str, datetime]) -> DataFrame:
+    """The rows that can be a match, each with the first moment at which it was known.
+
+    ``newest_at`` names, in order of time, the columns with the coin's newest time at each moment.
+    A coin's look-back times cut its history into a few stretches. Of the rows in one stretch that
+    became known at the same moment, only the last can be a match.
+    """
+    known_since = [F.when(F.col("loaded_at") <= moment, moment) for moment in newest_at.values()]
+    lookbacks_served = [
+        f"if(unix_micros({name}) - unix_micros(extracted_at) >= {span}, 1, 0)"
+        for name in newest_at
+        for span in HORIZONS.values()
+    ]
+    place = {"known_since": F.coalesce(*known_since), "stretch": F.expr("+".join(lookbacks_served))}
+    return latest_by_key(rows.withColumns(place), ["coin", *place], "extracted_at", "price_usd")
 
 
 def _horizon_columns() -> list[Column]:

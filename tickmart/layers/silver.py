@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import utc_date, within
+from tickmart.functions.clock import around_dates, utc_date, within
 from tickmart.layers.entries import PRICE_FIELD, judge_entries, judge_staged
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series, in_chunks
@@ -80,11 +80,10 @@ def compact(silver: Table) -> int:
 
     Loads append plain files, which is cheap. After compaction a read of one date opens one
     folder, and a read of one coin skips files by their statistics. Rows are moved as they are,
-    and the new layout is published only if it has as many as the old.
+    and only the dates that gained rows since the last compaction are rewritten.
     """
-    rows = silver.read()
     layout = replace(silver.spec.in_date_folders("extracted_at"), rule="true")
-    return silver.beside(layout).replace(rows, expected_rows=rows.count())
+    return silver.beside(layout).compact()
 
 
 def date_totals(prices: DataFrame) -> DataFrame:
@@ -137,8 +136,9 @@ def _first_offers(judged: DataFrame, serial: str) -> Lookup:
 
 def _nearby_rows(silver: Table, offers: Lookup) -> DataFrame:
     """The part of silver that can hold an offered key, judging by dates and times."""
-    offered_times = within("extracted_at", offers.measured["first"], offers.measured["last"])
-    return silver.read(offers.measured["dates"]).where(offered_times)
+    dates, first, last = (offers.measured[name] for name in ("dates", "first", "last"))
+    offered_times = within("extracted_at", first, last) & around_dates("extracted_at", dates)
+    return silver.read(dates).where(offered_times)
 
 
 def _as_silver(offers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmart.indicators.calendar import daily_returns
 from tickmart.operators.asof import join_as_of
+from tickmart.sources.workspace import materialize
 
 
 def betas(prices: DataFrame, benchmark: str, min_days: int = 30) -> DataFrame:
@@ -45,7 +46,7 @@ def cross_rates(prices: DataFrame, benchmark: str) -> DataFrame:
         "extracted_at", "extracted_at AS benchmark_time", "price_usd AS benchmark_price"
     )
     others = prices.where(~is_benchmark).select("coin", "extracted_at", "price_usd")
-    return join_as_of(others, quotes, "extracted_at").selectExpr(
+    return join_as_of(others, materialize(quotes), [], "extracted_at").selectExpr(
         *others.columns,
         "benchmark_time",
         "benchmark_price",

@@ -20,10 +20,13 @@ _QUANTILE_ACCURACY = 10_000
 def daily_top_movers(prices: DataFrame, count: int = 10) -> DataFrame:
     """The biggest gainers and losers of every date. Each task passes on only its own best.
 
-    A rounded quotient picks the contenders, ties included. Only they are then compared exactly.
+    A rounded quotient picks the contenders, ties included. Since a crowd of copied coins may tie,
+    that is done within shares of the coins. Only the contenders are then compared exactly.
     """
+    shares = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = Window.partitionBy("summary_date", "side")
-    rounded = F.rank().over(sides.orderBy(F.try_divide("move", "previous_close").desc()))
+    in_share = Window.partitionBy("summary_date", "side", F.pmod(F.hash("coin"), F.lit(shares)))
+    rounded = F.rank().over(in_share.orderBy(F.try_divide("move", "previous_close").desc()))
     exact = F.row_number().over(sides.orderBy(ratio_order("move", "previous_close").desc(), "coin"))
     return (
         daily_returns(prices)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.prices import log_ratio
@@ -42,10 +42,10 @@ def behaviour_segments(prices: DataFrame, count: int = 5) -> DataFrame:
         for name in FEATURES
     }
     coins, found = materialize_measured(coin_behaviour(prices), **scales)
-    standardised = {
-        f"standard_{name}": (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name in FEATURES
-        for mean, spread in [found[name]]
-    }
+    standardised = {f"standard_{name}": _standardised(name, *found[name]) for name in FEATURES}
     clustered = with_clusters(coins.withColumns(standardised), list(standardised), count, "segment")
     return clustered.drop(*standardised)
+
+
+def _standardised(name: str, mean: float | None, spread: float) -> Column:
+    return (F.col(name) - mean) / spread if spread else F.lit(0.0)

@@ -28,14 +28,22 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], time: str, *values: str)
 
 
 def latest_with_lookbacks(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, horizons: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    horizons: Mapping[str, int],
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's newest row, and its last rows at least each horizon older than that one.
 
     Horizons are in microseconds. Each adds ``value_<name>`` and ``time_<name>``, which are null
-    if the history is too short. One aggregation serves all of them.
+    if the history is too short. One aggregation serves all of them. A first pass finds each
+    key's newest row, unless those rows are given as ``latest``.
     """
-    newest = Lookup(rows.groupBy(*keys).agg(F.max(time).alias(NEWEST)), keys)
+    if latest is None:
+        latest = latest_by_key(rows, keys, time)
+    newest = Lookup(latest.select(*keys, F.col(time).alias(NEWEST)), keys)
     rows = newest.attach(rows.select(*keys, time, value))
     return lookbacks_from(rows, keys, time, value, horizons)
 
@@ -71,23 +79,23 @@ def with_lookbacks(
     return matched.select(*keys, F.timestamp_micros(MICROS).alias(time), value, *matches)
 
 
-def join_as_of(rows: DataFrame, quotes: DataFrame, time: str) -> DataFrame:
-    """Give every row the other columns of the last quote at or before its ``time``, or nulls.
+def join_as_of(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Give every row the other columns of its key's last quote at or before ``time``, or nulls.
 
-    ``quotes`` is a single series of any length. It is merged with the distinct times of
-    ``rows``, which turns the match into a join on equal times.
+    The quotes are merged with the distinct keys and times of ``rows``, which turns the match into
+    a join on equal values. Without ``keys``, the quotes are a single series of any length. They
+    are read several times.
     """
-    values = [name for name in quotes.columns if name != time]
-    timeline = materialize(
-        rows.select(time)
-        .distinct()
-        .unionByName(
-            quotes.select(time, F.struct(*values).alias("_quote")), allowMissingColumns=True
-        )
+    position = [*keys, time]
+    values = [name for name in quotes.columns if name not in position]
+    asked = materialize(rows.select(*position).distinct())
+    timeline = asked.unionByName(
+        quotes.select(*position, F.struct(*values).alias("_quote")), allowMissingColumns=True
     )
-    standing = Series(timeline, [], time).with_running(_standing=running_last(F.col("_quote")))
-    by_time = standing.to_frame().where("_quote IS NULL").select(time, "_standing.*")
-    return Lookup(by_time, [time]).attach(rows)
+    series = Series(timeline, list(keys), time)
+    standing = series.with_running(_standing=running_last(F.col("_quote"))).to_frame()
+    answers = standing.where("_quote IS NULL").select(*position, "_standing.*")
+    return Lookup(answers, position).attach(rows)
 
 
 def _standing_rows(slices: DaySlices, value: str) -> DataFrame:

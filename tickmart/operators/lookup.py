@@ -12,6 +12,7 @@ from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
 from tickmart.session import BROADCAST_BYTES, PIECE_ROWS
 from tickmart.sources.workspace import materialize_measured
 
+# No flat value takes more room in a row than this, apart from the characters of a string.
 _FIELD_BYTES = 24
 
 
@@ -25,9 +26,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
         self.table, self.measured = materialize_measured(
-            table, bytes=F.sum(_row_bytes(table.schema)), **measures
+            table, count=F.count("*"), bytes=F.sum(_row_bytes(table.schema)), **measures
         )
-        self.small = (self.measured["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+        self.count = self.measured["count"]
+        self._limit = BROADCAST_BYTES.of(table.sparkSession)
+        self.small = (self.measured["bytes"] or 0) <= self._limit
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the table: 'inner', 'left', 'semi' or 'anti'.
@@ -49,12 +52,23 @@ class Lookup:
 
         A small table filters them during their scan, so they are never shuffled.
         """
-        wanted = self.table.select(*self.keys).hint("broadcast" if self.small else "merge")
-        return rows.join(wanted, self.keys, "semi")
+        wanted = self.table.select(*self.keys)
+        if self.small:
+            return rows.join(F.broadcast(wanted), self.keys, "semi")
+        return self._likely_matches(rows).join(wanted.hint("merge"), self.keys, "semi")
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join the table with ``rows`` that are unique by key: 'inner', 'left' or 'anti'."""
-        return self.table.join(self.matches_in(rows) if self.small else rows, self.keys, how)
+        """Join the table with ``rows`` that are unique by key: 'left' or 'anti'."""
+        return self.table.join(self._likely_matches(rows), self.keys, how)
+
+    def _likely_matches(self, rows: DataFrame) -> DataFrame:
+        """Thin ``rows`` out before a shuffle, if at least the hashes of the keys are small."""
+        if self.count * _FIELD_BYTES > self._limit:
+            return rows
+        schema = self.table.schema
+        key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+        hashes = F.broadcast(self.table.select(key_hash.alias("_key_hash")))
+        return rows.join(hashes, key_hash == F.col("_key_hash"), "semi")
 
 
 def _row_bytes(schema: T.StructType) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.operators.cuts import IS_CUT, OWN, SLICE, Cuts
+from tickmart.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,13 @@ class Series:
         """Apply a step that keeps the keys, order and slice of every row that it passes on."""
         return replace(self, rows=step(self.rows))
 
+    def settled(self) -> Series:
+        """Materialize a sliced series, whose earlier steps a running aggregate would repeat.
+
+        This pays after a filter that leaves few rows.
+        """
+        return self.transform(materialize) if self.cuts else self
+
     def with_shifted(self, **shifts: tuple[str, int]) -> Series:
         """Add columns from other rows: ``previous=("price", -1)``, ``following=("price", 1)``."""
         offsets = [0, *(offset for _, offset in shifts.values())]

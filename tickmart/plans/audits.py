@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmart import schemas
 from tickmart.layers import bronze
-from tickmart.quality import coverage, feed_errors, loads, tables
+from tickmart.quality import coverage, feed_errors, loads, names, tables
 from tickmart.sources.inputs import read_input, read_prices, read_snapshots
 
 # The tables whose rules are audited, each with the price that must be positive.
@@ -133,3 +133,14 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lone prices that are at least double or at most half of both their neighbours."""
     return feed_errors.spikes(read_prices(spark, data_dir))
+
+
+def staged_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices that double or halve a coin's last one, to check before a load keeps them."""
+    staged = read_input(spark, data_dir, schemas.STAGED_PRICES)
+    return feed_errors.staged_jumps(staged, read_prices(spark, data_dir))
+
+
+def lookalike_coin_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coins whose names differ only in case, spaces or Unicode form, and may be one asset."""
+    return names.lookalikes(read_prices(spark, data_dir))

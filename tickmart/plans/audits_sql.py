@@ -234,3 +234,21 @@ SELECT coin, extracted_at, price_usd, previous_price, next_price,
        END AS direction
 FROM neighbours WHERE direction IS NOT NULL
 """
+
+STAGED_JUMPS = f"""
+WITH {STAGED}
+SELECT row_id, s.coin, price_time AS extracted_at, s.price_usd,
+       p.extracted_at AS silver_time, p.price_usd AS silver_price,
+       (s.price_usd - p.price_usd) / p.price_usd * 100 AS change_pct
+FROM (SELECT * FROM staged WHERE reason IS NULL) s
+ASOF JOIN silver_prices p ON s.coin = p.coin AND price_time >= p.extracted_at
+WHERE s.price_usd >= 2 * p.price_usd OR 2 * s.price_usd <= p.price_usd
+"""
+
+LOOKALIKE_NAMES = """
+SELECT coin, first_value(coin) OVER (family ORDER BY count(*) DESC, coin) AS main_coin,
+       count(*) OVER family AS spellings, count(*) AS records_count, max(extracted_at) AS last_seen
+FROM silver_prices GROUP BY coin
+WINDOW family AS (PARTITION BY lower(trim(nfc_normalize(coin), ' ')))
+QUALIFY spellings > 1
+"""

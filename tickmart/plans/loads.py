@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.layers import bronze, entries, quarantine, silver
 from tickmart.sources import landing
-from tickmart.sources.inputs import input_path, read_input, read_prices, read_snapshots
+from tickmart.sources.inputs import open_copy, read_input, read_prices, read_snapshots
 from tickmart.sources.tables import Table
 from tickmart.sources.workspace import new_folder
 
@@ -34,7 +34,7 @@ def snapshot_flatten(spark: SparkSession, data_dir: str, root: str | None = None
 
 def silver_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert the valid staged rows with new keys into a copy of the history, and return it."""
-    table = Table.open(spark, schemas.SILVER, root, input_path(data_dir, schemas.SILVER_PRICES))
+    table = open_copy(spark, data_dir, schemas.SILVER_PRICES, root)
     silver.load_staged(table, read_input(spark, data_dir, schemas.STAGED_PRICES))
     return table.read().select("coin", "extracted_at", "price_usd", "source")
 
@@ -62,7 +62,7 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str, root: str | None = N
 
 def silver_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the history into sorted date folders, and return totals read back from them."""
-    table = Table.open(spark, schemas.SILVER, root, input_path(data_dir, schemas.SILVER_PRICES))
+    table = open_copy(spark, data_dir, schemas.SILVER_PRICES, root)
     silver.compact(table)
     return silver.date_totals(table.read())
 

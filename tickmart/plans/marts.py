@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.layers import analytics, gold, incremental, serving
 from tickmart.quality import feed_errors
-from tickmart.sources.inputs import input_path, read_prices
+from tickmart.sources.inputs import open_copy, read_prices
 from tickmart.sources.tables import Table
 from tickmart.sources.workspace import materialize
 
@@ -23,21 +23,21 @@ LAST_REFRESH = datetime(2024, 6, 24, tzinfo=UTC)
 
 def gold_latest_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each coin's newest price into a copy of the stored mart."""
-    mart = Table.open(spark, schemas.LATEST, root, input_path(data_dir, schemas.STORED_LATEST))
+    mart = open_copy(spark, data_dir, schemas.STORED_LATEST, root)
     gold.refresh_latest(mart, read_prices(spark, data_dir))
     return mart.read().drop("updated_at")
 
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the summary of each coin and UTC date into a copy of the stored mart."""
-    mart = Table.open(spark, schemas.DAILY, root, input_path(data_dir, schemas.STORED_DAILY))
+    mart = open_copy(spark, data_dir, schemas.STORED_DAILY, root)
     gold.refresh_daily(mart, read_prices(spark, data_dir))
     return mart.read()
 
 
 def gold_changes_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each coin's 24-hour, 7-day and 30-day changes into a copy of the stored mart."""
-    mart = Table.open(spark, schemas.CHANGES, root, input_path(data_dir, schemas.STORED_CHANGES))
+    mart = open_copy(spark, data_dir, schemas.STORED_CHANGES, root)
     gold.refresh_changes(mart, read_prices(spark, data_dir))
     return mart.read().drop("updated_at")
 

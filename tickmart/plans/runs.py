@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.layers.lake import Lake
+from tickmart.schemas import SILVER_PRICES, STORED_CHANGES, STORED_DAILY, STORED_LATEST
 from tickmart.sources.inputs import read_snapshots, seed_paths
 from tickmart.sources.workspace import new_folder
 
@@ -15,7 +16,7 @@ def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -
     Returns one row per coin with a headline figure from each written mart. A second run into
     the same ``root`` changes only update times.
     """
-    seeds = seed_paths(data_dir, "silver", "latest", "daily", "changes")
+    seeds = seed_paths(data_dir, SILVER_PRICES, STORED_LATEST, STORED_DAILY, STORED_CHANGES)
     lake = Lake(spark, root or new_folder(spark, "lake")).create(seeds)
     lake.run(read_snapshots(spark, data_dir))
     return lake.coin_overview()
@@ -39,7 +40,7 @@ def run_restart(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     root = root or new_folder(spark, "lake")
     snapshots = read_snapshots(spark, data_dir)
-    Lake(spark, root).create(seed_paths(data_dir, "silver")).load(snapshots)
+    Lake(spark, root).create(seed_paths(data_dir, SILVER_PRICES)).load(snapshots)
 
     retry = Lake(spark, root)
     retry.run(snapshots)

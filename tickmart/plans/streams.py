@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart import schemas
-from tickmart.sources.inputs import input_path, stream_input
+from tickmart.sources.inputs import open_copy, stream_input
 from tickmart.sources.tables import Table
 from tickmart.streaming import ingest, marts, monitors
 
@@ -18,7 +18,7 @@ def stream_snapshots_to_silver(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Stream the snapshots into bronze and a copy of the history, and return the added prices."""
-    silver = Table.open(spark, schemas.SILVER, root, input_path(data_dir, schemas.SILVER_PRICES))
+    silver = open_copy(spark, data_dir, schemas.SILVER_PRICES, root)
     bronze = silver.beside(schemas.BRONZE).create()
     snapshots = stream_input(spark, data_dir, schemas.PRICE_SNAPSHOTS)
     ingest.keep_silver(snapshots, bronze, silver).awaitTermination()

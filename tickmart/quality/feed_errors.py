@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import DAY, micros_between
+from tickmart.functions.prices import percent_change
+from tickmart.layers.entries import judge_staged
 from tickmart.layers.silver import price_series
+from tickmart.operators.asof import join_as_of
 from tickmart.operators.series import Series, running_max
 
 
@@ -15,7 +18,8 @@ def frozen_runs(prices: DataFrame, min_rows: int = 3, min_span: int = DAY) -> Da
     opening_time = F.expr("if(price_usd <=> previous_price, NULL, extracted_at)")
     repeated = _between_neighbours(prices).where("price_usd IN (previous_price, next_price)")
     return (
-        repeated.with_running(run_start=running_max(opening_time))
+        repeated.settled()
+        .with_running(run_start=running_max(opening_time))
         .to_frame()
         .groupBy("coin", "run_start")
         .agg(
@@ -40,16 +44,42 @@ def without_spikes(prices: DataFrame, factor: int = 2) -> DataFrame:
     return sound.select("coin", "extracted_at", "price_usd")
 
 
-def _with_spike_direction(prices: DataFrame, factor: int) -> DataFrame:
-    def dwarfs(high: str, low: str) -> str:
-        return f"{high} > {low} AND {high} >= {factor} * {low}"
+def staged_jumps(staged: DataFrame, prices: DataFrame, factor: int = 2) -> DataFrame:
+    """Valid staged rows at least ``factor`` times above or below the coin's last silver price.
+
+    That is the price at or before the row's own time, so backfills are judged fairly too. Exact
+    copies count once, and a coin's first price is no jump.
+    """
+    offers = (
+        judge_staged(staged)
+        .where("reason IS NULL")
+        .selectExpr("row_id", "coin", "price_time AS extracted_at", "price_usd")
+    )
+    quotes = prices.selectExpr(
+        "coin", "extracted_at", "extracted_at AS silver_time", "price_usd AS silver_price"
+    )
+    price, known = F.col("price_usd"), F.col("silver_price")
+    return (
+        join_as_of(offers, quotes, ["coin"], "extracted_at")
+        .where(_dwarfs(price, known, factor) | _dwarfs(known, price, factor))
+        .select(*offers.columns, "silver_time", "silver_price")
+        .distinct()
+        .withColumn("change_pct", percent_change(price, known))
+    )
+
 
-    above = f"{dwarfs('price_usd', 'previous_price')} AND {dwarfs('price_usd', 'next_price')}"
-    below = f"{dwarfs('previous_price', 'price_usd')} AND {dwarfs('next_price', 'price_usd')}"
-    direction = F.expr(f"CASE WHEN {above} THEN 'up' WHEN {below} THEN 'down' END")
+def _with_spike_direction(prices: DataFrame, factor: int) -> DataFrame:
+    price, before, after = map(F.col, ["price_usd", "previous_price", "next_price"])
+    above = _dwarfs(price, before, factor) & _dwarfs(price, after, factor)
+    below = _dwarfs(before, price, factor) & _dwarfs(after, price, factor)
+    direction = F.when(above, "up").when(below, "down")
     return _between_neighbours(prices).to_frame().withColumn("direction", direction)
 
 
+def _dwarfs(high: Column, low: Column, factor: int) -> Column:
+    return (high > low) & (high >= factor * low)
+
+
 def _between_neighbours(prices: DataFrame) -> Series:
     return price_series(prices).with_shifted(
         previous_price=("price_usd", -1), next_price=("price_usd", 1)

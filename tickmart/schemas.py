@@ -162,6 +162,9 @@ PRICE_SNAPSHOTS = TableSpec(
     ),
     key=("snapshot_id",),
 )
+# The times that a scheduler gives a snapshot. The first that is not null dates its prices.
+RUN_TIMES = ("logical_date", "interval_start")
+
 STAGED_PRICES = TableSpec(
     "staged_prices",
     columns(row_id=COUNT, coin=TEXT, price=REAL, extracted_at=INSTANT, received_at=INSTANT),

@@ -1,19 +1,26 @@
-"""Input tables: one Parquet file or folder per table, in a data folder."""
+"""Input tables: one Parquet file or folder per table, in a data folder.
+
+A lake can stand in for a data folder wherever tables are only read. Its silver table is then the
+price history, its marts are the stored marts, and its bronze table gives back the snapshots.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickmart import schemas
 from tickmart.schemas import PRICE_SNAPSHOTS, SILVER_PRICES, TableSpec
-
-# The input table that each table of a lake can start as a copy of.
-_SEEDS = {
-    "silver": SILVER_PRICES,
-    "latest": schemas.STORED_LATEST,
-    "daily": schemas.STORED_DAILY,
-    "changes": schemas.STORED_CHANGES,
+from tickmart.sources.tables import Table
+
+# By input table: the table of a lake that holds the same rows.
+_IN_LAKE = {
+    PRICE_SNAPSHOTS: schemas.BRONZE,
+    SILVER_PRICES: schemas.SILVER,
+    schemas.STORED_LATEST: schemas.LATEST,
+    schemas.STORED_DAILY: schemas.DAILY,
+    schemas.STORED_CHANGES: schemas.CHANGES,
 }
 
 
@@ -21,12 +28,21 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def seed_paths(data_dir: str, *tables: str) -> dict[str, str]:
-    """Where a data folder keeps the earlier contents of these tables of a lake."""
-    return {name: input_path(data_dir, _SEEDS[name]) for name in tables}
+def seed_paths(data_dir: str, *inputs: TableSpec) -> dict[str, str]:
+    """The paths of input tables, by the tables of a lake that can start as copies of them."""
+    return {_IN_LAKE[spec].name: input_path(data_dir, spec) for spec in inputs}
+
+
+def open_copy(spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None) -> Table:
+    """A table under ``root`` that can be written, and that starts as a copy of an input table."""
+    return Table.open(spark, _IN_LAKE[spec], root, seed=input_path(data_dir, spec))
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input table with its declared schema, from a data folder or a lake."""
+    if spec in _IN_LAKE and (table := Table(spark, data_dir, _IN_LAKE[spec])).exists():
+        rows = _as_snapshots(table.read()) if spec == PRICE_SNAPSHOTS else table.read()
+        return rows.select(*spec.schema.names)
     return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
 
 
@@ -62,3 +78,13 @@ def file_stream(spark: SparkSession, spec: TableSpec, files_per_batch: int) -> D
     """A reader that takes every file. By default Spark skips those a week behind the newest."""
     reader = spark.readStream.schema(spec.schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _as_snapshots(bronze: DataFrame) -> DataFrame:
+    """Put each bronze row's time back into the run time that it came from."""
+    return bronze.withColumns(
+        {
+            name: F.when(F.col("time_source") == name, F.col("snapshot_ts"))
+            for name in schemas.RUN_TIMES
+        }
+    )

@@ -89,12 +89,16 @@ class Table:
 
         The copy is shallow. It reads the seed's files where they are and never changes them.
         """
-        if self._versions.last_name("*.json") is None:
+        if not self.exists():
             seed = seed and Folder(self.spark, seed).full_path()
             self._record(Version(1, [_SEED] if seed else [], seed))
         return self
 
+    def exists(self) -> bool:
+        return self._versions.last_name("*.json") is not None
+
     def version(self) -> Version:
+        """The current state of the table."""
         name = self._versions.last_name("*.json")
         if name is None:
             raise FileNotFoundError(f"No table has been created at {self.path}.")
@@ -108,10 +112,10 @@ class Table:
         version = self.version()
         return self._scan(version, self._folders_for(version, dates))
 
-    def read_added(self) -> DataFrame:
-        """The current rows that were written to this table, without those read from its seed."""
-        version = self.version()
-        return self._scan(version, [name for name in version.folders if name != _SEED])
+    def read_added(self, since: Version | None = None) -> DataFrame:
+        """The current rows that were written after a version, or else all but the seed's."""
+        version, earlier = self.version(), set(since.folders if since else [_SEED])
+        return self._scan(version, [name for name in version.folders if name not in earlier])
 
     def has_files(self) -> bool:
         return bool(self.version().folders)
@@ -166,6 +170,21 @@ class Table:
         folders = sorted({next(filter(path.endswith, version.folders), _SEED) for path in holders})
         return self._exchange(version, folders, upsert(self._scan(version, folders), rows, key))
 
+    def compact(self) -> int:
+        """Move the rows of undated folders into date folders. Other dates are not rewritten.
+
+        The new folders are published only if they hold as many rows as those they replace.
+        """
+        version = self.version()
+        folders = [name for name in version.folders if _date_of(name) is None]
+        if not folders:
+            return 0
+        if len(folders) < len(version.folders):
+            dates = self._scan(version, folders).agg(F.collect_set(self._folder_date())).first()[0]
+            folders = self._folders_for(version, dates)
+        rows = self._scan(version, folders)
+        return self._exchange(version, folders, rows, expected_rows=rows.count())
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).limit(0).to(self.spec.schema)
