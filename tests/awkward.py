@@ -116,6 +116,7 @@ def _snapshots() -> list[tuple]:
         snapshot(23, quoting(15, "edges", LEADING_COIN), END),
         snapshot(24, quoting(4, "edges", "backfilled"), START - 50 * DAY),
         snapshot(25, '{"a": {"usd": 1}, "\\u0061": {"usd": 2}, "b": {"usd": 1}, "b": 0}', END),
+        snapshot(30, '{"c": {"usd": 1, "usd": 2}, "d": {"usd": 1, "usd": null}}', END),
         snapshot(26, '{"status": {"error_code": 429}}', END + 2 * RUN),
         snapshot(27, "{}", END + 3 * RUN),
         (28, quoting(6, "twin"), None, END + 4 * RUN, landed),

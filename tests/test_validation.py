@@ -1,7 +1,10 @@
 """Flattening and judging input. The broken payloads are made up for these tests."""
 
+import json
 import math
+import random
 from datetime import UTC, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 from tests.awkward import MEMBERS, UNREADABLE, payload
 from tests.support import HOUR, START, TICK, frame, price, rows_of, snapshot
@@ -59,6 +62,37 @@ def test_the_last_of_a_repeated_name_counts(spark):
     assert rows_of(flat, "coin", "price") == [("a", 3), ("b", None)]
 
 
+def random_object(chance, names, value):
+    """JSON text in which names may repeat, and may or may not be escaped."""
+    chosen = chance.choices(names, k=chance.choice([0, 1, 2, 3, 50]))
+    members = [f"{json.dumps(n, ensure_ascii=chance.random() < 0.5)}: {value()}" for n in chosen]
+    return "{" + ",".join(members) + "}"
+
+
+def test_random_payloads_give_the_prices_that_a_plain_parser_finds(spark):
+    chance = random.Random(14)
+    names = ["", " ", "a", "A", "a\0", "é", "\uffff", "\U0001fa99", *map(str, range(60))]
+    fields = ["usd"] * 40 + ["USD", *names]
+    values = ["1", "-0", "5e-9", "1e-400", "1E12", "0.123456785", "null", "true", '"1"', "[]", "{}"]
+
+    def value():
+        return chance.choice([*values, repr(chance.lognormvariate(0, 12))])
+
+    def member():
+        return random_object(chance, fields, value) if chance.random() < 0.9 else value()
+
+    bodies = [random_object(chance, names, member) for _ in range(300)]
+    expected = [
+        (number, coin, quote["usd"].quantize(TICK, ROUND_HALF_UP))
+        for number, body in enumerate(bodies)
+        for coin, quote in json.loads(body, parse_float=Decimal, parse_int=Decimal).items()
+        if coin and isinstance(quote, dict) and isinstance(quote.get("usd"), Decimal)
+        if TICK / 2 <= quote["usd"] < 10**12 - TICK / 2
+    ]
+    valid = entries.judge_entries(stamped(spark, *bodies)).where("reason IS NULL")
+    assert rows_of(valid, "snapshot_id", "coin", "price_usd") == sorted(expected)
+
+
 def test_unreadable_payloads_are_quarantined_whole(spark):
     lenient = ["{'a': {}}", '{"a": {"usd": NaN}}', '{"a": {"usd": 1},}', '{"a": {"usd": 01}}']
     bodies = [*UNREADABLE, *lenient, "{} {}", "{}, 1", "{}]"]

@@ -1,7 +1,15 @@
 """What the indicators are, in DuckDB SQL."""
 
 from tickmart.functions.clock import DAY
-from tickmart.plans.shared_sql import CLOSES, NEIGHBOURS, PRICES, SCHEDULE, SUMMARY, volatility
+from tickmart.plans.shared_sql import (
+    CLOSES,
+    NEIGHBOURS,
+    PRICES,
+    SCHEDULE,
+    SUMMARY,
+    floor_div,
+    volatility,
+)
 
 CANDLES = f"""
 WITH {PRICES}
@@ -43,7 +51,8 @@ WITH {PRICES}, {NEIGHBOURS},
 holds AS (
     SELECT coin, price, DATE '1970-01-01' + day::INT AS summary_date,
            least(next_micros, (day + 1) * {DAY}) - greatest(micros, day * {DAY}) AS held
-    FROM neighbours, generate_series(micros // {DAY}, next_micros // {DAY}) days(day))
+    FROM neighbours,
+         generate_series({floor_div("micros", DAY)}, {floor_div("next_micros", DAY)}) days(day))
 SELECT coin, summary_date, sum(price * held) / sum(held) AS weighted_price,
        sum(held) / 1e6 AS covered_seconds
 FROM holds WHERE held > 0 GROUP BY ALL

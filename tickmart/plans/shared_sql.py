@@ -7,6 +7,11 @@ def utc_date(time: str) -> str:
     return f"make_timestamp(epoch_us({time}))::DATE"
 
 
+def floor_div(number: str, divisor: int) -> str:
+    """DuckDB's own whole-number division rounds towards zero."""
+    return f"({number} // {divisor} - ({number} % {divisor} < 0)::INT)"
+
+
 def prices_from(table: str) -> str:
     """``prices``: a price history with its times and prices in the forms that the SQL needs."""
     return f"""
@@ -98,11 +103,14 @@ snapshots AS (
                AS readable
     FROM price_snapshots),
 members AS (
-    SELECT snapshot_id, snapshot_ts, loaded_at, m.key AS coin, m.value AS member,
-           json_type(m.value, '$.usd') AS usd_type,
-           if(usd_type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), m.value ->> '$.usd', NULL) AS number
+    SELECT snapshot_id, snapshot_ts, loaded_at, m.key AS coin, m.value AS member
     FROM snapshots, json_each(if(readable, raw_json, '{}')) m
     QUALIFY m.id = max(m.id) OVER (PARTITION BY snapshot_id, m.key)),
+quoted AS (
+    SELECT *, list_position(list_reverse(json_keys(member)), 'usd') AS usd_from_end,
+           json_extract(member, '$.*')[-usd_from_end] AS usd, json_type(usd) AS usd_type,
+           if(usd_type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), usd::VARCHAR, NULL) AS number
+    FROM members),
 entries AS (
     SELECT *, number::DOUBLE AS price,
            TRY_CAST(round(TRY_CAST(number AS DECIMAL(38, 25)), 8) AS DECIMAL(20, 8)) AS price_usd,
@@ -112,7 +120,7 @@ entries AS (
                 WHEN number IS NULL THEN 'not_a_number'
                 WHEN price <= 0 OR price_usd = 0 THEN 'non_positive'
                 WHEN price_usd IS NULL THEN 'out_of_range' END AS reason
-    FROM members),
+    FROM quoted),
 first_entries AS (
     SELECT coin, snapshot_ts AS extracted_at, arg_min(price_usd, snapshot_id) AS price_usd,
            min(snapshot_id) AS snapshot_id

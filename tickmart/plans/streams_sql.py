@@ -1,7 +1,7 @@
 """What the streams' tables hold once all input is taken, in DuckDB SQL."""
 
 from tickmart.functions.clock import DAY, RUN_INTERVAL
-from tickmart.plans.shared_sql import CHANGES, DAILY, ENTRIES, PRICES, ROLLING, STAGED
+from tickmart.plans.shared_sql import CHANGES, DAILY, ENTRIES, PRICES, ROLLING, STAGED, floor_div
 
 ADDED_PRICES = f"""
 WITH {ENTRIES}
@@ -27,7 +27,8 @@ SELECT * FROM rolling QUALIFY extracted_at = max(extracted_at) OVER (PARTITION B
 
 FEED_HEALTH = f"""
 WITH {STAGED}
-SELECT make_timestamptz(epoch_us(received_at) // {RUN_INTERVAL} * {RUN_INTERVAL}) AS window_start,
+SELECT make_timestamptz({floor_div("epoch_us(received_at)", RUN_INTERVAL)} * {RUN_INTERVAL})
+           AS window_start,
        sum(copies)::BIGINT AS deliveries, count(*) - count(reason) AS valid_rows,
        count(reason) AS rejected_rows,
        count(*) FILTER (epoch_us(received_at) - epoch_us(extracted_at) > {DAY}) AS late_rows
@@ -37,7 +38,9 @@ GROUP BY 1
 
 SWING_ALERTS = f"""
 WITH {PRICES}
-SELECT coin, make_timestamptz((micros // {RUN_INTERVAL} - back) * {RUN_INTERVAL}) AS window_start,
+SELECT coin,
+       make_timestamptz(({floor_div("micros", RUN_INTERVAL)} - back) * {RUN_INTERVAL})
+           AS window_start,
        min(price_usd) AS low_price, max(price_usd) AS high_price, count(*) AS records_count,
        (max(ticks) - min(ticks)) / min(ticks) * 100 AS swing_pct
 FROM prices, unnest([0, 1]) halves(back)
