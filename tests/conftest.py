@@ -21,7 +21,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     started = session.build_session("local[*]", settings)

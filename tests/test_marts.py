@@ -12,6 +12,7 @@ from tests.support import (
     START,
     assert_same_rows,
     frame,
+    on_runs,
     price,
     prices_frame,
     rows_of,
@@ -112,3 +113,21 @@ def test_refreshed_rolling_analytics_equal_a_rebuild(spark, awkward_dir, tmp_pat
     marts.rolling_analytics_incremental(spark, awkward_dir, str(tmp_path))
     table = Table(spark, str(tmp_path), incremental.DATED_ANALYTICS)
     assert_same_rows(table.read(), analytics.rolling_analytics(read_prices(spark, awkward_dir)))
+
+
+def test_restated_rows_find_their_windows_however_old_those_are(spark, either_plan):
+    since = START + 500 * DAY
+    quotes = on_runs("steady", range(1, 70)) + on_runs("weekly", range(1, 60), step=7 * DAY)
+    quotes += on_runs("paused", range(1, 40)) + on_runs("untouched", [1, 2])
+    quotes += [(coin, since, 5, since) for coin in ("weekly", "paused", "listed")]
+    quotes += [("steady", START + 35 * RUN + MICRO, 5, since)]
+    prices = prices_frame(spark, quotes)
+
+    restated = incremental.restated_rolling(prices, since).drop("is_new")
+    assert dict(rows_of(restated.groupBy("coin").count())) == {
+        "listed": 1,
+        "paused": 1,
+        "steady": 30,
+        "weekly": 1,
+    }
+    assert set(rows_of(restated)) <= set(rows_of(analytics.rolling_analytics(prices)))

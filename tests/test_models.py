@@ -1,5 +1,7 @@
 """Models are checked against NumPy, on held-out rows, or on series whose truth is known."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -126,18 +128,52 @@ def test_an_empty_cluster_is_started_again(spark):
     assert settle(points, ["x"], [(0.0,), (12.0,), (900.0,)], 3) == [(0.5,), (17.0,), (30.0,)]
 
 
-@pytest.fixture(scope="module")
-def garch_series():
+def garch_series(count, seed):
     """Prices drawn from a GARCH model with alpha 0.11 and beta 0.87, and its next volatility."""
     variance, steps = 4e-4, []
-    for shock in np.random.default_rng(9).standard_normal(3000):
+    for shock in np.random.default_rng(seed).standard_normal(count):
         steps.append(shock * variance**0.5)
         variance = 4e-4 * 0.02 + 0.11 * steps[-1] ** 2 + 0.87 * variance
     return 1000 * np.exp(np.cumsum(steps)), variance**0.5
 
 
-def test_garch_recovers_a_known_model_despite_a_bad_price(spark, garch_series, request):
-    values, next_volatility = garch_series
+def test_the_fitted_model_is_the_likeliest_of_the_grid_by_plain_recursion(spark, at_scale):
+    values = garch_series(400, seed=15)[0].round(8)
+    squares = np.diff(np.log(values)) ** 2
+
+    def fit(alpha, beta):
+        variances, omega = [squares.mean()], squares.mean() * (1 - alpha - beta)
+        for square in squares:
+            variances.append(omega + alpha * square + beta * variances[-1])
+        likelihood = -np.sum(np.log(variances[:-1]) + squares / variances[:-1]) / 2
+        return likelihood, alpha, beta, variances[-1] ** 0.5
+
+    grid = product(volatility.BLENDS, volatility.DECAYS)
+    likelihood, *best = max(fit(blend * (1 - decay), decay) for blend, decay in grid)
+    found = volatility.volatility_forecasts(prices_frame(spark, on_runs("a", values)))
+    assert rows_of(found, "likelihood_gain", "alpha", "beta", "forecast_1") == [
+        pytest.approx((likelihood - fit(0, 0)[0], *best))
+    ]
+
+
+def test_garch_beats_a_constant_volatility_on_held_out_rows(spark):
+    series = {f"coin {seed}": garch_series(420, seed)[0].round(8) for seed in range(80)}
+    series["pegged"] = np.ones(440)
+    prices = prices_frame(spark, [q for coin, each in series.items() for q in on_runs(coin, each)])
+    found = volatility.backtest(prices, START + 400 * RUN).toPandas().set_index(["coin", "horizon"])
+
+    realised = {
+        (coin, horizon): np.mean(np.diff(np.log(each))[399 : 399 + horizon] ** 2) ** 0.5
+        for (coin, each), horizon in product(series.items(), (7, 30))
+        if len(each) >= 400 + horizon
+    }
+    assert found.realised.to_dict() == pytest.approx(realised)
+    assert found.loss["pegged"].isna().all()
+    assert 0 < found.loss.mean() < found.constant_loss.mean()
+
+
+def test_garch_recovers_a_known_model_despite_a_bad_price(spark, request):
+    values, next_volatility = garch_series(3000, seed=9)
     spiked = np.where(np.arange(len(values)) == 2990, 50 * values, values)
     steady = 1000 * np.exp(np.cumsum(np.random.default_rng(10).normal(0, 0.01, 500)))
     series = {"spells": spiked, "steady": steady, "pegged": [1] * 40, "new": [1, 1.5], "lone": [1]}
@@ -188,3 +224,13 @@ def test_planted_feed_errors_are_suspected_and_real_moves_are_not(spark, request
 
     request.getfixturevalue("at_scale")
     assert_same_rows(anomalies.anomaly_scores(prices), plain)
+
+
+def test_the_lone_wrong_prices_of_the_sample_are_suspected_and_few_others(spark, sample_dir):
+    found = in_order(models.price_anomaly_scores(spark, sample_dir))
+    levels = np.log(found.price_usd.astype(float)).groupby(found.coin)
+    before, after = levels.diff(), levels.diff(-1)
+    lone = (before * after > 0) & (np.minimum(before.abs(), after.abs()) > np.log(2.5))
+    suspected = found.suspected == "spike"
+    assert lone.any() and suspected[lone].all()
+    assert suspected[~lone].mean() < 1e-3

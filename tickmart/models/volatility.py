@@ -9,6 +9,7 @@ any aggregate. No coin's history is ever handed to a single optimiser.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tickmart.layers.silver import price_series
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series
 from tickmart.operators.smoothing import with_exponential_averages
+from tickmart.operators.top import first_rows
 from tickmart.sources.workspace import materialize
 
 # The grid: the decay of the average (the model's beta), and its share in the blend.
@@ -38,9 +40,7 @@ def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
     A coin with fewer than ``min_returns`` returns, or without calm and wild spells, gets the
     'constant' model. ``likelihood_gain`` is the log-likelihood above that model's.
     """
-    series = price_series(prices.where("price_usd > 0"))
-    steps = series.with_neighbours(_add_squared_return, before=2, after=1)
-    squares = steps.where("square IS NOT NULL").transform(materialize)
+    squares = _squared_returns(prices).transform(materialize)
     coins = Lookup(
         squares.rows.groupBy("coin").agg(
             F.count("*").alias("returns"),
@@ -75,6 +75,50 @@ def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
     )
 
 
+def backtest(prices: DataFrame, held_out_from: datetime) -> DataFrame:
+    """Forecasts made from the rows before ``held_out_from``, beside the volatility that followed.
+
+    There is a row for each coin and ``horizon`` of 7 or 30 that has so many held-out returns.
+    ``loss`` is the forecast's quasi-likelihood loss (Patton, 2011), which is 0 if it was right.
+    ``constant_loss`` is that of the long-run volatility. A volatility of 0 has no loss.
+    """
+    forecasts = volatility_forecasts(prices.where(F.col("extracted_at") < held_out_from))
+    later = _squared_returns(prices).to_frame().where(F.col("extracted_at") >= held_out_from)
+    followed = (
+        first_rows(later, ["coin"], max(WINDOWS), F.asc("extracted_at"))
+        .groupBy("coin")
+        .agg(F.sort_array(F.collect_list(F.struct("extracted_at", "square"))).alias("steps"))
+    )
+    horizons = [F.expr(f"struct({n} AS horizon, forecast_{n} AS forecast)") for n in WINDOWS]
+    total = F.expr("reduce(slice(steps.square, 1, horizon), 0D, (sum, square) -> sum + square)")
+    return (
+        forecasts.join(followed, "coin")
+        .select("*", F.inline(F.array(*horizons)))
+        .where("size(steps) >= horizon")
+        .withColumn("realised", F.sqrt(total / F.col("horizon")))
+        .select(
+            "coin",
+            "horizon",
+            "model",
+            "forecast",
+            "realised",
+            _loss("forecast").alias("loss"),
+            _loss("long_run_volatility").alias("constant_loss"),
+        )
+    )
+
+
+def _loss(forecast: str) -> Column:
+    ratio = F.try_divide("realised", forecast) ** 2
+    return ratio - F.log(ratio) - 1
+
+
+def _squared_returns(prices: DataFrame) -> Series:
+    series = price_series(prices.where("price_usd > 0"))
+    steps = series.with_neighbours(_add_squared_return, before=2, after=1)
+    return steps.where("square IS NOT NULL")
+
+
 def _add_squared_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add ``square``, which is null for a first row and for the steps into and out of a spike."""
     level = {offset: F.lead("level", offset).over(window) for offset in (-2, -1, 1)}

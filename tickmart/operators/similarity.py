@@ -46,8 +46,8 @@ def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
     rotation = _rotation(len(vectors.axes))
 
     def compare(meeting: Meeting) -> Iterator[Columns]:
-        used = np.packbits(meeting.present, axis=1)
-        for lower, upper, cosines in _matches(meeting, rotation, threshold):
+        used, labels = np.packbits(meeting.present, axis=1), np.arange(len(meeting.ids))
+        for lower, upper, cosines in _matches(meeting, labels, rotation, threshold):
             yield {
                 "id_a": meeting.ids.take(lower),
                 "id_b": meeting.ids.take(upper),
@@ -66,16 +66,17 @@ def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
 def similarity_links(vectors: Vectors, threshold: float) -> DataFrame:
     """Edges ``node > parent`` that connect the same vectors as all matching pairs do.
 
-    Equal vectors are linked without being compared. For the others, each task emits at most one
-    edge per vector, so a crowd of near copies yields no crowd of pairs.
+    Equal vectors are linked without being compared. Among the others, a task skips those that it
+    has connected already and emits one edge per vector at most, so a crowd of near copies yields
+    no crowd of pairs.
     """
     vectors, copies = vectors.without_copies()
     rotation = _rotation(len(vectors.axes))
 
     def compare(meeting: Meeting) -> Iterator[Columns]:
         ids, labels = meeting.ids, np.arange(len(meeting.ids))
-        for lower, upper, _ in _matches(meeting, rotation, threshold):
-            labels = join_labels(labels, lower, upper)
+        for lower, upper, _ in _matches(meeting, labels, rotation, threshold):
+            labels[:] = join_labels(labels, lower, upper)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
         if len(linked):
             yield {"node": ids.take(linked), "parent": ids.take(labels[linked])}
@@ -139,10 +140,13 @@ def _in_cells(vectors: Vectors, threshold: float) -> DataFrame:
 
 
 def _matches(
-    meeting: Meeting, rotation: np.ndarray, threshold: float
+    meeting: Meeting, labels: np.ndarray, rotation: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lower row, upper row and cosine of a meeting's matches in which one side is a resident."""
-    matrix = meeting.matrix
+    """Lower row, upper row and cosine of a meeting's matches in which one side is a resident.
+
+    Rows with equal ``labels`` are not matched. The caller may change the labels as it goes.
+    """
+    matrix, floor = meeting.matrix, threshold - _SLACK
     left, right = _screens(matrix @ rotation[:, :_SCREENING_AXES])
     first, second = meeting.tiles[0], meeting.tiles[-1]
     sides = [(meeting.residents(first), second)]
@@ -151,9 +155,13 @@ def _matches(
     for residents, partners in sides:
         screen = right[partners].T
         for strip in strips(residents):
-            likely = partners[(left[strip] @ screen).max(axis=0) >= threshold - _SLACK]
+            bounds = left[strip] @ screen
+            near = np.flatnonzero(bounds.max(axis=0) >= floor)
+            unsettled = (bounds[:, near] >= floor) & (labels[strip, None] != labels[partners[near]])
+            likely = partners[near[unsettled.any(axis=0)]]
             cosines = matrix[strip] @ matrix[likely].T
-            rows, places = np.nonzero((cosines >= threshold) & (strip[:, None] != likely))
+            apart = labels[strip, None] != labels[likely]
+            rows, places = np.nonzero((cosines >= threshold) & apart)
             if len(rows):
                 one, other = strip[rows], likely[places]
                 yield np.minimum(one, other), np.maximum(one, other), cosines[rows, places]

@@ -148,9 +148,9 @@ def series_gaps(prices: DataFrame) -> DataFrame:
 
 def stale_coins(prices: DataFrame, max_age: int = DAY) -> DataFrame:
     """Coins whose newest price is more than ``max_age`` microseconds behind the newest of all."""
+    latest = materialize(latest_prices(prices))
     return (
-        latest_prices(prices)
-        .withColumn("now", prices.select(F.max("extracted_at")).scalar())
+        latest.withColumn("now", latest.select(F.max("extracted_at")).scalar())
         .where(micros_between("extracted_at", "now") > max_age)
         .select(
             "coin",
