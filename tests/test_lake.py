@@ -89,6 +89,20 @@ def test_incremental_runs_give_the_marts_of_a_full_one_and_rewrite_less(spark, l
     assert contents(lake) == restated
 
 
+def test_an_incremental_run_builds_an_empty_mart_in_full(lake, snapshots):
+    lake.load(snapshots)
+    written = lake.refresh_marts(["daily", "analytics"], since=datetime.now(UTC))
+    assert written == {"daily": 4, "analytics": 4}
+
+
+def test_a_read_of_one_date_finds_it_in_a_folder_of_several(lake, snapshots):
+    lake.load(snapshots)
+    for _ in range(2):
+        lake.refresh_marts(["analytics"], since=START)
+    second_day = lake["analytics"].read([(START + DAY).date()])
+    assert ("a", START + DAY) in rows_of(second_day, "coin", "extracted_at")
+
+
 def test_a_run_stops_if_bronze_fails(spark, lake):
     nameless = frame(spark, schemas.PRICE_SNAPSHOTS, [*SNAPSHOTS, snapshot(None, "{}")])
     with pytest.raises(PySparkException, match="bronze"):

@@ -100,6 +100,15 @@ def test_an_absent_or_different_table_is_an_error(table):
         table.beside(replace(SPEC, name="absent")).read()
     with pytest.raises(ValueError, match="other columns"):
         table.beside(SPEC.extended(SPEC.name, extra=TEXT)).read()
+    with pytest.raises(ValueError, match="dates per folder"):
+        table.beside(SPEC.in_date_folders("day", days=7)).read()
+
+
+def test_a_table_is_not_created_from_a_seed_that_is_not_there(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SPEC)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        table.create(seed=str(tmp_path / "mistyped.parquet"))
+    assert not table.exists()
 
 
 def test_a_version_is_never_overwritten(spark, tmp_path):

@@ -22,6 +22,7 @@ from tickmart.streaming.ingest import keep_silver
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickmart").setLevel(logging.INFO)
@@ -170,7 +171,7 @@ def _parser() -> ArgumentParser:
 
     pairs = {"nargs": 2, "action": "append", "default": []}
     creating = add(create, lake)
-    creating.add_argument("--seed", **pairs, metavar=("TABLE", "PARQUET"), help="rows to start from")
+    creating.add_argument("--seed", **pairs, metavar=("TABLE", "PARQUET"), help="earlier rows")
 
     running = add(run, lake, since)
     source = running.add_mutually_exclusive_group(required=True)

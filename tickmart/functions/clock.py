@@ -57,18 +57,22 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def run_at_or_before(time: Column | str) -> Column:
+    """The number of the last run that is not after an instant."""
     return floor_div(F.unix_micros(time), RUN_INTERVAL)
 
 
 def run_at_or_after(time: Column | str) -> Column:
+    """The number of the first run that is not before an instant."""
     return floor_div(F.unix_micros(time) + (RUN_INTERVAL - 1), RUN_INTERVAL)
 
 
 def run_time(run: Column) -> Column:
+    """The scheduled time of a run number."""
     return F.timestamp_micros(run * RUN_INTERVAL)
 
 
 def on_schedule(time: Column | str) -> Column:
+    """Whether an instant is a scheduled time, to the microsecond."""
     return F.unix_micros(time) % RUN_INTERVAL == 0
 
 

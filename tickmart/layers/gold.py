@@ -94,14 +94,17 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 def refresh_latest(mart: Table, prices: DataFrame) -> int:
+    """Upsert each coin's newest price, even over a stored row that is newer."""
     return mart.upsert(stamped(latest_prices(prices)))
 
 
 def refresh_daily(mart: Table, prices: DataFrame) -> int:
+    """Upsert the summary of every coin and UTC date in ``prices``."""
     return mart.upsert(daily_summary(prices))
 
 
 def refresh_changes(mart: Table, prices: DataFrame, latest: DataFrame | None = None) -> int:
+    """Upsert each coin's changes. A horizon without a match overwrites a stored one with null."""
     return mart.upsert(stamped(price_changes(prices, latest)))
 
 

@@ -22,6 +22,7 @@ SAME_ASSET = 0.95
 
 
 def return_vectors(prices: DataFrame) -> Vectors:
+    """The vector of each coin that has enough daily returns, not all of them equal."""
     return Vectors.centred(daily_returns(prices), "coin", "day", "daily_return", MIN_RETURNS)
 
 

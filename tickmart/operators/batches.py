@@ -46,12 +46,15 @@ class Groups:
         return self.starts + self.sizes - 1
 
     def per_row(self, per_group: np.ndarray) -> np.ndarray:
+        """Repeat each group's value for all of its rows."""
         return np.repeat(per_group, self.sizes, axis=0)
 
     def take(self, names: Iterable[str], rows: np.ndarray) -> dict[str, pa.Array]:
+        """Some rows of the named columns, with their exact types."""
         return {name: self.batch[name].take(rows) for name in names}
 
     def each(self) -> Iterator[pa.RecordBatch]:
+        """The groups one by one."""
         return map(self.batch.slice, self.starts, self.sizes)
 
 

@@ -32,6 +32,7 @@ class DaySlices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, spans: Iterable[int]) -> DaySlices:
+        """Slice the hot series of ``rows`` for windows of these ``spans``, in microseconds."""
         if any(span <= 0 or span % DAY for span in spans):
             raise ValueError("Every span must be a whole number of days.")
         rows = rows.withColumn(MICROS, F.unix_micros(time)).drop(time)

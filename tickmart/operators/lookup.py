@@ -36,7 +36,8 @@ class Lookup:
         """Join ``rows`` with the table: 'inner', 'left', 'semi' or 'anti'.
 
         Without a broadcast, the rows of each hot key are spread over pieces, and that key's
-        lookup row is copied to each piece.
+        lookup row is copied to each piece. Rows that are equal in all columns share a piece, so
+        reduce a crowd of exact copies first.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickmart.operators.cuts import SLICE, Cuts
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series, running_sum
-from tickmart.sources.workspace import materialize
+from tickmart.sources.workspace import materialize, materialize_measured
 
 # A double holds any decimal of this many digits exactly enough to give it back.
 _DOUBLE_DIGITS = 15
@@ -62,22 +62,18 @@ def decimal_quantiles(
     kind, column = rows.schema[value].dataType, F.col(value)
     restored = column.cast("double").try_cast(kind)
     too_long = (F.abs(column) >= 10 ** (_DOUBLE_DIGITS - kind.scale)) & ~column.eqNullSafe(restored)
+    sketch = F.percentile_approx(column.cast("double"), [*levels.values()], round(1 / rank_error))
     sketches = rows.groupBy(*keys).agg(
         F.count("*").alias("records_count"),
+        *(sketch[index].try_cast(kind).alias(name) for index, name in enumerate(levels)),
         F.bool_or(too_long).alias("_too_long"),
-        F.percentile_approx(column.cast("double"), [*levels.values()], round(1 / rank_error)).alias(
-            "_estimates"
-        ),
     )
-    estimates = {name: F.col("_estimates")[i].try_cast(kind) for i, name in enumerate(levels)}
-    sketched = Lookup(
-        sketches.withColumns(estimates).drop("_estimates"), keys, redo=F.count_if("_too_long")
-    )
-    result = sketched.table.where("NOT _too_long").drop("_too_long")
-    if not sketched.measured["redo"]:
+    sketches, found = materialize_measured(sketches, too_long=F.count_if("_too_long"))
+    result = sketches.where("NOT _too_long").drop("_too_long")
+    if not found["too_long"]:
         return result
 
-    redo = sketched.attach(rows.select(*keys, value)).where("_too_long")
+    redo = Lookup(sketches.where("_too_long").select(*keys, "records_count"), keys).attach(rows)
     tallies = materialize(redo.groupBy(*keys, "records_count", value).count())
     ranked = Series(tallies, list(keys), value).with_running(_rank=running_sum(F.col("count")))
     exact = [

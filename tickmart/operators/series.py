@@ -36,6 +36,7 @@ class Running:
     exclusive: bool = False
 
     def over(self, window: WindowSpec) -> Column:
+        """The aggregate within one slice."""
         frame = window.rowsBetween(Window.unboundedPreceding, -1) if self.exclusive else window
         return self.fold(self.value).over(frame)
 
@@ -88,6 +89,7 @@ class Series:
         return F.col(IS_CUT) if self.cuts else F.lit(False)
 
     def to_frame(self) -> DataFrame:
+        """The rows, without the columns that name their slice."""
         return self.rows.drop(IS_CUT, SLICE)
 
     def where(self, condition: Column | str) -> Series:

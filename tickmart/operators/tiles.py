@@ -83,4 +83,5 @@ def map_meetings(
 
 
 def strips(rows: Rows) -> Iterator[Rows]:
+    """The rows in runs that are short enough to be multiplied with a whole tile."""
     return (rows[start : start + _STRIP_ROWS] for start in range(0, len(rows), _STRIP_ROWS))

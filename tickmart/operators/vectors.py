@@ -134,6 +134,7 @@ def pack(batch: pa.RecordBatch, axes: np.ndarray) -> pa.Array:
 
 
 def unpack(packed: pa.Array) -> np.ndarray:
+    """The matrix whose rows :func:`pack` was given."""
     return np.frombuffer(b"".join(packed.to_pylist())).reshape(len(packed), -1)
 
 

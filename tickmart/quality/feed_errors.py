@@ -11,6 +11,7 @@ from tickmart.layers.entries import judge_staged
 from tickmart.layers.silver import price_series
 from tickmart.operators.asof import join_as_of
 from tickmart.operators.series import Series, running_max
+from tickmart.sources.workspace import materialize
 
 
 def frozen_runs(prices: DataFrame, min_rows: int = 3, min_span: int = DAY) -> DataFrame:
@@ -50,10 +51,11 @@ def staged_jumps(staged: DataFrame, prices: DataFrame, factor: int = 2) -> DataF
     That is the price at or before the row's own time, so backfills are judged fairly too. Exact
     copies count once, and a coin's first price is no jump.
     """
-    offers = (
+    offers = materialize(
         judge_staged(staged)
         .where("reason IS NULL")
         .selectExpr("row_id", "coin", "price_time AS extracted_at", "price_usd")
+        .distinct()
     )
     quotes = prices.selectExpr(
         "coin", "extracted_at", "extracted_at AS silver_time", "price_usd AS silver_price"
@@ -63,7 +65,6 @@ def staged_jumps(staged: DataFrame, prices: DataFrame, factor: int = 2) -> DataF
         join_as_of(offers, quotes, ["coin"], "extracted_at")
         .where(_dwarfs(price, known, factor) | _dwarfs(known, price, factor))
         .select(*offers.columns, "silver_time", "silver_price")
-        .distinct()
         .withColumn("change_pct", percent_change(price, known))
     )
 

@@ -17,6 +17,7 @@ WALL_CLOCK = T.TimestampNTZType()
 
 
 def columns(**types: T.DataType) -> T.StructType:
+    """A schema from column names and types, in the given order."""
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
@@ -29,7 +30,7 @@ class TableSpec:
         rule: SQL condition that every written row must meet.
         order: columns by which each file is sorted; a leading ``-`` means descending.
         dated_by: date or timestamp column whose UTC date picks a row's folder.
-        folder_days: number of dates that share a folder.
+        folder_days: number of dates that share a folder. It is fixed when the table is created.
     """
 
     name: str
@@ -40,8 +41,9 @@ class TableSpec:
     dated_by: str | None = None
     folder_days: int = 1
 
-    def in_date_folders(self, column: str, days: int = 1) -> TableSpec:
-        return replace(self, dated_by=column, folder_days=days)
+    def in_date_folders(self, column: str, days: int | None = None) -> TableSpec:
+        """The same table, written to a folder per date of ``column`` or per so many ``days``."""
+        return replace(self, dated_by=column, folder_days=days or self.folder_days)
 
     def extended(self, name: str, **types: T.DataType) -> TableSpec:
         """The same table under another name, with any further columns."""
@@ -147,6 +149,7 @@ ANALYTICS = TableSpec(
         volatility_30=REAL,
     ),
     key=("coin", "extracted_at"),
+    folder_days=7,
 )
 
 # Input tables: ``<name>.parquet`` in a data folder.

@@ -24,8 +24,10 @@ class Folder:
         self._root = self._new_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def full_path(self) -> str:
-        """The path in a form that means the same from any working directory."""
+    def resolve(self) -> str:
+        """The path in a form that means the same from any working directory. It must exist."""
+        if not self._system.exists(self._root):
+            raise FileNotFoundError(self._root.toString())
         return self._system.makeQualified(self._root).toString()
 
     def last_name(self, pattern: str) -> str | None:

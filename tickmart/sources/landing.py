@@ -82,6 +82,7 @@ def write_export(documents: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that :func:`write_export` wrote."""
     return _read_dated(spark, folder, EXPORT_SCHEMA)
 
 

@@ -60,6 +60,7 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
+        """Whether this micro-batch, or a later one of its stream, is in the table already."""
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
@@ -90,7 +91,7 @@ class Table:
         The copy is shallow. It reads the seed's files where they are and never changes them.
         """
         if not self.exists():
-            seed = seed and Folder(self.spark, seed).full_path()
+            seed = seed and Folder(self.spark, seed).resolve()
             self._record(Version(1, [_SEED] if seed else [], seed))
         return self
 
@@ -105,6 +106,8 @@ class Table:
         stored = json.loads(self._versions.read_text(name))
         if stored.pop("schema") != self.spec.schema.simpleString():
             raise ValueError(f"{self.path} was created with other columns than those declared.")
+        if stored.pop("folder_days") != self.spec.folder_days:
+            raise ValueError(f"{self.path} was created with another number of dates per folder.")
         return Version(**stored)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -261,7 +264,8 @@ class Table:
         return rows.select(*spec.schema.names).to(spec.schema).withColumn(first, guarded)
 
     def _record(self, version: Version) -> None:
-        content = asdict(version) | {"schema": self.spec.schema.simpleString()}
+        layout = {"schema": self.spec.schema.simpleString(), "folder_days": self.spec.folder_days}
+        content = asdict(version) | layout
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(content, indent=1))
 
 
