@@ -13,6 +13,7 @@ from tickmart import session
 from tickmart.functions.clock import DAY, HOUR
 from tickmart.operators.asof import join_as_of, with_lookbacks
 from tickmart.operators.cuts import OWN, POINTS, Cuts
+from tickmart.operators.frames import moving_count, moving_sum, with_moving_statistics
 from tickmart.operators.hot_keys import HotKeys
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.quantiles import exact_medians
@@ -63,6 +64,31 @@ def test_neighbours_across_slices(spark, rows, piece_rows, before, after):
     assert_same_rows(series.to_frame(), derive(rows, plain_window()))
 
 
+@pytest.mark.parametrize("length", [1, 2, 30])
+def test_moving_statistics_equal_those_of_a_sliding_frame(rows, length):
+    window = plain_window()
+    frame = window.rowsBetween(1 - length, 0)
+    wanted = {"mean": ("mean", length), "spread": ("stddev", length)}
+    totals = {"sum": moving_sum("micros", window, length), "count": moving_count(window, length)}
+    plain = {
+        "mean": F.avg("value").over(frame),
+        "spread": F.zeroifnull(F.stddev_samp("value").over(frame)),
+        "sum": F.sum("micros").over(frame),
+        "count": F.count("*").over(frame).cast("int"),
+    }
+    found = with_moving_statistics(rows, window, "value", **wanted).withColumns(totals)
+    assert_same_rows(found, rows.withColumns(plain))
+
+
+def test_a_small_spread_around_a_large_value_keeps_its_digits(rows):
+    def spreads(level):
+        raised = rows.withColumn("value", F.col("value") + level)
+        found = with_moving_statistics(raised, plain_window(), "value", spread=("stddev", 7))
+        return found.drop("value")
+
+    assert_same_rows(spreads(1e15), spreads(0))
+
+
 def test_no_slice_is_much_larger_than_planned(rows):
     series = Series(rows, ["key"], "micros").padded(before=2)
     sizes = series.rows.groupBy(*series.slice_keys).agg(F.count("*"), F.count_if(OWN)).collect()

@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import DAY
+from tickmart.functions.clock import DAY, floor_div
 from tickmart.functions.prices import TICKS_PER_DOLLAR
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW, WINDOWS
 from tickmart.layers.silver import price_series
 from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
 from tickmart.operators.cuts import OWN
+from tickmart.operators.frames import moving_count, moving_sum
 from tickmart.operators.series import running_last
 from tickmart.operators.smoothing import with_exponential_averages
 from tickmart.operators.trailing import with_trailing_statistics
@@ -93,23 +94,25 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
 def _add_means_and_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add both moving averages, the sign of their difference as ``side``, and ``previous_side``.
 
-    Dollars and the ticks beyond them are added up apart, since whole numbers are exact too and
-    far cheaper than wide decimals.
+    Hundreds of dollars and the ticks beyond them are added up apart. As whole numbers of ten
+    digits each, they are exact too and far cheaper than wide decimals.
     """
     dollars = F.col("price_usd").cast("bigint")
-    ticks = ((F.col("price_usd") - dollars) * TICKS_PER_DOLLAR).cast("bigint")
-    parts = {"dollars": F.zeroifnull(dollars), "ticks": F.zeroifnull(ticks)}
+    fraction = ((F.col("price_usd") - dollars) * TICKS_PER_DOLLAR).cast("bigint")
+    parts = {
+        "hundreds": floor_div(dollars, 100),
+        "ticks": F.pmod(dollars, F.lit(100)) * TICKS_PER_DOLLAR + fraction,
+    }
     sums, results = {}, {}
     for length in WINDOWS:
-        frame = window.rowsBetween(1 - length, 0)
-        sums |= {f"{name}_{length}": F.sum(name).over(frame) for name in parts}
-        sums[f"rows_{length}"] = F.count("*").over(frame)
+        sums |= {f"{name}_{length}": moving_sum(name, window, length) for name in parts}
+        sums[f"rows_{length}"] = moving_count(window, length)
         results[f"ma_{length}"] = F.expr(
-            f"(dollars_{length} + ticks_{length} / {TICKS_PER_DOLLAR}) / rows_{length}"
+            f"(hundreds_{length} * 100 + ticks_{length} / {TICKS_PER_DOLLAR}) / rows_{length}"
         )
     short, long = SHORT_WINDOW, LONG_WINDOW
     lead = {name: f"{name}_{short} * rows_{long} - {name}_{long} * rows_{short}" for name in parts}
-    whole_lead = f"double({lead['dollars']}) * {TICKS_PER_DOLLAR} + ({lead['ticks']})"
+    whole_lead = f"double({lead['hundreds']}) * {100 * TICKS_PER_DOLLAR} + ({lead['ticks']})"
     results["side"] = F.expr(f"int(sign({whole_lead}))")
     sided = rows.withColumns(parts).withColumns(sums).withColumns(results).drop(*parts, *sums)
     return sided.withColumn("previous_side", F.lag("side", default=0).over(window))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.prices import price_summary, relative_change, to_real
 from tickmart.layers.silver import price_series
+from tickmart.operators.frames import with_moving_statistics
 from tickmart.schemas import ANALYTICS, METRICS
 from tickmart.sources.tables import Table
 
@@ -34,14 +35,12 @@ def coin_metrics(prices: DataFrame) -> DataFrame:
 
 def add_rolling_statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the return since the previous row, and the moving averages and volatilities."""
-    statistics = {"_previous": F.lag("_real").over(window)}
-    for length in WINDOWS:
-        frame = window.rowsBetween(1 - length, 0)
-        statistics[f"ma_{length}"] = F.avg("_real").over(frame)
-        statistics[f"volatility_{length}"] = F.zeroifnull(F.stddev_samp("_real").over(frame))
+    means = {f"ma_{length}": ("mean", length) for length in WINDOWS}
+    spreads = {f"volatility_{length}": ("stddev", length) for length in WINDOWS}
+    rows = rows.withColumn("_real", to_real("price_usd"))
+    rows = rows.withColumn("_previous", F.lag("_real").over(window))
     return (
-        rows.withColumn("_real", to_real("price_usd"))
-        .withColumns(statistics)
+        with_moving_statistics(rows, window, "_real", **means, **spreads)
         .withColumn("daily_return", relative_change(F.col("_real"), F.col("_previous")))
         .drop("_real", "_previous")
     )

@@ -23,12 +23,13 @@ from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW
 from tickmart.layers.silver import price_series
 from tickmart.models.holdout import split_and_pool
 from tickmart.models.scoring import ScoreQuality, score_quality
+from tickmart.operators.frames import moving_count, moving_sum, with_moving_statistics
 
 log = logging.getLogger(__name__)
 
 FEATURES = ["spread", "long_move", "short_move", "last_move", "big_share", "jumped", "pause"]
 
-# Features are logs and counts of bounded range. A cell spans this much of each.
+# Features are logs, each with a small offset that bounds its range. A cell spans this much of each.
 _CELL_WIDTH = 0.25
 # A move counts for at most this much in an average, so that one bad price doesn't swamp it.
 _MOVE_CEILING = 0.2
@@ -79,38 +80,40 @@ def forecast_big_moves(
 
 
 def _add_features(rows: DataFrame, window: WindowSpec, share: Decimal) -> DataFrame:
-    price, real = F.col("price_usd"), F.col("real")
-    # A coin's first row is taken to follow a middling move and an ordinary pause.
-    move = F.coalesce(F.abs(F.log(real / F.lag(real).over(window))), F.lit(float(share) / 2))
-    waited = micros_between(F.lag("extracted_at").over(window), "extracted_at") / RUN_INTERVAL
-    steps = {
-        "place": F.row_number().over(window),
-        "move": move,
-        "pause": F.log(F.least(waited, F.lit(1.0)) + 1e-2),
+    """Add ``FEATURES``, the label ``big_move`` and the ``next_time`` at which that is known."""
+    price = F.col("price_usd")
+    neighbours = {
+        "previous": F.lag("real").over(window),
+        "previous_time": F.lag("extracted_at").over(window),
+        "next_price": F.lead(price).over(window),
         "next_time": F.lead("extracted_at").over(window),
-        "big_move": F.abs(F.lead(price).over(window) - price) > price * share,
-    }
-    averaged = {
-        "size": F.least("move", F.lit(_MOVE_CEILING)),
-        "big": (F.col("move") > float(share)).cast("double"),
-        "square": real * real,
     }
+    rows = rows.withColumn("real", to_real("price_usd")).withColumns(neighbours)
+    rows = with_moving_statistics(
+        rows, window, "real", level=("mean", LONG_WINDOW), volatility=("stddev", LONG_WINDOW)
+    )
 
-    def mean(name: str, length: int = LONG_WINDOW) -> Column:
-        frame = window.rowsBetween(1 - length, 0)
-        return F.sum(name).over(frame) / F.least("place", F.lit(length))
-
-    variation = F.sqrt(F.greatest(mean("square") / mean("real") ** 2 - 1, F.lit(0.0)))
-    features = {
-        "spread": F.log(variation + 1e-3),
-        "long_move": F.log(mean("size") + 1e-3),
-        "short_move": F.log(mean("size", SHORT_WINDOW) + 1e-3),
-        "last_move": F.log(F.col("size") + 2e-2),
-        "big_share": F.log(mean("big") + 1 / LONG_WINDOW),
-        "jumped": (F.col("move") > _JUMP).cast("double"),
-    }
-    stepped = rows.withColumn("real", to_real("price_usd")).withColumns(steps)
-    return stepped.withColumns(averaged).withColumns(features)
+    # A coin's first row is taken to follow a middling move and an ordinary pause.
+    move = F.coalesce(F.expr("abs(ln(real / previous))"), F.lit(float(share) / 2))
+    waited = micros_between("previous_time", "extracted_at") / RUN_INTERVAL
+    size = F.least("move", F.lit(_MOVE_CEILING))
+    was_big = (F.col("move") > float(share)).cast("int")
+
+    def mean(value: Column, length: int) -> Column:
+        return moving_sum(value, window, length) / moving_count(window, length)
+
+    return rows.withColumn("move", move).withColumns(
+        {
+            "spread": F.log(F.col("volatility") / F.col("level") + 1e-3),
+            "long_move": F.log(mean(size, LONG_WINDOW) + 1e-3),
+            "short_move": F.log(mean(size, SHORT_WINDOW) + 1e-3),
+            "last_move": F.log(size + 2e-2),
+            "big_share": F.log(mean(was_big, LONG_WINDOW) + 1 / LONG_WINDOW),
+            "jumped": (F.col("move") > _JUMP).cast("double"),
+            "pause": F.log(F.least(waited, F.lit(1.0)) + 1e-2),
+            "big_move": F.abs(F.col("next_price") - price) > price * share,
+        }
+    )
 
 
 def _cell(name: str) -> Column:

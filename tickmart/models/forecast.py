@@ -15,6 +15,7 @@ from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, WINDOWS
 from tickmart.layers.silver import price_series
 from tickmart.models.holdout import split_and_pool
+from tickmart.operators.frames import with_moving_statistics
 
 log = logging.getLogger(__name__)
 
@@ -71,15 +72,19 @@ def forecast_returns(prices: DataFrame, held_out_from: datetime) -> ReturnForeca
 
 def _add_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
     price = F.col("real")
-    features = {
-        "last_return": F.log(price / F.lag(price).over(window)),
-        "actual": F.log(F.lead(price).over(window) / price),
+    neighbours = {
+        "previous": F.lag(price).over(window),
+        "next": F.lead(price).over(window),
         "next_time": F.lead("extracted_at").over(window),
     }
-    for length in WINDOWS:
-        mean = F.avg(price).over(window.rowsBetween(1 - length, 0))
-        features[f"above_ma_{length}"] = F.log(price / mean)
-    return rows.withColumn("real", to_real("price_usd")).withColumns(features)
+    means = {f"ma_{length}": ("mean", length) for length in WINDOWS}
+    features = {
+        "last_return": F.log(price / F.col("previous")),
+        **{f"above_{mean}": F.log(price / F.col(mean)) for mean in means},
+        "actual": F.log(F.col("next") / price),
+    }
+    rows = rows.withColumn("real", to_real("price_usd")).withColumns(neighbours)
+    return with_moving_statistics(rows, window, "real", **means).withColumns(features)
 
 
 def _solve(upper_triangle: list[float]) -> list[float]:
