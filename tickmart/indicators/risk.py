@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.prices import percent_change, ratio_order, relative_change
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series, price_series
 from tickmart.operators.clipping import clipped_statistics
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.quantiles import decimal_quantiles
@@ -15,11 +15,10 @@ from tickmart.operators.series import running_max
 
 def max_drawdowns(prices: DataFrame) -> DataFrame:
     """Each coin's deepest fall from an earlier high, and when the price got back to that high."""
-    positive = prices.where("price_usd > 0").select("coin", "extracted_at", "price_usd")
+    positive = positive_series(prices)
     # Each new high starts a stretch, whose first row is the peak and whose lowest the trough.
     falls = (
-        price_series(positive)
-        .with_running(peak_price=running_max(F.col("price_usd")))
+        positive.with_running(peak_price=running_max(F.col("price_usd")))
         .to_frame()
         .groupBy("coin", "peak_price")
         .agg(
@@ -34,7 +33,7 @@ def max_drawdowns(prices: DataFrame) -> DataFrame:
     deepest = falls.groupBy("coin").agg(F.min_by(real_fall, deepest_first).alias("fall"))
     worst = Lookup(deepest.select("coin", "fall.*"), ["coin"])
     recoveries = (
-        worst.attach(positive)
+        worst.attach(positive.to_frame())
         .where("extracted_at > trough_time AND price_usd >= peak_price")
         .groupBy("coin")
         .agg(F.min("extracted_at").alias("recovered_at"))

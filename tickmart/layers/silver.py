@@ -39,6 +39,11 @@ def price_series(prices: DataFrame, *extra: str) -> Series:
     return Series(rows, ["coin"], "extracted_at")
 
 
+def positive_series(prices: DataFrame) -> Series:
+    """The :func:`price_series` of the prices that have a logarithm and can be divided by."""
+    return price_series(prices).where("price_usd > 0")
+
+
 def load_staged(silver: Table, staged: DataFrame) -> LoadReport:
     """Insert the valid staged rows with a new key. The lowest ``row_id`` wins among them."""
     offers = _first_offers(judge_staged(staged), "row_id")

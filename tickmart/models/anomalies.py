@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import RUN_INTERVAL, each_between, on_schedule, run_at_or_after
 from tickmart.functions.prices import TICKS_PER_DOLLAR
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series
 from tickmart.operators.lookup import Lookup
 from tickmart.sources.workspace import materialize
 
@@ -38,8 +38,7 @@ def anomaly_scores(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
     ``anomaly_score`` is the greater of ``spike_score`` and ``frozen_score``. From ``threshold``
     on, ``suspected`` names that kind of error. A coin needs three rows to have spikes.
     """
-    positive = prices.where("price_usd > 0")
-    series = price_series(_with_market_level(positive), "market")
+    series = positive_series(prices).transform(_with_market_level)
     witnessed = series.with_neighbours(_add_witnesses, before=_STREAK_ROWS + 1, after=2)
     rows = materialize(witnessed.to_frame().drop("market"))
 
@@ -97,7 +96,8 @@ def _with_market_level(prices: DataFrame) -> DataFrame:
     )
     still_to_come = F.col("run") - F.unix_micros("extracted_at") / RUN_INTERVAL
     market = F.col("level") - F.col("move") * still_to_come
-    return prices.join(F.broadcast(materialize(levels)), "run").withColumn("market", market)
+    placed = prices.join(F.broadcast(materialize(levels)), "run")
+    return placed.withColumn("market", market).drop(*levels.columns)
 
 
 def _add_witnesses(rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import RUN_INTERVAL, micros_between
 from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series
 from tickmart.models.holdout import split_and_pool
 from tickmart.models.scoring import ScoreQuality, score_quality
 from tickmart.operators.frames import moving_count, moving_sum, with_moving_statistics
@@ -56,7 +56,7 @@ def forecast_big_moves(
 
     A big move is one of more than ``share`` of the price. Features never look at later rows.
     """
-    series = price_series(prices.where("price_usd > 0")).with_neighbours(
+    series = positive_series(prices).with_neighbours(
         lambda rows, window: _add_features(rows, window, share), before=LONG_WINDOW, after=1
     )
     values, weight = [*FEATURES, "big_move"], F.count("*").alias("count")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, WINDOWS
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series
 from tickmart.models.holdout import split_and_pool
 from tickmart.operators.frames import with_moving_statistics
 
@@ -46,7 +46,7 @@ def forecast_returns(prices: DataFrame, held_out_from: datetime) -> ReturnForeca
 
     The cluster adds up the products of the features, and the fit follows from that small matrix.
     """
-    series = price_series(prices.where("price_usd > 0"))
+    series = positive_series(prices)
     featured = series.with_neighbours(_add_features, before=LONG_WINDOW - 1, after=1).to_frame()
     pairs = combinations_with_replacement(_TERMS, 2)
     products = F.array(*(F.expr(f"sum({left} * {right})") for left, right in pairs))

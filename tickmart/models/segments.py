@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.prices import log_ratio
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series
 from tickmart.operators.clustering import with_clusters
 from tickmart.sources.workspace import materialize_measured
 
@@ -18,7 +18,7 @@ def coin_behaviour(prices: DataFrame, min_rows: int = 30) -> DataFrame:
     price, previous = F.col("price_usd"), F.col("previous")
     real = price.cast("double")
     return (
-        price_series(prices.where(price > 0))
+        positive_series(prices)
         .with_shifted(previous=("price_usd", -1))
         .to_frame()
         .groupBy("coin")

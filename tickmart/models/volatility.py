@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.layers.analytics import WINDOWS
-from tickmart.layers.silver import price_series
+from tickmart.layers.silver import positive_series
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series
 from tickmart.operators.smoothing import with_exponential_averages
@@ -114,7 +114,7 @@ def _loss(forecast: str) -> Column:
 
 
 def _squared_returns(prices: DataFrame) -> Series:
-    series = price_series(prices.where("price_usd > 0"))
+    series = positive_series(prices)
     steps = series.with_neighbours(_add_squared_return, before=2, after=1)
     return steps.where("square IS NOT NULL")
 

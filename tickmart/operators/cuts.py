@@ -43,13 +43,22 @@ class Cuts:
     steps: int = 1
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, margin: int = 0) -> Cuts | None:
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        margin: int = 0,
+        total: int | None = None,
+    ) -> Cuts | None:
         """Choose cut points for the series that are too long for one task, if there are any.
 
         With a ``margin``, a step spans that many drawn rows, so it is certain to hold at least
-        as many. A table without keys is one series, and is always shared among the cores.
+        as many. A table without keys is one series, and is always shared among the cores. The
+        rows are counted unless ``total`` gives their number or an upper bound on it.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
+        total = rows.count() if total is None else total
         slice_rows = PIECE_ROWS.of(spark)
         if not keys:
             slice_rows = min(slice_rows, total // spark.sparkContext.defaultParallelism)

@@ -70,6 +70,9 @@ class Series:
 
     The first step that needs slices runs two small jobs to find the ``cuts``. Later running
     aggregates stay on those slices, so they add no shuffle of the rows.
+
+    Filter with :meth:`where` and not beforehand. Planning then counts the ``unfiltered`` rows,
+    which Parquet answers without reading a column.
     """
 
     rows: DataFrame
@@ -77,6 +80,7 @@ class Series:
     order: str
     cuts: Cuts | None = None
     planned: bool = False
+    unfiltered: DataFrame | None = None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -93,7 +97,7 @@ class Series:
         return self.rows.drop(IS_CUT, SLICE)
 
     def where(self, condition: Column | str) -> Series:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), unfiltered=self._all_rows())
 
     def with_columns(self, **columns: Column) -> Series:
         """Add columns that depend on their own row only."""
@@ -151,7 +155,7 @@ class Series:
         """The series with every row in one slice of bounded size."""
         if self.planned:
             return self
-        cuts = Cuts.plan(self.rows, self.keys, self.order)
+        cuts = Cuts.plan(self.rows, self.keys, self.order, total=self._all_rows().count())
         rows = cuts.assign(self.rows, self.order) if cuts else self.rows
         return replace(self, rows=rows, cuts=cuts, planned=True)
 
@@ -161,13 +165,16 @@ class Series:
         The order must have no ties within a series.
         """
         rows = self.to_frame()
-        cuts = Cuts.plan(rows, self.keys, self.order, margin=max(before, after))
+        cuts = Cuts.plan(rows, self.keys, self.order, max(before, after), self._all_rows().count())
         if cuts:
             rows = cuts.overlap(rows, self.order, before > 0, after > 0)
         else:
             rows = rows.withColumn(OWN, F.lit(True))
         return replace(self, rows=rows, cuts=cuts, planned=True)
 
+    def _all_rows(self) -> DataFrame:
+        return self.rows if self.unfiltered is None else self.unfiltered
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(self.order)
 
