@@ -14,7 +14,7 @@ from tickmart.functions.clock import DAY, HOUR
 from tickmart.operators.asof import join_as_of, with_lookbacks
 from tickmart.operators.cuts import OWN, POINTS, Cuts
 from tickmart.operators.frames import moving_count, moving_sum, with_moving_statistics
-from tickmart.operators.hot_keys import HotKeys
+from tickmart.operators.hot_keys import HotKeys, piece_size
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.quantiles import exact_medians
 from tickmart.operators.series import Series, running_last, running_max, running_min, running_sum
@@ -103,6 +103,13 @@ def test_the_tables_that_describe_a_split_stay_bounded(spark, rows):
     assert [(key, pieces <= 10) for key, pieces in rows_of(hot.table)] == [("hot", True)]
 
 
+def test_pieces_grow_with_the_data_and_warn_when_they_get_large(spark, caplog):
+    assert piece_size(spark, 100, total=1_000) == 100
+    assert not caplog.records
+    assert piece_size(spark, 100, total=session.MAX_PIECES.default * 10**7) == 10**7
+    assert session.MAX_PIECES.key in caplog.text
+
+
 def test_running_aggregates_across_slices(rows):
     value, rare = F.col("value"), F.expr("if(micros % 997 = 5, value, NULL)")
     aggregates = {

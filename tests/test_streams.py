@@ -13,8 +13,9 @@ from tickmart.layers import bronze
 from tickmart.plans import streams, streams_sql
 from tickmart.schemas import BRONZE, PRICE_SNAPSHOTS, SILVER_PRICES, STAGED_PRICES
 from tickmart.sources import landing
-from tickmart.sources.tables import Table
-from tickmart.streaming import ingest
+from tickmart.sources.inputs import stream_input
+from tickmart.sources.tables import Batch, Table
+from tickmart.streaming import ingest, marts
 
 TABLES = awkward.tables()
 
@@ -99,3 +100,23 @@ def test_landed_files_reach_bronze_unchanged_and_once(spark, at_scale, tmp_path)
     assert table.version() == version
     sent = frame(spark, PRICE_SNAPSHOTS, TABLES["price_snapshots"])
     assert_same_rows(table.read(), bronze.stamp(sent))
+
+
+def test_a_polling_stream_takes_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    arrivals = tmp_path / "silver_prices.parquet"
+    arrivals.mkdir()
+    mart = Table.open(spark, marts.LIVE_DAILY)
+    query = marts.keep_daily(stream_input(spark, str(tmp_path), SILVER_PRICES), mart, "1 second")
+    try:
+        for number, rows in enumerate(deliveries(SILVER_PRICES)):
+            # A file must appear whole, so it is written beside the folder first.
+            pq.write_table(to_arrow(SILVER_PRICES, rows), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(arrivals / f"{number}.parquet")
+            # The first wait may end with a poll that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert mart.version().has_taken(Batch(query.id, number))
+    finally:
+        query.stop()
+    expected = run_sql(streams_sql.DAILY_SUMMARY, awkward_dir)
+    assert_same_rows(mart.read().drop("price_sum"), expected)

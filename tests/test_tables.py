@@ -78,6 +78,7 @@ def test_only_touched_dates_are_rewritten_and_only_wanted_ones_read(spark, rows)
     kept = before & set(table.version().folders)
     assert [folder.rsplit("=")[-1] for folder in kept] == [str(MONDAY)]
     assert rows_of(table.read([TUESDAY])) == [(TUESDAY, "a", 7), (TUESDAY, "b", 3)]
+    assert table.unused_folders() == [f"{table.path}/{folder}" for folder in before - kept]
 
 
 def test_a_correction_rewrites_only_the_folder_of_its_key(table, rows):

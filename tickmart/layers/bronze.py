@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tickmart.operators.lookup import Lookup
 from tickmart.schemas import RUN_TIMES
 from tickmart.sources.tables import Batch, Table
 
+log = logging.getLogger(__name__)
+
 _ID = "snapshot_id"
 
 
@@ -54,6 +58,7 @@ def append(bronze: Table, rows: DataFrame, batch: Batch | None = None) -> DataFr
         nearby = bronze.read().where(in_range)
         known = Lookup(ids.matches_in(nearby.select(_ID)), [_ID])
         if known.count:
+            log.warning("%s: skipped %d snapshots whose id it has", bronze.spec.name, known.count)
             bronze.append(known.attach(rows, "anti"), batch)
             return bronze.read_added(before).unionByName(known.matches_in(nearby))
     bronze.append(rows, batch)

@@ -6,7 +6,6 @@ a long history. The draw only decides where the work is divided. Every row is pr
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.operators.hot_keys import DRAWS_PER_PIECE
-from tickmart.session import MAX_PIECES, PIECE_ROWS
+from tickmart.operators.hot_keys import DRAWS_PER_PIECE, piece_size
+from tickmart.session import PIECE_ROWS
 
 POINTS = "_points"
 IS_CUT = "_is_cut"
@@ -62,7 +61,7 @@ class Cuts:
         slice_rows = PIECE_ROWS.of(spark)
         if not keys:
             slice_rows = min(slice_rows, total // spark.sparkContext.defaultParallelism)
-        slice_rows = max(slice_rows, math.ceil(total / MAX_PIECES.of(spark)), margin, 1)
+        slice_rows = piece_size(spark, max(slice_rows, margin, 1), total)
         if total < 2 * slice_rows:
             return None
 

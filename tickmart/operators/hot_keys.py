@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.session import MAX_PIECES
 
+log = logging.getLogger(__name__)
+
 PIECES = "_pieces"
 
 # Sizes are estimated from a draw of this many rows per piece. The draw only shapes the plan:
 # every row is processed, whichever keys it finds.
 DRAWS_PER_PIECE = 16
+# A Python task holds a whole piece, and needs gigabytes for one of more rows than this.
+_LARGE_PIECE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys | None:
         """The keys with rows enough for two pieces, or ``None`` if there are none."""
         spark, total = rows.sparkSession, rows.count()
-        piece_rows = max(piece_rows, math.ceil(total / MAX_PIECES.of(spark)))
+        piece_rows = piece_size(spark, piece_rows, total)
         if total < 2 * piece_rows:
             return None
         draws = min(DRAWS_PER_PIECE, piece_rows)
@@ -48,6 +53,14 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), self.keys, "left").fillna(1, PIECES)
 
 
+def piece_size(spark: SparkSession, wanted: int, total: int) -> int:
+    """The rows per piece: those ``wanted``, or more if ``total`` rows would need too many."""
+    size = max(wanted, math.ceil(total / MAX_PIECES.of(spark)))
+    if size > max(wanted, _LARGE_PIECE):
+        log.warning("Pieces have %d rows. Raise %s if tasks lack memory.", size, MAX_PIECES.key)
+    return size
+
+
 def own_piece(pieces: str, *identity: str) -> Column:
     """The piece of a row. It follows from the row's values, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*identity), pieces).cast("int")

@@ -124,10 +124,13 @@ class Table:
         return bool(self.version().folders)
 
     def unused_folders(self) -> list[str]:
-        """The writes that no current row comes from: superseded, failed, or still going on."""
-        used = {name.partition(f"/{_DATE_FOLDER}=")[0] for name in self.version().folders}
-        written = [f"data/{name}" for name in Folder(self.spark, self.path).names("data/*")]
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        """The folders that no current row comes from: superseded, failed, or being written."""
+        files, current = Folder(self.spark, self.path), set(self.version().folders)
+        partly_used = {name.rpartition("/")[0] for name in current if _date_of(name)}
+        written = {f"data/{name}" for name in files.names("data/*")} - partly_used
+        for write in partly_used:
+            written |= {f"{write}/{name}" for name in files.names(f"{write}/{_DATE_FOLDER}=*")}
+        return [f"{self.path}/{name}" for name in sorted(written - current)]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without rewriting any."""
