@@ -51,7 +51,7 @@ def crash_after_the_next_write(monkeypatch):
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_deliveries_stops_and_a_crash_leave_the_batch_result(
-    spark, awkward_dir, tmp_path, monkeypatch, job
+    spark, awkward_dir, tmp_path, monkeypatch, either_plan, job
 ):
     spec, sql = STREAMS[job]
     data_dir, root = tmp_path / "data", str(tmp_path / "tables")
