@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
 # An odd multiplier with well-spread bits, for folding several hashes into one.
@@ -72,6 +73,14 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, -1)
 
 
+def places_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """The place of each of a few distinct values among many distinct ones, or -1."""
+    matches = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    places = np.full(len(wanted), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
+
+
 def from_binary(
     column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import hilbert, packing, records
+from tickmart.llm import hilbert, lattice, packing, records
+from tickmart.llm.cap_filters import near_duplicate_vectors
+from tickmart.llm.jaccard import JaccardJoin
+from tickmart.llm.language import fit_language_model
+from tickmart.llm.maxent import fit_maxent_model
+from tickmart.llm.pieces import PieceTable
 from tickmart.llm.tokens import Vocabulary, ids_crc32, tokenizer_path
+from tickmart.llm.top_products import top_products
+from tickmart.llm.toxicity import fit_toxicity_model
 from tickmart.sources.workspace import new_folder
 
 
@@ -68,3 +75,65 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "int(NULL) AS grown_shard",
         "curve_index",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by 85 percent of their 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, width=4, threshold=0.85).components()
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a language model, and under plain word counts.
+
+    Both learn from the six sevenths of the documents that are not ``held_out``.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = fit_maxent_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ``ids``, and whether decoding them gives its text back."""
+    table = PieceTable.load(tokenizer_path("piece_bpe_32k.model"))
+    encoded = lattice.encode_documents(read_table(spark, data_dir, "documents"), table)
+    round_trip = F.xxhash64(table.decode("ids")) == F.col("text_hash")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, round_trip.alias("round_trip"), "ids")
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates, linked by a cosine of 0.98 within their label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from the labels that are not ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learnt from the documents that are not ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    verdict = fit_language_model(docs.where(~held_out)).identify("text").alias("verdict")
+    return docs.select("doc_id", held_out.alias("held_out"), verdict).selectExpr(
+        "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.rejected"
+    )

@@ -1,3 +1,50 @@
 """DuckDB SQL that states, by brute force, what the corpus jobs return. Tests compare the two."""
 
 DOCUMENT_SIZES = "SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size FROM documents"
+
+SHINGLE_COMPONENTS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_sort(list_distinct([
+        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+    ])) AS shingles
+    FROM worded WHERE len(words) > 0
+), entries AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM entries a JOIN entries b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id
+), classes AS (
+    SELECT doc_id, len(shingles) AS size, min(doc_id) OVER (PARTITION BY shingles) AS first FROM sets
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id,
+       coalesce(first, doc_id) AS class_id
+FROM reach LEFT JOIN classes USING (doc_id)
+GROUP BY ALL
+"""
+
+BEST_MATCHES = """
+WITH whole AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM whole q JOIN whole c ON q.vec_id != c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
