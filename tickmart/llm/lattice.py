@@ -29,12 +29,15 @@ _LATTICE_BYTES = 128 << 10
 # Only words up to this length are sent to the tasks, which bounds the bytes that are sent.
 _LONGEST_FREQUENT = 64
 
-# By whether costs are merges: the cost of the empty path, and that of a path plus an edge.
+# By whether costs are merges: the cost of the empty path, and of a path extended by a piece of one
+# byte and by a longer one. Merges end in a sentinel, so that one more merge is an improvement.
+_BEFORE = "best[edge.start].cost"
 _COSTS = {
-    False: ("0D", "best[edge.start].cost + edge.cost"),
+    False: ("0D", f"{_BEFORE} + edge.cost", f"{_BEFORE} + edge.cost"),
     True: (
         f"array({2**63 - 1}L)",
-        "sort_array(concat(best[edge.start].cost, transform(edge.cost, m -> m + edge.start)))",
+        _BEFORE,
+        f"sort_array(concat({_BEFORE}, transform(edge.cost, merge -> merge + edge.start)))",
     ),
 }
 
@@ -43,27 +46,31 @@ def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """Add to each distinct, non-empty binary ``word`` the packed ``ids`` of its cheapest path.
 
     Edges come in order of their end, so ``best[n]``, the cheapest path over the first n bytes, is
-    final before any edge starts from it. Equal costs go to the path with the smaller packed ids.
+    final before any edge starts from it. The edge of one byte opens that entry, and the longer ones
+    challenge it. Equal costs go to the path with the smaller packed ids.
     """
     longest = pc.max(pc.binary_length(table.edges["piece"])).as_py()
     pieces = words.sparkSession.createDataFrame(table.edges)
     edges = (
         words.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
-        .withColumn("start", F.expr(f"explode(sequence(greatest(end - {longest}, 0), end - 1))"))
-        .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+        .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
+        .withColumn("start", F.expr("end - size"))
+        .withColumn("piece", F.expr("substring(word, start + 1, size)"))
         .join(F.broadcast(pieces), "piece")
     )
-    nothing, extended = _COSTS[table.by_merges]
+    empty, by_byte, by_piece = _COSTS[table.by_merges]
+    ids = "concat(best[edge.start].ids, edge.id)"
     viterbi = f"""
         aggregate(
-            sort_array(collect_list(struct(end, start, id, cost))),
-            array(named_struct('cost', {nothing}, 'ids', X'')),
-            (best, edge) -> concat(
-                slice(best, 1, edge.end),
-                array(least(
-                    get(best, edge.end),
-                    named_struct('cost', {extended}, 'ids', concat(best[edge.start].ids, edge.id))
-                ))
+            sort_array(collect_list(struct(end, size, start, id, cost))),
+            array(named_struct('cost', {empty}, 'ids', X'')),
+            (best, edge) -> if(
+                edge.size = 1,
+                array_append(best, named_struct('cost', {by_byte}, 'ids', {ids})),
+                array_append(
+                    slice(best, 1, edge.end),
+                    least(best[edge.end], named_struct('cost', {by_piece}, 'ids', {ids}))
+                )
             ),
             best -> element_at(best, -1).ids
         )

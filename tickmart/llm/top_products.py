@@ -8,6 +8,7 @@ Whatever is not pruned is verified by its exact product.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -147,9 +148,11 @@ class Bucket(Vectors):
                 long_enough[row] = 0
                 yield np.array([row]), places
         by_length = np.argsort(long_enough)[np.count_nonzero(long_enough == 0) :]
-        for first in range(0, len(by_length), _QUERIES_AT_ONCE):
-            rows = by_length[first : first + _QUERIES_AT_ONCE]
-            yield rows, slice(long_enough[rows[-1]])
+        # Queries share a product only with those that have at most twice as many candidates.
+        sizes = np.log2(long_enough[by_length]).astype(int)
+        groups = arrays.runs(sizes, np.arange(len(sizes)) // _QUERIES_AT_ONCE)
+        for first, last in itertools.pairwise(groups):
+            yield by_length[first:last], slice(long_enough[by_length[last - 1]])
 
     def _within_cap(self, direction: np.ndarray, cosine: float, budget: int) -> np.ndarray | None:
         """The vectors whose focus coordinates allow ``cosine``, unless too many must be scanned.
