@@ -62,3 +62,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
+
+
+def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The least node that each node reaches."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
+    return {node: min(group) for node, group in groups.items()}
