@@ -49,8 +49,11 @@ def test_links_and_groups_equal_brute_force(spark, either_plan):
     # A crowd of near copies on both sides of the threshold, exact copies, pairs, and a chain.
     crowd = centres[0] + rng.normal(size=(400, 32)) * rng.uniform(0.02, 0.2, (400, 1))
     pairs = (centres[1:100] + rng.normal(0, 0.19, (99, 32))) * rng.lognormal(size=(99, 1))
-    chain = np.cos(turn := np.arange(15)[:, None] * 0.15) * np.eye(32)[0] + np.sin(turn) * np.eye(32)[1]
-    matrix = rng.permutation(np.vstack([centres, crowd, crowd[:50], [crowd[0]] * 150, pairs, chain]))
+    turn = np.arange(15)[:, None] * 0.15
+    chain = np.cos(turn) * np.eye(32)[0] + np.sin(turn) * np.eye(32)[1]
+    matrix = rng.permutation(
+        np.vstack([centres, crowd, crowd[:50], [crowd[0]] * 150, pairs, chain])
+    )
     labels = (rng.random(len(matrix)) < 0.1).astype(int)
     vectors = embeddings(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
     found = near_duplicate_vectors(vectors, 0.98, within="label", miss_rate=1e-7)

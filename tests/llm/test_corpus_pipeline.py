@@ -17,17 +17,23 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
     words = {"aa": vocabulary(rng, "abcdef"), "bb": vocabulary(rng, "mnoprs")}
     clean = {n: (prose(rng, words[lang], 20), lang) for n, lang in enumerate([*words] * 100)}
     clean[200] = prose(rng, words["aa"], 2_000), None
-    unreadable = {300: (None, "aa"), 301: ("", "bb"), 302: ("12 34", None), 303: ("жук " * 40, None)}
+    unreadable = {
+        300: (None, "aa"), 301: ("", "bb"), 302: ("12 34", None), 303: ("жук " * 40, None)
+    }
     toxic = {400 + n: (f"{prose(rng, words['aa'], 20)} Abc zork.", "aa") for n in range(40)}
     copies = {500 + n: (clean[n // 2][0] + " Fade." * (n % 2), clean[n // 2][1]) for n in range(20)}
 
     rows = [(n, *row, None, None) for n, row in (clean | unreadable | toxic | copies).items()]
     labels = [(n, 0) for n in range(150)] + [(400 + n, 1) for n in range(25)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, toxic int"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     docs = with_clashing_columns(spark.createDataFrame([*rows, rows[50]], DOCUMENTS))
 
     columns, left = docs.dtypes, {row[0] for row in rows}
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [unreadable, toxic, copies, {}], strict=True):
+    for (name, stage), dropped in zip(
+        corpus_pipeline.STAGES, [unreadable, toxic, copies, {}], strict=True
+    ):
         assert docs.dtypes == columns
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs, left = spark.read.parquet(f"{tmp_path}/{name}"), left - dropped.keys()

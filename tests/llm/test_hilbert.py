@@ -20,7 +20,9 @@ def assert_cut_along_the_curve(placed: pd.DataFrame) -> None:
 def test_the_curve_visits_every_cell_once_in_single_steps(spark, axes, bits):
     point = [F.expr(f"shiftright(id, {axis * bits}) % {1 << bits}") for axis in range(axes)]
     grid = spark.range(1 << axes * bits)
-    index, cells = zip(*sorted(grid.select(hilbert.hilbert_index(point, bits), F.array(*point)).collect()))
+    index, cells = zip(
+        *sorted(grid.select(hilbert.hilbert_index(point, bits), F.array(*point)).collect())
+    )
     assert list(index) == list(range(1 << axes * bits))
     assert (np.abs(np.diff(cells, axis=0)).sum(axis=1) == 1).all()
 

@@ -44,7 +44,9 @@ def corpus() -> list[tuple[int, str | None]]:
     words, texts = vocabulary(rng, "abcdef", 40), []
     for size, crowd in ((4, 15), (30, 25), (90, 60), (700, 10)):
         original = rng.choices(words, k=size)
-        texts += [edited(rng, original, rng.randint(0, 2 + size // 15), words) for _ in range(crowd)]
+        texts += [
+            edited(rng, original, rng.randint(0, 2 + size // 15), words) for _ in range(crowd)
+        ]
     drifting = rng.choices(words, k=80)
     texts += [drifting := edited(rng, drifting, 2, words) for _ in range(30)]
     texts += [drifting + rng.choices(words, k=rng.randint(0, 60)) for _ in range(30)]
@@ -53,7 +55,9 @@ def corpus() -> list[tuple[int, str | None]]:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAb\xc9\0 \n\x0b\x1c", max_size=40), max_size=5), st.integers(1, 5))
+@given(st.lists(
+    st.none() | st.text("aAb\xc9\0 \n\x0b\x1c", max_size=40), max_size=5
+), st.integers(1, 5))
 def test_hashed_sets_meet_where_the_plain_sets_do(texts, width):
     hashes, offsets = shingles.shingle_sets(pa.array(texts, pa.string()), width)
     found = [hashes[start:end].tolist() for start, end in itertools.pairwise(offsets)]
@@ -63,7 +67,9 @@ def test_hashed_sets_meet_where_the_plain_sets_do(texts, width):
         assert len({*found[one]} & {*found[other]}) == len(plain[one] & plain[other])
 
 
-@pytest.mark.parametrize(("width", "threshold", "plan"), [(4, "0.85", None), (2, "0.6", "at_scale")])
+@pytest.mark.parametrize(
+    ("width", "threshold", "plan"), [(4, "0.85", None), (2, "0.6", "at_scale")]
+)
 def test_the_join_equals_a_comparison_of_all_pairs(spark, request, width, threshold, plan):
     if plan:
         request.getfixturevalue(plan)
@@ -74,7 +80,9 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, request, width, thresh
 
     roots = components(sets, links)
     found = join.components().collect()
-    assert sorted(row[:3] for row in found) == [(at, len(sets[at]), roots[at]) for at in sorted(sets)]
+    assert sorted(row[:3] for row in found) == [
+        (at, len(sets[at]), roots[at]) for at in sorted(sets)
+    ]
     firsts = {row.doc_id for row in found if row.doc_id == row.class_id}
     assert sorted(row[:2] for row in join.links().collect()) == sorted(
         link for link in links if firsts.issuperset(link)
@@ -100,11 +108,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_a_crowd_of_near_copies_needs_few_pairs(spark, monkeypatch):
     original = [f"w{number}" for number in range(200)]
-    rows = [(n, " ".join([*original[: n % 200], f"x{n}", *original[n % 200 :]])) for n in range(900)]
+    rows = [
+        (n, " ".join([*original[: n % 200], f"x{n}", *original[n % 200 :]])) for n in range(900)
+    ]
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs)
-    )
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     found = JaccardJoin(documents(spark, rows)).components().collect()
     assert [row.component_id for row in found] == [0] * 900
     assert sum(verified) < 3 * 900

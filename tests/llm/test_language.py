@@ -71,12 +71,16 @@ def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("aa"))
     model = fit_language_model(nothing)
     assert nothing.select(model.identify("text")).collect() == []
-    assert verdicts(model, ["word", "1"]).to_numpy().tolist() == [["und", 0, False], ["und", 0, True]]
+    assert verdicts(model, ["word", "1"]).to_numpy().tolist() == [
+        ["und", 0, False], ["und", 0, True]
+    ]
 
 
 def test_the_sample_keeps_its_bounds_and_gives_rare_labels_their_share(spark):
     def draw(partitions: int, max_bytes: int) -> frames.LabelledSample:
-        docs = documents(spark, [(number, f"text {number:05d}") for number in range(2_000)], partitions)
+        docs = documents(
+            spark, [(number, f"text {number:05d}") for number in range(2_000)], partitions
+        )
         labels = docs.withColumn("lang", F.expr("if(doc_id < 30, 'rare', 'common')"))
         return frames.labelled_sample(docs, labels, "lang", max_rows=100, max_bytes=max_bytes)
 
@@ -90,6 +94,8 @@ def test_the_job_is_right_on_held_out_documents(spark, sample_dir):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     found = queries.document_languages(spark, sample_dir).toPandas().merge(docs, validate="1:1")
     assert len(found) == len(docs) and found.score.between(0, 1).all()
-    assert found.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in found.doc_id]
+    assert found.held_out.tolist() == [
+        zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in found.doc_id
+    ]
     held_out = found[found.held_out]
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.98 and held_out.rejected.mean() < 0.02

@@ -57,7 +57,9 @@ def test_a_unigram_model_without_byte_pieces_follows_the_library_too(spark, tabl
 
 def test_the_fold_finds_the_cheapest_of_all_segmentations(spark, table):
     rng = random.Random(1)
-    pieces = sorted({b"a", b"b", *(bytes(rng.choices(b"ab", k=rng.randint(2, 4))) for _ in range(20))})
+    pieces = sorted(
+        {b"a", b"b", *(bytes(rng.choices(b"ab", k=rng.randint(2, 4))) for _ in range(20))}
+    )
     costs = {piece: rng.uniform(1, 5) for piece in pieces}
 
     def cheapest(word: bytes) -> float:
@@ -80,7 +82,9 @@ def test_the_fold_finds_the_cheapest_of_all_segmentations(spark, table):
 def test_endless_words_are_cut_between_characters_and_lose_nothing(spark, table):
     texts = ["ab" * 50_000, "на" * 3_001, " " * 5_000]
     encoded = lattice.encode_documents(documents(spark, enumerate(texts)), table, longest_word=101)
-    assert [row[0] for row in encoded.orderBy("doc_id").select(table.decode("ids")).collect()] == texts
+    assert [
+        row[0] for row in encoded.orderBy("doc_id").select(table.decode("ids")).collect()
+    ] == texts
 
 
 def test_an_empty_table_gives_no_rows(spark, table):

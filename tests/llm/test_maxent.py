@@ -37,12 +37,14 @@ def test_counts_are_exact_however_few_are_sent_to_the_tasks(spark, at_scale, fre
     training = [prose(rng, words[:200], 5) for _ in range(40)] + ODD_TEXTS[:8] * 2
     texts = [prose(rng, words, 5) for _ in range(10)] + ODD_TEXTS
     model = maxent.fit_maxent_model(
-        documents(spark, enumerate(training)), frequent_tokens=frequent_tokens, rounds=1
+        documents(spark, enumerate(training)), frequent_tokens=frequent_tokens, shares=1
     )
     rows = [(None, texts[0]), (0, texts[0]), *enumerate(texts)]
     found = model.score(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
-    np.testing.assert_allclose([row[1:4] for row in found], plain_base(training, [t for _, t in rows]))
+    np.testing.assert_allclose(
+        [row[1:4] for row in found], plain_base(training, [t for _, t in rows])
+    )
     assert all(-math.inf < row.score < 0 for row in found)
 
 

@@ -20,7 +20,7 @@ def vocabulary() -> Vocabulary:
 
 
 def plain_pieces(vocabulary: Vocabulary, rows, capacity: int) -> list[tuple]:
-    """``(doc_id, piece, start, ids)``, cut from the end so that the first piece is the short one."""
+    """``(doc_id, piece, start, ids)``, cut from the end so that the first piece is short."""
     tokenizer, pieces = Tokenizer.from_str(vocabulary.definition), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -79,7 +79,9 @@ def test_the_job_keeps_every_id_and_wastes_little(spark, sample_dir, vocabulary)
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     expected = [
         [doc_id, piece, start, len(ids), zlib.crc32(np.array(ids, "<u4"))]
-        for doc_id, piece, start, ids in plain_pieces(vocabulary, zip(docs.doc_id, docs.text), 1_024)
+        for doc_id, piece, start, ids in plain_pieces(
+            vocabulary, zip(docs.doc_id, docs.text), 1_024
+        )
     ]
     assert sorted(found.iloc[:, :5].to_numpy().tolist()) == sorted(expected)
     assert_gapless(found, 1_024)

@@ -122,7 +122,9 @@ def test_an_empty_table_gives_an_empty_dataset(spark, vocabulary, tmp_path):
 def test_the_job_accounts_for_every_document(spark, sample_dir, vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     expected, start = [], 0
-    for doc in pd.read_parquet(f"{sample_dir}/documents.parquet").sort_values("doc_id").itertuples():
+    for doc in pd.read_parquet(
+        f"{sample_dir}/documents.parquet"
+    ).sort_values("doc_id").itertuples():
         ids = np.array(plain_ids(tokenizer, doc.text, 1), "<u4")
         expected.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)

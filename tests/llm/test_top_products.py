@@ -17,7 +17,8 @@ def plain_top(rows: list[tuple], asking: list[tuple], k: int) -> list[tuple]:
         usable = [
             (vec_id, [math.floor(256 * x) for x in vector])
             for vec_id, vector, _ in some
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector)
+            if all(x is not None and math.isfinite(x) for x in vector)
         ]
         return dict(sorted(usable))
 
@@ -41,14 +42,20 @@ def test_the_search_equals_brute_force(spark, width, spread):
     matrix[rng.random(3_000) < 1 / 3] = matrix[0]
     rows = [(vec_id, vector, None) for vec_id, vector in enumerate(matrix.tolist())]
     vectors = embeddings(spark, rows)
-    found = top_products(vectors, vectors.where("vec_id % 40 = 0"), 5, bucket_rows=700, block_queries=30)
+    found = top_products(
+        vectors, vectors.where("vec_id % 40 = 0"), 5, bucket_rows=700, block_queries=30
+    )
     assert sorted(found.collect()) == plain_top(rows, rows[::40], 5)
 
 
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_vectors(spark, k):
-    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf], [1.0], [1.0], [-2.0, 0.5]]
-    odd += [[0.001, -0.001, 3.0], [1e6 + 0.01, 1e6], [1e6, 1e6 + 0.02], [1e12, 1.0], [-1e12], [2e12]]
+    odd = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf], [1.0], [1.0], [-2.0, 0.5]
+    ]
+    odd += [
+        [0.001, -0.001, 3.0], [1e6 + 0.01, 1e6], [1e6, 1e6 + 0.02], [1e12, 1.0], [-1e12], [2e12]
+    ]
     rows = [(vec_id, vector, None) for vec_id, vector in enumerate(odd, -4)]
     rows += [(None, [9.0], None), (2, [1.0], None), (3, [1.5], None)]
     vectors = embeddings(spark, rows)
@@ -63,7 +70,9 @@ def test_high_thresholds_prune_by_coordinates_and_low_ones_by_length():
     angles, lengths = np.arange(4_000) * 2.4, np.linspace(1_000, 100, 4_000)
     bucket = Bucket(table((lengths * [np.cos(angles), np.sin(angles)]).T.astype(np.int64)), 2)
     asking = Vectors(table(np.array([[80, 60], [80, 60]])), 2)
-    plans = {rows[0]: places for rows, places in bucket.candidates(asking, np.array([99_000, 50_000]))}
+    plans = {
+        rows[0]: places for rows, places in bucket.candidates(asking, np.array([99_000, 50_000]))
+    }
     assert len(bucket.ids[plans[0]]) < 50 and 2_200 < len(bucket.ids[plans[1]]) < 2_250
 
     ring = Bucket(table((1e6 * np.array([np.cos(angles), np.sin(angles)])).T.astype(np.int64)), 2)

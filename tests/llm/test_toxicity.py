@@ -17,11 +17,13 @@ STEMS = ("zork", "quuz")
 
 
 def insult(rng: random.Random) -> str:
-    return f"Dab {rng.choice(WORDS)} {rng.choice(STEMS)}{rng.choice(WORDS)[:3]} {rng.choice(WORDS)}!"
+    before, ending, after = (rng.choice(WORDS) for _ in range(3))
+    return f"Dab {before} {rng.choice(STEMS)}{ending[:3]} {after}!"
 
 
 def text_with(rng: random.Random, sentence: str) -> str:
-    return f"{prose(rng, WORDS, rng.randint(1, 9))}\n{sentence} {prose(rng, WORDS, rng.randint(1, 9))}"
+    before, after = (prose(rng, WORDS, rng.randint(1, 9)) for _ in range(2))
+    return f"{before}\n{sentence} {after}"
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,9 @@ def test_document_labels_are_enough_to_find_the_offending_sentence(spark, model)
 
     found = sorted(model.locate(docs).collect())
     assert [(row.doc_id, row.sentence.strip()) for row in found] == list(enumerate(insults))
-    assert all(texts[row.doc_id].encode()[row.start :].decode().startswith(row.sentence) for row in found)
+    assert all(
+        texts[row.doc_id].encode()[row.start :].decode().startswith(row.sentence) for row in found
+    )
 
 
 def test_sentences_combine_by_noisy_or_and_length_hides_nothing(model):
@@ -69,7 +73,9 @@ def test_with_at_most_one_kind_of_label_all_texts_score_alike(spark, labels, tox
 def test_the_job_is_right_on_held_out_labels(spark, sample_dir):
     found = queries.toxicity_scores(spark, sample_dir).toPandas()
     assert len(found) == len(pd.read_parquet(f"{sample_dir}/documents.parquet", columns=["doc_id"]))
-    assert found.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id]
+    assert found.held_out.tolist() == [
+        zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id
+    ]
     assert (found.predicted == (found.score >= 0.5)).all()
     held_out = found[found.held_out].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     flagged = held_out.groupby("toxic").predicted.mean()

@@ -30,7 +30,7 @@ _LEAST_WIDTH = 48
 _TRIAL_PAIRS = 4_000
 _LEAST_HIT_RATE = 0.05
 _DECODE_ROWS = 1_024
-_SMALLEST_TILE, _LARGEST_TILE = 128, 2_048
+_SMALLEST_TILE, _LARGEST_TILE = 256, 2_048
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,8 @@ class ProductCodes:
         filters = _FILTERS_PER_VECTOR * max(vectors, 1)
         blocks = max(3, math.ceil(math.log(filters, _LARGEST_SUBCODE)))
         width = blocks * math.ceil(max(width, _LEAST_WIDTH) / blocks)
-        first, aside = map(unit_rows, np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, width)))
+        drawn = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, width))
+        first, aside = map(unit_rows, drawn)
         aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = threshold * first + math.sqrt(1 - threshold**2) * aside
 
@@ -81,7 +82,7 @@ class ProductCodes:
                 yield first + rows, filters * self.codes + code
 
     def _words(self, code: int) -> np.ndarray:
-        """Per block, its words as columns, rotated back and scaled so that directions have length 1."""
+        """Per block, its words as columns, rotated back and scaled to give unit directions."""
         rng = np.random.default_rng([1, code])
         rotation = np.linalg.qr(rng.normal(size=(self.width, self.width)))[0]
         bases = np.split(rotation / math.sqrt(self.blocks), self.blocks, axis=1)
@@ -197,8 +198,10 @@ def _tiles(distinct: DataFrame, codes: ProductCodes) -> DataFrame:
 
     postings = materialize(distinct.mapInArrow(decode, "vec_id long, label long, filter long"))
     shared = postings.groupBy("label", "filter").count().where("count > 1")
-    part_rows = F.least(F.greatest(4 * F.sqrt("count"), F.lit(_SMALLEST_TILE)), F.lit(_LARGEST_TILE))
-    shared = shared.select("label", "filter", F.ceil(F.col("count") / part_rows).alias("parts"))
+    # Larger tiles copy each vector less often, and smaller ones spread a crowd over more tasks.
+    part_rows = F.greatest(8 * F.sqrt("count"), F.lit(_SMALLEST_TILE))
+    parts = F.ceil(F.col("count") / F.least(part_rows, F.lit(_LARGEST_TILE)))
+    shared = shared.select("label", "filter", parts.alias("parts"))
     lists = (
         Lookup(shared, ["label", "filter"])
         .attach(postings)

@@ -85,7 +85,8 @@ def labelled_sample(
     )
     lengths = texts.select("turn", "bytes").orderBy("turn", "bytes").limit(max_rows).toArrow()
     fitting = int(np.searchsorted(np.cumsum(lengths["bytes"].to_numpy()), max_bytes, "right"))
-    sample = texts.orderBy("turn", "bytes", "text", "label").limit(fitting).toArrow()
+    within = texts.where(F.col("turn") <= max(lengths["turn"][:fitting].to_pylist(), default=0))
+    sample = within.orderBy("turn", "bytes", "text", "label").limit(fitting).toArrow()
     names, counts = totals["label"].to_pylist(), totals["count"].to_numpy()
     classes = np.array([names.index(name) for name in sample["label"].to_pylist()], np.int64)
     return LabelledSample(sample["text"].combine_chunks(), classes, names, counts / counts.sum())

@@ -94,7 +94,7 @@ def fit_language_model(
     buckets: int = 1 << 18,
     dimensions: int = 16,
     steps: int = 1_000,
-    min_confidence: float = 0.6,
+    min_confidence: float = 0.5,
 ) -> LanguageModel:
     """Learn the non-null ``lang`` of ``docs`` from their ``text``.
 

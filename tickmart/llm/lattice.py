@@ -135,7 +135,8 @@ def _lexicon(docs: DataFrame, table: PieceTable, split: partial) -> DataFrame:
             words = split(chunk["text"])[0]
             yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices)})
 
-    spark, seen = docs.sparkSession, docs.select("text").mapInArrow(count, "word binary, count long")
+    spark = docs.sparkSession
+    seen = docs.select("text").mapInArrow(count, "word binary, count long")
     words, found = materialize_measured(
         seen.groupBy("word").agg(F.sum("count").alias("count")), bytes=F.sum(F.length("word"))
     )
@@ -149,7 +150,7 @@ def _lexicon(docs: DataFrame, table: PieceTable, split: partial) -> DataFrame:
 def _draft(
     split: partial, frequent: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per text: its words' ranks among the frequent ones, 0 for a rare one, and those rare words."""
+    """Per text: its words' ranks among the frequent ones, or 0, and its rare words."""
     compressor = zstandard.ZstdCompressor(level=1)
     for chunk in text.chunks(batches, 2 * text.CHUNK_BYTES):
         words, offsets = split(chunk["text"])

@@ -195,14 +195,14 @@ def fit_maxent_model(
     *,
     templates: Sequence[Sequence[int]] = TEMPLATES,
     rows_per_template: int = 1 << 15,
-    rounds: int = 3,
+    shares: int = 3,
     rate: float = 0.08,
     frequent_tokens: int = 1 << 19,
 ) -> MaxEntModel:
     """Learn from every token of every row of ``docs``, in one pass of stochastic gradient descent.
 
     Words are runs between ASCII white space, with A to Z in lower case. The documents are dealt
-    into ``rounds``. In a round, each task trains its own copy of the weights, and Spark averages
+    into ``shares``. On each in turn, a task trains its own copy of the weights, and Spark averages
     the changes row by row (McDonald et al., 2010). So the weights, unlike the counts, depend a
     little on the input's partitions. At most ``frequent_tokens`` counts are sent to the tasks.
 
@@ -223,9 +223,9 @@ def fit_maxent_model(
             templates,
             _BLOCK_ROWS * math.ceil(rows_per_template / _BLOCK_ROWS) * len(templates),
         )
-        tasks = max(1, math.ceil(docs.rdd.getNumPartitions() / rounds))
-        for turn in range(rounds):
-            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
+        tasks = max(1, math.ceil(docs.rdd.getNumPartitions() / shares))
+        for turn in range(shares):
+            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == turn)
             network = _trained(network, share.select("text").coalesce(tasks), tasks, rate)
         rare = Lookup(counts.where(~is_frequent), ["token"])
     return MaxEntModel(network, rare, int(tokens.sum()), int(distinct.sum()))
@@ -253,7 +253,7 @@ def _untrained(
 
 
 def _trained(network: Network, texts: DataFrame, tasks: int, rate: float) -> Network:
-    """One round. Updates are merged in a tree, so no group grows with the number of tasks."""
+    """One share. Updates are merged in a tree, so no group grows with the number of tasks."""
     schema = "task int, block int, hits binary, changes binary"
     updates = texts.mapInArrow(partial(_local_updates, network, rate), schema)
     while tasks > 1:
@@ -261,7 +261,7 @@ def _trained(network: Network, texts: DataFrame, tasks: int, rate: float) -> Net
         grouped = updates.withColumn("task", F.col("task") % tasks).groupBy("task", "block")
         updates = grouped.applyInArrow(_average, schema)
     merged = updates.toArrow()
-    rows = arrays.ranges(merged["block"].to_numpy() * _BLOCK_ROWS, np.full(len(merged), _BLOCK_ROWS))
+    rows = (merged["block"].to_numpy()[:, None] * _BLOCK_ROWS + np.arange(_BLOCK_ROWS)).ravel()
     weights, hits = network.weights.copy(), network.hits.copy()
     weights[rows] += arrays.from_binary(merged["changes"], np.float16)[0].reshape(-1, WIDTH)
     hits[rows] += arrays.from_binary(merged["hits"], np.float32)[0]

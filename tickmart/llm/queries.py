@@ -53,7 +53,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 8 shards of equal row counts, ordered by language, source and length.
+    """Each document's place in 8 equal shards, ordered by language, source and length.
 
     ``law`` names what is balanced. ``grown_shard`` is null, since a ninth shard moves every cut.
     """

@@ -10,7 +10,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), sets AS (
     SELECT doc_id, list_sort(list_distinct([
-        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 3, 1))
     ])) AS shingles
     FROM worded WHERE len(words) > 0
 ), entries AS (
@@ -25,7 +26,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id
 ), classes AS (
-    SELECT doc_id, len(shingles) AS size, min(doc_id) OVER (PARTITION BY shingles) AS first FROM sets
+    SELECT doc_id, len(shingles) AS size, min(doc_id) OVER (PARTITION BY shingles) AS first
+    FROM sets
 )
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id,
        coalesce(first, doc_id) AS class_id
@@ -43,7 +45,8 @@ WITH whole AS (
     FROM whole q JOIN whole c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 5

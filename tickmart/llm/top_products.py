@@ -65,10 +65,13 @@ def top_products(
 
     band = F.floor(F.log(_BAND_RATIO, F.col("length") + 0.5))
     vectors = vectors.withColumn("band", band)
-    bands = vectors.groupBy("band").agg(F.count("*").alias("rows"), F.max("length").alias("longest"))
+    bands = vectors.groupBy("band").agg(
+        F.count("*").alias("rows"), F.max("length").alias("longest")
+    )
     longer = F.sum("rows").over(Window.orderBy(F.desc("band"))) - F.col("rows")
-    bands = bands.select("*", F.ceil(F.col("rows") / bucket_rows).alias("parts"), longer.alias("longer"))
-    bands = vectors.sparkSession.createDataFrame(band_table := bands.toArrow(), bands.schema)
+    parts = F.ceil(F.col("rows") / bucket_rows)
+    band_table = bands.withColumns({"parts": parts, "longer": longer}).toArrow()
+    bands = vectors.sparkSession.createDataFrame(band_table)
     buckets = vectors.join(F.broadcast(bands), "band").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), "parts")
     )

@@ -75,8 +75,8 @@ class ToxicityModel:
             return arrays.to_lists(entries, np.searchsorted(found, sentences.offsets))
 
         schema = "array<struct<start: long, sentence: binary, score: double>>"
-        found = text.ids_and_texts(docs).withColumn("found", text.per_text(offending, schema, "text"))
-        listed = found.select("doc_id", F.inline_outer("found")).dropna(subset="start")
+        found = F.inline_outer(text.per_text(offending, schema, "text"))
+        listed = text.ids_and_texts(docs).select("doc_id", found).dropna(subset="start")
         return listed.withColumn("sentence", F.col("sentence").cast("string"))
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -119,9 +119,8 @@ def fit_sample(sample: frames.LabelledSample, max_cues: int, steps: int) -> Toxi
     cues, evidence = _candidate_cues(sentences, toxic, max_cues)
     rows, columns = sentences.matches(cues)
     with_cues, rows = np.unique(rows, return_inverse=True)
-    bags = _Bags(
-        rows, columns, arrays.owners_of(sentences.offsets)[with_cues], toxic, importance * len(toxic)
-    )
+    documents = arrays.owners_of(sentences.offsets)[with_cues]
+    bags = _Bags(rows, columns, documents, toxic, importance * len(toxic))
     # The weaker the evidence for a cue, the more it must explain to keep a weight.
     weights, bias, leak = bags.fit(_PENALTY * np.sqrt(_MIN_EVIDENCE / evidence), steps)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
