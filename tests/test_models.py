@@ -82,7 +82,7 @@ def test_big_moves_are_predicted_better_than_by_both_baselines(spark, sample_dir
     assert error < np.mean((rate - labels) ** 2)
     assert area > roc_area(spread[held_out & known], labels)
     assert result.quality["model"].squared_error == pytest.approx(error)
-    assert result.quality["model"].roc_area == pytest.approx(area, abs=1e-3)
+    assert result.quality["model"].roc_area == pytest.approx(area)
 
 
 def test_a_probability_never_depends_on_later_rows(spark, awkward_dir):
@@ -137,7 +137,7 @@ def garch_series(count, seed):
     return 1000 * np.exp(np.cumsum(steps)), variance**0.5
 
 
-def test_the_fitted_model_is_the_likeliest_of_the_grid_by_plain_recursion(spark, at_scale):
+def test_the_fitted_model_beats_the_grid_and_nears_the_best_by_plain_recursion(spark, at_scale):
     values = garch_series(400, seed=15)[0].round(8)
     squares = np.diff(np.log(values)) ** 2
 
@@ -148,12 +148,23 @@ def test_the_fitted_model_is_the_likeliest_of_the_grid_by_plain_recursion(spark,
         likelihood = -np.sum(np.log(variances[:-1]) + squares / variances[:-1]) / 2
         return likelihood, alpha, beta, variances[-1] ** 0.5
 
-    grid = product(volatility.BLENDS, volatility.DECAYS)
-    likelihood, *best = max(fit(blend * (1 - decay), decay) for blend, decay in grid)
+    def best_of(blends, decays):
+        return max(fit(blend * (1 - decay), decay)[0] for blend, decay in product(blends, decays))
+
     found = volatility.volatility_forecasts(prices_frame(spark, on_runs("a", values)))
-    assert rows_of(found, "likelihood_gain", "alpha", "beta", "forecast_1") == [
-        pytest.approx((likelihood - fit(0, 0)[0], *best))
-    ]
+    [(gain, alpha, beta, forecast)] = rows_of(
+        found, "likelihood_gain", "alpha", "beta", "forecast_1"
+    )
+    likelihood, _, _, expected = fit(alpha, beta)
+    assert (gain, forecast) == pytest.approx((likelihood - fit(0, 0)[0], expected))
+    assert likelihood > best_of(volatility.BLENDS, volatility.DECAYS)
+    assert likelihood > best_of(*[np.linspace(0.3, 0.99, 40)] * 2) - 0.1
+
+
+def test_a_short_history_with_a_clear_wild_spell_is_fitted(spark):
+    steps = [0.001, -0.001] * 8 + [0.2, -0.2] * 3
+    prices = prices_frame(spark, on_runs("a", 100 * np.exp(np.cumsum(steps))))
+    assert rows_of(volatility.volatility_forecasts(prices), "returns", "model") == [(21, "garch")]
 
 
 def test_garch_beats_a_constant_volatility_on_held_out_rows(spark):
@@ -226,6 +237,23 @@ def test_planted_feed_errors_are_suspected_and_real_moves_are_not(spark, request
     assert_same_rows(anomalies.anomaly_scores(prices), plain)
 
 
+def test_a_dead_feed_is_suspected_even_of_a_coin_that_often_repeats(spark, either_plan):
+    chance = np.random.default_rng(17)
+    steps = chance.normal(0, 0.01, 300) * (chance.random(300) > 0.3)
+    series = {
+        "sticky": 50 * np.exp(np.cumsum([*steps, 0.01, *[0] * 500])),
+        "pegged": [1] * 800,
+        "pegged with a slip": [1] * 5 + [1.001] + [1] * 800,
+    }
+    prices = prices_frame(spark, [q for coin, each in series.items() for q in on_runs(coin, each)])
+    frozen = anomalies.anomaly_scores(prices).where("suspected = 'frozen'")
+    found = {
+        (coin, (time - START) // RUN) for coin, time in rows_of(frozen, "coin", "extracted_at")
+    }
+    assert {("sticky", n) for n in range(330, 801)} <= found
+    assert found <= {("sticky", n) for n in range(301, 801)}
+
+
 def test_the_lone_wrong_prices_of_the_sample_are_suspected_and_few_others(spark, sample_dir):
     found = in_order(models.price_anomaly_scores(spark, sample_dir))
     levels = np.log(found.price_usd.astype(float)).groupby(found.coin)

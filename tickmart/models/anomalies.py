@@ -18,10 +18,9 @@ from tickmart.functions.clock import RUN_INTERVAL, each_between, on_schedule, ru
 from tickmart.functions.prices import TICKS_PER_DOLLAR
 from tickmart.layers.silver import positive_series
 from tickmart.operators.lookup import Lookup
+from tickmart.operators.series import running_max
 from tickmart.sources.workspace import materialize
 
-# A streak of repeats gains no more score after this many.
-_STREAK_ROWS = 12
 # Larger log returns are left out when learning how a coin follows the market.
 _ORDINARY_MOVE = 0.4
 # What is typical of all coins counts as much as this many of a coin's own steps.
@@ -32,20 +31,29 @@ _NINTH_DECILE = 1.645
 _QUOTE_NOISE = 1e-3
 
 
-def anomaly_scores(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
+def anomaly_scores(prices: DataFrame, threshold: float = 6.0, min_peers: int = 3) -> DataFrame:
     """Every observation with its ``expected_price``, its scores and any ``suspected`` error.
 
     ``anomaly_score`` is the greater of ``spike_score`` and ``frozen_score``. From ``threshold``
     on, ``suspected`` names that kind of error. A coin needs three rows to have spikes.
+
+    The market counts as unmoved in a run in which fewer than ``min_peers`` coins have a return.
+    With under three, one bad price would set the median and so excuse itself.
     """
-    series = positive_series(prices).transform(_with_market_level)
-    witnessed = series.with_neighbours(_add_witnesses, before=_STREAK_ROWS + 1, after=2)
-    rows = materialize(witnessed.to_frame().drop("market"))
+    series = positive_series(prices).transform(lambda rows: _with_market_level(rows, min_peers))
+    counted = (
+        series.with_neighbours(_add_witnesses, before=2, after=2)
+        .settled()
+        .numbered("place")
+        .with_running(last_change=running_max(F.when(~F.col("repeats"), F.col("place"))))
+        .with_columns(streak=F.col("place") - F.col("last_change"))
+    )
+    rows = materialize(counted.to_frame().drop("market", "repeats", "place", "last_change"))
 
     first, second = F.col("first_deviation"), F.col("second_deviation")
     scores = {
         "spike_score": F.when(first * second > 0, F.least(F.abs(first), F.abs(second))),
-        "frozen_score": F.expr("sqrt(abs(2 * streak * ln(repeat_chance)))"),
+        "frozen_score": F.sqrt(2 * _streak_surprise()),
     }
     kind = F.expr("if(spike_score >= frozen_score, 'spike', 'frozen')")
     # The nearer a witness is in time, the more it says about the price.
@@ -71,7 +79,7 @@ def anomaly_scores(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
-def _with_market_level(prices: DataFrame) -> DataFrame:
+def _with_market_level(prices: DataFrame, min_peers: int) -> DataFrame:
     """Add ``market``: the running sum of the coins' median log return from run to run.
 
     A coin has one scheduled row per run at most, so these windows are bounded by the calendar,
@@ -85,7 +93,8 @@ def _with_market_level(prices: DataFrame) -> DataFrame:
         .select("coin", "run", F.log("price_usd").alias("level"))
         .withColumn("move", F.when(follows, F.col("level") - F.lag("level").over(own_runs)))
         .groupBy("run")
-        .agg(F.expr("if(count(move) >= 3, percentile_approx(move, 0.5, 1000), 0) AS move"))
+        .agg(F.percentile_approx("move", 0.5, 1000).alias("move"), F.count("move").alias("peers"))
+        .where(F.col("peers") >= min_peers)
     )
     levels = (
         prices.agg(F.min("run").alias("first"), F.max("run").alias("last"))
@@ -101,7 +110,7 @@ def _with_market_level(prices: DataFrame) -> DataFrame:
 
 
 def _add_witnesses(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the row's distance from its ``first`` and ``second`` witness, and its ``streak``.
+    """Add the row's distance from its ``first`` and ``second`` witness, and whether it ``repeats``.
 
     The witnesses are the rows before and after it. At either end of a history, the second
     nearest row on the other side stands in.
@@ -125,20 +134,16 @@ def _add_witnesses(rows: DataFrame, window: WindowSpec) -> DataFrame:
     neighbours = {
         "first": distance(-1, 2),
         "second": distance(1, -2),
-        "place": F.row_number().over(window),
         "repeats": F.col("price_usd").eqNullSafe(F.lag("price_usd").over(window)),
     }
-    last_change = F.max(F.when(~F.col("repeats"), F.col("place"))).over(window)
-    streak = F.least(F.col("place") - last_change, F.lit(_STREAK_ROWS))
-    derived = rows.withColumns(own).withColumns(neighbours).withColumn("streak", streak)
-    return derived.drop(*own, "place", "repeats")
+    return rows.withColumns(own).withColumns(neighbours).drop(*own)
 
 
 def _coin_profiles(rows: DataFrame) -> Lookup:
-    """Per coin: ``beta``, its own ``scale`` of moves per run interval, and ``repeat_chance``.
+    """Per coin: ``beta``, its ``scale`` of moves per run interval, its ``repeats`` and ``changes``.
 
-    None of them is swayed by the errors themselves: the scale is a quantile, and a frozen
-    stretch counts as a single repeat. Short histories lean on the typical coin.
+    None of them is swayed by the errors themselves: the scale is a quantile, and the longest
+    streak is left out of the repeats. Short histories lean on the typical coin.
     """
     ordinary = f"FILTER (WHERE abs(move) < {_ORDINARY_MOVE} AND streak < 2)"
     learnt = Lookup(
@@ -150,7 +155,8 @@ def _coin_profiles(rows: DataFrame) -> Lookup:
             F.expr(f"sum(market_move * market_move) {ordinary} AS market_squares"),
             F.expr(f"sum(move * move) {ordinary} AS own_squares"),
             F.expr("percentile_approx(try_divide(abs(move), sqrt(runs)), 0.9, 200) AS decile"),
-            F.expr("(count_if(streak = 1) + 1) / (count_if(streak = 0) + 1) AS repeat_chance"),
+            F.expr("count_if(streak > 0) - max(streak) + 1 AS repeats"),
+            F.expr("count_if(streak = 0) AS changes"),
         ),
         ["coin"],
         decile=F.zeroifnull(F.percentile_approx("decile", 0.5)),
@@ -165,11 +171,29 @@ def _coin_profiles(rows: DataFrame) -> Lookup:
         "trust * zeroifnull(try_divide(shared, market_squares)) + (1 - trust) AS beta",
         "sqrt(1 - trust) / 2 AS beta_error",
         f"{decile} / {_NINTH_DECILE} * sqrt(1 - trust * {explained}) AS scale",
-        "repeat_chance",
+        "repeats",
+        "changes",
     )
     return Lookup(profiles, ["coin"])
 
 
+def _streak_surprise() -> Column:
+    """Minus the log of the chance that the coin repeats its price ``streak`` times in a row.
+
+    Its rate of repeats is only known from its counts, as a beta distribution. So a pegged coin,
+    which has hardly ever changed, is never surprising however long it stays put.
+    """
+
+    def log_gamma(x: str) -> str:
+        # Stirling's series, without the constant that cancels below.
+        return f"(({x} - 0.5D) * ln({x}) - ({x}) + 1 / (12D * ({x})))"
+
+    def log_rising(x: str) -> str:
+        return f"({log_gamma(f'{x} + streak')} - {log_gamma(x)})"
+
+    return F.expr(f"greatest({log_rising('repeats + changes')} - {log_rising('repeats')}, 0)")
+
+
 def _unexplained(witness: str) -> Column:
     """The log distance from a witness that the market does not account for."""
     return F.expr(f"{witness}.move - beta * {witness}.market_move")

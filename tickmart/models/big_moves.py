@@ -1,8 +1,6 @@
 """The chance that a coin's next price is a big move, from a logistic regression over all coins.
 
-Calm and wild spells last, so the size of recent moves says much about the next one. Training
-rows are pooled into weighted cells of nearly equal features. Every row counts, and the many
-passes of the fit run over a table that stops growing with the data.
+Calm and wild spells last, so the size of recent moves says much about the next one.
 """
 
 from __future__ import annotations
@@ -21,16 +19,15 @@ from tickmart.functions.clock import RUN_INTERVAL, micros_between
 from tickmart.functions.prices import to_real
 from tickmart.layers.analytics import LONG_WINDOW, SHORT_WINDOW
 from tickmart.layers.silver import positive_series
-from tickmart.models.holdout import split_and_pool
 from tickmart.models.scoring import ScoreQuality, score_quality
 from tickmart.operators.frames import moving_count, moving_sum, with_moving_statistics
+from tickmart.sources.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
+# All but one are logs, each with a small offset that bounds its range.
 FEATURES = ["spread", "long_move", "short_move", "last_move", "big_share", "jumped", "pause"]
 
-# Features are logs, each with a small offset that bounds its range. A cell spans this much of each.
-_CELL_WIDTH = 0.25
 # A move counts for at most this much in an average, so that one bad price doesn't swamp it.
 _MOVE_CEILING = 0.2
 # A move of this many log units is most often a bad price, which the next row takes back.
@@ -50,23 +47,33 @@ class BigMoveForecast:
 
 
 def forecast_big_moves(
-    prices: DataFrame, held_out_from: datetime, share: Decimal = Decimal("0.05")
+    prices: DataFrame,
+    held_out_from: datetime,
+    share: Decimal = Decimal("0.05"),
+    training_rows: int = 20_000_000,
 ) -> BigMoveForecast:
     """Learn from the steps that end before ``held_out_from``, and score all later rows.
 
-    A big move is one of more than ``share`` of the price. Features never look at later rows.
+    A big move is one of more than ``share`` of the price. Features never look at later rows. The
+    fit makes many passes, so it sees about ``training_rows`` labelled rows at most, drawn by a hash
+    of their key. The training rate is that of all of them.
     """
     series = positive_series(prices).with_neighbours(
         lambda rows, window: _add_features(rows, window, share), before=LONG_WINDOW, after=1
     )
-    values, weight = [*FEATURES, "big_move"], F.count("*").alias("count")
-    split = split_and_pool(series.to_frame(), held_out_from, values, _cell, weight)
-    seen = split.training.selectExpr("sum(if(big_move, count, 0)) / sum(count)").first()[0]
-    rate = F.lit(0.5 if seen is None else seen)
-    has_both_labels = seen not in (None, 0, 1)
-    probability = _fit(split.training) if has_both_labels else rate
-
-    scored = split.held_out.withColumn("probability", probability)
+    trains, identity = F.col("next_time") < held_out_from, ["coin", "extracted_at"]
+    described, found = materialize_measured(
+        series.to_frame().select(*identity, "next_time", *FEATURES, "big_move"),
+        labelled=F.count_if(trains),
+        big=F.count_if(trains & F.col("big_move")),
+    )
+    probability = rate = F.lit(found["big"] / found["labelled"] if found["labelled"] else 0.5)
+    if 0 < found["big"] < found["labelled"]:
+        drawn = F.pmod(F.xxhash64(*identity), F.lit(found["labelled"])) < training_rows
+        probability = _fit(described.where(trains & drawn))
+
+    held_out = described.where(F.col("extracted_at") >= held_out_from)
+    scored = held_out.withColumn("probability", probability)
     quality = score_quality(
         scored,
         "big_move",
@@ -116,18 +123,13 @@ def _add_features(rows: DataFrame, window: WindowSpec, share: Decimal) -> DataFr
     )
 
 
-def _cell(name: str) -> Column:
-    return F.rint(F.col(name) / _CELL_WIDTH) * _CELL_WIDTH if name in FEATURES else F.col(name)
-
-
-def _fit(cells: DataFrame) -> Column:
+def _fit(rows: DataFrame) -> Column:
     """Fit the model, and return its probability as an expression over ``FEATURES``."""
-    examples = cells.select(
+    examples = rows.select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("big_move").cast("double").alias("label"),
-        "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
     odds = model.intercept + sum(F.col(name) * weight for name, weight in zip(FEATURES, weights))
     return 1 / (1 + F.exp(-odds))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores within a 1,000th of a doubling count as tied. That bounds the points of the curve.
-_BINS_PER_DOUBLING = 1_000
+from tickmart.operators.series import Series, running_sum
+from tickmart.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -20,25 +20,24 @@ class ScoreQuality:
 
 
 def score_quality(rows: DataFrame, label: str, **scores: Column) -> dict[str, ScoreQuality]:
-    """Judge scores of 0 or more on the labelled rows, all in one pass. Empty without such rows."""
+    """Judge scores exactly on the labelled rows, all in one pass. Empty without such rows."""
     named = [
         F.struct(F.lit(name).alias("name"), score.alias("score")) for name, score in scores.items()
     ]
-    lower_first = Window.partitionBy("name").orderBy("bin")
-    judged = (
+    points = materialize(
         rows.where(F.isnotnull(label))
         .select(F.col(label).cast("int").alias("label"), F.inline(F.array(*named)))
-        .groupBy("name", F.floor(F.log2("score") * _BINS_PER_DOUBLING).alias("bin"))
-        .agg(
-            F.expr("double(sum(label)) AS yes"),
-            F.expr("double(sum(1 - label)) AS no"),
-            F.expr("sum(pow(score - label, 2)) AS squares"),
-        )
-        .withColumn("beaten", F.sum("no").over(lower_first) - F.col("no") / 2)
+        .groupBy("name", "score")
+        .agg(F.expr("double(sum(label)) AS yes"), F.expr("double(sum(1 - label)) AS no"))
+    )
+    judged = (
+        Series(points, ["name"], "score")
+        .with_running(reached=running_sum(F.col("no")))
+        .to_frame()
         .groupBy("name")
         .agg(
-            F.expr("sum(squares) / sum(yes + no)"),
-            F.expr("try_divide(sum(yes * beaten), sum(yes) * sum(no))"),
+            F.expr("sum(yes * pow(1 - score, 2) + no * pow(score, 2)) / sum(yes + no)"),
+            F.expr("try_divide(sum(yes * (reached - no / 2)), sum(yes) * sum(no))"),
         )
     )
     return {name: ScoreQuality(*figures) for name, *figures in judged.collect()}

@@ -3,12 +3,14 @@
 With the long-run variance fixed at the coin's mean squared return, the model's variance is a
 blend of that level and an exponential average of the squared returns. One pass therefore gives
 the likelihood of a whole grid of models as plain sums, which a hot coin shares among tasks like
-any aggregate. No coin's history is ever handed to a single optimiser.
+any aggregate. A second pass refines the grid around each coin's best point. No coin's history is
+ever handed to a single optimiser.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -25,6 +27,9 @@ from tickmart.sources.workspace import materialize
 # The grid: the decay of the average (the model's beta), and its share in the blend.
 DECAYS = (0.5, 0.65, 0.75, 0.82, 0.87, 0.91, 0.94, 0.97)
 BLENDS = (0.2, 0.4, 0.6, 0.75, 0.87, 0.96)
+# The finer grid multiplies the odds of the best decay and the best blend by these.
+_DECAY_STEPS = (0.72, 0.85, 1.0, 1.18, 1.4)
+_BLEND_STEPS = (0.5, 0.71, 1.0, 1.4, 2.0)
 
 # A price that at least doubles or halves and comes straight back is a feed error, not risk.
 _SPIKE = math.log(2)
@@ -32,13 +37,13 @@ _SPIKE = math.log(2)
 _MIN_GAIN = 2
 
 
-def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
+def volatility_forecasts(prices: DataFrame) -> DataFrame:
     """One row per coin with a return: its fitted model and the volatility that it expects.
 
     Volatilities are standard deviations of the log return from one observation to the next.
     ``forecast_7`` and ``forecast_30`` are those expected on average over the next 7 and 30.
-    A coin with fewer than ``min_returns`` returns, or without calm and wild spells, gets the
-    'constant' model. ``likelihood_gain`` is the log-likelihood above that model's.
+    Every coin is fitted. One whose history shows no clear calm and wild spells gets the 'constant'
+    model. ``likelihood_gain`` is the log-likelihood above that model's.
     """
     squares = _squared_returns(prices).transform(materialize)
     coins = Lookup(
@@ -51,7 +56,7 @@ def volatility_forecasts(prices: DataFrame, min_returns: int = 30) -> DataFrame:
     )
     shocks = (
         squares.transform(coins.attach)
-        .where(f"returns >= {min_returns} AND variance > 0")
+        .where("variance > 0")
         .with_columns(shock=F.expr("square / variance"))
         .transform(lambda rows: rows.drop("square", *coins.table.columns[1:]))
     )
@@ -81,6 +86,8 @@ def backtest(prices: DataFrame, held_out_from: datetime) -> DataFrame:
     There is a row for each coin and ``horizon`` of 7 or 30 that has so many held-out returns.
     ``loss`` is the forecast's quasi-likelihood loss (Patton, 2011), which is 0 if it was right.
     ``constant_loss`` is that of the long-run volatility. A volatility of 0 has no loss.
+
+    Like the fit, ``realised`` leaves out the steps into and out of a lone bad price.
     """
     forecasts = volatility_forecasts(prices.where(F.col("extracted_at") < held_out_from))
     later = _squared_returns(prices).to_frame().where(F.col("extracted_at") >= held_out_from)
@@ -132,23 +139,37 @@ def _add_squared_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _best_models(shocks: Series) -> DataFrame:
-    """The likeliest model of the grid per coin. Variances are in units of the long-run one."""
-    decays = {f"average_{index}": decay for index, decay in enumerate(DECAYS)}
+    """Each coin's likeliest model, from the common grid and then from a finer one of its own."""
+
+    def around(name: str, steps: Sequence[float]) -> list[str]:
+        return [f"({step}D * {name} / ({step}D * {name} + 1 - {name}))" for step in steps]
+
+    shocks = shocks.sliced()
+    rough = _likeliest(shocks, *([f"{value}D" for value in axis] for axis in (DECAYS, BLENDS)))
+    centres = Lookup(rough.selectExpr("coin", "beta", "alpha / (1 - beta) AS blend"), ["coin"])
+    finer = around("beta", _DECAY_STEPS), around("blend", _BLEND_STEPS)
+    return _likeliest(shocks.transform(centres.attach), *finer)
+
+
+def _likeliest(shocks: Series, decays: Sequence[str], blends: Sequence[str]) -> DataFrame:
+    """Each coin's best of a grid given in SQL. Variances are in units of the long-run one."""
+    columns = {f"decay_{index}": F.expr(decay) for index, decay in enumerate(decays)}
+    averages = {f"average_by_{decay}": decay for decay in columns}
     models = []
-    for average, decay in decays.items():
+    for average, decay in averages.items():
         # The average as it stood before the row's own shock.
-        earlier = f"({average} - {1 - decay}D * shock) / {decay}D"
+        earlier = f"({average} - (1 - {decay}) * shock) / {decay}"
         final = f"max_by({average}, extracted_at)"
-        for blend in BLENDS:
-            level = f"({1 - blend}D + {blend}D * {earlier})"
+        for blend in blends:
+            level = f"(1 - {blend} + {blend} * {earlier})"
             models.append(
                 f"""struct(sum(shock - shock / {level} - ln({level})) / 2 AS likelihood_gain,
-                           round({blend * (1 - decay)}D, 6) AS alpha,
-                           {decay}D AS beta,
-                           {1 - blend}D + {blend}D * {final} AS next_level)"""
+                           max({blend}) * (1 - max({decay})) AS alpha,
+                           max({decay}) AS beta,
+                           1 + max({blend}) * ({final} - 1) AS next_level)"""
             )
     return (
-        with_exponential_averages(shocks, "shock", decays, start=1.0)
+        with_exponential_averages(shocks.with_columns(**columns), "shock", averages, start=1.0)
         .groupBy("coin")
         .agg(F.expr(f"array_max(array({', '.join(models)})) AS best"))
         .select("coin", "best.*")

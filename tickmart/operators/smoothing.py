@@ -19,11 +19,12 @@ from tickmart.schemas import COUNT, REAL
 
 
 def with_exponential_averages(
-    series: Series, value: str, decays: Mapping[str, float], start: float = np.nan
+    series: Series, value: str, decays: Mapping[str, float | str], start: float = np.nan
 ) -> DataFrame:
     """Add one average per decay: that share of the previous average, and the rest of the value.
 
-    A series begins with the average ``start``, or by default with its own first value.
+    A decay is a number, or the name of a column that is constant within each series. A series
+    begins with the average ``start``, or by default with its own first value.
     """
     kept, series = series.to_frame().columns, series.sliced()
     rows = series.rows
@@ -57,40 +58,46 @@ def linear_scan(factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
 
 
 def _opening_averages(
-    series: Series, value: str, decays: Mapping[str, float], start: float
+    series: Series, value: str, decays: Mapping[str, float | str], start: float
 ) -> DataFrame:
     """One row per slice of the cut series, with the averages just before it."""
     rows, labels = series.rows, [*series.keys, SLICE]
     averages = dict.fromkeys(decays, REAL)
+    kept = [*labels, *{decay for decay in decays.values() if isinstance(decay, str)}]
 
     def smooth_alone(groups: Groups) -> Iterator[Columns]:
         values, lasts = groups[value], groups.lasts
         ends = {name: _smooth_rows(values, decay, groups)[lasts] for name, decay in decays.items()}
         shape = {"_rows": groups.sizes, "_first": values[groups.starts]}
-        yield groups.take(labels, groups.starts) | shape | ends
+        yield groups.take(kept, groups.starts) | shape | ends
 
     def chain(slices: Groups) -> Iterator[Columns]:
         result = {name: slices.batch[name] for name in labels}
         for name, decay in decays.items():
-            ends = _smooth(slices["_first"], slices[name], decay ** slices["_rows"], slices, start)
+            surviving = _per_row(decay, slices) ** slices["_rows"]
+            ends = _smooth(slices["_first"], slices[name], surviving, slices, start)
             result[name] = np.roll(ends, 1)
             result[name][slices.starts] = start
         yield result
 
     alone = map_groups(
-        rows.where(IS_CUT).select(*labels, series.order, value),
+        rows.where(IS_CUT).select(*kept, series.order, value),
         labels,
         [series.order],
         smooth_alone,
-        result_schema(rows, labels, _rows=COUNT, _first=REAL, **averages),
+        result_schema(rows, kept, _rows=COUNT, _first=REAL, **averages),
     )
     return map_groups(alone, series.keys, [SLICE], chain, result_schema(rows, labels, **averages))
 
 
+def _per_row(decay: float | str, groups: Groups) -> np.ndarray:
+    return groups[decay] if isinstance(decay, str) else np.full(groups.batch.num_rows, decay)
+
+
 def _smooth_rows(
-    values: np.ndarray, decay: float, groups: Groups, opening: np.ndarray | float = np.nan
+    values: np.ndarray, decay: float | str, groups: Groups, opening: np.ndarray | float = np.nan
 ) -> np.ndarray:
-    return _smooth(values, values, np.full(len(values), decay), groups, opening)
+    return _smooth(values, values, _per_row(decay, groups), groups, opening)
 
 
 def _smooth(
