@@ -10,7 +10,7 @@ from tests.support import DAY, TICK, on_runs, price, prices_frame, read_history,
 from tickmart.market import breadth
 from tickmart.operators.components import component_roots
 from tickmart.operators.neighbours import nearest_neighbours
-from tickmart.operators.similarity import similar_pairs, similarity_links
+from tickmart.operators.similarity import candidate_pairs, in_cells, similar_pairs, similarity_links
 from tickmart.operators.vectors import Vectors
 from tickmart.plans import market
 from tickmart.session import TILE_VECTORS, configured
@@ -62,7 +62,7 @@ def test_copies_and_tiny_markets_get_all_the_neighbours_there_are(spark, size):
     assert found.where("similarity > 0.999999").count() == size * min(5, size - 1)
 
 
-@pytest.mark.parametrize("tile_vectors", [15, 100], ids=["many cells", "one cell"])
+@pytest.mark.parametrize("tile_vectors", [15, 100], ids=["crowded cells", "whole cells"])
 def test_no_similar_pair_is_missed(spark, tile_vectors):
     # Relatives lie on both sides of the threshold, and one family crowds its cells.
     chance = np.random.default_rng(7)
@@ -74,6 +74,16 @@ def test_no_similar_pair_is_missed(spark, tile_vectors):
     assert rows_of(found, "id_a", "id_b") == [*map(tuple, expected)]
 
 
+def test_coins_travel_as_short_signatures_and_few_pairs_are_verified(spark):
+    chance = np.random.default_rng(16)
+    matrix = chance.standard_normal((400, 181))
+    matrix[:50] = matrix[50:100] + 0.2 * matrix[:50]
+    vectors = as_vectors(spark, matrix)
+    assert 50 <= candidate_pairs(vectors, 0.95).count() <= 55
+    [(sent,)] = rows_of(in_cells(vectors, 0.95, 48).selectExpr("sum(length(packed))"))
+    assert sent < 3 * matrix.nbytes
+
+
 def test_pairs_across_the_borders_of_cells_are_found_with_a_single_block(spark, at_scale):
     matrix = np.random.default_rng(13).standard_normal((400, 6))
     expected = np.argwhere(np.triu(np.corrcoef(matrix) >= 0.9, 1))

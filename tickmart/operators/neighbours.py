@@ -27,21 +27,23 @@ from tickmart.operators.vectors import (
     add_matrices,
     pack,
     to_matrix,
+    unpack,
     with_fingerprint,
 )
 from tickmart.schemas import COUNT, REAL, columns
 from tickmart.sources.workspace import materialize
 
-# Bounds the centres, which every executor holds, at 64 MB of doubles.
-_MAX_CENTRE_VALUES = 8_000_000
 
+def nearest_neighbours(vectors: Vectors, count: int, centre_bytes: int = 64_000_000) -> DataFrame:
+    """``count`` other vectors per ``id``: ``position``, ``neighbour`` and ``similarity``.
 
-def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
-    """``count`` other vectors per ``id``: ``position``, ``neighbour`` and ``similarity``."""
+    Every executor holds the centres, so they take at most ``centre_bytes``. Beyond that the cells
+    grow instead of their number, which costs more comparisons and can change the suggestions.
+    """
     schema = columns(id=vectors.id_type, neighbour=vectors.id_type, similarity=REAL)
     if vectors.count:
         compare = partial(_best_residents, count=count)
-        found = map_meetings(_in_cells(vectors, count), compare, schema)
+        found = map_meetings(_in_cells(vectors, count, centre_bytes), compare, schema)
     else:
         found = vectors.rows.select("id").to(schema)
     position = F.row_number().over(
@@ -51,7 +53,7 @@ def nearest_neighbours(vectors: Vectors, count: int) -> DataFrame:
     return ranked.where(F.col("position") <= count)
 
 
-def _in_cells(vectors: Vectors, count: int) -> DataFrame:
+def _in_cells(vectors: Vectors, count: int, centre_bytes: int) -> DataFrame:
     """The residents and the visitors of every cell.
 
     Equal vectors are equally good answers, so ``count + 1`` of them serve every visitor as well
@@ -59,16 +61,16 @@ def _in_cells(vectors: Vectors, count: int) -> DataFrame:
     """
     # No cell is empty, so this many cells always hold enough other vectors.
     visits = max(count + 1, math.ceil(math.log2(vectors.count)))
-    located = _with_nearest_cells(vectors, _centres(vectors), visits)
+    located = _with_nearest_cells(vectors, _centres(vectors, centre_bytes), visits)
     answering = first_rows(located, FINGERPRINT, count + 1, F.asc("id"))
     residents = answering.withColumns({"cell": F.col("cells")[0], "resident": F.lit(True)})
     visitors = located.withColumns({"cell": F.explode("cells"), "resident": F.lit(False)})
     return residents.unionByName(visitors).drop("cells", *FINGERPRINT)
 
 
-def _centres(vectors: Vectors) -> np.ndarray:
+def _centres(vectors: Vectors, most_bytes: int) -> np.ndarray:
     """Centres that all have residents: arbitrary vectors, moved once to the mean of their cell."""
-    cells = min(math.ceil(4 * math.sqrt(vectors.count)), _MAX_CENTRE_VALUES // len(vectors.axes))
+    cells = min(math.ceil(4 * math.sqrt(vectors.count)), most_bytes // (8 * len(vectors.axes)))
     # The filter keeps each task from sending its own ``cells`` best rows to one place.
     draw = F.xxhash64("id") / 2.0**64 + 0.5
     drawn = vectors.rows.where(draw <= (2 * cells + 50) / vectors.count)
@@ -126,7 +128,7 @@ def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.nd
 
 def _best_residents(meeting: Meeting, count: int) -> Iterator[Columns]:
     """For each visitor, the most similar residents of the other tile, apart from itself."""
-    matrix, ids = meeting.matrix, meeting.ids
+    matrix, ids = np.nan_to_num(unpack(meeting.packed)), meeting.ids
     identity = ids.dictionary_encode().indices.to_numpy()
     for own_tile, other_tile in zip(meeting.tiles, reversed(meeting.tiles)):
         residents = meeting.residents(other_tile)

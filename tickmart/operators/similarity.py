@@ -1,21 +1,21 @@
-"""Finding every pair of unit vectors whose cosine reaches a high threshold.
-
-Vectors are compared only within cells, which are laid out so that no match can be missed:
+"""Finding every pair of unit vectors whose cosine reaches a high threshold: filter, then verify.
 
 1. The vectors are rotated and cut into short blocks. If two of them reach the threshold, so do
    their parts in at least one block.
 2. In each block, a part lives in the cell of its nearest centre. Two matching parts in different
    cells lie close to the border between them, and one is at most half their distance from it. So
    a part also visits every cell whose border is that near.
+3. Only an id and a short signature go to those cells: a byte for each of the first rotated axes,
+   and the error of that rounding. Two signatures bound the distance of their vectors from below.
+4. The vectors themselves are joined only to the few pairs that this bound leaves.
 
-This copies a vector a few hundred times. Up to a checked number of vectors it is cheaper to keep
-them all in one cell. Either way, only matches leave a task.
+The plan is the same at every size, and no step can miss a match.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,91 +26,74 @@ from pyspark.sql import types as T
 from tickmart.operators.batches import Columns, list_column, map_batches
 from tickmart.operators.components import join_labels
 from tickmart.operators.tiles import Meeting, map_meetings, strips
-from tickmart.operators.vectors import Vectors, pack, to_matrix
+from tickmart.operators.vectors import Vectors, to_matrix
 from tickmart.schemas import COUNT, REAL, columns
-from tickmart.session import TILE_VECTORS
 from tickmart.sources.workspace import materialize
 
 _BLOCK_AXES = 16
-_MAX_CELLS_PER_BLOCK = 32_768
-# A single cell is split into this many tiles at least, and is given up if it would need more.
-_FEWEST_TILES, _MOST_TILES = 4, 32
-# Within a task, the distance over this many rotated axes rules out nearly all pairs.
-_SCREENING_AXES = 40
+# The distance over this many rotated axes rules out nearly all pairs that do not match.
+_SCREENING_AXES = 48
+# Finding a vector's cells and comparing it within them cost alike if cells grow with this times
+# the root of the number of vectors.
+_CELLS_PER_ROOT = 2
 # Widens the bounds by more than their rounding errors.
 _SLACK = 1e-5
 
 
 def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
     """Each matching pair once: ``id_a < id_b``, ``similarity``, and its ``shared`` axes."""
-    rotation = _rotation(len(vectors.axes))
+    return _verified(candidate_pairs(vectors, threshold), vectors, threshold)
+
+
+def candidate_pairs(vectors: Vectors, threshold: float) -> DataFrame:
+    """The distinct pairs ``id_a < id_b`` that share a cell and whose signatures may match."""
 
     def compare(meeting: Meeting) -> Iterator[Columns]:
-        used, labels = np.packbits(meeting.present, axis=1), np.arange(len(meeting.ids))
-        for lower, upper, cosines in _matches(meeting, labels, rotation, threshold):
-            yield {
-                "id_a": meeting.ids.take(lower),
-                "id_b": meeting.ids.take(upper),
-                "similarity": cosines.clip(max=1),
-                "shared": np.bitwise_count(used[lower] & used[upper]).sum(1, dtype=np.int64),
-            }
+        for lower, upper, _ in _near(meeting, np.arange(len(meeting.ids)), threshold):
+            yield {"id_a": meeting.ids.take(lower), "id_b": meeting.ids.take(upper)}
 
-    schema = columns(id_a=vectors.id_type, id_b=vectors.id_type, similarity=REAL, shared=COUNT)
-    return (
-        _search(vectors, threshold, compare, schema)
-        .groupBy("id_a", "id_b")
-        .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
-    )
+    schema = columns(id_a=vectors.id_type, id_b=vectors.id_type)
+    return map_meetings(in_cells(vectors, threshold, _SCREENING_AXES), compare, schema).distinct()
 
 
 def similarity_links(vectors: Vectors, threshold: float) -> DataFrame:
     """Edges ``node > parent`` that connect the same vectors as all matching pairs do.
 
-    Equal vectors are linked without being compared. Among the others, a task skips those that it
-    has connected already and emits one edge per vector at most, so a crowd of near copies yields
-    no crowd of pairs.
+    Equal vectors are linked without being compared. The others' signatures cover all axes here, so
+    they can prove a match too. A task connects such vectors with one edge each, so a crowd of near
+    copies yields no crowd of pairs. Only doubtful pairs that would connect more are verified.
     """
     vectors, copies = vectors.without_copies()
-    rotation = _rotation(len(vectors.axes))
 
     def compare(meeting: Meeting) -> Iterator[Columns]:
         ids, labels = meeting.ids, np.arange(len(meeting.ids))
-        for lower, upper, _ in _matches(meeting, labels, rotation, threshold):
-            labels[:] = join_labels(labels, lower, upper)
+
+        def pairs(lower: np.ndarray, upper: np.ndarray, proven: bool) -> Iterator[Columns]:
+            if len(lower):
+                verdicts = np.full(len(lower), proven)
+                yield {"id_a": ids.take(lower), "id_b": ids.take(upper), "proven": verdicts}
+
+        for lower, upper, proven in _near(meeting, labels, threshold):
+            labels[:] = join_labels(labels, lower[proven], upper[proven])
+            apart = labels[lower] != labels[upper]
+            yield from pairs(lower[apart], upper[apart], False)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
-        if len(linked):
-            yield {"node": ids.take(linked), "parent": ids.take(labels[linked])}
+        yield from pairs(labels[linked], linked, True)
 
-    schema = columns(node=vectors.id_type, parent=vectors.id_type)
-    return _search(vectors, threshold, compare, schema).unionByName(copies)
+    schema = columns(id_a=vectors.id_type, id_b=vectors.id_type, proven=T.BooleanType())
+    found = materialize(map_meetings(in_cells(vectors, threshold), compare, schema).distinct())
+    confirmed = _verified(found.where("NOT proven"), vectors, threshold)
+    edge = "id_b AS node", "id_a AS parent"
+    return found.where("proven").selectExpr(*edge).union(confirmed.selectExpr(*edge)).union(copies)
 
 
-def _search(
-    vectors: Vectors, threshold: float, compare: Callable, schema: T.StructType
-) -> DataFrame:
+def in_cells(vectors: Vectors, threshold: float, signed_axes: int | None = None) -> DataFrame:
+    """Each vector's ``id`` and ``packed`` signature, in every ``cell`` it lives in or visits."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    tiles = math.ceil(vectors.count / TILE_VECTORS.of(vectors.rows.sparkSession))
-    if tiles > _MOST_TILES:
-        return map_meetings(_in_cells(vectors, threshold), compare, schema)
-    return map_meetings(_in_one_cell(vectors), compare, schema, max(tiles, _FEWEST_TILES))
-
-
-def _in_one_cell(vectors: Vectors) -> DataFrame:
-    axes = vectors.axes
-
-    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ({"id": batch["id"], "packed": pack(batch, axes)} for batch in batches)
-
-    packed = map_batches(vectors.rows, pack_all, columns(id=vectors.id_type, packed=T.BinaryType()))
-    return packed.selectExpr("*", "0 AS cell", "true AS resident")
-
-
-def _in_cells(vectors: Vectors, threshold: float) -> DataFrame:
-    """One copy of each vector for every ``cell`` that it lives in or visits."""
     axes, rotation = vectors.axes, _rotation(len(vectors.axes))
-    per_block = min(math.ceil(2 * math.sqrt(vectors.count)), _MAX_CELLS_PER_BLOCK)
-    reach = math.sqrt(2 - 2 * threshold) / 2 + _SLACK
+    per_block = math.ceil(_CELLS_PER_ROOT * math.sqrt(vectors.count))
+    reach = _distance(threshold) / 2 + _SLACK
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         centres = _to_unit(np.random.default_rng(0).standard_normal((per_block, _BLOCK_AXES)))
@@ -127,7 +110,7 @@ def _in_cells(vectors: Vectors, threshold: float) -> DataFrame:
             offsets = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
             yield {
                 "id": rows["id"],
-                "packed": pack(rows, axes),
+                "packed": _signatures(rotated[:, :signed_axes]),
                 "homes": list_column(np.column_stack(homes)),
                 "cells": pa.ListArray.from_arrays(offsets, cells),
             }
@@ -139,42 +122,69 @@ def _in_cells(vectors: Vectors, threshold: float) -> DataFrame:
     return members.selectExpr("id", "packed", "cell", "array_contains(homes, cell) AS resident")
 
 
-def _matches(
-    meeting: Meeting, labels: np.ndarray, rotation: np.ndarray, threshold: float
+def _signatures(rotated: np.ndarray) -> list[bytes]:
+    """Per vector: the size of a step and the rounding error as floats, then each axis in steps."""
+    step = (np.abs(rotated).max(axis=1, keepdims=True, initial=_SLACK) / 127).astype(np.float32)
+    steps = np.rint(rotated / step)
+    error = np.linalg.norm(rotated - steps * step, axis=1, keepdims=True)
+    header = np.hstack([step, error]).astype("<f4").view(np.int8)
+    return [row.tobytes() for row in np.hstack([header, steps.astype(np.int8)])]
+
+
+def _near(
+    meeting: Meeting, labels: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lower row, upper row and cosine of a meeting's matches in which one side is a resident.
+    """Lower and upper row of the pairs with a resident that may match, and whether they must.
 
-    Rows with equal ``labels`` are not matched. The caller may change the labels as it goes.
+    Rows with equal ``labels`` are not paired. The caller may change the labels as it goes.
     """
-    matrix, floor = meeting.matrix, threshold - _SLACK
-    left, right = _screens(matrix @ rotation[:, :_SCREENING_AXES])
+    packed = b"".join(meeting.packed.to_pylist())
+    signatures = np.frombuffer(packed, np.int8).reshape(len(labels), -1)
+    step, error = signatures[:, :8].copy().view("<f4").T
+    rounded, limit = signatures[:, 8:] * step[:, None], _distance(threshold)
+    squares = np.einsum("ij,ij->i", rounded, rounded)
+
     first, second = meeting.tiles[0], meeting.tiles[-1]
     sides = [(meeting.residents(first), second)]
     if first is not second:
         sides.append((meeting.residents(second), meeting.visitors(first)))
     for residents, partners in sides:
-        screen = right[partners].T
+        others = rounded[partners].T
         for strip in strips(residents):
-            bounds = left[strip] @ screen
-            near = np.flatnonzero(bounds.max(axis=0) >= floor)
-            unsettled = (bounds[:, near] >= floor) & (labels[strip, None] != labels[partners[near]])
-            likely = partners[near[unsettled.any(axis=0)]]
-            cosines = matrix[strip] @ matrix[likely].T
-            apart = labels[strip, None] != labels[likely]
-            rows, places = np.nonzero((cosines >= threshold) & apart)
+            gaps = squares[strip, None] + squares[partners] - 2 * rounded[strip] @ others
+            close = gaps <= (limit + 2 * error.max()) ** 2 + _SLACK
+            rows, places = np.nonzero(close & (labels[strip, None] != labels[partners]))
             if len(rows):
-                one, other = strip[rows], likely[places]
-                yield np.minimum(one, other), np.maximum(one, other), cosines[rows, places]
+                one, other = strip[rows], partners[places]
+                farthest = np.sqrt(np.abs(gaps[rows, places]) + _SLACK) + error[one] + error[other]
+                yield np.minimum(one, other), np.maximum(one, other), farthest <= limit
 
 
-def _screens(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two forms of each part, whose products are upper bounds on the cosines of whole vectors.
+def _verified(pairs: DataFrame, vectors: Vectors, threshold: float) -> DataFrame:
+    """Those of the pairs whose vectors match, with their ``similarity`` and ``shared`` axes."""
+    axes = vectors.axes
 
-    A cosine is 1 less half the squared distance, and the parts are no farther apart than that.
-    """
-    ones, rest = np.ones(len(parts)), (1 - (parts**2).sum(axis=1)) / 2
-    left, right = np.column_stack([parts, rest, ones]), np.column_stack([parts, ones, rest])
-    return left.astype(np.float32), right.astype(np.float32)
+    def side(name: str) -> DataFrame:
+        return vectors.rows.selectExpr(f"id AS id_{name}", f"struct(axes, weights) AS {name}")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            both = (pa.RecordBatch.from_struct_array(batch[name]) for name in "ab")
+            products = np.multiply(*(to_matrix(one, axes, absent=np.nan) for one in both))
+            yield {
+                "id_a": batch["id_a"],
+                "id_b": batch["id_b"],
+                "similarity": np.nansum(products, axis=1).clip(max=1),
+                "shared": np.isfinite(products).sum(axis=1),
+            }
+
+    schema = columns(id_a=vectors.id_type, id_b=vectors.id_type, similarity=REAL, shared=COUNT)
+    joined = pairs.join(side("a"), "id_a").join(side("b"), "id_b")
+    return map_batches(joined, measure, schema).where(F.col("similarity") >= threshold)
+
+
+def _distance(cosine: float) -> float:
+    return math.sqrt(2 - 2 * cosine)
 
 
 def _rotation(axes: int) -> np.ndarray:

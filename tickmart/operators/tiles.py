@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tickmart.operators.batches import Columns, Groups, map_groups, to_numpy
 from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
-from tickmart.operators.vectors import unpack
 from tickmart.session import TILE_VECTORS
 
 Rows = TypeVar("Rows", np.ndarray, pa.RecordBatch)
@@ -28,14 +27,13 @@ class Meeting:
     """Two tiles of a cell, or one by itself, in order of ``id``.
 
     Attributes:
-        matrix: the vectors as rows, with 0 on the axes that are not ``present``.
+        packed: each row's vector or signature, as bytes.
         resident: whether each row lives in the cell or only visits it.
         tiles: the row numbers of each tile.
     """
 
     ids: pa.Array
-    matrix: np.ndarray
-    present: np.ndarray
+    packed: pa.Array
     resident: np.ndarray
     tiles: list[np.ndarray]
 
@@ -43,10 +41,7 @@ class Meeting:
     def of(cls, rows: pa.RecordBatch) -> Meeting:
         numbers = sorted({rows["first"][0].as_py(), rows["second"][0].as_py()})
         tiles = [np.flatnonzero(to_numpy(rows["tile"]) == number) for number in numbers]
-        vectors = unpack(rows["packed"])
-        present = ~np.isnan(vectors)
-        matrix = np.where(present, vectors, 0)
-        return cls(rows["id"], matrix, present, to_numpy(rows["resident"]), tiles)
+        return cls(rows["id"], rows["packed"], to_numpy(rows["resident"]), tiles)
 
     def residents(self, tile: np.ndarray) -> np.ndarray:
         return tile[self.resident[tile]]
@@ -56,19 +51,14 @@ class Meeting:
 
 
 def map_meetings(
-    members: DataFrame,
-    compare: Callable[[Meeting], Iterable[Columns]],
-    schema: T.StructType,
-    tiles: int | None = None,
+    members: DataFrame, compare: Callable[[Meeting], Iterable[Columns]], schema: T.StructType
 ) -> DataFrame:
     """Let any two rows of a ``cell`` meet. They have an ``id``, ``packed`` and ``resident``.
 
-    Each cell is split into ``tiles``, or by default into as many as its size calls for.
+    A cell is split into as many tiles as its size calls for.
     """
-    crowded = None
-    if tiles is None:
-        crowded = HotKeys.find(members, ["cell"], TILE_VECTORS.of(members.sparkSession))
-    split = crowded.attach(members) if crowded else members.withColumn(PIECES, F.lit(tiles or 1))
+    crowded = HotKeys.find(members, ["cell"], TILE_VECTORS.of(members.sparkSession))
+    split = crowded.attach(members) if crowded else members.withColumn(PIECES, F.lit(1))
     copies = (
         split.withColumns({"tile": own_piece(PIECES, "id"), "other": every_piece(PIECES)})
         .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
