@@ -2,6 +2,7 @@
 
 import statistics
 from bisect import bisect_left, bisect_right
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -86,6 +87,21 @@ def test_a_price_exactly_on_the_band_is_no_break(spark, centre):
     assert found == [("-5", pytest.approx(-2.5)), ("5", pytest.approx(2.5))]
 
 
+@pytest.mark.parametrize("step", [TICK, price("12345.67891234"), price("70000000000.00000001")])
+def test_band_breaks_equal_exact_fractions_at_any_size_of_step(spark, step):
+    steps = np.random.default_rng(18).integers(-5, 6, 400) ** 3 // 25
+    values = [1 + (7 + int(n)) * step for n in [7, -7, 3, -3, *[0] * 26, 4, *steps]]
+    exact = [Fraction(value) for value in values]
+    expected = [
+        (START + row * RUN,)
+        for row in range(30, len(exact))
+        for band in [exact[row - 30 : row]]
+        if (exact[row] - statistics.mean(band)) ** 2 > 4 * statistics.variance(band)
+    ]
+    found = moving.band_breaks(prices_frame(spark, on_runs("a", values)))
+    assert rows_of(found, "extracted_at") == expected != []
+
+
 def test_crossovers_of_a_single_tick_are_found_across_a_flat_stretch(spark, either_plan):
     values = [HIGHEST - TICK] * 200 + [HIGHEST] * 300 + [HIGHEST - TICK] * 100
     found = moving.crossovers(prices_frame(spark, on_runs("a", values)))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import statistics
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow.compute as pc
@@ -26,9 +23,9 @@ from tickmart.schemas import REAL
 
 _OBSERVATION = ["coin", "extracted_at", "price_usd"]
 
-# Relative to the price, doubles cannot be trusted with a smaller margin or a smaller volatility.
+# Doubles hold whole numbers below this exactly. Larger ones may be off by this share.
+_EXACT_DOUBLES = 2.0**53
 _TRUSTED_MARGIN = 1e-12
-_TRUSTED_VOLATILITY = 1e-7
 
 
 def time_windows(prices: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def band_breaks(prices: DataFrame, length: int = LONG_WINDOW, width: int = 2) ->
     """Prices more than ``width`` volatilities from the mean of the ``length`` prices before them.
 
     Cheap coins move in whole ticks and do land exactly on the band. Squared prices are too long
-    for Spark's decimals, so the few close calls are settled in fractions within the task.
+    for Spark's decimals, so a task compares sums of whole ticks, counted from the previous price.
     """
     series = price_series(prices).padded(before=length)
     rows = series.rows
@@ -126,22 +123,32 @@ def _find_breaks(groups: Groups, length: int, width: int) -> tuple[np.ndarray, .
     rows = np.flatnonzero(groups[OWN] & (place >= length))
     rows = rows[moves[rows - 1] > moves[rows - length]]
 
-    anchor, total, squares = real[rows - 1], np.zeros(len(rows)), np.zeros(len(rows))
-    for back in range(2, length + 1):
-        deviation = real[rows - back] - anchor
+    # The low halves of two 128-bit decimals give their exact distance, unless that is vast.
+    halves = np.frombuffer(exact.buffers()[1], np.int64).reshape(-1, 2)[exact.offset :]
+    low, anchor, rough_anchor = halves[:, 0], halves[rows - 1, 0], real[rows - 1]
+
+    def ticks_from_anchor(back: int) -> np.ndarray:
+        rough = (real[rows - back] - rough_anchor) * TICKS_PER_DOLLAR
+        return np.where(np.abs(rough) < 2.0**62, low[rows - back] - anchor, rough)
+
+    total, squares = np.zeros((2, len(rows)))
+    for deviation in map(ticks_from_anchor, range(2, length + 1)):
         total += deviation
         squares += deviation**2
-    mean = anchor + total / length
-    volatility = np.sqrt(np.maximum(squares - total**2 / length, 0) / (length - 1))
-    distance = real[rows] - anchor - total / length
-    margin, size = np.abs(distance) - width * volatility, np.abs(mean) + volatility
+    distance, spread = length * ticks_from_anchor(0) - total, length * squares - total**2
+    margin = (length - 1) * distance**2 - width**2 * length * spread
+    size = (length - 1) * distance**2 + (width * length) ** 2 * squares
     breaks = margin > 0
 
-    unsure = (np.abs(margin) <= _TRUSTED_MARGIN * size) | (volatility <= _TRUSTED_VOLATILITY * size)
-    for index in np.flatnonzero(unsure):
-        *band, price = map(Fraction, exact[rows[index] - length : rows[index] + 1].to_pylist())
-        centre, variance = statistics.mean(band), statistics.variance(band)
-        breaks[index] = (price - centre) ** 2 > width**2 * variance
-        mean[index], volatility[index] = centre, math.sqrt(variance)
-        distance[index] = price - centre
-    return rows[breaks], mean[breaks], volatility[breaks], distance[breaks] / volatility[breaks]
+    # Only close calls between sums that are too long for doubles need Python's integers.
+    unsure = np.flatnonzero((size >= _EXACT_DOUBLES) & (np.abs(margin) <= _TRUSTED_MARGIN * size))
+    windows = halves[rows[unsure, None] - np.arange(length + 1)].astype(object)
+    ticks = windows[..., 1] * 2**64 + windows[..., 0] % 2**64
+    band_sum, band_squares = ticks[:, 1:].sum(axis=1), (ticks[:, 1:] ** 2).sum(axis=1)
+    limit = width**2 * length * (length * band_squares - band_sum**2)
+    breaks[unsure] = (length - 1) * (length * ticks[:, 0] - band_sum) ** 2 > limit
+
+    mean = rough_anchor + total / length / TICKS_PER_DOLLAR
+    volatility = np.sqrt(spread / (length * (length - 1)))
+    z_score = distance / length / volatility
+    return rows[breaks], mean[breaks], volatility[breaks] / TICKS_PER_DOLLAR, z_score[breaks]
