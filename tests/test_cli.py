@@ -19,7 +19,9 @@ def test_from_responses_and_landed_files_to_reports(spark, tmp_path, capsys):
     responses.mkdir()
     (responses / "1.json").write_text('{\n "alpha": {"usd": 100},\n "beta": {"usd": 500}\n}')
     later = snapshot(2, '{"alpha": {"usd": 125}}', START + DAY)
-    landing.land_snapshots(frame(spark, schemas.PRICE_SNAPSHOTS, [later]), str(landed))
+    # This one has the lower number, but must not replace the price that the run has written.
+    rival = snapshot(0, '{"alpha": {"usd": 99}}')
+    landing.land_snapshots(frame(spark, schemas.PRICE_SNAPSHOTS, [later, rival]), str(landed))
 
     tickmart("run", "--lake", root, "--responses", responses, "--logical-date", "2024-03-01")
     assert "|silver    |2        |600.00000000|" in capsys.readouterr().out
@@ -76,8 +78,11 @@ def test_staged_rows_are_loaded_once(spark, tmp_path, capsys):
 
 def test_a_bare_response_lands_when_its_file_was_saved(spark, at_scale, tmp_path):
     saved_at = START + HOUR
-    (tmp_path / "42.json").write_text("{\n}")
-    os.utime(tmp_path / "42.json", (saved_at.timestamp(), saved_at.timestamp()))
-    assert rows_of(landing.read_responses(spark, str(tmp_path))) == [
-        (42, "{\n}", None, None, saved_at.replace(tzinfo=None))
+    folder, bodies = tmp_path / "saved responses", {42: "{\n}", 43: ""}
+    folder.mkdir()
+    for number, body in bodies.items():
+        (folder / f"{number}.json").write_text(body)
+        os.utime(folder / f"{number}.json", (saved_at.timestamp(), saved_at.timestamp()))
+    assert rows_of(landing.read_responses(spark, str(folder))) == [
+        (number, body, None, None, saved_at.replace(tzinfo=None)) for number, body in bodies.items()
     ]

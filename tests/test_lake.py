@@ -37,6 +37,7 @@ SNAPSHOTS = [
     snapshot(3, '{"a": {"usd": 2}}', START + DAY),
     snapshot(4, None),
 ]
+TRACES = ("snapshot_id", "stream_id")
 
 
 @pytest.fixture
@@ -152,7 +153,7 @@ def test_compaction_sorts_each_date_and_later_loads_find_their_keys(spark, snaps
         assert rows == rows.sort_by([("coin", "ascending"), ("extracted_at", "descending")])
         dates = {f"date={time.date()}" for time in rows["extracted_at"].to_pylist()}
         assert dates == {file.parent.name}
-    assert rows_of(table.read().drop("snapshot_id")) == history(quotes)
+    assert rows_of(table.read().drop(*TRACES)) == history(quotes)
     assert table.read([START.date()]).count() == 3
     assert silver.load_snapshots(table, bronze.stamp(snapshots)).inserted == 3
 
@@ -186,7 +187,7 @@ def test_bronze_takes_a_snapshot_once_and_hands_back_all_that_were_offered(spark
 def test_a_lake_stands_in_for_a_data_folder(spark, awkward_dir, lake):
     lake.load(read_snapshots(spark, awkward_dir))
     assert_same_rows(bronze.stamp(read_snapshots(spark, lake.root)), lake["bronze"].read())
-    assert_same_rows(read_prices(spark, lake.root), lake["silver"].read().drop("snapshot_id"))
+    assert_same_rows(read_prices(spark, lake.root), lake["silver"].read().drop(*TRACES))
 
 
 def test_exported_documents_give_back_every_price(spark, awkward_dir):
@@ -210,13 +211,33 @@ def test_documents_hold_consecutive_coins(spark, either_plan):
     ]
 
 
-def test_an_earlier_snapshot_takes_its_key_back_only_where_order_is_open(spark):
-    def load(snapshot_id, any_order):
-        body = json.dumps({"a": {"usd": snapshot_id}, f"only {snapshot_id}": {"usd": 1}})
+def test_an_earlier_snapshot_takes_a_key_back_only_from_its_own_stream(spark):
+    def load(snapshot_id, stream, *coins):
+        body = json.dumps({coin: {"usd": snapshot_id} for coin in coins})
         rows = bronze.stamp(frame(spark, schemas.PRICE_SNAPSHOTS, [snapshot(snapshot_id, body)]))
-        assert silver.load_snapshots(table, rows, any_order).inserted >= 1
-        return rows_of(table.read().where("coin = 'a'"), "price_usd", "snapshot_id")
+        silver.load_snapshots(table, rows, stream)
+        return dict(rows_of(table.read(), "coin", "price_usd"))
 
     table = Table.open(spark, schemas.SILVER)
-    assert [load(5, True), load(4, False), load(3, True)] == [[(5, 5)], [(5, 5)], [(3, 3)]]
-    assert table.read().count() == 4
+    assert load(5, "feed", "a") == {"a": 5}
+    assert load(4, None, "a", "b") == {"a": 5, "b": 4}
+    assert load(3, "feed", "a", "b", "c") == {"a": 3, "b": 4, "c": 3}
+    assert load(2, "other feed", "a", "b", "c") == {"a": 3, "b": 4, "c": 3}
+
+
+def test_an_incremental_run_restates_only_its_own_prices_also_after_a_crash(spark, lake, snapshots):
+    lake.run(snapshots)
+    dated = {name: set(lake[name].version().folders) for name in ("daily", "analytics")}
+    untouched = rows_of(lake["latest"].read().where("coin != 'b'"))
+    more = frame(spark, schemas.PRICE_SNAPSHOTS, [snapshot(5, '{"b": {"usd": 7}}', START + DAY)])
+    lake.load(more)
+
+    assert lake.run_incremental(more).load.inserted == 0
+    assert rows_of(lake["latest"].read().where("coin != 'b'")) == untouched
+    for name, before in dated.items():
+        kept = before & set(lake[name].version().folders)
+        assert [folder[-10:] for folder in kept] == [str(START.date())]
+    restated, dates = contents(lake), lake["daily"].dates()
+    lake.refresh_marts()
+    assert contents(lake) == restated
+    assert lake["daily"].dates() == lake["analytics"].dates() == dates

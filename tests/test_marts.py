@@ -111,7 +111,7 @@ def test_a_late_row_rewrites_only_its_date(spark):
 
 def test_refreshed_rolling_analytics_equal_a_rebuild(spark, awkward_dir, tmp_path):
     marts.rolling_analytics_incremental(spark, awkward_dir, str(tmp_path))
-    table = Table(spark, str(tmp_path), incremental.DATED_ANALYTICS)
+    table = Table(spark, str(tmp_path), schemas.ANALYTICS)
     assert_same_rows(table.read(), analytics.rolling_analytics(read_prices(spark, awkward_dir)))
 
 
@@ -131,3 +131,14 @@ def test_restated_rows_find_their_windows_however_old_those_are(spark, either_pl
         "weekly": 1,
     }
     assert set(rows_of(restated)) <= set(rows_of(analytics.rolling_analytics(prices)))
+
+
+def test_equal_changes_of_dear_coins_tie_and_go_by_name(spark):
+    starts = {f"c{number:02}": price("123456789.1234567") * (number + 1) for number in range(12)}
+    quotes = [
+        quote
+        for coin, start in starts.items()
+        for quote in on_runs(coin, [start, start * 11 / 10], step=DAY)
+    ]
+    movers = serving.top_movers(gold.price_changes(prices_frame(spark, quotes)))
+    assert rows_of(movers, "position", "coin") == list(enumerate(list(starts)[:10], 1))

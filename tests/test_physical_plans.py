@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.support import DAY, START, on_runs, prices_frame, rows_of
 from tickmart.layers import analytics, gold
-from tickmart.plans import indicators, marts
-from tickmart.session import configured
+from tickmart.plans import audits, indicators, marts
+from tickmart.quality.feed_errors import possible_quotes
+from tickmart.session import BROADCAST_BYTES, configured
 from tickmart.sources.inputs import read_prices
 
 
@@ -52,3 +54,30 @@ def test_a_table_per_coin_is_not_broadcast_beyond_its_limit(spark, awkward_dir,
 @pytest.mark.parametrize("job", [marts.price_changes_history, indicators.time_window_analytics])
 def test_time_windows_never_pair_rows(spark, awkward_dir, at_scale, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin", plan_of(job(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("job", [audits.run_load_counts, audits.bronze_silver_reconcile])
+def test_load_audits_read_the_keys_of_the_offered_dates_only(spark, awkward_dir, plan_of, job):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = plan_of(job(spark, awkward_dir))
+    scans = [line for line in plan.splitlines() if "silver_prices" in line and "coin" in line]
+    assert scans and all("GreaterThanOrEqual(extracted_at" in scan for scan in scans)
+
+
+def test_the_history_before_a_coins_first_offer_shrinks_to_one_row(spark):
+    prices = prices_frame(
+        spark, [q for coin in "ab" for q in on_runs(coin, range(1, 41), step=DAY)]
+    )
+    offers = prices_frame(
+        spark, [(c, START + d * DAY, 1) for c, d in [("a", 9.5), ("b", 29), ("b", 31)]]
+    )
+    found = rows_of(possible_quotes(prices, offers), "coin", "price_usd")
+    assert found == [("a", 10), ("b", 30), ("b", 31), ("b", 32)]
+
+
+def test_coins_that_share_their_newest_time_need_no_join(spark, plan_of):
+    quotes = [q for n in range(50) for q in on_runs(str(n), [1, 2, 3][: 2 + bool(n)], step=DAY)]
+    with configured(spark, {BROADCAST_BYTES.key: 200}):
+        changes = gold.price_changes(prices_frame(spark, quotes))
+    assert "SortMergeJoin" not in plan_of(changes)
+    assert rows_of(changes, "change_24h_pct") == [(50,)] * 49 + [(100,)]

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_same_rows, frame, rows_of, run_sql, to_arrow
+from tests.support import DAY, START, assert_same_rows, frame, history, rows_of, run_sql, to_arrow
 from tickmart.layers import bronze
 from tickmart.plans import streams, streams_sql
 from tickmart.schemas import BRONZE, PRICE_SNAPSHOTS, SILVER_PRICES, STAGED_PRICES
 from tickmart.sources import landing
 from tickmart.sources.inputs import stream_input
 from tickmart.sources.tables import Batch, Table
-from tickmart.streaming import ingest, marts
+from tickmart.streaming import ingest, marts, monitors
 
 TABLES = awkward.tables()
 
@@ -120,3 +120,57 @@ def test_a_polling_stream_takes_files_as_they_arrive(spark, awkward_dir, tmp_pat
         query.stop()
     expected = run_sql(streams_sql.DAILY_SUMMARY, awkward_dir)
     assert_same_rows(mart.read().drop("price_sum"), expected)
+
+
+def files_of(spark, folder, spec, batches):
+    """A stream that takes each of these lists of rows as one batch."""
+    arrivals = folder / f"{spec.name}.parquet"
+    arrivals.mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(to_arrow(spec, rows), arrivals / f"{number}.parquet")
+        os.utime(arrivals / f"{number}.parquet", (0, 1e9 + number))
+    return stream_input(spark, str(folder), spec, files_per_batch=1)
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """By table, the most folders that one scan has opened."""
+    most, scan = {}, Table._scan
+
+    def counting(table, version, folders):
+        most[table.spec.name] = max(most.get(table.spec.name, 0), len(folders))
+        return scan(table, version, folders)
+
+    monkeypatch.setattr(Table, "_scan", counting)
+    return most
+
+
+def test_waiting_prices_stay_at_thirty_days_and_a_late_row_counts(spark, tmp_path, folders_read):
+    days = [[day for day in range(5 * n, 5 * n + 5) if day != 64] for n in range(19)] + [[64]]
+    batches = [history(("a", START + day * DAY, day + 1) for day in some) for some in days]
+    mart = Table.open(spark, marts.LIVE_CHANGES)
+    marts.keep_changes(files_of(spark, tmp_path, SILVER_PRICES, batches), mart).awaitTermination()
+
+    looked_back = ["current_price", "price_24h_ago", "price_7d_ago", "price_30d_ago"]
+    assert rows_of(mart.read(), *looked_back) == [(95, 94, 88, 65)]
+    waiting = mart.beside(marts.WAITING_PRICES).read()
+    assert rows_of(waiting, "price_usd") == [(day + 1,) for day in range(65, 95)]
+    assert folders_read["waiting_prices"] <= 11
+
+
+def test_the_monitors_open_only_the_dates_that_a_batch_touches(spark, tmp_path, folders_read):
+    times = [START + 14 * n * DAY for n in range(4)]
+    prices = [
+        history([("a", time, 10)]) for time in times
+    ] + [history([("a", START + DAY / 8, 12)])]
+    alerts = Table.open(spark, monitors.SWING_ALERTS)
+    monitors.watch_swings(
+        files_of(spark, tmp_path, SILVER_PRICES, prices), alerts
+    ).awaitTermination()
+    assert rows_of(alerts.read(), "window_start") == [(START - DAY / 2,), (START,)]
+
+    staged = [[(n % 4, "a", 1.0, None, times[n % 4])] for n in range(5)]
+    health = Table.open(spark, monitors.FEED_HEALTH)
+    monitors.watch_feed(files_of(spark, tmp_path, STAGED_PRICES, staged), health).awaitTermination()
+    assert rows_of(health.read())[0] == (START, 2, 1, 0, 0)
+    assert folders_read["price_ranges"] == folders_read["seen_rows"] == 1

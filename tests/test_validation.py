@@ -51,6 +51,12 @@ def test_numbers_are_rounded_from_all_their_digits(spark):
         "1e999": "out_of_range",
         "-0.0": "non_positive",
         "15E-9": 2 * TICK,
+        "9.8765432112345678e8": price("987654321.12345678"),
+        "9.9999999999999999999e11": price("999999999999.99999999"),
+        "4.99999999999999999e-9": "non_positive",
+        "0." + "0" * 60 + "123456785e61": price("1.23456785"),
+        "1e-999999999999": "non_positive",
+        "0e999": "non_positive",
     }
     body = payload({number: f'{{"usd": {number}}}' for number in expected})
     assert verdicts(spark, body) == expected
@@ -62,6 +68,48 @@ def test_the_last_of_a_repeated_name_counts(spark):
     assert rows_of(flat, "coin", "price") == [("a", 3), ("b", None)]
 
 
+def test_an_extreme_member_costs_its_siblings_nothing(spark):
+    deep = "[" * 3_000 + '{"x": "]"}' + "]" * 3_000
+    extremes = {
+        '"deep": ' + deep: ("deep", None, deep),
+        f'"noted" : {{"x":{deep}, "usd":2}} ': ("noted", 2, f'{{"x":{deep}, "usd":2}}'),
+        '"digits": ' + "7" * 1_001: ("digits", None, "7" * 1_001),
+        f'"{"n" * 50_001}": 1': ("n" * 50_001, None, "1"),
+        '"' + "\\n" * 50_000 + '": 1': ("\n" * 50_000, None, "1"),
+        '"\\ud800": 1': ("\\ud800", None, "1"),
+    }
+    bodies = ["{" + member + ', "?": {"usd": 1}}' for member in extremes]
+    broken = [
+        body.replace("]]", "],]", 1) for body in bodies[:2]
+    ] + [bodies[0] * 2, bodies[0] + "}"]
+    found = entries.judge_entries(stamped(spark, *bodies, *broken))
+    assert rows_of(found, "snapshot_id", "coin", "price_usd", "raw_value") == sorted(
+        (number, *entry)
+        for number, extreme in enumerate(extremes.values())
+        for entry in (extreme, ("?", 1, '{"usd": 1}'))
+    )
+
+
+def test_a_payload_is_readable_exactly_if_a_strict_parser_takes_it(spark):
+    def names(body):
+        try:
+            return sorted(json.loads(body).keys())
+        except (ValueError, AttributeError):
+            return None
+
+    chance, bodies = random.Random(15), []
+    for inner in ['"\\u00e9\\""', '[[{"k": [-0.5e+3, {}]}, null]]'] * 1_500:
+        body = f'{{"a": {{"usd": 10, "x": [true, {inner}]}},\n "b":[] }}'
+        at = chance.randrange(len(body))
+        bodies.append(body[:at] + chance.choice([*'{}[]",:\\0e.- \t\0', ""]) + body[at + at % 2 :])
+    found = {}
+    for row in entries.explode_members(stamped(spark, *bodies)).orderBy("coin").collect():
+        known = found.setdefault(row.snapshot_id, [] if row.readable else None)
+        if row.coin is not None:
+            known.append(row.coin)
+    assert found == dict(enumerate(map(names, bodies)))
+
+
 def random_object(chance, names, value):
     """JSON text in which names may repeat, and may or may not be escaped."""
     chosen = chance.choices(names, k=chance.choice([0, 1, 2, 3, 50]))
@@ -100,7 +148,7 @@ def test_unreadable_payloads_are_quarantined_whole(spark):
     quarantine.set_aside_snapshots(table, stamped(spark, *bodies, " {}\n", '{"a": {"usd": "1"}}'))
     assert rows_of(table.read(), "snapshot_id", "coin", "reason", "raw_value") == [
         *((number, None, "bad_payload", body) for number, body in enumerate(bodies)),
-        (len(bodies) + 1, "a", "not_a_number", '{"usd":"1"}'),
+        (len(bodies) + 1, "a", "not_a_number", '{"usd": "1"}'),
     ]
 
 
@@ -124,6 +172,11 @@ def test_staged_rows_get_the_first_reason_that_applies(spark):
         (row_id, reason) for row_id, (_, _, reason) in enumerate(cases) if reason
     ]
 
+    later = frame(spark, schemas.STAGED_PRICES, [rows[5], (20, "b", 0.0, None, START)])
+    assert quarantine.set_aside_staged(table, later) == quarantine.Verdicts(0, 2, 1)
+    stored = dict(rows_of(table.read(), "row_id", "price"))
+    assert (len(stored), repr(stored[5]), repr(stored[20])) == (9, "-0.0", "0.0")
+
 
 def test_the_time_of_a_snapshot_falls_back_to_its_landing(spark, at_scale):
     # The session's zone skips this hour, which must not matter.

@@ -10,10 +10,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.layers import serving, silver
+from tickmart.layers import archive, migration, serving, silver
 from tickmart.layers.lake import MARTS, Lake
 from tickmart.plans.catalog import all_jobs
-from tickmart.schemas import SILVER, STAGED_PRICES
+from tickmart.schemas import COIN_WATCHLIST, SILVER, STAGED_PRICES
 from tickmart.session import build_session
 from tickmart.sources import landing
 from tickmart.sources.inputs import read_input, read_snapshots
@@ -34,6 +34,11 @@ def create(spark: SparkSession, options: Namespace) -> None:
     Lake(spark, options.lake).create(dict(options.seed))
 
 
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Import a database's CSV dumps of the snapshots, silver and the gold marts."""
+    print(migration.import_dump(spark, options.dump, options.lake))
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Load snapshots into bronze and silver, refresh all marts, and report what was written."""
     if options.data:
@@ -43,6 +48,9 @@ def run(spark: SparkSession, options: Namespace) -> None:
     else:
         snapshots = landing.read_responses(spark, options.responses, options.logical_date)
     lake = Lake(spark, options.lake).create()
+    if options.incremental:
+        print(lake.run_incremental(snapshots, options.wall_clock))
+        return
     print(lake.run(snapshots, options.wall_clock, options.since))
     # The totals read every table in full, which an incremental run is there to avoid.
     if options.since is None:
@@ -84,6 +92,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     silver.compact(Lake(spark, options.lake)["silver"])
 
 
+def retire(spark: SparkSession, options: Namespace) -> None:
+    """Move the coins that have left the watchlist from silver and the gold marts to archives."""
+    coins = archive.retired_coins(read_input(spark, options.data, COIN_WATCHLIST), options.by)
+    print(archive.retire(Lake(spark, options.lake), coins))
+
+
 def unused(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no table of a lake needs any more. Nothing is deleted."""
     for table in Lake(spark, options.lake).tables.values():
@@ -99,8 +113,8 @@ def prices(spark: SparkSession, options: Namespace) -> None:
 
 def history(spark: SparkSession, options: Namespace) -> None:
     """Show one coin's most recent daily summaries."""
-    daily = Lake(spark, options.lake)["daily"].read()
-    _deliver(serving.coin_history(daily, options.coin, options.days), options)
+    daily = Lake(spark, options.lake)["daily"]
+    _deliver(serving.stored_history(daily, options.coin, options.days), options)
 
 
 def movers(spark: SparkSession, options: Namespace) -> None:
@@ -110,7 +124,7 @@ def movers(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query over the seven tables."""
+    """Run a Spark SQL query over the tables of a lake."""
     Lake(spark, options.lake).create_views(dict(options.view))
     _deliver(spark.sql(options.query), options)
 
@@ -146,12 +160,14 @@ _JOB_OPTIONS = {
     "coin": (str, "the coin to show, or to measure the others against"),
     "zone": (str, "time zone of the reported dates"),
     "since": (_instant, "time from which loaded rows count as new"),
+    "retired_by": (_instant, "time by which a coin must have left the watchlist"),
     "held_out_from": (_instant, "time at which a model's training period ends"),
 }
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tickmart")
+    one_writer = "Only one command, a running ingest included, may write to a lake at a time."
+    parser = ArgumentParser(prog="tickmart", epilog=one_writer)
     parser.add_argument("--master", help="Spark master, such as local[8]")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -173,6 +189,8 @@ def _parser() -> ArgumentParser:
     creating = add(create, lake)
     creating.add_argument("--seed", **pairs, metavar=("TABLE", "PARQUET"), help="earlier rows")
 
+    add(migrate, lake).add_argument("--dump", required=True, help="holds a CSV folder per table")
+
     running = add(run, lake, since)
     source = running.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder that holds price_snapshots.parquet")
@@ -180,6 +198,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--responses", help="folder of bare responses, named <serial number>.json")
     running.add_argument("--logical-date", type=_instant, help="time that bare responses stand for")
     running.add_argument("--wall-clock", action="store_true", help="date prices by their landing")
+    running.add_argument(
+        "--incremental", action="store_true", help="restate only what these snapshots affect"
+    )
 
     loading = add(load, lake)
     loading.add_argument("--data", required=True, help="folder that holds staged_prices.parquet")
@@ -193,6 +214,9 @@ def _parser() -> ArgumentParser:
     add(replay, lake).add_argument("--into", required=True, help="lake that gets the silver table")
     add(export, lake).add_argument("--into", required=True, help="new folder for the JSON files")
     add(compact, lake)
+    retiring = add(retire, lake)
+    retiring.add_argument("--data", required=True, help="folder that holds coin_watchlist.parquet")
+    retiring.add_argument("--by", type=_instant, default=datetime.now(UTC), help="default: now")
     add(unused, lake)
 
     add(prices, lake, result)

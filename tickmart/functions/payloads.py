@@ -1,47 +1,131 @@
-"""Reading JSON whose shape cannot be trusted, through Spark's variant type.
+"""Splitting JSON objects whose shape cannot be trusted into the source text of their members.
 
-A typed ``from_json`` would void a whole document for one odd member, and would blur numbers,
-strings and booleans. Variants keep every member and its JSON type.
+Spark's JSON functions void a whole document for one odd member, read some numbers as doubles, and
+give no value back as it was written. Patterns keep every character, so prices are rounded from
+their own digits and refused values can be stored as they came.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MEMBERS = "map<string, variant>"
+# The grammar of RFC 8259. Every repetition is possessive, so no text makes a match backtrack.
+_BLANK = r"[ \t\n\r]*+"
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_SCALAR = rf"{_STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|true|false|null"
+_NAME = rf"{_STRING}{_BLANK}:{_BLANK}"
+# The backslash of half a surrogate pair, which stands for no character, and all that precedes it.
+_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\"
+
+# A pattern follows nested values only so far. The rare deeper documents are pruned first.
+_LEVELS = 4
+
+
+def _object(levels: int) -> str:
+    return rf'\{{{_BLANK}(?:{_NAME}{_value(levels - 1)}{_BLANK}(?:,{_BLANK}(?=")|(?=\}})))*+\}}'
+
 
+def _value(levels: int) -> str:
+    if not levels:
+        return f"(?>{_SCALAR})"
+    array = rf"\[{_BLANK}(?:{_value(levels - 1)}{_BLANK}(?:,{_BLANK}(?!\])|(?=\])))*+\]"
+    return f"(?>{_object(levels)}|{_SCALAR}|{array})"
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated name count. By default Spark refuses such a document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def is_shallow_object(text: str) -> Column:
+    """Whether ``text`` is exactly one valid JSON object that the patterns can follow to its end."""
+    return F.coalesce(F.col(text).rlike(rf"\A{_BLANK}{_object(_LEVELS)}{_BLANK}\z"), F.lit(False))
 
-def parse_sealed(text: str) -> Column:
-    """Parse ``[<text>, <hash of text>]``, to be opened by :func:`sealed_members`.
 
-    Spark's parser stops after the first value and ignores whatever follows. The hash is only
-    found in second place if the text is exactly one JSON value.
+def pruned(text: Column) -> Column:
+    """A second reading, in Python, for texts that may be objects nested too deeply for patterns.
+
+    For a valid object it gives ``shallow``, the object with its deepest containers emptied, and the
+    ``values`` of its members in full. Other texts give nulls. Only texts between braces are sent.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    fields = pa.struct({"shallow": pa.string(), "values": pa.list_(pa.string())})
+
+    @F.arrow_udf("shallow string, values array<string>")
+    def prune_all(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        found = pa.array([*map(_prune, distinct.dictionary.to_pylist()), (None, None)], fields)
+        return found.take(distinct.indices.fill_null(len(found) - 1))
 
+    bare = F.btrim(text, F.lit(" \t\n\r"))
+    return prune_all(F.when(bare.startswith("{") & bare.endswith("}"), bare))
 
-def sealed_members(parsed: str, text: str) -> Column:
-    """The members of the object that ``text`` holds, or null if it holds anything else."""
-    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(whole, F.try_variant_get(parsed, "$[0]", _MEMBERS))
 
+def members(text: Column) -> Column:
+    """The members of a valid, shallow object: decoded ``name``, ``place`` and ``value`` as written.
+
+    Of a repeated name, only the last member is given.
+    """
 
-def members(value: str) -> Column:
-    """The members of a variant as a map, or null if it is not an object."""
-    return F.try_variant_get(value, "$", _MEMBERS)
+    def parts(member: Column, place: Column) -> Column:
+        value = F.regexp_replace(member, rf"\A{_NAME}", "")
+        name = _decoded(F.regexp_extract(member, _STRING, 0))
+        return F.struct(name.alias("name"), place.alias("place"), value.alias("value"))
+
+    def last_of_each_name(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda own, at: ~own["name"].eqNullSafe(F.get(ordered, at + 1)["name"])
+        )
+
+    found = F.regexp_extract_all(text, F.lit(_NAME + _value(_LEVELS - 1)), 0)
+    return F.transform(F.array(F.sort_array(F.transform(found, parts))), last_of_each_name)[0]
+
+
+def field(value: str, name: str) -> Column:
+    """The last field of a member's value with this ASCII name, as written, or else null."""
+    spelt = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    inner = _value(_LEVELS - 2)
+    wanted = rf'"{spelt}"{_BLANK}:{_BLANK}({inner})'
+    fields = rf"\A(?:[{{,]{_BLANK}(?:{wanted}|{_NAME}{inner}){_BLANK})*+"
+    return F.nullif(F.regexp_extract(value, fields, 1), F.lit(""))
 
 
 def json_type(value: Column | str) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for an absent value."""
     names = F.expr(
-        """map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean',
-               'VOI', 'null', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
+        """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean',
+               'n', 'null')"""
     )
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    first = F.substring(value, 1, 1)
+    return F.when(first.isNotNull(), F.coalesce(F.try_element_at(names, first), F.lit("number")))
+
+
+def _decoded(string: Column) -> Column:
+    """The text of a JSON string. Half a surrogate pair stays an escape, so names stay distinct."""
+    whole = F.regexp_replace(string, _LONE_SURROGATE, r"$1\\\\")
+    plain = F.substring(string, F.lit(2), F.length(string) - 2)
+    return F.when(string.contains("\\"), F.get_json_object(whole, "$")).otherwise(plain)
+
+
+def _prune(text: str) -> tuple[str | None, list[str] | None]:
+    """Check a text's containers from the inside out, and empty those that lie too deep."""
+    container = re.compile(_value(_LEVELS))
+    open_parts: list[list[str]] = [[]]
+    values, value_start = [], None
+    for token in re.finditer(rf'{_STRING}|[^"{{}}\[\]:,]++|.', text):
+        part = token[0]
+        if part == '"':
+            return None, None
+        if len(open_parts) == 2 and part == ":":
+            value_start = token.end()
+        elif len(open_parts) == 2 and part in (",", "}"):
+            values.append(text[value_start : token.start()].strip(" \t\n\r"))
+        if part in ("{", "["):
+            open_parts.append([])
+        open_parts[-1].append(part)
+        if part in ("}", "]"):
+            closed = "".join(open_parts.pop())
+            if not open_parts or not container.fullmatch(closed):
+                return None, None
+            open_parts[-1].append(closed if len(open_parts) < _LEVELS else closed[0] + part)
+    if [len(parts) for parts in open_parts] != [1]:
+        return None, None
+    return open_parts[0][0], values

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.clock import read_as_utc
 from tickmart.operators.lookup import Lookup
-from tickmart.schemas import RUN_TIMES
+from tickmart.schemas import RUN_TIMES, WALL_CLOCK
 from tickmart.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,16 @@ def stamp(snapshots: DataFrame, wall_clock: bool = False) -> DataFrame:
         F.coalesce(*scheduled, read_as_utc("loaded_at")).alias("snapshot_ts"),
         F.coalesce(*sources, F.lit("loaded_at")).alias("time_source"),
         "loaded_at",
+        *RUN_TIMES,
     )
 
 
+def split_at(snapshots: DataFrame, landing_time: str) -> tuple[DataFrame, DataFrame]:
+    """The snapshots that landed before a time on the UTC wall clock, and the others."""
+    early = F.col("loaded_at") < F.lit(landing_time).cast(WALL_CLOCK)
+    return snapshots.where(early), snapshots.where(~early)
+
+
 def append(bronze: Table, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Append the rows whose ``snapshot_id`` is new, and return bronze's rows for all of the ids.
 

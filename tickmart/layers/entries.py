@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions import payloads
-from tickmart.functions.prices import not_finite, to_price
-from tickmart.schemas import PRICE
+from tickmart.functions.prices import PRICE_LIMIT, not_finite, to_price
 
 # Where a member of a snapshot keeps its price.
 PRICE_FIELD = "usd"
@@ -20,36 +19,38 @@ PRICE_FIELD = "usd"
 def explode_members(bronze: DataFrame) -> DataFrame:
     """One row per top-level member of each payload: its ``place``, ``coin`` and ``member``.
 
-    A payload without members keeps one row with those three null. ``readable`` tells the
-    empty object from a payload that is no JSON object at all.
+    ``raw_value`` is the member's value character for character, and ``member`` is the same but for
+    very deep parts. A payload without members keeps one row, whose ``raw_value`` is the payload.
+    ``readable`` tells the empty object from a payload that is no JSON object at all.
     """
-    payloads.allow_repeated_names(bronze.sparkSession)
+    payload, shallow = F.col("raw_json"), F.col("_is_shallow")
+    found = F.posexplode_outer(payloads.members(F.col("_object"))).alias("place", "_member")
     return (
-        bronze.withColumn("_parsed", payloads.parse_sealed("raw_json"))
-        .withColumn("_members", payloads.sealed_members("_parsed", "raw_json"))
-        .withColumn("readable", F.isnotnull("_members"))
-        .select(
+        _with_computed(bronze, _is_shallow=payloads.is_shallow_object("raw_json"))
+        .withColumn("_deep", payloads.pruned(F.when(~shallow, payload)))
+        .withColumn("_object", F.when(shallow, payload).otherwise(F.col("_deep.shallow")))
+        .select("*", found)
+        .selectExpr(
             *bronze.columns,
-            "readable",
-            F.posexplode_outer("_members").alias("place", "coin", "member"),
+            "_object IS NOT NULL AS readable",
+            "place",
+            "_member.name AS coin",
+            "_member.value AS member",
+            "coalesce(_deep.values[_member.place], _member.value, raw_json) AS raw_value",
         )
     )
 
 
 def judge_members(bronze: DataFrame) -> DataFrame:
     """:func:`explode_members` with ``price``, rounded ``price_usd`` and a ``reason`` if refused."""
-    quoted = (
-        explode_members(bronze)
-        .withColumn("_quote", F.try_variant_get("member", f"$.{PRICE_FIELD}", "variant"))
-        .withColumn("_type", payloads.json_type("_quote"))
-    )
-    is_number = F.col("_type") == "number"
-    typed = _with_computed(
-        quoted,
-        _quote_type=F.col("_type"),
-        price=F.when(is_number, F.try_variant_get("_quote", "$", "double")),
-        price_usd=F.when(is_number, F.try_variant_get("_quote", "$", PRICE.simpleString())),
-    )
+    quoted = _with_computed(explode_members(bronze), _quote=payloads.field("member", PRICE_FIELD))
+    quoted = quoted.withColumn("_quote_type", payloads.json_type("_quote"))
+    number = F.expr("if(_quote_type = 'number', double(_quote), NULL)")
+    priced = _with_computed(quoted, price=number)
+    # The digits themselves are rounded, unless an extreme exponent would make that endless work.
+    size = F.abs("price")
+    digits = F.when(size < 1e-9, "0").when(size <= PRICE_LIMIT, F.col("_quote"))
+    typed = _with_computed(priced, price_usd=to_price(digits))
     number_fault = F.expr(
         """CASE WHEN price <= 0 OR price_usd = 0 THEN 'non_positive'
                 WHEN price_usd IS NULL THEN 'out_of_range' END"""
@@ -62,7 +63,7 @@ def judge_members(bronze: DataFrame) -> DataFrame:
         .when(F.expr("_quote_type IS NULL OR _quote_type = 'null'"), "null_price")
         .otherwise("not_a_number")
     )
-    return typed.withColumn("reason", reason).drop("_quote", "_type", "_quote_type")
+    return typed.withColumn("reason", reason).drop("_quote", "_quote_type")
 
 
 def judge_entries(bronze: DataFrame) -> DataFrame:

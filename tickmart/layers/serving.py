@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.prices import ratio_order
 from tickmart.operators.series import Series
 from tickmart.operators.top import leaderboard
+from tickmart.sources.tables import Table
 from tickmart.sources.workspace import materialize
 
 
@@ -25,9 +27,23 @@ def coin_history(daily: DataFrame, coin: str, days: int = 30) -> DataFrame:
     return recent.select("summary_date", "coin", "position", *statistics)
 
 
+def stored_history(mart: Table, coin: str, days: int = 30) -> DataFrame:
+    """:func:`coin_history` from the written mart. Older folders are opened only as needed."""
+    dates, span = mart.dates(), max(days, 1)
+    while span < len(dates):
+        recent = mart.read(dates[-span:]).where(F.col("summary_date") >= dates[-span])
+        if recent.where(F.col("coin") == coin).count() >= days:
+            return coin_history(recent, coin, days)
+        span *= 4
+    return coin_history(mart.read(), coin, days)
+
+
 def top_movers(changes: DataFrame, count: int = 10) -> DataFrame:
-    """The coins with the highest 24-hour change. Coins without one come last."""
-    best = leaderboard(changes, count, F.desc_nulls_last("change_24h_pct"), F.asc("coin"))
+    """The coins with the highest 24-hour change, compared exactly. Coins without one come last."""
+    growth = F.when(F.col("price_24h_ago") > 0, ratio_order("current_price", "price_24h_ago"))
+    best = leaderboard(
+        changes.withColumn("growth", growth), count, F.desc_nulls_last("growth"), F.asc("coin")
+    )
     return best.select(
         "position", "coin", "current_price", "change_24h_pct", "change_7d_pct", "change_30d_pct"
     )

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import around_dates, utc_date, within
-from tickmart.layers.entries import PRICE_FIELD, judge_entries, judge_staged
+from tickmart.layers import quarantine
+from tickmart.layers.entries import PRICE_FIELD, judge_members, judge_staged
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series, in_chunks
-from tickmart.schemas import COUNT, PRICE_SUM, SILVER
+from tickmart.schemas import COUNT, PRICE_SUM, REAL, REJECTS, SILVER, TEXT
 from tickmart.sources.tables import Table
 from tickmart.sources.workspace import materialize_measured
 
@@ -45,8 +46,13 @@ def positive_series(prices: DataFrame) -> Series:
 
 
 def load_staged(silver: Table, staged: DataFrame) -> LoadReport:
-    """Insert the valid staged rows with a new key. The lowest ``row_id`` wins among them."""
-    offers = _first_offers(judge_staged(staged), "row_id")
+    """Insert the valid staged rows with a new key. The lowest ``row_id`` wins among them.
+
+    The refused rows go to the ledger of rejects beside silver.
+    """
+    raw = {"raw_value": F.lit(None).cast(TEXT), "raw_price": F.col("price")}
+    offers = _first_offers(judge_staged(staged).withColumns(raw), "row_id")
+    _keep_rejects(silver, "staged", offers)
     if not offers.measured["valid"]:
         return _report(offers, 0)
     fresh = offers.join(_nearby_rows(silver, offers), "anti")
@@ -54,29 +60,36 @@ def load_staged(silver: Table, staged: DataFrame) -> LoadReport:
     return _report(offers, silver.append(_as_silver(untraced)))
 
 
-def load_snapshots(silver: Table, bronze: DataFrame, any_order: bool = False) -> LoadReport:
+def load_snapshots(silver: Table, bronze: DataFrame, stream: str | None = None) -> LoadReport:
     """Insert the valid entries with a new key. The lowest ``snapshot_id`` wins among them.
 
-    With ``any_order`` it also wins across loads: a snapshot that was written first but arrives
-    second takes its keys back. Rows that came from no snapshot never change.
+    Refused entries and unreadable payloads go to the ledger of rejects beside silver.
+
+    The loads of one ``stream`` count as one: a snapshot that was written first but arrives second
+    takes its keys back from that stream's own rows. No other row ever changes.
     """
-    offers = _first_offers(judge_entries(bronze), "snapshot_id")
+    offers = _snapshot_offers(bronze)
+    _keep_rejects(silver, "snapshots", offers)
     if not offers.measured["valid"]:
         return _report(offers, 0)
-    holders = _nearby_rows(silver, offers).selectExpr(*KEY, "true AS held", "snapshot_id AS holder")
+    own_snapshot = F.when(F.col("stream_id") == F.lit(stream), F.col("snapshot_id"))
+    holders = _nearby_rows(silver, offers).select(
+        *KEY, F.lit(True).alias("held"), own_snapshot.alias("holder")
+    )
     contested = offers.join(holders, "left")
-    if any_order:
+    if stream is not None:
         contested, found = materialize_measured(
-            contested.where("held IS NULL OR snapshot_id < holder"), overtaken=F.count("held")
+            contested.where("coin IS NOT NULL AND (held IS NULL OR snapshot_id < holder)"),
+            overtaken=F.count("held"),
         )
         if found["overtaken"]:
-            silver.correct(_as_silver(contested.where("held")))
-    return _report(offers, silver.append(_as_silver(contested.where("held IS NULL"))))
+            silver.correct(_as_silver(contested.where("held"), stream))
+    return _report(offers, silver.append(_as_silver(contested.where("held IS NULL"), stream)))
 
 
 def replay(silver: Table, bronze: DataFrame) -> LoadReport:
     """Replace silver with what the bronze rows alone give."""
-    offers = _first_offers(judge_entries(bronze), "snapshot_id")
+    offers = _snapshot_offers(bronze)
     return _report(offers, silver.replace(_as_silver(offers.table)))
 
 
@@ -87,7 +100,7 @@ def compact(silver: Table) -> int:
     folder, and a read of one coin skips files by their statistics. Rows are moved as they are,
     and only the dates that gained rows since the last compaction are rewritten.
     """
-    layout = replace(silver.spec.in_date_folders("extracted_at"), rule="true")
+    layout = replace(silver.spec.in_date_folders("extracted_at"), rule="true", ranged=True)
     return silver.beside(layout).compact()
 
 
@@ -114,19 +127,35 @@ def to_documents(prices: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
     )
 
 
+def _snapshot_offers(bronze: DataFrame) -> Lookup:
+    judged = judge_members(bronze).where("coin IS NOT NULL OR NOT readable")
+    added = {"price_time": F.col("snapshot_ts"), "raw_price": F.lit(None).cast(REAL)}
+    return _first_offers(judged.withColumns(added), "snapshot_id")
+
+
 def _first_offers(judged: DataFrame, serial: str) -> Lookup:
     """The first valid row per key, with the counts and time span of the whole input.
 
-    Refused rows shrink to a single row without a key, so that one pass counts them too.
+    Each distinct refused row stays as a row without a key, so that one pass yields both.
     """
     valid = F.isnull("reason")
+    reject = {
+        "record_id": serial,
+        "refused_coin": "coin",
+        "price_time": "price_time",
+        "raw_value": "raw_value",
+    }
     offers = judged.groupBy(
         F.when(valid, F.col("coin")).alias("coin"),
         F.when(valid, F.col("price_time")).alias("extracted_at"),
+        "reason",
+        *(F.when(~valid, F.col(source)).alias(name) for name, source in reject.items()),
     ).agg(
         F.min_by("price_usd", serial).alias("price_usd"),
         F.min(serial).alias(serial),
-        F.count("*").alias("offered"),
+        F.first("raw_price").alias("raw_price"),
+        # An unreadable payload offers no entry.
+        F.expr("count_if(reason IS DISTINCT FROM 'bad_payload') AS offered"),
     )
     return Lookup(
         offers,
@@ -139,6 +168,11 @@ def _first_offers(judged: DataFrame, serial: str) -> Lookup:
     )
 
 
+def _keep_rejects(silver: Table, source: str, offers: Lookup) -> None:
+    rejects = offers.table.where("reason IS NOT NULL").withColumn("coin", F.col("refused_coin"))
+    quarantine.record_load(silver.beside(REJECTS).create(), source, rejects)
+
+
 def _nearby_rows(silver: Table, offers: Lookup) -> DataFrame:
     """The part of silver that can hold an offered key, judging by dates and times."""
     dates, first, last = (offers.measured[name] for name in ("dates", "first", "last"))
@@ -146,12 +180,13 @@ def _nearby_rows(silver: Table, offers: Lookup) -> DataFrame:
     return silver.read(dates).where(offered_times)
 
 
-def _as_silver(offers: DataFrame) -> DataFrame:
+def _as_silver(offers: DataFrame, stream: str | None = None) -> DataFrame:
     return offers.where("coin IS NOT NULL").withColumns(
         {
             "price_id": F.lit(None).cast(COUNT),
             "source": F.lit(DEFAULT_SOURCE),
             "loaded_at": F.current_timestamp(),
+            "stream_id": F.lit(stream).cast(TEXT),
         }
     )
 

@@ -44,7 +44,7 @@ def latest_with_lookbacks(
     if latest is None:
         latest = latest_by_key(rows, keys, time)
     newest = Lookup(latest.select(*keys, F.col(time).alias(NEWEST)), keys)
-    rows = newest.attach(rows.select(*keys, time, value))
+    rows = _with_newest(rows.select(*keys, time, value), newest)
     return lookbacks_from(rows, keys, time, value, horizons)
 
 
@@ -98,6 +98,20 @@ def join_as_of(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: st
     return Lookup(answers, position).attach(rows)
 
 
+def _with_newest(rows: DataFrame, newest: Lookup) -> DataFrame:
+    """Add each key's ``NEWEST`` time.
+
+    Most keys share one, that of the last run. If there are too many keys to broadcast, it becomes
+    a constant and only the exceptions are joined.
+    """
+    if newest.small:
+        return newest.attach(rows)
+    times = newest.table.groupBy(F.unix_micros(NEWEST).alias("micros")).count()
+    usual = F.timestamp_micros(F.lit(times.agg(F.max_by("micros", "count")).first()[0]))
+    exceptions = Lookup(newest.table.where(F.col(NEWEST) != usual), newest.keys)
+    return exceptions.attach(rows, "left").withColumn(NEWEST, F.coalesce(NEWEST, usual))
+
+
 def _standing_rows(slices: DaySlices, value: str) -> DataFrame:
     """The rows that are still the match when, on some day, the hours of another slice begin.
 

@@ -245,10 +245,13 @@ ASOF JOIN silver_prices p ON s.coin = p.coin AND price_time >= p.extracted_at
 WHERE s.price_usd >= 2 * p.price_usd OR 2 * s.price_usd <= p.price_usd
 """
 
-LOOKALIKE_NAMES = """
+# DuckDB has no case folding, so this holds only for names whose one special letter is the sharp s.
+LOOKALIKE_NAMES = r"""
 SELECT coin, first_value(coin) OVER (family ORDER BY count(*) DESC, coin) AS main_coin,
        count(*) OVER family AS spellings, count(*) AS records_count, max(extracted_at) AS last_seen
 FROM silver_prices GROUP BY coin
-WINDOW family AS (PARTITION BY lower(trim(nfc_normalize(coin), ' ')))
+WINDOW family AS (
+    PARTITION BY regexp_replace(
+        replace(lower(nfc_normalize(coin)), 'ß', 'ss'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
 QUALIFY spellings > 1
 """

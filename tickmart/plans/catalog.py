@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickmart.plans import audits, indicators, loads, market, marts, models, runs, streams
+from tickmart.plans import audits, indicators, loads, market, marts, models, runs, streams, upkeep
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by the name of its function, in the order in which data flows."""
     return {
         name: job
-        for module in (runs, loads, marts, audits, indicators, market, models, streams)
+        for module in (runs, loads, marts, upkeep, audits, indicators, market, models, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickmart import schemas
 from tickmart.layers import bronze, entries, quarantine, silver
+from tickmart.layers.lake import Lake
 from tickmart.sources import landing
-from tickmart.sources.inputs import open_copy, read_input, read_prices, read_snapshots
+from tickmart.sources.inputs import open_copy, read_input, read_prices, read_snapshots, seed_paths
 from tickmart.sources.tables import Table
 from tickmart.sources.workspace import new_folder
 
@@ -19,10 +19,9 @@ def bronze_append(
     """Append the responses to bronze in two loads, split by landing time, and return bronze."""
     table = Table.open(spark, schemas.BRONZE, root)
     rows = bronze.stamp(read_input(spark, data_dir, schemas.PRICE_SNAPSHOTS))
-    early = F.col("loaded_at") < F.lit(second_load).cast(schemas.WALL_CLOCK)
-    for load in (early, ~early):
-        bronze.append(table, rows.where(load))
-    return table.read()
+    for load in bronze.split_at(rows, second_load):
+        bronze.append(table, load)
+    return table.read().drop(*schemas.RUN_TIMES)
 
 
 def snapshot_flatten(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -60,6 +59,21 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str, root: str | None = N
     return table.read().select("snapshot_id", "coin", "snapshot_ts", "reason")
 
 
+def load_reject_ledger(
+    spark: SparkSession, data_dir: str, root: str | None = None, second_load: str = "2024-07-01"
+) -> DataFrame:
+    """Load the snapshots in two parts and then the staged rows, and return all that was refused.
+
+    Each reject comes once, under the number of the load that first met it, with its raw value.
+    """
+    lake = Lake(spark, root or new_folder(spark, "lake"))
+    lake.create(seed_paths(data_dir, schemas.SILVER_PRICES))
+    for snapshots in bronze.split_at(read_snapshots(spark, data_dir), second_load):
+        lake.load(snapshots)
+    silver.load_staged(lake["silver"], read_input(spark, data_dir, schemas.STAGED_PRICES))
+    return lake["rejects"].read().select("load_no", "record_id", "coin", "raw_value", "raw_price")
+
+
 def silver_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the history into sorted date folders, and return totals read back from them."""
     table = open_copy(spark, data_dir, schemas.SILVER_PRICES, root)

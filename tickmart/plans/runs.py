@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickmart.layers import bronze, incremental
 from tickmart.layers.lake import Lake
 from tickmart.schemas import SILVER_PRICES, STORED_CHANGES, STORED_DAILY, STORED_LATEST
 from tickmart.sources.inputs import read_snapshots, seed_paths
@@ -22,6 +26,35 @@ def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -
     return lake.coin_overview()
 
 
+def scheduled_run_incremental(
+    spark: SparkSession, data_dir: str, root: str | None = None, second_run: str = "2024-07-15"
+) -> DataFrame:
+    """A full run, and then one for the later snapshots that restates only what they touch.
+
+    Returns per coin the ``new_rows`` of the second run, and a control figure from each mart.
+    """
+    seeds = seed_paths(data_dir, SILVER_PRICES, STORED_LATEST, STORED_DAILY, STORED_CHANGES)
+    lake = Lake(spark, root or new_folder(spark, "lake")).create(seeds)
+    first, second = bronze.split_at(read_snapshots(spark, data_dir), second_run)
+    lake.run(first)
+    lake.run_incremental(second)
+
+    def per_coin(rows: DataFrame, figure: str) -> DataFrame:
+        return rows.groupBy("coin").agg(F.expr(figure))
+
+    parts = [
+        lake["metrics"].read().select("coin", "records_count"),
+        lake["latest"].read().select("coin", "price_usd"),
+        lake["changes"].read().select("coin", "change_24h_pct"),
+        per_coin(lake["daily"].read(), "CAST(sum(max_price) AS DECIMAL(38, 8)) AS daily_max_sum"),
+        per_coin(lake["analytics"].read(), "sum(ma_30) AS ma_30_sum"),
+    ]
+    figures = reduce(lambda left, right: left.join(right, "coin"), parts)
+    added = per_coin(incremental.prices_from(lake["silver"].read(), second), "count(*) AS new_rows")
+    both = figures.join(added, "coin", "left").fillna(0, "new_rows")
+    return both.select("coin", "new_rows", *figures.columns[1:])
+
+
 def standalone_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fill an empty lake without a scheduler, so prices get the time at which they landed.
 

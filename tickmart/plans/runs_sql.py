@@ -40,3 +40,27 @@ UNION ALL SELECT 'metrics', count(*), sum(low)
 """
 
 DAILY_MART_AFTER_LOAD = f"WITH {_LOADED_PRICES}, {DAILY} SELECT * FROM daily"
+
+FIGURES_AFTER_TWO_RUNS = f"""
+WITH {ENTRIES},
+offers AS (
+    SELECT coin, snapshot_ts AS extracted_at, price_usd, loaded_at >= '2024-07-15' AS is_new
+    FROM entries WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY coin, snapshot_ts ORDER BY is_new, snapshot_id) = 1),
+loaded AS (
+    SELECT coin, extracted_at, price_usd, false AS is_new FROM silver_prices
+    UNION ALL
+    SELECT * FROM offers ANTI JOIN silver_prices USING (coin, extracted_at)),
+{prices_from("loaded")}, {CHANGES}, {ROLLING}, {DAILY},
+sizes AS (
+    SELECT coin, count(*) FILTER (is_new) AS new_rows, count(*) AS records_count
+    FROM prices GROUP BY coin),
+highs AS (
+    SELECT coin, sum(max_price) AS daily_max_sum
+    FROM (FROM daily UNION ALL FROM stored_daily ANTI JOIN daily USING (summary_date, coin))
+    GROUP BY coin),
+averages AS (SELECT coin, sum(ma_30) AS ma_30_sum FROM rolling GROUP BY coin)
+SELECT coin, new_rows, records_count, current_price AS price_usd, change_24h_pct, daily_max_sum,
+       ma_30_sum
+FROM sizes JOIN changes USING (coin) JOIN highs USING (coin) JOIN averages USING (coin)
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.functions.clock import DAY, micros_between
+from tickmart.functions.clock import DAY, micros_between, within
 from tickmart.functions.prices import percent_change
 from tickmart.layers.entries import judge_staged
 from tickmart.layers.silver import price_series
-from tickmart.operators.asof import join_as_of
+from tickmart.operators.asof import join_as_of, latest_by_key
+from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series, running_max
 from tickmart.sources.workspace import materialize
 
@@ -57,7 +58,7 @@ def staged_jumps(staged: DataFrame, prices: DataFrame, factor: int = 2) -> DataF
         .selectExpr("row_id", "coin", "price_time AS extracted_at", "price_usd")
         .distinct()
     )
-    quotes = prices.selectExpr(
+    quotes = materialize(possible_quotes(prices, offers)).selectExpr(
         "coin", "extracted_at", "extracted_at AS silver_time", "price_usd AS silver_price"
     )
     price, known = F.col("price_usd"), F.col("silver_price")
@@ -69,6 +70,29 @@ def staged_jumps(staged: DataFrame, prices: DataFrame, factor: int = 2) -> DataF
     )
 
 
+def possible_quotes(prices: DataFrame, offers: DataFrame) -> DataFrame:
+    """The prices that can be the last one at or before an offer.
+
+    All that precedes a coin's first offer shrinks to its newest row before it is shuffled.
+    """
+    spans = Lookup(
+        offers.groupBy("coin").agg(
+            F.min("extracted_at").alias("start"), F.max("extracted_at").alias("end")
+        ),
+        ["coin"],
+        first=F.zeroifnull(F.min(F.unix_micros("start"))),
+        last=F.zeroifnull(F.max(F.unix_micros("end"))),
+    )
+    first, last, time = spans.measured["first"], spans.measured["last"], F.col("extracted_at")
+    rows = prices.select("coin", "extracted_at", "price_usd")
+    before_all = rows.where(time < F.timestamp_micros(F.lit(first)))
+    among = spans.attach(rows.where(within("extracted_at", first, last)))
+    own_time = F.when(time > F.col("start"), time).alias("own_time")
+    marked = among.where(time <= F.col("end")).select(*rows.columns, own_time)
+    both = marked.unionByName(before_all, allowMissingColumns=True)
+    return latest_by_key(both, ["coin", "own_time"], "extracted_at", "price_usd").drop("own_time")
+
+
 def _with_spike_direction(prices: DataFrame, factor: int) -> DataFrame:
     price, before, after = map(F.col, ["price_usd", "previous_price", "next_price"])
     above = _dwarfs(price, before, factor) & _dwarfs(price, after, factor)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions import payloads
-from tickmart.functions.clock import DAY, SECOND, micros_between, utc_date
+from tickmart.functions.clock import DAY, SECOND, around_dates, micros_between, utc_date
 from tickmart.functions.prices import PRICE_LIMIT
 from tickmart.layers.entries import explode_members, judge_entries, judge_members, judge_staged
 from tickmart.layers.silver import KEY
@@ -33,7 +33,7 @@ def run_counts(bronze: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     return (
-        offered.join(prices.selectExpr(*KEY, "true AS held"), KEY, "left")
+        _with_stored_price(offered, prices)
         .groupBy(F.col("extracted_at").alias("run_ts"))
         .agg(
             F.sum("snapshots").alias("snapshots"),
@@ -41,7 +41,7 @@ def run_counts(bronze: DataFrame, prices: DataFrame) -> DataFrame:
             F.sum("offers").alias("entries"),
             F.expr("sum(if(coin IS NULL, 0, offers)) AS valid_entries"),
             F.expr("sum(if(coin IS NULL, offers, 0)) AS rejected_entries"),
-            F.expr("count_if(coin IS NOT NULL AND held IS NULL) AS new_rows"),
+            F.expr("count_if(coin IS NOT NULL AND price_usd IS NULL) AS new_rows"),
         )
     )
 
@@ -77,24 +77,28 @@ def reconcile(bronze: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("coin", F.col("price_time").alias("extracted_at"))
         .agg(F.min_by("price_usd", "snapshot_id").alias("raw_price"))
     )
-    return (
-        raw.join(prices.select(*KEY, "price_usd"), KEY, "full")
-        .groupBy(utc_date("extracted_at").alias("price_date"))
+    day = utc_date("extracted_at").alias("price_date")
+    matched = (
+        _with_stored_price(raw, prices)
+        .groupBy(day)
         .agg(
             F.expr("count_if(raw_price = price_usd) AS equal_keys"),
             F.expr("count_if(raw_price != price_usd) AS different_keys"),
             F.expr("count_if(price_usd IS NULL) AS bronze_only_keys"),
-            F.expr("count_if(raw_price IS NULL) AS silver_only_keys"),
         )
     )
+    both = matched.join(prices.groupBy(day).count(), "price_date", "full").fillna(0)
+    return both.selectExpr(
+        *matched.columns, "count - equal_keys - different_keys AS silver_only_keys"
+    )
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
     """Which fields and JSON types the entries have, how often and since when."""
-    fields = explode_members(bronze).select(
-        "coin", "loaded_at", F.explode(payloads.members("member")).alias("field_name", "field")
-    )
-    return fields.groupBy("field_name", payloads.json_type("field").alias("json_type")).agg(
+    objects = explode_members(bronze).where(payloads.json_type("member") == "object")
+    fields = objects.select("coin", "loaded_at", F.inline(payloads.members(F.col("member"))))
+    kind = F.col("name").alias("field_name"), payloads.json_type("value").alias("json_type")
+    return fields.groupBy(*kind).agg(
         F.count("*").alias("entries"),
         F.count_distinct("coin").alias("coins"),
         F.min("loaded_at").alias("first_seen"),
@@ -165,3 +169,10 @@ def delay_profile(prices: DataFrame) -> DataFrame:
             (F.max(delay) / SECOND).alias("max_delay_seconds"),
         )
     )
+
+
+def _with_stored_price(offers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add silver's ``price_usd`` for each key, or null. Only the offered dates are read."""
+    offered = Lookup(offers, KEY, dates=F.collect_set(utc_date("extracted_at")))
+    nearby = prices.where(around_dates("extracted_at", offered.measured["dates"]))
+    return offered.join(nearby.select(*KEY, "price_usd"), "left")

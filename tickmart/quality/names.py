@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ def lookalikes(prices: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf(TEXT)
-    def composed(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(names, form="NFC")
+    def plain(names: pa.Array) -> pa.Array:
+        return pa.array([name and _folded(name) for name in names.to_pylist()], pa.string())
 
     coins = materialize(
         prices.groupBy("coin")
         .agg(F.count("*").alias("records_count"), F.max("extracted_at").alias("last_seen"))
-        .withColumn("plain_name", F.lower(F.trim(composed("coin"))))
+        .withColumn("plain_name", plain("coin"))
     )
     most_rows_first = F.struct(-F.col("records_count"), "coin")
     families = coins.groupBy("plain_name").agg(
@@ -34,3 +35,8 @@ def lookalikes(prices: DataFrame) -> DataFrame:
     )
     found = Lookup(families.where("spellings > 1"), ["plain_name"]).attach(coins)
     return found.select("coin", "main_coin", "spellings", "records_count", "last_seen")
+
+
+def _folded(name: str) -> str:
+    """Unicode's form for caseless matching, without outer white space of any kind."""
+    return normalize("NFKC", normalize("NFKD", name).casefold()).strip()

@@ -31,6 +31,8 @@ class TableSpec:
         order: columns by which each file is sorted; a leading ``-`` means descending.
         dated_by: date or timestamp column whose UTC date picks a row's folder.
         folder_days: number of dates that share a folder. It is fixed when the table is created.
+        ranged: whether the files of a date hold separate ranges of ``order``. Finding those takes
+            a second pass, so it suits rows that are merely read and not computed.
     """
 
     name: str
@@ -40,6 +42,7 @@ class TableSpec:
     order: tuple[str, ...] = ()
     dated_by: str | None = None
     folder_days: int = 1
+    ranged: bool = False
 
     def in_date_folders(self, column: str, days: int | None = None) -> TableSpec:
         """The same table, written to a folder per date of ``column`` or per so many ``days``."""
@@ -55,7 +58,7 @@ def _filled(*names: str) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in names)
 
 
-# The seven tables of a lake.
+# The seven tables of a lake, and its ledger of rejects.
 
 BRONZE = TableSpec(
     "bronze",
@@ -65,6 +68,8 @@ BRONZE = TableSpec(
         snapshot_ts=INSTANT,
         time_source=TEXT,
         loaded_at=WALL_CLOCK,
+        logical_date=INSTANT,
+        interval_start=INSTANT,
     ),
     key=("snapshot_id",),
     rule=_filled("snapshot_id", "snapshot_ts", "loaded_at"),
@@ -79,10 +84,11 @@ _PRICE_HISTORY = dict(
     loaded_at=INSTANT,
 )
 
-# Rows taken over from an earlier store keep its price_id. Rows made from a snapshot name it.
+# Rows taken over from an earlier store keep its price_id. Rows made from a snapshot name it, and
+# those that a stream inserted name the stream.
 SILVER = TableSpec(
     "silver",
-    columns(**_PRICE_HISTORY, snapshot_id=COUNT),
+    columns(**_PRICE_HISTORY, snapshot_id=COUNT, stream_id=TEXT),
     key=("coin", "extracted_at"),
     rule=_filled("coin", "source", "extracted_at", "loaded_at") + " AND price_usd > 0",
     order=("coin", "-extracted_at"),
@@ -110,6 +116,8 @@ DAILY = TableSpec(
     rule=_filled(
         "summary_date", "coin", "min_price", "max_price", "avg_price", "volatility", "records_count"
     ),
+    order=("coin",),
+    dated_by="summary_date",
 )
 
 CHANGES = TableSpec(
@@ -149,7 +157,24 @@ ANALYTICS = TableSpec(
         volatility_30=REAL,
     ),
     key=("coin", "extracted_at"),
-    folder_days=7,
+    order=("coin", "extracted_at"),
+    dated_by="extracted_at",
+)
+
+# What the silver loads refused. The input is 'snapshots' or 'staged'.
+REJECTS = TableSpec(
+    "rejects",
+    columns(
+        load_no=T.IntegerType(),
+        input=TEXT,
+        record_id=COUNT,
+        coin=TEXT,
+        price_time=INSTANT,
+        reason=TEXT,
+        raw_value=TEXT,
+        raw_price=REAL,
+    ),
+    key=("input", "record_id", "coin"),
 )
 
 # Input tables: ``<name>.parquet`` in a data folder.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,13 @@ def shared_listing(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    """When the file with this encoded URI was last written."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 

@@ -15,7 +15,7 @@ from tickmart.schemas import PRICE_SNAPSHOTS, SILVER_PRICES, TableSpec
 from tickmart.sources.tables import Table
 
 # By input table: the table of a lake that holds the same rows.
-_IN_LAKE = {
+IN_LAKE = {
     PRICE_SNAPSHOTS: schemas.BRONZE,
     SILVER_PRICES: schemas.SILVER,
     schemas.STORED_LATEST: schemas.LATEST,
@@ -30,17 +30,17 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
 
 def seed_paths(data_dir: str, *inputs: TableSpec) -> dict[str, str]:
     """The paths of input tables, by the tables of a lake that can start as copies of them."""
-    return {_IN_LAKE[spec].name: input_path(data_dir, spec) for spec in inputs}
+    return {IN_LAKE[spec].name: input_path(data_dir, spec) for spec in inputs}
 
 
 def open_copy(spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None) -> Table:
     """A table under ``root`` that can be written, and that starts as a copy of an input table."""
-    return Table.open(spark, _IN_LAKE[spec], root, seed=input_path(data_dir, spec))
+    return Table.open(spark, IN_LAKE[spec], root, seed=input_path(data_dir, spec))
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """An input table with its declared schema, from a data folder or a lake."""
-    if spec in _IN_LAKE and (table := Table(spark, data_dir, _IN_LAKE[spec])).exists():
+    if spec in IN_LAKE and (table := Table(spark, data_dir, IN_LAKE[spec])).exists():
         rows = _as_snapshots(table.read()) if spec == PRICE_SNAPSHOTS else table.read()
         return rows.select(*spec.schema.names)
     return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
@@ -81,10 +81,6 @@ def file_stream(spark: SparkSession, spec: TableSpec, files_per_batch: int) -> D
 
 
 def _as_snapshots(bronze: DataFrame) -> DataFrame:
-    """Put each bronze row's time back into the run time that it came from."""
-    return bronze.withColumns(
-        {
-            name: F.when(F.col("time_source") == name, F.col("snapshot_ts"))
-            for name in schemas.RUN_TIMES
-        }
-    )
+    """Give each bronze row its run times, unless it was dated by its landing in spite of them."""
+    scheduled = F.col("time_source") != "loaded_at"
+    return bronze.withColumns({name: F.when(scheduled, F.col(name)) for name in schemas.RUN_TIMES})

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmart.functions.clock import utc_date
 from tickmart.schemas import COUNT, INSTANT, PRICE_SNAPSHOTS, TEXT, columns
-from tickmart.sources.files import shared_listing
+from tickmart.sources.files import modified_at, shared_listing
 from tickmart.sources.inputs import file_stream
 
 EXPORT_SCHEMA = columns(
@@ -55,17 +56,19 @@ def read_responses(
     """Snapshots from bare response bodies, saved one per file as ``<serial number>.json``.
 
     The serial number becomes ``snapshot_id`` and the file's modification time ``loaded_at``.
-    Spark does not read files of zero bytes, so an empty body gives no snapshot.
+    A file of zero bytes is a snapshot with an empty body.
     """
-    bodies = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    options = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+    filled = spark.read.text(folder, wholetext=True, **options).selectExpr(
+        "value", "_metadata.file_name AS name", "_metadata.file_modification_time AS saved_at"
     )
-    name = F.col("_metadata.file_name")
+    bodies = filled.unionByName(_empty_files(spark.read.load(folder, "binaryFile", **options)))
+    name = F.col("name")
     serial = F.regexp_extract(name, r"^(\d+)\.json$", 1).try_cast("bigint")
     misnamed = F.raise_error(F.concat(F.lit("Expected <serial number>.json, found "), name))
     saved_at = F.expr(
         """TIMESTAMP_NTZ '1970-01-01 00:00:00'
-           + INTERVAL '0.000001' SECOND * unix_micros(_metadata.file_modification_time)"""
+           + INTERVAL '0.000001' SECOND * unix_micros(saved_at)"""
     )
     return bodies.select(
         F.coalesce(serial, misnamed).alias("snapshot_id"),
@@ -86,6 +89,16 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return _read_dated(spark, folder, EXPORT_SCHEMA)
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan but gives no row for, as they have no bytes."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    named = listed.withColumn("name", F.substring_index("uri", "/", -1))
+    skipped = named.join(scan.selectExpr("_metadata.file_name AS name"), "name", "anti").collect()
+    rows = [("", file.name, modified_at(spark, file.uri)) for file in skipped]
+    return spark.createDataFrame(rows, columns(value=TEXT, name=TEXT, saved_at=INSTANT))
+
+
 def _read_dated(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     with shared_listing(spark):
         return spark.read.schema(schema).options(**_READ_OPTIONS).json(folder)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -123,6 +123,10 @@ class Table:
     def has_files(self) -> bool:
         return bool(self.version().folders)
 
+    def dates(self) -> list[date]:
+        """The first date of each date folder, in ascending order."""
+        return sorted({day for name in self.version().folders if (day := _date_of(name))})
+
     def unused_folders(self) -> list[str]:
         """The folders that no current row comes from: superseded, failed, or being written."""
         files, current = Folder(self.spark, self.path), set(self.version().folders)
@@ -163,6 +167,19 @@ class Table:
         merged = upsert(self._scan(version, folders), rows, self.spec.key, when_matched)
         return self._exchange(version, folders, merged, batch)
 
+    def rewrite(
+        self,
+        dates: Collection[date],
+        change: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> int:
+        """Replace the rows in the folders of these dates by what ``change`` makes of them."""
+        version = self.version()
+        if version.has_taken(batch):
+            return 0
+        folders = self._folders_for(version, dates)
+        return self._exchange(version, folders, change(self._scan(version, folders)), batch)
+
     def correct(self, rows: DataFrame) -> int:
         """Upsert a few rows, rewriting only the folders in which their keys are found."""
         version, key = self.version(), list(self.spec.key)
@@ -242,7 +259,7 @@ class Table:
         if partitions:
             rows = rows.withColumn(_DATE_FOLDER, self._folder_date())
             # Either way a large date is split over tasks and a small one gets a single file.
-            if order:
+            if spec.ranged:
                 rows = rows.repartitionByRange(_DATE_FOLDER, *order)
             else:
                 rows = rows.hint("rebalance", _DATE_FOLDER)
@@ -272,6 +289,12 @@ class Table:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(content, indent=1))
 
 
+def folder_date() -> Column:
+    """The date of the folder from which a table's row is being read, or null if it has none."""
+    named = F.regexp_extract("_metadata.file_path", f"/{_DATE_FOLDER}=([^/]+)/[^/]*$", 1)
+    return named.try_cast(DATE)
+
+
 def _date_of(folder: str) -> date | None:
     """The first date of a date folder; ``None`` for a folder that may hold any date."""
     _, _, day = folder.partition(f"/{_DATE_FOLDER}=")

@@ -25,11 +25,12 @@ def keep_silver(
 ) -> StreamingQuery:
     """Append each arriving snapshot to bronze once, and insert its new valid prices into silver.
 
-    The lowest ``snapshot_id`` gives a key its price, in whichever batch it arrives.
+    Among the stream's snapshots, the lowest ``snapshot_id`` gives a new key its price, in whichever
+    batch it arrives. Prices that other loads have written never change.
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         stored = bronze.append(bronze_table, bronze.stamp(spread_snapshots(rows)), batch)
-        silver.load_snapshots(silver_table, stored, any_order=True)
+        silver.load_snapshots(silver_table, stored, batch.stream)
 
     return start(snapshots, silver_table, apply, every)

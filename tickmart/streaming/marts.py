@@ -6,8 +6,7 @@ The results equal those of the batch jobs, whatever the order of arrival and the
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
-from operator import or_
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmart import schemas
-from tickmart.functions.clock import micros_between, utc_date, within
+from tickmart.functions.clock import DAY, micros_between, utc_date
 from tickmart.functions.prices import exact_mean, price_summary, relative_change
 from tickmart.layers.analytics import LONG_WINDOW, WINDOWS
 from tickmart.layers.entries import judge_staged
@@ -24,6 +23,7 @@ from tickmart.operators.lookup import Lookup
 from tickmart.operators.top import first_rows
 from tickmart.schemas import COUNT, INSTANT, PRICE, TEXT, TableSpec, columns
 from tickmart.sources.tables import Batch, Table
+from tickmart.sources.workspace import materialize, materialize_measured
 from tickmart.streaming.runner import start
 
 # Wide enough for a day of the highest prices, and narrow enough to be added without rounding.
@@ -39,16 +39,20 @@ LIVE_CHANGES = schemas.CHANGES.extended(
     "live_changes", **{f"time_{name}": INSTANT for name in HORIZONS}
 )
 LIVE_ROLLING = replace(
-    schemas.ANALYTICS.extended("live_rolling", recent=T.ArrayType(_QUOTE)), key=("coin",)
+    schemas.ANALYTICS.extended("live_rolling", recent=T.ArrayType(_QUOTE)),
+    key=("coin",),
+    order=(),
+    dated_by=None,
 )
 
-# Prices that were too young for the longest look-back when they arrived.
-_WAITING_PRICES = TableSpec(
+# The prices that their coin's longest look-back has not reached yet.
+WAITING_PRICES = TableSpec(
     "waiting_prices",
     columns(coin=TEXT, extracted_at=INSTANT, price_usd=PRICE),
     order=("extracted_at",),
-)
-_OBSERVATION = _WAITING_PRICES.schema.names
+).in_date_folders("extracted_at", days=3)
+_OBSERVATION = WAITING_PRICES.schema.names
+_LONGEST = max(HORIZONS.values())
 
 
 def keep_latest(staged: DataFrame, mart: Table, every: str | None = None) -> StreamingQuery:
@@ -82,21 +86,32 @@ def keep_changes(prices: DataFrame, mart: Table, every: str | None = None) -> St
     """Keep the 24-hour, 7-day and 30-day changes of the coins that each batch touches.
 
     A coin's look-back times only move forward. A new match is therefore the old one, a row of the
-    batch, or a waiting row that the look-back has just moved past.
+    batch, or a waiting row that the look-back has just moved past. A batch opens only the date
+    folders of those rows, and drops the rows that the longest look-back has passed.
     """
-    waiting = mart.beside(_WAITING_PRICES).create()
-    still_young = micros_between("arrived", "extracted_at") < max(HORIZONS.values())
+    waiting = mart.beside(WAITING_PRICES).create()
+    still_young = micros_between("extracted_at", "newest") < _LONGEST
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        candidates = rows
+        candidates, passed_dates = rows, set()
         if mart.has_files():
-            candidates = rows.unionByName(_earlier_candidates(rows, mart.read(), waiting.read()))
-        matches = Lookup(lookbacks(candidates), ["coin"])
-        arrivals = matches.attach(rows.toDF("coin", "arrived", "price"))
-        young = arrivals.where(still_young).select("coin", "arrived", "price")
-        waiting.append(young.toDF(*_OBSERVATION), batch)
+            earlier, passed_dates = _earlier_candidates(rows, mart.read(), waiting)
+            candidates = rows.unionByName(earlier)
+        matches = materialize(lookbacks(candidates))
         times = [f"time_{name}" for name in HORIZONS]
-        mart.upsert(stamped(matches.table.select("coin", *change_columns(), *times)), batch)
+        # The mart goes first: once it has this batch, a replay needs no row that is dropped below.
+        mart.upsert(stamped(matches.select("coin", *change_columns(), *times)), batch)
+
+        newest = Lookup(matches.selectExpr("coin", "extracted_at AS newest"), ["coin"])
+        young, found = materialize_measured(
+            newest.attach(rows).where(still_young), dates=F.collect_set(utc_date("extracted_at"))
+        )
+
+        def renew(stored: DataFrame) -> DataFrame:
+            kept = newest.attach(stored, "left").where(F.isnull("newest") | still_young)
+            return kept.unionByName(young)
+
+        waiting.rewrite(passed_dates.union(found["dates"]), renew, batch)
 
     return start(prices.select(*_OBSERVATION), mart, apply, every)
 
@@ -138,22 +153,40 @@ def _pooled_summary() -> dict[str, Column]:
     }
 
 
-def _earlier_candidates(rows: DataFrame, stored: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The rows of earlier batches that can be a match for the coins in ``rows``."""
+def _earlier_candidates(
+    rows: DataFrame, stored: DataFrame, waiting: Table
+) -> tuple[DataFrame, set[date]]:
+    """The rows of earlier batches that can be a match for the coins in ``rows``.
+
+    Also gives the dates that the longest look-back of some coin moves over.
+    """
     touched = Lookup(
         rows.groupBy("coin").agg(F.max("extracted_at").alias("arrived")).join(stored, "coin"),
         ["coin"],
-        first=F.zeroifnull(F.min(F.unix_micros("snapshot_time"))),
-        last=F.zeroifnull(F.max(F.unix_micros("arrived"))),
+        steps=F.collect_set(
+            F.when(
+                F.col("arrived") > F.col("snapshot_time"),
+                F.array(utc_date("snapshot_time"), utc_date("arrived")),
+            )
+        ),
     )
     pairs = ["snapshot_time, current_price", *(f"time_{n}, price_{n}_ago" for n in HORIZONS)]
     old_matches = touched.table.selectExpr(
         "coin", f"stack({len(pairs)}, {', '.join(pairs)}) AS (extracted_at, price_usd)"
     )
-    first, last = touched.measured["first"], touched.measured["last"]
-    moved_past = [within("extracted_at", first - span, last - span) for span in HORIZONS.values()]
-    passed = touched.attach(waiting.where(reduce(or_, moved_past)), "semi")
-    return old_matches.dropna().unionByName(passed)
+
+    def dates_moved_over(span: int) -> set[date]:
+        """No waiting row is newer than its coin's stored time, however long the coin was silent."""
+        back = span // DAY
+        return {
+            old + timedelta(days=ahead - back)
+            for old, new in touched.measured["steps"]
+            for ahead in range(min((new - old).days, back) + 1)
+        }
+
+    dates = set().union(*map(dates_moved_over, HORIZONS.values()))
+    passed = touched.attach(waiting.read(dates), "semi")
+    return old_matches.dropna().unionByName(passed), dates_moved_over(_LONGEST)
 
 
 def _newest_statistics(rows: DataFrame) -> DataFrame:

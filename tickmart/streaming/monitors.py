@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmart.functions.clock import micros_between, run_at_or_before, run_time
+from tickmart.functions.clock import RUN_INTERVAL, micros_between, run_at_or_before, run_time
 from tickmart.functions.prices import percent_change
 from tickmart.layers.entries import judge_staged
 from tickmart.operators.lookup import Lookup
@@ -37,12 +39,22 @@ SWING_ALERTS = TableSpec(
     key=("coin", "window_start"),
 ).in_date_folders("window_start", days=28)
 
-# Logs that each batch appends to. Later batches read only the runs that they touch.
-_SEEN_ROWS = TableSpec("seen_rows", columns(run=COUNT, row_id=COUNT))
-_PRICE_RANGES = TableSpec(
+# What late rows may still need. A batch opens and rewrites only the dates of the runs it touches.
+SEEN_ROWS = TableSpec(
+    "seen_rows", columns(run=COUNT, run_start=INSTANT, row_id=COUNT), key=("row_id",)
+).in_date_folders("run_start")
+PRICE_RANGES = TableSpec(
     "price_ranges",
-    columns(coin=TEXT, run=COUNT, low_price=PRICE, high_price=PRICE, records_count=COUNT),
-)
+    columns(
+        coin=TEXT,
+        run=COUNT,
+        run_start=INSTANT,
+        low_price=PRICE,
+        high_price=PRICE,
+        records_count=COUNT,
+    ),
+    key=("coin", "run"),
+).in_date_folders("run_start", days=7)
 
 
 def watch_feed(staged: DataFrame, health: Table, every: str | None = None) -> StreamingQuery:
@@ -50,7 +62,7 @@ def watch_feed(staged: DataFrame, health: Table, every: str | None = None) -> St
 
     Only ``deliveries`` counts a row again when a copy of it arrives, however much later.
     """
-    seen = health.beside(_SEEN_ROWS).create()
+    seen = health.beside(SEEN_ROWS).create()
     added = {name: F.expr(f"old.{name} + new.{name}") for name in _COUNTS}
 
     def apply(rows: DataFrame, batch: Batch) -> None:
@@ -66,7 +78,7 @@ def watch_feed(staged: DataFrame, health: Table, every: str | None = None) -> St
         )
         # In this order, a replayed batch can never take its own rows for copies.
         health.upsert(counts, batch, added)
-        seen.append(rows, batch)
+        seen.upsert(_with_run_start(rows.select("run", "row_id").distinct()), batch)
 
     deliveries = judge_staged(staged).select(
         "row_id",
@@ -85,14 +97,19 @@ def watch_swings(
     Windows start at every scheduled time. More rows can only widen a range of silver prices, so
     a late row raises or updates an alert and never withdraws one.
     """
-    ranges = alerts.beside(_PRICE_RANGES).create()
+    ranges = alerts.beside(PRICE_RANGES).create()
     low, high = F.col("low_price"), F.col("high_price")
     details = {"window_start": run_time(F.col("window")), "swing_pct": percent_change(high, low)}
+    widened = {
+        "low_price": F.least("old.low_price", "new.low_price"),
+        "high_price": F.greatest("old.high_price", "new.high_price"),
+        "records_count": F.expr("old.records_count + new.records_count"),
+    }
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         is_first = not ranges.has_files()
-        ranges.append(_widest(rows, "run"), batch)
-        known = _in_windows(ranges.read()) if is_first else _touched_windows(ranges.read(), rows)
+        ranges.upsert(_with_run_start(_widest(rows, "run")), batch, widened)
+        known = _in_windows(ranges.read()) if is_first else _touched_windows(ranges, rows)
         swings = _widest(known, "window").where((low > 0) & (high >= low * ratio))
         alerts.upsert(swings.withColumns(details), batch)
 
@@ -111,11 +128,21 @@ def _mark_repeats(rows: DataFrame, seen: Table) -> DataFrame:
     if not seen.has_files():
         return rows.withColumn("repeated", F.lit(False))
     arrived = Lookup(rows, ["row_id"], runs=F.collect_set("run"))
-    earlier = arrived.matches_in(seen.read().where(F.col("run").isin(arrived.measured["runs"])))
+    earlier = arrived.matches_in(_read_runs(seen, arrived.measured["runs"]))
     repeats = earlier.selectExpr("row_id", "true AS repeated").distinct()
     return arrived.table.join(repeats, "row_id", "left").fillna(False, "repeated")
 
 
+def _with_run_start(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_start", run_time(F.col("run")))
+
+
+def _read_runs(table: Table, runs: Iterable[int]) -> DataFrame:
+    runs = sorted(runs)
+    dates = {date(1970, 1, 1) + timedelta(microseconds=run * RUN_INTERVAL) for run in runs}
+    return table.read(dates).where(F.col("run").isin(runs))
+
+
 def _widest(ranges: DataFrame, period: str) -> DataFrame:
     return ranges.groupBy("coin", period).agg(
         F.min("low_price").alias("low_price"),
@@ -129,9 +156,9 @@ def _in_windows(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("window", F.expr("explode(array(run - 1, run))"))
 
 
-def _touched_windows(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+def _touched_windows(ranges: Table, rows: DataFrame) -> DataFrame:
     """All ranges in the coins' windows that hold one of ``rows``."""
     key = ["coin", "window"]
     touched = Lookup(_in_windows(rows).select(*key).distinct(), key, starts=F.collect_set("window"))
     runs = {start + half for start in touched.measured["starts"] for half in (0, 1)}
-    return touched.matches_in(_in_windows(ranges.where(F.col("run").isin(runs))))
+    return touched.matches_in(_in_windows(_read_runs(ranges, runs)))
