@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply all stages to ``documents``. Each result is written to shared storage and reread."""
     folder, docs = new_folder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
