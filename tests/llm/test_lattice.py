@@ -44,7 +44,8 @@ def test_a_unigram_model_without_byte_pieces_follows_the_library_too(spark, tabl
     del model.pieces[3:259]
     for piece in model.pieces[3:]:
         piece.score = -rng.uniform(4, 12)
-    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = layout.TrainerSpec.UNIGRAM, False
+    model.trainer_spec.model_type = layout.TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = False
     model.normalizer_spec.remove_extra_whitespaces = True
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
 

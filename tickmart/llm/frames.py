@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
@@ -11,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import text
+from tickmart.llm import arrays, text
 from tickmart.session import configured
 from tickmart.sources.workspace import materialize
 
 _MAX_LABELS = 4_096
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Free the shuffle files of each step as soon as its result is checkpointed or collected."""
@@ -28,6 +32,34 @@ def task_count(spark: SparkSession, total: int | None, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-(total or 0) // per_task))
 
 
+def map_numbered(
+    rows: DataFrame,
+    number: str,
+    groups: int,
+    compute: Callable[[Batches], Batches],
+    schema: str,
+    *order: Column | str,
+) -> DataFrame:
+    """Stream each of the ``groups``, which column ``number`` counts from 0, through ``compute``.
+
+    Groups are dealt to tasks in turn, so tasks are even however few groups there are. Their size
+    bounds a task's memory, while the session's shuffle partitions bound the number of tasks.
+    """
+
+    def each_group(batches: Batches) -> Batches:
+        parts = (
+            batch[start:end]
+            for batch in batches
+            for start, end in itertools.pairwise(arrays.runs(batch[number].to_numpy()))
+        )
+        for _, group in itertools.groupby(parts, lambda part: part[number][0].as_py()):
+            yield from compute(group)
+
+    tasks = min(groups, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.repartitionById(tasks, F.col(number) % tasks)
+    return dealt.sortWithinPartitions(number, *order).mapInArrow(each_group, schema)
+
+
 def frequent_from(counts: DataFrame, limit: int) -> int:
     """The least ``count`` that at most ``limit`` rows reach.
 

@@ -12,11 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.llm import arrays, text
+from tickmart.llm import arrays, frames, text
 from tickmart.llm.tokens import Encoder, Vocabulary
 
 _PIECE = "doc_id long, piece int, start long, length long"
@@ -83,12 +82,13 @@ def pack_documents(
     lanes = max(1, math.ceil(docs.count() / lane_documents))
     pieces = docs.mapInArrow(partial(_cut, vocabulary, id_type, capacity), f"{_PIECE}, ids binary")
     lane = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes)).cast("int")
-    ordered = pieces.repartitionById(lanes, lane).sortWithinPartitions(
-        F.desc("length"), "doc_id", "piece", "start", "ids"
-    )
-    return ordered.mapInArrow(
+    return frames.map_numbered(
+        pieces.withColumn("lane", lane),
+        "lane",
+        lanes,
         partial(_pack_lane, id_type, capacity, open_bins, lanes),
         f"{_PIECE}, sequence_id long, offset long, ids array<int>",
+        *[F.desc("length"), "doc_id", "piece", "start", "ids"],
     )
 
 
@@ -135,15 +135,15 @@ def _cut(
 def _pack_lane(
     id_type: str, capacity: int, open_bins: int, lanes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    bins, lane = OpenBins(capacity, open_bins), TaskContext.get().partitionId()
+    bins = OpenBins(capacity, open_bins)
     for batch in batches:
-        lengths = batch["length"].to_pylist()
+        lengths, lane = batch["length"].to_pylist(), batch["lane"][0].as_py()
         for rows in arrays.spans_within(arrays.offsets_of(lengths), _OUTPUT_IDS):
             chosen, offsets = np.array([bins.place(length) for length in lengths[rows]]).T
             ids, id_offsets = arrays.from_binary(batch["ids"][rows], id_type)
             yield (
                 batch[rows]
-                .drop_columns("ids")
+                .drop_columns(["ids", "lane"])
                 .append_column("sequence_id", pa.array(chosen * lanes + lane))
                 .append_column("offset", pa.array(offsets))
                 .append_column("ids", arrays.to_lists(ids.astype(np.int32), id_offsets))

@@ -200,7 +200,7 @@ def _quantised(table: DataFrame, scale: int) -> tuple[DataFrame, int, int]:
 def _plan_visits(
     seeds: pa.Table, bands: pa.Table, width: int, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each query's ``floor``, its k-th score among the seeds, and the bands that may reach it."""
+    """Add each query's ``floor``, its k-th score among the seeds, and the bands in reach."""
     bucket, bands = Bucket(seeds, width), bands.sort_by([("longest", "descending")])
     for batch in batches:
         queries, floors = Vectors(batch, width), np.full(len(batch), _LOWEST)
