@@ -115,6 +115,12 @@ class Table:
         version = self.version()
         return self._scan(version, self._folders_for(version, dates))
 
+    def read_located(self) -> DataFrame:
+        """The current rows, each with the ``folder_date`` under which its file lies, or null."""
+        path = F.col("_metadata.file_path") if self.has_files() else F.lit("")
+        named = F.regexp_extract(path, f"/{_DATE_FOLDER}=([^/]+)/[^/]*$", 1)
+        return self.read().withColumn("folder_date", named.try_cast(DATE))
+
     def read_added(self, since: Version | None = None) -> DataFrame:
         """The current rows that were written after a version, or else all but the seed's."""
         version, earlier = self.version(), set(since.folders if since else [_SEED])
@@ -289,12 +295,6 @@ class Table:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(content, indent=1))
 
 
-def folder_date() -> Column:
-    """The date of the folder from which a table's row is being read, or null if it has none."""
-    named = F.regexp_extract("_metadata.file_path", f"/{_DATE_FOLDER}=([^/]+)/[^/]*$", 1)
-    return named.try_cast(DATE)
-
-
 def _date_of(folder: str) -> date | None:
     """The first date of a date folder; ``None`` for a folder that may hold any date."""
     _, _, day = folder.partition(f"/{_DATE_FOLDER}=")
