@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
@@ -70,7 +71,9 @@ def test_with_at_most_one_kind_of_label_all_texts_score_alike(spark, labels, tox
     assert model.locate(docs).collect() == []
 
 
-def test_the_job_is_right_on_held_out_labels(spark, sample_dir):
+def test_the_job_is_right_on_held_out_labels(spark):
+    # The usual sample holds out only six toxic documents, too few to measure a share of them.
+    sample_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = queries.toxicity_scores(spark, sample_dir).toPandas()
     assert len(found) == len(pd.read_parquet(f"{sample_dir}/documents.parquet", columns=["doc_id"]))
     assert found.held_out.tolist() == [
@@ -79,4 +82,4 @@ def test_the_job_is_right_on_held_out_labels(spark, sample_dir):
     assert (found.predicted == (found.score >= 0.5)).all()
     held_out = found[found.held_out].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     flagged = held_out.groupby("toxic").predicted.mean()
-    assert flagged[0] <= 0.02 and flagged[1] >= 0.7
+    assert flagged[0] <= 0.02 and flagged[1] >= 0.85
