@@ -123,11 +123,10 @@ class JaccardJoin:
         A set's other shingles come before those, but can meet nothing, so only their number counts.
         """
         firsts = self._members.where("doc_id = class_id AND n_shingles > 0")
-        lone = shingles.count_lone_shingles(self._rows_of(firsts, texts), width, total)
-        shared = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+        counted = shingles.count_shared_shingles(self._rows_of(firsts, texts), width, total)
         hopeful, found = materialize_measured(
-            firsts.join(lone, "doc_id", "left").where(
-                shared * self._whole >= F.col("n_shingles") * self._parts
+            firsts.join(counted, "doc_id").where(
+                F.col("shared") * self._whole >= F.col("n_shingles") * self._parts
             ),
             shingles=F.coalesce(F.sum("n_shingles"), F.lit(0)),
         )

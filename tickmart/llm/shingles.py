@@ -1,4 +1,4 @@
-"""The sets of word shingles of documents, and how many of them occur in no other document."""
+"""The sets of word shingles of documents, and how many of them other documents have too."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickmart.llm import arrays, frames, text
 
@@ -53,7 +52,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 hashlib.blake2b(shingles[start:end], digest_size=16).digest()
                 for start, end in itertools.pairwise(offsets.tolist())
             ]
-            sized = chunk.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
+            sizes = pa.array(np.diff(offsets))
+            sized = chunk.drop_columns("text").append_column("n_shingles", sizes)
             yield sized.append_column("fingerprint", pa.array(digests, pa.binary()))
 
     kept = docs.drop("text").schema.toDDL()
@@ -71,65 +71,109 @@ def list_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
-def count_lone_shingles(docs: DataFrame, width: int, total: int | None) -> DataFrame:
-    """Per ``doc_id``: at least ``lone`` of its shingles occur in no other document.
+def count_shared_shingles(docs: DataFrame, width: int, total: int | None) -> DataFrame:
+    """Per ``doc_id`` with any: at most ``shared`` of its shingles occur in another document.
 
-    All of the about ``total`` shingles are counted, so they travel packed: four bytes of the hash
-    choose a bucket, and only the other four are sent. A collision can only make ``lone`` smaller.
-    A shingle that repeats within a chunk of documents is sent once, so hot ones fill no bucket.
+    All of the about ``total`` shingles are counted, so they travel in packed blocks: four bytes of
+    the hash choose a bucket, and only the other four are sent. A collision can only raise
+    ``shared``. A shingle that repeats within a chunk of documents is sent once, so hot ones fill no
+    bucket. The buckets answer in blocks too, and only for shared shingles, which are the fewer.
     """
     buckets = frames.task_count(docs.sparkSession, total, _BUCKET_SHINGLES)
-    blocks = docs.mapInArrow(
-        partial(_deal, width, buckets),
-        "bucket int, keys binary, owners binary, counts binary, repeated binary",
+    blocks = "bucket int, owners binary, counts binary"
+    return (
+        docs.mapInArrow(partial(_deal, width, buckets), f"{blocks}, keys binary, repeated binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_count_bucket, buckets), blocks)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(_add_up, "doc_id long, shared long")
     )
-    by_bucket = blocks.repartitionById(buckets, "bucket")
-    lone = by_bucket.mapInArrow(_count_bucket, "doc_id long, lone int")
-    return lone.groupBy("doc_id").agg(F.sum("lone").alias("lone"))
 
 
 def _deal(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and bucket: the keys seen once, in runs by owner, and the keys seen repeatedly."""
+    """Per chunk and bucket: the keys seen once, in runs by owner, and the keys seen repeatedly.
+
+    One more block, without keys, says how many of the repeated ones each owner has.
+    """
     bounds = np.arange(buckets + 1)
     for chunk in text.chunks(batches, 2 * text.CHUNK_BYTES):
         shingles, offsets = shingle_sets(chunk["text"], width)
-        shingles = shingles.view(np.uint64)
+        shingles, doc_ids = shingles.view(np.uint64), chunk["doc_id"].to_numpy()
         ordered = np.sort(shingles)
         repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         once = np.flatnonzero(arrays.find(repeated, shingles) < 0)
+        settled = np.diff(offsets - np.searchsorted(once, offsets))
+
         homes = _bucket_of(shingles[once], buckets)
         order = np.argsort(homes, kind="stable")
         once, homes = once[order], homes[order]
         owners = arrays.owners_of(offsets)[once]
         runs = arrays.runs(homes, owners)
         key_offsets = np.searchsorted(homes, bounds)
-        run_offsets = np.searchsorted(runs, key_offsets)
         repeated_offsets = np.searchsorted(_bucket_of(repeated, buckets), bounds)
-        blocks = {
-            "bucket": bounds[:-1].astype(np.int32),
+        keys = {
             "keys": arrays.to_binary(shingles[once].astype(np.uint32), key_offsets),
-            "owners": arrays.to_binary(chunk["doc_id"].to_numpy()[owners[runs[:-1]]], run_offsets),
-            "counts": arrays.to_binary(np.diff(runs).astype(np.int32), run_offsets),
             "repeated": arrays.to_binary(repeated.astype(np.uint32), repeated_offsets),
         }
-        yield pa.record_batch(blocks).filter(np.diff(key_offsets + repeated_offsets) > 0)
+        run_offsets = np.searchsorted(runs, key_offsets)
+        keyed = _blocks(bounds[:-1], doc_ids[owners[runs[:-1]]], np.diff(runs), run_offsets) | keys
+        yield pa.record_batch(keyed).filter(np.diff(key_offsets + repeated_offsets) > 0)
+
+        plain = _blocks(_home_of(doc_ids[:1], buckets), doc_ids, settled, np.array([0, len(chunk)]))
+        yield pa.record_batch(plain | dict.fromkeys(keys, pa.nulls(1, pa.binary())))
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bucket(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of this bucket's keys each owner shares, in blocks by the owners' homes."""
     if not (received := list(batches)):
         return
     blocks = pa.Table.from_batches(received)
-    keys, repeated = (arrays.from_binary(blocks[name], np.uint32)[0] for name in ("keys", "repeated"))
-    owners, counts = arrays.from_binary(blocks["owners"], np.int64)[0], blocks["counts"]
+    keys, repeated = (arrays.from_binary(blocks[name], "<u4")[0] for name in ("keys", "repeated"))
+    owners, counts, offsets = _runs_in(blocks)
+    keyed = np.repeat(blocks["keys"].is_valid().to_numpy(), np.diff(offsets))
     # Each key is sorted together with its run's number. Repeated keys go in twice, without one.
     tagged = np.concatenate([keys, repeated, repeated], dtype=np.uint64) << 32
-    numbers = np.arange(len(owners), dtype=np.uint32)
-    tagged[: len(keys)] |= np.repeat(numbers, arrays.from_binary(counts, np.int32)[0])
+    tagged[: len(keys)] |= np.repeat(np.arange(len(owners), dtype=np.uint32), counts * keyed)
     tagged.sort()
-    runs = arrays.runs(tagged >> 32)
-    lone = np.bincount(tagged[runs[:-1][np.diff(runs) == 1]].astype(np.uint32), None, len(owners))
-    yield pa.record_batch({"doc_id": owners, "lone": lone.astype(np.int32)}).filter(lone > 0)
+    equal = arrays.runs(tagged >> 32)
+    lone = tagged[equal[:-1][np.diff(equal) == 1]].astype(np.uint32)
+    shared = counts - np.bincount(lone, minlength=len(owners))
+
+    owners, shared = owners[shared > 0], shared[shared > 0]
+    homes = _home_of(owners, buckets)
+    order = np.argsort(homes, kind="stable")
+    homes = homes[order]
+    offsets = arrays.runs(homes)
+    yield pa.record_batch(_blocks(homes[offsets[:-1]], owners[order], shared[order], offsets))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if received := list(batches):
+        owners, counts, _ = _runs_in(pa.Table.from_batches(received))
+        doc_ids, places = np.unique(owners, return_inverse=True)
+        shared = np.bincount(places, counts).astype(np.int64)
+        yield pa.record_batch({"doc_id": doc_ids, "shared": shared}).filter(shared > 0)
+
+
+def _blocks(
+    buckets: np.ndarray, owners: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> dict[str, pa.Array]:
+    return {
+        "bucket": pa.array(buckets, pa.int32()),
+        "owners": arrays.to_binary(owners, offsets),
+        "counts": arrays.to_binary(counts.astype(np.int32), offsets),
+    }
+
+
+def _runs_in(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owners and counts of all blocks, and the offsets of each block's."""
+    owners, offsets = arrays.from_binary(blocks["owners"], np.int64)
+    return owners, arrays.from_binary(blocks["counts"], np.int32)[0], offsets
+
+
+def _home_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of(arrays.mix(doc_ids.view(np.uint64)), buckets)
 
 
-def _bucket_of(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    return ((shingles >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
