@@ -28,9 +28,9 @@ from tickmart.sources.workspace import materialize, materialize_measured
 
 # The suffix filter splits a suffix into 64 times this many parts by hash.
 _SUFFIX_WORDS = 8
-# A task that verifies pairs holds about this many shingles, and one that orders them this many.
+# A task that verifies pairs holds about this many shingles, and one that signs them this many.
 _VERIFY_SHINGLES = 4_000_000
-_ORDER_SHINGLES = 1_000_000
+_SIGN_SHINGLES = 1_000_000
 
 
 class JaccardJoin:
@@ -65,7 +65,7 @@ class JaccardJoin:
         self.members = self._members.select("doc_id", "n_shingles", "class_id")
 
     def links(self) -> DataFrame:
-        """Every linked pair of classes, ``left_id < right_id``, with ``overlap`` and ``jaccard``."""
+        """The linked pairs of classes: ``left_id < right_id``, ``overlap`` and ``jaccard``."""
         with frames.short_lived_shuffles(self._spark):
             return self._links_across(self._sets.withColumn("component", F.col("doc_id")))
 
@@ -80,7 +80,8 @@ class JaccardJoin:
             .groupBy(F.col("own").alias("class_id"))
             .agg(F.sum("copies").alias("n_links"))
         )
-        return Lookup(totals, ["class_id"]).attach(self.members).select(*self.members.columns, "n_links")
+        counted = Lookup(totals, ["class_id"]).attach(self.members)
+        return counted.select(*self.members.columns, "n_links")
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` (the least id in reach) and ``class_id``."""
@@ -130,16 +131,13 @@ class JaccardJoin:
             ),
             shingles=F.coalesce(F.sum("n_shingles"), F.lit(0)),
         )
-        tasks = frames.task_count(self._spark, found["shingles"], _ORDER_SHINGLES)
         sets = materialize(shingles.list_sets(self._rows_of(hopeful, texts), width))
         entries = sets.select("doc_id", F.explode("shingles").alias("shingle"))
         frequencies = Lookup(entries.groupBy("shingle").count().where("count > 1"), ["shingle"])
-        ordered = (
-            frequencies.attach(entries)
-            .repartition(tasks, "doc_id")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
-        )
+        rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+        # Lists gain nothing from being begun before the shuffle.
+        by_document = frequencies.attach(entries).repartition("doc_id").groupBy("doc_id")
+        ordered = by_document.agg(rare_first.alias("shared"))
         sizes = hopeful.selectExpr("doc_id", "n_shingles AS size")
         return materialize(ordered.join(sizes, "doc_id")), found["shingles"]
 
@@ -216,7 +214,7 @@ class JaccardJoin:
         return self._verified(_distinct_pairs(candidates, x["doc_id"], y["doc_id"]))
 
     def _tiles(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The probing postings ``x`` and the indexed ones ``y``, keyed by the tiles where they meet.
+        """The probing postings ``x`` and the indexed ones ``y``, keyed by their tiles.
 
         Probes of a shingle's ``major`` component meet only the other components' postings, so the
         pairs within a crowd are never even looked at.
@@ -265,13 +263,10 @@ class JaccardJoin:
             F.collect_list("right_id").alias("partners")
         )
         hosts = sets_of("right_id").select("*", batch_of("doc_id"))
-        measured = (
-            visits.join(sets_of("left_id"), "doc_id")
-            .unionByName(hosts, allowMissingColumns=True)
-            .repartitionById(batches, "batch")
-            .sortWithinPartitions(F.col("partners").isNotNull())
-            .mapInArrow(_overlaps, "left_id long, right_id long, overlap long, union long")
-        )
+        both = visits.join(sets_of("left_id"), "doc_id").unionByName(hosts, True)
+        schema = "left_id long, right_id long, overlap long, union long"
+        hosts_first = F.col("partners").isNotNull()
+        measured = frames.map_numbered(both, "batch", batches, _overlaps, schema, hosts_first)
         linked = measured.where(F.col("overlap") * self._whole >= F.col("union") * self._parts)
         jaccard = (F.col("overlap") / F.col("union")).alias("jaccard")
         return materialize(linked.select("left_id", "right_id", "overlap", jaccard))
@@ -308,17 +303,14 @@ def _contested_shingles(postings: DataFrame) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.max(F.struct("probes", "partners", "component")).alias("top"),
     )
-    return (
-        per_shingle.where("probes > top.probes AND partners > 0")
-        .withColumns({f"major_{name}": F.col("top")[name] for name in ("probes", "partners", "component")})
-        .drop("top")
-    )
+    major = {f"major_{name}": F.col("top")[name] for name in ("probes", "partners", "component")}
+    return per_shingle.where("probes > top.probes AND partners > 0").withColumns(major).drop("top")
 
 
 def _signed_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Prefix postings, each with one bit per part of its suffix that is set if the part is odd."""
     for batch in batches:
-        for rows in arrays.spans_within(arrays.from_lists(batch["shared"])[1], _ORDER_SHINGLES):
+        for rows in arrays.spans_within(arrays.from_lists(batch["shared"])[1], _SIGN_SHINGLES):
             sets = batch[rows]
             (shared, offsets), prefix = arrays.from_lists(sets["shared"]), sets["prefix"].to_numpy()
             owner, at = np.repeat(np.arange(len(sets)), prefix), arrays.ranges(offsets[:-1], prefix)

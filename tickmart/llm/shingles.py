@@ -81,13 +81,10 @@ def count_shared_shingles(docs: DataFrame, width: int, total: int | None) -> Dat
     """
     buckets = frames.task_count(docs.sparkSession, total, _BUCKET_SHINGLES)
     blocks = "bucket int, owners binary, counts binary"
-    return (
-        docs.mapInArrow(partial(_deal, width, buckets), f"{blocks}, keys binary, repeated binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_count_bucket, buckets), blocks)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_add_up, "doc_id long, shared long")
-    )
+    keyed = f"{blocks}, keys binary, repeated binary"
+    dealt = docs.mapInArrow(partial(_deal, width, buckets), keyed)
+    answers = frames.map_numbered(dealt, "bucket", buckets, partial(_count_bucket, buckets), blocks)
+    return frames.map_numbered(answers, "bucket", buckets, _add_up, "doc_id long, shared long")
 
 
 def _deal(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +92,6 @@ def _deal(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     One more block, without keys, says how many of the repeated ones each owner has.
     """
-    bounds = np.arange(buckets + 1)
     for chunk in text.chunks(batches, 2 * text.CHUNK_BYTES):
         shingles, offsets = shingle_sets(chunk["text"], width)
         shingles, doc_ids = shingles.view(np.uint64), chunk["doc_id"].to_numpy()
@@ -109,15 +105,17 @@ def _deal(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         once, homes = once[order], homes[order]
         owners = arrays.owners_of(offsets)[once]
         runs = arrays.runs(homes, owners)
-        key_offsets = np.searchsorted(homes, bounds)
-        repeated_offsets = np.searchsorted(_bucket_of(repeated, buckets), bounds)
+        repeated_homes = _bucket_of(repeated, buckets)
+        used = np.union1d(homes[runs[:-1]], repeated_homes)
+        key_offsets = np.append(np.searchsorted(homes, used), len(homes))
+        repeated_offsets = np.append(np.searchsorted(repeated_homes, used), len(repeated))
         keys = {
             "keys": arrays.to_binary(shingles[once].astype(np.uint32), key_offsets),
             "repeated": arrays.to_binary(repeated.astype(np.uint32), repeated_offsets),
         }
         run_offsets = np.searchsorted(runs, key_offsets)
-        keyed = _blocks(bounds[:-1], doc_ids[owners[runs[:-1]]], np.diff(runs), run_offsets) | keys
-        yield pa.record_batch(keyed).filter(np.diff(key_offsets + repeated_offsets) > 0)
+        owned = _blocks(used, doc_ids[owners[runs[:-1]]], np.diff(runs), run_offsets)
+        yield pa.record_batch(owned | keys)
 
         plain = _blocks(_home_of(doc_ids[:1], buckets), doc_ids, settled, np.array([0, len(chunk)]))
         yield pa.record_batch(plain | dict.fromkeys(keys, pa.nulls(1, pa.binary())))
@@ -125,9 +123,7 @@ def _deal(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _count_bucket(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of this bucket's keys each owner shares, in blocks by the owners' homes."""
-    if not (received := list(batches)):
-        return
-    blocks = pa.Table.from_batches(received)
+    blocks = pa.Table.from_batches(batches)
     keys, repeated = (arrays.from_binary(blocks[name], "<u4")[0] for name in ("keys", "repeated"))
     owners, counts, offsets = _runs_in(blocks)
     keyed = np.repeat(blocks["keys"].is_valid().to_numpy(), np.diff(offsets))
@@ -148,11 +144,10 @@ def _count_bucket(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if received := list(batches):
-        owners, counts, _ = _runs_in(pa.Table.from_batches(received))
-        doc_ids, places = np.unique(owners, return_inverse=True)
-        shared = np.bincount(places, counts).astype(np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "shared": shared}).filter(shared > 0)
+    owners, counts, _ = _runs_in(pa.Table.from_batches(batches))
+    doc_ids, places = np.unique(owners, return_inverse=True)
+    shared = np.bincount(places, counts).astype(np.int64)
+    yield pa.record_batch({"doc_id": doc_ids, "shared": shared})
 
 
 def _blocks(
