@@ -85,7 +85,9 @@ def from_binary(
     column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8
 ) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets packed in a binary or string column. Nulls are empty."""
-    column = _whole(column.cast(pa.large_binary()).fill_null(b""))
+    column = _whole(column.cast(pa.large_binary()))
+    if column.null_count:
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)

@@ -232,7 +232,7 @@ def fit_maxent_model(
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for large in text.chunks(batches, 8 * text.CHUNK_BYTES):
+    for large in text.chunks(batches, 4 * text.CHUNK_BYTES):
         tokens = np.concatenate([tokenize(chunk["text"])[0] for chunk in text.chunks([large])])
         tokens.sort()
         runs = arrays.runs(tokens)

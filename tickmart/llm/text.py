@@ -15,11 +15,25 @@ from tickmart.llm import arrays
 # NumPy needs some tens of bytes per byte of text, so tasks take their texts a few at a time.
 CHUNK_BYTES = 2 << 20
 
+# Spark's own batch sizes suit short rows. With texts, each of the buffers between a file and a
+# Python worker would take tens of megabytes. These settings change memory use and nothing else.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 7 << 20,
+}
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other name can clash. A null text is empty."""
+    """Only ``doc_id`` and ``text``, so that no other name can clash. A null text is empty.
+
+    Results are lazy, so the session gets ``SMALL_BATCHES`` for good, unless it has its own values.
+    """
+    settings = docs.sparkSession.conf
+    for key, value in SMALL_BATCHES.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
@@ -28,6 +42,8 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for rows in arrays.spans_within(arrays.from_binary(batch["text"])[1], limit):
             yield batch[rows]
+    # A worker outlives its task, and would otherwise keep its peak memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], schema: str, text: Column | str) -> Column:
