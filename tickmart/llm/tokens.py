@@ -17,9 +17,8 @@ from tokenizers import AddedToken, Tokenizer
 
 from tickmart.llm import arrays, text
 
-# A task forgets the words that it has encoded once they take about this much memory.
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 140
+# When the words that a task has encoded take this much memory, it forgets the later, rarer half.
+_CACHE_BYTES = 24 << 20
 # New words are encoded this many to a string, with a Unicode noncharacter between them.
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\ufdd0"
@@ -71,8 +70,7 @@ class Encoder:
         self._opens_word = ~_byte_set(bytes(range(0x21)) + _WIDE_BLANK_LEADS + leads)
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
         by_words = self._by_words(pa.array([_PROBE]))[0]
         self._cuts_hold = np.array_equal(by_words, _encode(self._tokenizer, [_PROBE])[0])
 
@@ -100,25 +98,30 @@ class Encoder:
         # A text's last blank leads no word, whatever the next text begins with.
         cuts[offsets[offsets >= 2] - 2] = False
         words, word_offsets = text.cut_at(data, offsets, cuts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn([word for word in distinct if word not in self._known])
-        packed = pa.array([self._known[word] for word in distinct], pa.binary())
-        ids, id_offsets = arrays.from_binary(packed.take(words.indices), np.int32)
+        packed = self._ids_of(words.dictionary).take(words.indices)
+        ids, id_offsets = arrays.from_binary(packed, np.int32)
         return ids, id_offsets[word_offsets]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only those not met before go to the tokenizer."""
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        rows = arrays.places_in(self._known["word"], distinct)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        learnt = pa.record_batch({"word": new, "ids": self._encode_words(new)})
+        self._known = pa.concat_batches([self._known, learnt])
+        return self._known["ids"].take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         separator = _SEPARATOR.encode()
         joined = [
             (separator.join(some) + separator).decode(errors="replace")
-            for some in itertools.batched(words, _WORDS_PER_CALL)
+            for some in itertools.batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         ]
         ids = _encode(self._tokenizer, joined)[0]
         ends = np.flatnonzero(ids == self._separator_id)
-        packed = arrays.to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += ids.nbytes + _ENTRY_BYTES * len(words)
+        return arrays.to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def ids_crc32(ids: Column | str) -> Column:
