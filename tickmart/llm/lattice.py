@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -82,6 +81,7 @@ def encode_documents(
     docs: DataFrame,
     table: PieceTable,
     *,
+    with_decoded: bool = False,
     frequent_words: int = 1 << 19,
     longest_word: int = 1_024,
 ) -> DataFrame:
@@ -89,10 +89,11 @@ def encode_documents(
 
     The ids are those of the SentencePiece library, and ``table.decode`` gives back the normalised
     text. The one exception is a stretch of over ``longest_word`` bytes in which pieces could span
-    every gap: it is cut there, which keeps each lattice small and still loses nothing.
+    every gap: it is cut there, which keeps each lattice small and still loses nothing. To check
+    a round trip, ``with_decoded`` adds the ``decoded`` ids without a second Python worker.
 
-    At most ``frequent_words`` segmentations are sent to the tasks. The other words, which are too
-    rare to be hot, are joined with theirs, while each document waits in a compressed draft.
+    At most ``frequent_words`` segmentations are sent to the tasks. The other words, the rare ones
+    and the very long ones, are joined with theirs, while each text waits as a compressed draft.
 
     A null or empty text has no ids. Null and repeated ids pass through, other columns are ignored,
     and an empty table gives no rows.
@@ -100,7 +101,7 @@ def encode_documents(
     if not 8 <= longest_word < MERGE_PLACES - 4:
         raise ValueError(f"longest_word must lie between 8 and {MERGE_PLACES - 5}.")
     spark, docs = docs.sparkSession, text.ids_and_texts(docs)
-    split = partial(replace(table, edges=table.edges[:0]).words, longest=longest_word)
+    split = partial(table.without_edges().words, longest=longest_word)
     with frames.short_lived_shuffles(spark):
         lexicon = _lexicon(docs, table, split)
         short = F.length("word") <= _LONGEST_FREQUENT
@@ -122,8 +123,8 @@ def encode_documents(
     asked = F.expr("doc_id <=> asker AND text_hash = asker_hash")
     completed = drafts.drop("rare").join(answers.hint("merge"), asked, "left")
     return completed.select("doc_id", "text_hash", "draft", "rare_ids").mapInArrow(
-        partial(_complete, frequent["ids"].combine_chunks(), table.id_type, table.unknown_id),
-        "doc_id long, text_hash long, ids array<int>",
+        partial(_complete, frequent["ids"].combine_chunks(), table.without_edges(), with_decoded),
+        "doc_id long, text_hash long, ids array<int>" + ", decoded string" * with_decoded,
     )
 
 
@@ -176,7 +177,7 @@ def _draft(
 
 
 def _complete(
-    frequent_ids: pa.Array, id_type: str, unknown_id: int, batches: Iterator[pa.RecordBatch]
+    frequent_ids: pa.Array, table: PieceTable, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
@@ -189,11 +190,15 @@ def _complete(
             rare_ids = batch["rare_ids"][rows].flatten().cast(pa.binary())
             places[places < 0] = len(frequent_ids) + np.arange(len(rare_ids))
             packed = pa.concat_arrays([frequent_ids.cast(pa.binary()), rare_ids]).take(places)
-            ids, ends = arrays.from_binary(packed, id_type)
+            ids, ends = arrays.from_binary(packed, table.id_type)
             offsets = ends[arrays.offsets_of(counts[rows])]
             # A run of unknown bytes is one unknown piece.
-            unknown = np.flatnonzero(ids == unknown_id)
+            unknown = np.flatnonzero(ids == table.unknown_id)
             repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
             ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
             known = batch.select(["doc_id", "text_hash"])[rows]
-            yield known.append_column("ids", arrays.to_lists(ids.astype(np.int32), offsets))
+            encoded = known.append_column("ids", arrays.to_lists(ids.astype(np.int32), offsets))
+            if with_decoded:
+                decoded = table.spell(ids, offsets).view(pa.string())
+                encoded = encoded.append_column("decoded", decoded)
+            yield encoded

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -128,20 +128,27 @@ class PieceTable:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Control ids add nothing, and a null array is empty."""
-        surfaces, leading_space = self.surfaces, self.leading_space
-
-        def joined_pieces(lists: pa.Array) -> pa.Array:
-            texts = [pa.array([], pa.binary())]
-            for rows in arrays.spans_within(arrays.from_lists(lists)[1], text.CHUNK_BYTES // 2):
-                values, offsets = arrays.from_lists(lists[rows])
-                data, ends = arrays.from_binary(surfaces.take(values))
-                texts.append(arrays.to_binary(data, ends[offsets]))
-            joined = pa.concat_arrays(texts)
-            if leading_space:
-                return pc.replace_substring_regex(joined, "^ ", "", max_replacements=1)
-            return joined
-
-        return F.arrow_udf(joined_pieces, "binary")(ids).cast("string")
+        table = self.without_edges()
+
+        def spell_all(lists: pa.Array) -> pa.Array:
+            spans = arrays.spans_within(arrays.from_lists(lists)[1], text.CHUNK_BYTES // 2)
+            texts = [table.spell(*arrays.from_lists(lists[rows])) for rows in spans]
+            return pa.chunked_array(texts, pa.binary()).combine_chunks()
+
+        return F.arrow_udf(spell_all, "binary")(ids).cast("string")
+
+    def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Decoding within a task: the UTF-8 bytes of each group of ids."""
+        data, ends = arrays.from_binary(self.surfaces.take(ids))
+        texts = arrays.to_binary(data, ends[offsets])
+        if not self.leading_space:
+            return texts
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
+
+    def without_edges(self) -> PieceTable:
+        """All that a Python task needs, since only Spark joins the edges."""
+        return replace(self, edges=self.edges.schema.empty_table())
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:

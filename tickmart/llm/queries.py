@@ -105,8 +105,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids``, and whether decoding them gives its text back."""
     table = PieceTable.load(tokenizer_path("piece_bpe_32k.model"))
-    encoded = lattice.encode_documents(read_table(spark, data_dir, "documents"), table)
-    round_trip = F.xxhash64(table.decode("ids")) == F.col("text_hash")
+    docs = read_table(spark, data_dir, "documents")
+    encoded = lattice.encode_documents(docs, table, with_decoded=True)
+    round_trip = F.xxhash64("decoded") == F.col("text_hash")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, round_trip.alias("round_trip"), "ids")
 
