@@ -8,7 +8,7 @@ the documents' labels, and the sentence scores then show where the offence lies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,12 +115,9 @@ def fit_sample(sample: frames.LabelledSample, max_cues: int, steps: int) -> Toxi
     if not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _START_BIAS, 0.0)
     importance = sample.shares[sample.classes] / np.bincount(sample.classes)[sample.classes]
-    sentences = _Sentences(sample.texts)
-    cues, evidence = _candidate_cues(sentences, toxic, max_cues)
-    rows, columns = sentences.matches(cues)
-    with_cues, rows = np.unique(rows, return_inverse=True)
-    documents = arrays.owners_of(sentences.offsets)[with_cues]
-    bags = _Bags(rows, columns, documents, toxic, importance * len(toxic))
+    labelled = pa.record_batch({"text": sample.texts, "toxic": toxic})
+    cues, evidence = _candidate_cues(labelled, max_cues)
+    bags = _Bags.of(labelled, cues, importance * len(toxic))
     # The weaker the evidence for a cue, the more it must explain to keep a weight.
     weights, bias, leak = bags.fit(_PENALTY * np.sqrt(_MIN_EVIDENCE / evidence), steps)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
@@ -155,21 +152,36 @@ class _Sentences:
         return np.divmod(pairs, max(len(cues), 1))
 
 
-def _candidate_cues(
-    sentences: _Sentences, toxic: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The stems that are most clearly overrepresented in toxic texts, with their G statistic."""
-    tokens, texts = sentences.tokens, len(toxic)
+def _stem_counts(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the distinct stems, and how many toxic and other texts have each."""
+    sentences, texts = _Sentences(chunk["text"]), len(chunk)
+    tokens, toxic = sentences.tokens, chunk["toxic"].to_numpy(zero_copy_only=False)
     pairs = _distinct(tokens.codes.astype(np.int64) * texts + arrays.owners_of(tokens.offsets))
     codes, owners = np.divmod(pairs, texts)
-    sizes = np.array([[toxic.sum()], [texts - toxic.sum()]])
-    found = []
     for holders, hashes in sentences.stems():
         stems, places = np.unique(hashes, return_inverse=True)
         lists = FeatureLists(tokens, [(holders, places)])
         pairs = _distinct(lists.of(codes) * texts + np.repeat(owners, lists.counts[codes]))
         stem, owner = np.divmod(pairs, texts)
-        having = np.array([np.bincount(stem, side[owner], len(stems)) for side in (toxic, ~toxic)])
+        yield stems, _totals(stem, [toxic[owner], ~toxic[owner]], len(stems))
+
+
+def _totals(places: np.ndarray, sides: Iterable[np.ndarray], size: int) -> np.ndarray:
+    return np.array([np.bincount(places, side, size) for side in sides], np.int32)
+
+
+def _candidate_cues(labelled: pa.RecordBatch, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that are most clearly overrepresented in toxic texts, with their G statistic."""
+    by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for chunk in text.chunks([labelled]):
+        for length, (stems, having) in enumerate(_stem_counts(chunk)):
+            earlier, had = by_length.get(length, (stems[:0], having[:, :0]))
+            stems, places = np.unique(np.append(earlier, stems), return_inverse=True)
+            by_length[length] = stems, _totals(places, np.hstack([had, having]), len(stems))
+
+    texts, found = len(labelled), []
+    sizes = np.array([[labelled["toxic"].true_count], [labelled["toxic"].false_count]])
+    for stems, having in by_length.values():
         expected = having.sum(axis=0) * sizes / texts
         evidence = _deviance(having, expected) + _deviance(sizes - having, sizes - expected)
         telling = (having[0] > expected[0]) & (evidence >= _MIN_EVIDENCE)
@@ -190,6 +202,20 @@ class _Bags:
     toxic: np.ndarray
     importance: np.ndarray
 
+    @classmethod
+    def of(cls, labelled: pa.RecordBatch, cues: np.ndarray, importance: np.ndarray) -> _Bags:
+        """The sentences that hold a cue."""
+        parts, rows_before, texts_before = [], 0, 0
+        for chunk in text.chunks([labelled]):
+            sentences = _Sentences(chunk["text"])
+            rows, columns = sentences.matches(cues)
+            with_cues, rows = np.unique(rows, return_inverse=True)
+            documents = arrays.owners_of(sentences.offsets)[with_cues]
+            parts.append((rows_before + rows, columns, texts_before + documents))
+            rows_before, texts_before = rows_before + len(with_cues), texts_before + len(chunk)
+        toxic = labelled["toxic"].to_numpy(zero_copy_only=False)
+        return cls(*map(np.concatenate, zip(*parts, strict=True)), toxic, importance)
+
     def fit(self, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float, float]:
         """Weights, bias and leak, by projected Adam on the likelihood with an L1 penalty."""
         values = np.append(np.full(len(penalties), 0.5), [_START_BIAS, -3.0])
