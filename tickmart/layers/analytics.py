@@ -16,6 +16,8 @@ from tickmart.sources.tables import Table
 
 # Lengths of the moving windows. They count rows, whatever the time between them.
 SHORT_WINDOW, LONG_WINDOW = WINDOWS = (7, 30)
+# The dates that one task writes. Fewer give larger files, but repeat more of the rows before them.
+_TILE_DAYS = 32
 
 
 def coin_totals(prices: DataFrame) -> DataFrame:
@@ -46,10 +48,17 @@ def add_rolling_statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def rolling_analytics(prices: DataFrame) -> DataFrame:
-    """Every observation with its return and its 7- and 30-row averages and volatilities."""
-    series = price_series(prices).with_neighbours(add_rolling_statistics, before=LONG_WINDOW - 1)
-    return series.to_frame().select(*ANALYTICS.schema.names)
+def rolling_analytics(prices: DataFrame, by_date: bool = False) -> DataFrame:
+    """Every observation with its return and its 7- and 30-row averages and volatilities.
+
+    With ``by_date``, each partition holds few dates and is ready to be written to date folders.
+    """
+    series, before = price_series(prices), LONG_WINDOW - 1
+    if by_date:
+        rows = series.in_date_tiles(add_rolling_statistics, before, _TILE_DAYS)
+    else:
+        rows = series.with_neighbours(add_rolling_statistics, before).to_frame()
+    return rows.select(*ANALYTICS.schema.names)
 
 
 def rebuild_metrics(table: Table, prices: DataFrame) -> int:
@@ -59,4 +68,5 @@ def rebuild_metrics(table: Table, prices: DataFrame) -> int:
 
 def rebuild_rolling(table: Table, prices: DataFrame) -> int:
     """Replace the rolling analytics. An empty silver leaves the old rows in place."""
-    return table.replace(rolling_analytics(prices), skip_empty=True)
+    by_date = table.spec.dated_by is not None
+    return table.replace(rolling_analytics(prices, by_date), skip_empty=True, dealt=by_date)

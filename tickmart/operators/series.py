@@ -14,9 +14,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickmart.functions.clock import DAY, floor_div
 from tickmart.operators.cuts import IS_CUT, OWN, SLICE, Cuts
+from tickmart.operators.date_tiles import TILE, DateTiles, span_sizes
 from tickmart.sources.workspace import materialize
 
+_SPAN = "_span"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -132,6 +136,36 @@ class Series:
         padded = self.padded(before, after)
         return replace(padded, rows=derive(padded.rows, padded._window()).where(OWN).drop(OWN))
 
+    def in_date_tiles(
+        self, derive: Callable[[DataFrame, WindowSpec], DataFrame], before: int, days: int
+    ) -> DataFrame:
+        """The rows of :meth:`with_neighbours`, derived in tasks that hold spans of ``days`` dates.
+
+        The order must be an instant. A first window copies each row to the later spans that look
+        back at it. The derived columns can then go to date folders without ever being shuffled.
+        """
+        span = floor_div(F.unix_micros(self.order), days * DAY)
+        sizes = span_sizes(self.rows, span, before * F.approx_count_distinct(F.hash(*self.keys)))
+        # Only spans with rows get a number, so a long pause in the history adds no copies.
+        spans = sorted(sizes.keys() - {None})
+        tiles = DateTiles.of(self.rows.sparkSession, dict(enumerate(map(sizes.get, spans), 1)))
+        padded = self.padded(before)
+        window = padded._window()
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        last_reader = F.coalesce(F.lead("_home", before).over(window), F.max("_home").over(whole))
+        copies = (
+            # Sorted rows compress to less than half in the shuffle.
+            padded.rows.sortWithinPartitions(*self.keys, self.order)
+            .withColumn("_home", F.array_position(F.lit(spans).cast("array<bigint>"), span))
+            .withColumn("_until", last_reader)
+            .withColumn(_SPAN, F.explode_outer(F.sequence("_home", "_until")))
+            .withColumn(OWN, F.col(OWN) & F.col(_SPAN).eqNullSafe(F.col("_home")))
+            .drop("_home", "_until")
+        )
+        dealt = tiles.deal(copies, F.col(_SPAN), padded.slice_keys)
+        in_tile = Window.partitionBy(*padded.slice_keys, _SPAN, TILE).orderBy(self.order)
+        return derive(dealt, in_tile).where(OWN).drop(OWN, IS_CUT, SLICE, _SPAN, TILE)
+
     def with_running(self, **aggregates: Running) -> Series:
         """Add running aggregates. Rows that tie in the order get the same value."""
         series = self.sliced()
