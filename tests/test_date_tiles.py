@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import DAY, HOUR, START, assert_same_rows, on_runs, prices_frame
 from tickmart import schemas
-from tickmart.layers import analytics
+from tickmart.layers import analytics, gold
 from tickmart.session import TILE_ROWS, configured
 from tickmart.sources.tables import Table
 
@@ -45,3 +45,17 @@ def test_rolling_statistics_reach_their_folders_without_a_shuffle(spark, either_
     shuffles = shuffled_columns(last_plan())
     assert shuffles and not any("ma_30" in columns for columns in shuffles)
     assert_same_rows(table.read(), analytics.rolling_analytics(prices))
+
+
+@pytest.mark.parametrize(("tile_rows", "shuffles"), [(1_000, 2), (10, 3)], ids=["even", "burst"])
+def test_daily_prices_are_shuffled_once_unless_a_day_outgrows_a_task(
+    spark, last_plan, tile_rows, shuffles
+):
+    gone, quotes = on_runs("gone", [7, 8, 9]), on_runs("hourly", range(1, 60), step=HOUR)
+    mart = Table.open(spark, schemas.DAILY)
+    gold.refresh_daily(mart, prices_frame(spark, gone + quotes[:3]))
+    with configured(spark, {TILE_ROWS.key: tile_rows}):
+        gold.refresh_daily(mart, prices_frame(spark, quotes))
+    assert len(shuffled_columns(last_plan())) == shuffles
+    assert_same_rows(mart.read(), gold.daily_summary(prices_frame(spark, gone + quotes)))
+    assert all(".zstd." in name for name in mart.read().inputFiles())

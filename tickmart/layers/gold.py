@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickmart.functions.clock import DAY, local_date
@@ -34,8 +34,7 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 def daily_summary(prices: DataFrame, zone: str = "UTC") -> DataFrame:
     """Lowest, highest and mean price, volatility and row count per coin and date in ``zone``."""
-    day = local_date("extracted_at", zone).alias("summary_date")
-    return prices.groupBy(day, "coin").agg(*price_summary("price_usd"))
+    return _summarised(_dated_prices(prices, zone).groupBy("summary_date", "coin"))
 
 
 def lookbacks(prices: DataFrame, latest: DataFrame | None = None) -> DataFrame:
@@ -100,7 +99,7 @@ def refresh_latest(mart: Table, prices: DataFrame) -> int:
 
 def refresh_daily(mart: Table, prices: DataFrame) -> int:
     """Upsert the summary of every coin and UTC date in ``prices``."""
-    return mart.upsert(daily_summary(prices))
+    return mart.upsert_groups(_dated_prices(prices, "UTC"), _summarised)
 
 
 def refresh_changes(mart: Table, prices: DataFrame, latest: DataFrame | None = None) -> int:
@@ -108,6 +107,15 @@ def refresh_changes(mart: Table, prices: DataFrame, latest: DataFrame | None = N
     return mart.upsert(stamped(price_changes(prices, latest)))
 
 
+def _dated_prices(prices: DataFrame, zone: str) -> DataFrame:
+    day = local_date("extracted_at", zone).alias("summary_date")
+    return prices.select(day, "coin", "price_usd")
+
+
+def _summarised(groups: GroupedData) -> DataFrame:
+    return groups.agg(*price_summary("price_usd"))
+
+
 def _possible_matches(rows: DataFrame, newest_at: Mapping[str, datetime]) -> DataFrame:
     """The rows that can be a match, each with the first moment at which it was known.
 
