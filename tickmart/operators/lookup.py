@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmart.operators.hot_keys import PIECES, HotKeys, every_piece, own_piece
+from tickmart.operators.key_filter import KeyFilter
 from tickmart.session import BROADCAST_BYTES, PIECE_ROWS
 from tickmart.sources.workspace import materialize_measured
 
@@ -42,6 +43,8 @@ class Lookup:
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = HotKeys.find(rows, self.keys, PIECE_ROWS.of(rows.sparkSession))
+        if how == "semi":
+            rows = self._likely_matches(rows)
         if hot is None:
             return rows.join(self.table.hint("merge"), self.keys, how)
         spread = hot.attach(rows).withColumn(PIECES, own_piece(PIECES, *rows.columns))
@@ -63,9 +66,9 @@ class Lookup:
         return self.table.join(self._likely_matches(rows), self.keys, how)
 
     def _likely_matches(self, rows: DataFrame) -> DataFrame:
-        """Thin ``rows`` out before a shuffle, if at least the hashes of the keys are small."""
+        """Thin ``rows`` out before a shuffle: by the keys' hashes, or a filter if they are many."""
         if self.count * _FIELD_BYTES > self._limit:
-            return rows
+            return KeyFilter(self.table, self.keys, self.count).likely(rows)
         schema = self.table.schema
         key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
         hashes = F.broadcast(self.table.select(key_hash.alias("_key_hash")))
