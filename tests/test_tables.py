@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, to_arrow
 from tickmart.schemas import COUNT, DATE, TEXT, TableSpec, columns
+from tickmart.sources import tables
 from tickmart.sources.files import Folder
 from tickmart.sources.tables import WRITE_SETTINGS, Batch, RefusedWrite, Table
 from tickmart.sources.workspace import shared_folder
@@ -81,6 +82,27 @@ def test_only_touched_dates_are_rewritten_and_only_wanted_ones_read(spark, rows)
     assert table.unused_folders() == [f"{table.path}/{folder}" for folder in before - kept]
 
 
+def test_an_upsert_shuffles_few_of_the_rows_in_the_dates_that_it_touches(spark, rows, monkeypatch):
+    table = Table.open(spark, replace(SPEC.in_date_folders("day"), order=("name",)))
+    stored = [(MONDAY, f"{number:05d}", 1) for number in range(10_000)]
+    table.replace(rows(*stored))
+    joined, merge = [], tables.upsert
+
+    def counted(old, *arguments):
+        joined.append(old.count())
+        return merge(old, *arguments)
+
+    monkeypatch.setattr(tables, "upsert", counted)
+    added = {"tally": F.expr("old.tally + new.tally")}
+    for _ in range(4):
+        table.upsert(rows((MONDAY, "00000", 2), (TUESDAY, "new", 3)), when_matched=added)
+    assert joined[0] < 100
+    assert rows_of(table.read()) == [(MONDAY, "00000", 9), *stored[1:], (TUESDAY, "new", 12)]
+    files = [name.removeprefix("file://") for name in table.read([MONDAY]).inputFiles()]
+    names = [pq.ParquetFile(file).read()["name"].to_pylist() for file in files]
+    assert len(files) <= 3 and all(some == sorted(some) for some in names)
+
+
 def test_a_correction_rewrites_only_the_folder_of_its_key(table, rows):
     table.append(rows((MONDAY, "x", 1), (MONDAY, "y", 1)))
     assert table.correct(rows((MONDAY, "x", 5))) == 2
