@@ -262,3 +262,19 @@ def test_the_lone_wrong_prices_of_the_sample_are_suspected_and_few_others(spark,
     suspected = found.suspected == "spike"
     assert lone.any() and suspected[lone].all()
     assert suspected[~lone].mean() < 1e-3
+
+
+def test_garch_likelihoods_leave_their_task_as_sums_per_slice(spark, capsys, either_plan):
+    values = garch_series(400, seed=9)[0].round(8)
+    fitted = volatility.volatility_forecasts(prices_frame(spark, on_runs("spells", values)))
+    fitted.explain()
+    assert " ln(" not in capsys.readouterr().out
+
+    [model] = fitted.collect()
+    squares = np.diff(np.log(values)) ** 2
+    level, gain = 1.0, 0.0
+    for shock in squares / squares.mean():
+        gain += (shock - shock / level - np.log(level)) / 2
+        level = 1 + model.alpha * (shock - 1) + model.beta * (level - 1)
+    assert model.model == "garch" and model.likelihood_gain == pytest.approx(gain)
+    assert model.forecast_1 == pytest.approx((squares.mean() * level) ** 0.5)

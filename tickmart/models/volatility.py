@@ -12,16 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.layers.analytics import WINDOWS
 from tickmart.layers.silver import positive_series
+from tickmart.operators.batches import Columns, Groups, result_schema
 from tickmart.operators.lookup import Lookup
 from tickmart.operators.series import Series
-from tickmart.operators.smoothing import with_exponential_averages
+from tickmart.operators.smoothing import map_exponential_averages
 from tickmart.operators.top import first_rows
+from tickmart.schemas import REAL
 from tickmart.sources.workspace import materialize
 
 # The grid: the decay of the average (the model's beta), and its share in the blend.
@@ -141,38 +145,67 @@ def _add_squared_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
 def _best_models(shocks: Series) -> DataFrame:
     """Each coin's likeliest model, from the common grid and then from a finer one of its own."""
 
-    def around(name: str, steps: Sequence[float]) -> list[str]:
-        return [f"({step}D * {name} / ({step}D * {name} + 1 - {name}))" for step in steps]
+    def around(name: str, steps: Sequence[float]) -> dict[str, Column]:
+        return {
+            f"{name}_{index}": F.expr(f"{step}D * {name} / ({step}D * {name} + 1 - {name})")
+            for index, step in enumerate(steps)
+        }
 
     shocks = shocks.sliced()
-    rough = _likeliest(shocks, *([f"{value}D" for value in axis] for axis in (DECAYS, BLENDS)))
+    rough = _likeliest(shocks, DECAYS, BLENDS)
     centres = Lookup(rough.selectExpr("coin", "beta", "alpha / (1 - beta) AS blend"), ["coin"])
-    finer = around("beta", _DECAY_STEPS), around("blend", _BLEND_STEPS)
-    return _likeliest(shocks.transform(centres.attach), *finer)
-
-
-def _likeliest(shocks: Series, decays: Sequence[str], blends: Sequence[str]) -> DataFrame:
-    """Each coin's best of a grid given in SQL. Variances are in units of the long-run one."""
-    columns = {f"decay_{index}": F.expr(decay) for index, decay in enumerate(decays)}
-    averages = {f"average_by_{decay}": decay for decay in columns}
-    models = []
-    for average, decay in averages.items():
-        # The average as it stood before the row's own shock.
-        earlier = f"({average} - (1 - {decay}) * shock) / {decay}"
-        final = f"max_by({average}, extracted_at)"
-        for blend in blends:
-            level = f"(1 - {blend} + {blend} * {earlier})"
-            models.append(
-                f"""struct(sum(shock - shock / {level} - ln({level})) / 2 AS likelihood_gain,
-                           max({blend}) * (1 - max({decay})) AS alpha,
-                           max({decay}) AS beta,
-                           1 + max({blend}) * ({final} - 1) AS next_level)"""
-            )
+    decays, blends = around("beta", _DECAY_STEPS), around("blend", _BLEND_STEPS)
+    finer = shocks.transform(centres.attach).with_columns(**decays, **blends)
+    return _likeliest(finer, list(decays), list(blends))
+
+
+def _likeliest(
+    shocks: Series, decays: Sequence[float | str], blends: Sequence[float | str]
+) -> DataFrame:
+    """Each coin's best of a grid of numbers or columns. Variances are in units of the long-run one.
+
+    The task that smooths a slice also sums its likelihoods, and Spark adds up each coin's slices.
+    """
+    averages = {f"average_{index}": decay for index, decay in enumerate(decays)}
+    grid = {f"gain_{index}": point for index, point in enumerate(product(averages, blends))}
+    constants = ["coin", *(axis for axis in (*decays, *blends) if isinstance(axis, str))]
+    kept = [*constants, "extracted_at"]
+
+    def per_slice(slices: Groups, smoothed: Columns) -> Columns:
+        shock, lasts = slices["shock"], slices.lasts
+        axes = {axis: slices[axis] if axis in constants else axis for axis in (*decays, *blends)}
+        # The averages as they stood before the row's own shock.
+        earlier = {
+            name: (smoothed[name] - (1 - axes[decay]) * shock) / axes[decay]
+            for name, decay in averages.items()
+        }
+        result = slices.take(kept, lasts) | {name: smoothed[name][lasts] for name in averages}
+        for gain, (average, blend) in grid.items():
+            level = 1 - axes[blend] + axes[blend] * earlier[average]
+            result[gain] = np.add.reduceat(shock - shock / level - np.log(level), slices.starts)
+        return result
+
+    def model(gain: str, average: str, blend: float | str) -> Column:
+        decay, blend = (
+            F.col(axis) if axis in constants else F.lit(axis) for axis in (averages[average], blend)
+        )
+        return F.struct(
+            (F.col(gain) / 2).alias("likelihood_gain"),
+            (blend * (1 - decay)).alias("alpha"),
+            decay.alias("beta"),
+            (1 + blend * (F.col(average) - 1)).alias("next_level"),
+        )
+
+    schema = result_schema(shocks.rows, kept, **dict.fromkeys([*averages, *grid], REAL))
+    models = F.array(*(model(gain, *point) for gain, point in grid.items()))
     return (
-        with_exponential_averages(shocks.with_columns(**columns), "shock", averages, start=1.0)
-        .groupBy("coin")
-        .agg(F.expr(f"array_max(array({', '.join(models)})) AS best"))
-        .select("coin", "best.*")
+        map_exponential_averages(shocks, "shock", averages, per_slice, schema, start=1.0)
+        .groupBy(*constants)
+        .agg(
+            *(F.sum(gain).alias(gain) for gain in grid),
+            *(F.max_by(average, "extracted_at").alias(average) for average in averages),
+        )
+        .select("coin", F.inline(F.array(F.array_max(models))))
     )
 
 

@@ -6,11 +6,12 @@ series take one more pass to learn the average with which each slice begins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickmart.operators.batches import Columns, Groups, map_groups, result_schema
 from tickmart.operators.cuts import IS_CUT, SLICE
@@ -26,21 +27,42 @@ def with_exponential_averages(
     A decay is a number, or the name of a column that is constant within each series. A series
     begins with the average ``start``, or by default with its own first value.
     """
-    kept, series = series.to_frame().columns, series.sliced()
+    rows = series.to_frame()
+    kept = rows.columns
+
+    def beside_rows(groups: Groups, averages: Columns) -> Columns:
+        return {name: groups.batch[name] for name in kept} | averages
+
+    schema = result_schema(rows, kept, **dict.fromkeys(decays, REAL))
+    return map_exponential_averages(series, value, decays, beside_rows, schema, start)
+
+
+def map_exponential_averages(
+    series: Series,
+    value: str,
+    decays: Mapping[str, float | str],
+    finish: Callable[[Groups, Columns], Columns],
+    schema: T.StructType,
+    start: float = np.nan,
+) -> DataFrame:
+    """What ``finish`` makes of whole slices and the averages of :func:`with_exponential_averages`.
+
+    It runs in the task that smooths them, so averages that are only summed never leave that task.
+    """
+    series = series.sliced()
     rows = series.rows
     if series.cuts:
         openings = F.broadcast(_opening_averages(series, value, decays, start))
         rows = rows.join(openings, [*series.keys, SLICE], "left")
 
     def compute(groups: Groups) -> Iterator[Columns]:
-        values, result = groups[value], {name: groups.batch[name] for name in kept}
+        values, averages = groups[value], {}
         for name, decay in decays.items():
             handed = groups[name][groups.starts] if name in groups.batch.column_names else np.nan
             opening = np.where(np.isnan(handed), start, handed)
-            result[name] = _smooth_rows(values, decay, groups, opening)
-        yield result
+            averages[name] = _smooth_rows(values, decay, groups, opening)
+        yield finish(groups, averages)
 
-    schema = result_schema(rows, kept, **dict.fromkeys(decays, REAL))
     return map_groups(rows, series.slice_keys, [series.order], compute, schema)
 
 
