@@ -98,3 +98,16 @@ def test_the_job_encodes_every_document_as_the_library_does(spark, sample_dir, t
     expected = SentencePieceProcessor(model_proto=table.model).encode(docs.text.tolist())
     assert [np.asarray(ids).tolist() for ids in found.ids] == expected
     assert found.round_trip.all() and found.n_tokens.tolist() == [len(ids) for ids in expected]
+
+
+def test_lattices_skip_certain_merges_and_keep_every_boundary_of_the_library(spark, table):
+    library = SentencePieceProcessor(model_proto=table.model)
+    rng = random.Random(2)
+    syllables = ["th", "er", "in", "a", "ou", "ll", "st", "é", "tion", "Z"]
+    texts = sorted({"".join(rng.choices(syllables, k=6)) for _ in range(300)})
+    words = spark.createDataFrame(pa.table({"word": [f" {text}".encode() for text in texts]}))
+    stops = dict(words.select(words.word.cast("string"), table.stops("word")).collect())
+    for text, pieces in zip(texts, library.encode(texts, out_type=str), strict=True):
+        ends = np.cumsum([len(piece.replace("\u2581", " ").encode()) for piece in pieces])
+        assert {0, *ends} <= set(stops[f" {text}"])
+    assert sum(map(len, stops.values())) < 0.8 * sum(len(word.encode()) + 1 for word in stops)

@@ -28,48 +28,50 @@ _LATTICE_BYTES = 128 << 10
 # Only words up to this length are sent to the tasks, which bounds the bytes that are sent.
 _LONGEST_FREQUENT = 64
 
-# By whether costs are merges: the cost of the empty path, and of a path extended by a piece of one
-# byte and by a longer one. Merges end in a sentinel, so that one more merge is an improvement.
+# By whether costs are merges: the cost of the empty path, and of a path extended by a piece.
+# Merges end in a sentinel, so that one more merge is an improvement.
 _BEFORE = "best[edge.start].cost"
+_PLACED = "transform(edge.cost, merge -> merge + edge.place)"
 _COSTS = {
-    False: ("0D", f"{_BEFORE} + edge.cost", f"{_BEFORE} + edge.cost"),
+    False: ("0D", f"{_BEFORE} + edge.cost"),
     True: (
         f"array({2**63 - 1}L)",
-        _BEFORE,
-        f"sort_array(concat({_BEFORE}, transform(edge.cost, merge -> merge + edge.start)))",
+        f"if(size(edge.cost) = 0, {_BEFORE}, sort_array(flatten(array({_BEFORE}, {_PLACED}))))",
     ),
 }
 
 
-def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
+def segment_words(words: DataFrame, table: PieceTable, tasks: int | None = None) -> DataFrame:
     """Add to each distinct, non-empty binary ``word`` the packed ``ids`` of its cheapest path.
 
-    Edges come in order of their end, so ``best[n]``, the cheapest path over the first n bytes, is
-    final before any edge starts from it. The edge of one byte opens that entry, and the longer ones
-    challenge it. Equal costs go to the path with the smaller packed ids.
+    Edges join the word's :meth:`PieceTable.stops`. They come in order of their end, so ``best[n]``,
+    the cheapest path to stop n, is final before any edge starts from it. The edge from the stop
+    before opens that entry, and the longer ones challenge it. Equal costs go to the path with the
+    smaller packed ids.
     """
     longest = pc.max(pc.binary_length(table.edges["piece"])).as_py()
     pieces = words.sparkSession.createDataFrame(table.edges)
     edges = (
-        words.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
+        words.withColumn("stops", table.stops("word"))
+        # Words are dealt out before they explode, so their edges are grouped without a shuffle.
+        .repartition(tasks or words.sparkSession.sparkContext.defaultParallelism, "word")
+        .withColumn("end", F.expr("explode(sequence(1, size(stops) - 1))"))
         .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
         .withColumn("start", F.expr("end - size"))
-        .withColumn("piece", F.expr("substring(word, start + 1, size)"))
+        .withColumn("place", F.expr("stops[start]"))
+        .withColumn("piece", F.expr("substring(word, place + 1, stops[end] - place)"))
         .join(F.broadcast(pieces), "piece")
     )
-    empty, by_byte, by_piece = _COSTS[table.by_merges]
-    ids = "concat(best[edge.start].ids, edge.id)"
+    empty, extended = _COSTS[table.by_merges]
+    path = f"named_struct('cost', {extended}, 'ids', concat(best[edge.start].ids, edge.id))"
     viterbi = f"""
         aggregate(
-            sort_array(collect_list(struct(end, size, start, id, cost))),
+            sort_array(collect_list(struct(end, size, start, place, id, cost))),
             array(named_struct('cost', {empty}, 'ids', X'')),
             (best, edge) -> if(
                 edge.size = 1,
-                array_append(best, named_struct('cost', {by_byte}, 'ids', {ids})),
-                array_append(
-                    slice(best, 1, edge.end),
-                    least(best[edge.end], named_struct('cost', {by_piece}, 'ids', {ids}))
-                )
+                array_append(best, {path}),
+                array_append(slice(best, 1, edge.end), least(best[edge.end], {path}))
             ),
             best -> element_at(best, -1).ids
         )
@@ -141,11 +143,10 @@ def _lexicon(docs: DataFrame, table: PieceTable, split: partial) -> DataFrame:
     words, found = materialize_measured(
         seen.groupBy("word").agg(F.sum("count").alias("count")), bytes=F.sum(F.length("word"))
     )
-    # Words are dealt out before they explode, so their edges are grouped without a shuffle.
-    words = words.repartition(frames.task_count(spark, found["bytes"], _LATTICE_BYTES), "word")
+    tasks = frames.task_count(spark, found["bytes"], _LATTICE_BYTES)
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _LATTICE_BYTES}
     with configured(spark, in_memory):
-        return materialize(segment_words(words, table))
+        return materialize(segment_words(words, table, tasks))
 
 
 def _draft(

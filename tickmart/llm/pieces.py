@@ -126,6 +126,40 @@ class PieceTable:
             starts[forced] = True
         return text.cut_at(data, offsets, starts[1:-1])
 
+    def stops(self, word: Column | str) -> Column:
+        """The places in a word, from 0 to its length, at which its cheapest path can change pieces.
+
+        Two bytes are sure to merge if their piece ranks before all that could take either of them
+        away: those that end with the first, and those that start with the second. No stop lies
+        between such bytes. What lies between two neighbouring stops is always a piece.
+        """
+        if not self.by_merges:
+            return F.sequence(F.lit(0), F.length(word))
+        never = np.iinfo(np.int32).max
+        # By pair of bytes, the first rank of the pieces that are it, start with it and end with it.
+        own, starting, ending = np.full((3, 1 << 16), never, np.int32)
+        for edge in self.edges.to_pylist():
+            if edge["cost"]:
+                piece, rank = edge["piece"], edge["cost"][-1] // MERGE_PLACES
+                head, tail = int.from_bytes(piece[:2]), int.from_bytes(piece[-2:])
+                starting[head], ending[tail] = min(starting[head], rank), min(ending[tail], rank)
+                if len(piece) == 2:
+                    own[head] = rank
+
+        def open_places(words: pa.Array) -> pa.Array:
+            data, offsets = arrays.from_binary(words)
+            # The bytes on both sides of each place, and the ranks by which they can merge.
+            pairs = np.pad(data[:-1].astype(np.uint16) << 8 | data[1:], 1)
+            ranks = np.stack([own[pairs], ending[pairs], starting[pairs]])
+            ranks[:, offsets] = never
+            is_open = ranks[0] >= np.minimum(np.roll(ranks[1], 1), np.roll(ranks[2], -1))
+            counts = np.diff(offsets) + 1
+            kept = is_open[arrays.ranges(offsets[:-1], counts)]
+            places = arrays.ranges(0, counts)[kept].astype(np.int32)
+            return arrays.to_lists(places, arrays.offsets_of(kept)[arrays.offsets_of(counts)])
+
+        return F.arrow_udf(open_places, "array<int>")(word)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Control ids add nothing, and a null array is empty."""
         table = self.without_edges()
