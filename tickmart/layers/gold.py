@@ -21,7 +21,7 @@ from tickmart.operators.asof import (
     with_lookbacks,
 )
 from tickmart.operators.lookup import Lookup
-from tickmart.sources.tables import Table
+from tickmart.sources.tables import Summaries, Table
 
 # How far the change mart looks back, in microseconds.
 HORIZONS = {"24h": DAY, "7d": 7 * DAY, "30d": 30 * DAY}
@@ -99,7 +99,7 @@ def refresh_latest(mart: Table, prices: DataFrame) -> int:
 
 def refresh_daily(mart: Table, prices: DataFrame) -> int:
     """Upsert the summary of every coin and UTC date in ``prices``."""
-    return mart.upsert_groups(_dated_prices(prices, "UTC"), _summarised)
+    return mart.upsert(Summaries(_dated_prices(prices, "UTC"), _summarised))
 
 
 def refresh_changes(mart: Table, prices: DataFrame, latest: DataFrame | None = None) -> int:
